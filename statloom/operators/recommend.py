@@ -235,6 +235,7 @@ def complete_ratings(
     min_common: int = 2,
     min_neighbors: int = 2,
     keep_constant: bool = True,
+    stage=None,
 ) -> DataFrame:
     """``item, user, rating, is_predicted``: known and predicted ratings of the target items.
 
@@ -243,10 +244,14 @@ def complete_ratings(
     not rate a target get a prediction when they rated enough of its neighbours.
     ``targets=None`` makes every surviving item a target. With ``keep_constant=False`` a
     target whose centred ratings are all 0 (constant ratings, or a single rater) yields no
-    rows at all.
+    rows at all. ``stage(df, name)``, when given, stores the centred ratings (read by every
+    later step) and returns the stored table.
     """
     filtered = support_filter(ratings.select(user, item, "rating"), user, item, min_item, min_user)
     centred = centre(filtered, user, item)
+    if stage is not None:
+        centred = stage(centred, "centred")
+        filtered = centred.select(item, user, "rating")
     if targets is None:
         chosen = None
         target_rows = centred

@@ -13,8 +13,27 @@ from statloom.sources.tables import read_table
 log = logging.getLogger("statloom")
 
 
+# Tables whose rows carry text and get regex or JSON work per row.
+TEXT_TABLES = {"reviews", "review_lines", "text_records"}
+
+
 def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    return read_table(spark, tables, name)
+    """Read an input table; text tables are spread over the cluster when under-split."""
+    df = read_table(spark, tables, name)
+    return spread(df) if name in TEXT_TABLES else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the default parallelism when the scan has fewer splits.
+
+    A file written as one large row group scans as a single task, which would run all
+    per-row text work on one core. Large inputs already have many splits and are left as
+    they are, so this never adds a shuffle at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def output(spark: SparkSession, job: str) -> str:

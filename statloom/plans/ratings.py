@@ -31,6 +31,13 @@ def _targets(spark: SparkSession, tables: str, filtered: DataFrame) -> DataFrame
     return rec.surviving_targets(filtered, table(spark, tables, "targets"), ITEM)
 
 
+def _stager(folder: str):
+    def stage(df: DataFrame, name: str) -> DataFrame:
+        return store(df, folder, name)
+
+    return stage
+
+
 def latest_ratings(spark: SparkSession, tables: str) -> DataFrame:
     """One rating per reviewer and product: the latest non-null one."""
     return _latest(spark, tables)
@@ -82,14 +89,18 @@ def predict_ratings(spark: SparkSession, tables: str) -> DataFrame:
 
 def complete_ratings(spark: SparkSession, tables: str) -> DataFrame:
     """Known and predicted ratings of the target products, written as a table."""
-    done = rec.complete_ratings(_latest(spark, tables), table(spark, tables, "targets"), USER, ITEM)
-    return store(done, output(spark, "complete_ratings"), "ratings")
+    folder = output(spark, "complete_ratings")
+    done = rec.complete_ratings(
+        _latest(spark, tables), table(spark, tables, "targets"), USER, ITEM, stage=_stager(folder)
+    )
+    return store(done, folder, "ratings")
 
 
 def complete_ratings_all_items(spark: SparkSession, tables: str) -> DataFrame:
     """Rating completion with every surviving product as a target, written as a table."""
-    done = rec.complete_ratings(_latest(spark, tables), None, USER, ITEM)
-    return store(done, output(spark, "complete_ratings_all_items"), "ratings")
+    folder = output(spark, "complete_ratings_all_items")
+    done = rec.complete_ratings(_latest(spark, tables), None, USER, ITEM, stage=_stager(folder))
+    return store(done, folder, "ratings")
 
 
 def complete_ratings_reference(spark: SparkSession, tables: str) -> DataFrame:
@@ -110,7 +121,7 @@ def feed_complete_ratings(spark: SparkSession, tables: str) -> DataFrame:
     log.info("feed_complete_ratings: %d malformed lines set aside", quarantine.count())
     usable = parsed.where(~F.col("malformed") & F.col(USER).isNotNull() & F.col(ITEM).isNotNull())
     latest = rec.latest_ratings(usable, USER, ITEM, "overall", ("review_time", "line_id"))
-    done = rec.complete_ratings(latest, table(spark, tables, "targets"), USER, ITEM)
+    done = rec.complete_ratings(latest, table(spark, tables, "targets"), USER, ITEM, stage=_stager(folder))
     return store(done, folder, "ratings")
 
 
