@@ -187,3 +187,28 @@ def sampler_stats(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def sampler_error(
+    df: DataFrame,
+    fractions: Sequence[float] = (0.02, 0.005),
+    key: str = "user_id",
+    value: str = "amount",
+) -> DataFrame:
+    """``sampler_stats`` beside the whole-table moments, with each sampler's error.
+
+    Adds ``pop_n, pop_mean, pop_std`` (all non-null values) and ``mean_error = mean -
+    pop_mean``, ``std_error = std - pop_std``. The whole-table moments are one aggregate
+    row, attached as literals.
+    """
+    pop = moments(df, value).first()
+    pop_mean = F.lit(pop["mean"]).cast("double")
+    pop_std = F.lit(pop["std"]).cast("double")
+    return sampler_stats(df, fractions, key, value).select(
+        "*",
+        F.lit(pop["n"]).cast("bigint").alias("pop_n"),
+        pop_mean.alias("pop_mean"),
+        pop_std.alias("pop_std"),
+        (F.col("mean") - pop_mean).alias("mean_error"),
+        (F.col("std") - pop_std).alias("std_error"),
+    )

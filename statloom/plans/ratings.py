@@ -68,23 +68,30 @@ def vector_norms(spark: SparkSession, tables: str) -> DataFrame:
     return rec.vector_norms(_filtered(spark, tables), ITEM)
 
 
+def _staged_centred(spark: SparkSession, tables: str, job: str) -> DataFrame:
+    """Support-filtered, centred ratings, stored once for the job's several branches."""
+    return store(rec.centre(_filtered(spark, tables), USER, ITEM), output(spark, job), "centred")
+
+
 def co_rated_pairs(spark: SparkSession, tables: str) -> DataFrame:
     """For each target and other product: common reviewers and dot product of centred ratings."""
-    filtered = _filtered(spark, tables)
-    return rec.co_rated_pairs(rec.centre(filtered, USER, ITEM), _targets(spark, tables, filtered), USER, ITEM)
+    centred = _staged_centred(spark, tables, "co_rated_pairs")
+    targets = _targets(spark, tables, centred.select(ITEM))
+    return rec.co_rated_pairs(centred, targets, USER, ITEM)
 
 
 def item_similarity(spark: SparkSession, tables: str) -> DataFrame:
     """Centred-cosine similarity of each target to its positive neighbours."""
-    filtered = _filtered(spark, tables)
-    return rec.item_similarity(rec.centre(filtered, USER, ITEM), _targets(spark, tables, filtered), USER, ITEM)
+    centred = _staged_centred(spark, tables, "item_similarity")
+    targets = _targets(spark, tables, centred.select(ITEM))
+    return rec.item_similarity(centred, targets, USER, ITEM)
 
 
 def predict_ratings(spark: SparkSession, tables: str) -> DataFrame:
     """Predicted ratings only, with the number of neighbours used."""
-    filtered = _filtered(spark, tables)
-    sims = rec.item_similarity(rec.centre(filtered, USER, ITEM), _targets(spark, tables, filtered), USER, ITEM)
-    return rec.predict_ratings(filtered, sims, USER, ITEM)
+    centred = _staged_centred(spark, tables, "predict_ratings")
+    sims = rec.item_similarity(centred, _targets(spark, tables, centred.select(ITEM)), USER, ITEM)
+    return rec.predict_ratings(centred.select(ITEM, USER, "rating"), sims, USER, ITEM)
 
 
 def complete_ratings(spark: SparkSession, tables: str) -> DataFrame:

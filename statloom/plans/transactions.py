@@ -88,6 +88,11 @@ def sampler_sweep(spark: SparkSession, tables: str) -> DataFrame:
     return smp.sampler_stats(_txn(spark, tables), SWEEP_FRACTIONS, "user_id", "amount")
 
 
+def sampler_error(spark: SparkSession, tables: str) -> DataFrame:
+    """Both samplers at rates 0.02 and 0.005 beside the whole-table moments: how far each strays."""
+    return smp.sampler_error(_txn(spark, tables), SWEEP_FRACTIONS, "user_id", "amount")
+
+
 def dedupe_transactions(spark: SparkSession, tables: str) -> DataFrame:
     """One row per txn_id (resent copies are identical), written as the clean table."""
     clean = _txn(spark, tables).dropDuplicates(["txn_id"])
