@@ -36,13 +36,17 @@ BROADCAST_VOCABULARY = 100_000
 
 
 def tokenized_reviews(
-    df: DataFrame, key: str, text: str, outcome: str, control: str
+    df: DataFrame, key: str, text: str, outcome: str, control: str, keep_text: bool = False
 ) -> DataFrame:
-    """``key, tokens, y, z`` for every row with non-null text; z is the control as 0/1."""
+    """``id, tokens, y, z`` for every row with non-null text; z is the control as 0/1.
+
+    ``keep_text`` adds ``lower_text``, the lower-cased text (needed for substring counts).
+    """
+    extra = [F.lower(F.col(text)).alias("lower_text")] if keep_text else []
     return df.where(F.col(text).isNotNull()).select(
         F.col(key).alias("id"),
         review_tokens(text).alias("tokens"),
-        F.lower(F.col(text)).alias("lower_text"),
+        *extra,
         F.col(outcome).cast("double").alias("y"),
         F.col(control).cast("int").alias("z"),
     )
@@ -157,7 +161,10 @@ def association_sums(
     without an outcome or control are dropped). ``match="token"`` counts a word among the
     review's tokens; ``match="substring"`` counts its substring occurrences in the text.
     """
-    tokenized = tokenized_reviews(df, key, text, outcome, control).persist()
+    if match not in ("token", "substring"):
+        raise ValueError("match must be 'token' or 'substring'")
+    tokenized = tokenized_reviews(df, key, text, outcome, control, keep_text=match == "substring")
+    tokenized = tokenized.persist()
     try:
         counts = tokenized.select(F.explode("tokens").alias("token")).groupBy("token").agg(
             F.count(F.lit(1)).alias("n")
@@ -177,10 +184,8 @@ def association_sums(
         ).first()
         if match == "token":
             freqs = token_frequencies(valid, vocab, k)
-        elif match == "substring":
-            freqs = substring_frequencies(spark, valid, [r["token"] for r in vocab_rows])
         else:
-            raise ValueError("match must be 'token' or 'substring'")
+            freqs = substring_frequencies(spark, valid, [r["token"] for r in vocab_rows])
         my = F.lit(g["my"] if g["my"] is not None else 0.0)
         mz = F.lit(g["mz"] if g["mz"] is not None else 0.0)
         x = F.col("x")

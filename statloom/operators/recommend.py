@@ -266,3 +266,36 @@ def complete_ratings(
     known = target_rows.select(item, user, "rating", F.lit(False).alias("is_predicted"))
     guessed = predicted.select(item, user, "rating", F.lit(True).alias("is_predicted"))
     return known.unionByName(guessed)
+
+
+def holdout_errors(
+    ratings: DataFrame,
+    targets: DataFrame,
+    user: str = "reviewer_id",
+    item: str = "asin",
+    fraction: float = 0.2,
+    stage=None,
+) -> DataFrame:
+    """``item, held_out, predicted, rmse, mae``: accuracy of completion on hidden ratings.
+
+    The target ratings of reviewers whose sampling bucket is below ``round(fraction *
+    10^6)`` are hidden (a fixed, hash-chosen share of reviewers, so the split is the same
+    on every run). Ratings are completed from the rest, and each target's predictions are
+    compared with its hidden ratings: ``held_out`` hidden ratings, ``predicted`` of them
+    with a prediction, and the root mean squared and mean absolute error over those.
+    """
+    from statloom.functions.hashing import bucket_threshold, key_bucket
+
+    target_ratings = ratings.join(targets.select(item).distinct(), item, "left_semi")
+    held = target_ratings.where(key_bucket(user) < F.lit(bucket_threshold(fraction)))
+    train = ratings.join(held.select(user, item), [user, item], "left_anti")
+    done = complete_ratings(train, targets, user, item, stage=stage)
+    preds = done.where(F.col("is_predicted")).select(item, user, F.col("rating").alias("_pred"))
+    err = F.col("_pred") - F.col("rating")
+    scored = held.select(item, user, "rating").join(preds, [item, user], "left")
+    return scored.groupBy(item).agg(
+        F.count(F.lit(1)).alias("held_out"),
+        F.count("_pred").alias("predicted"),
+        F.sqrt(F.avg(err * err)).alias("rmse"),
+        F.avg(F.abs(err)).alias("mae"),
+    )

@@ -17,6 +17,7 @@ from statloom.sources.reviews import parse_review_lines
 
 USER, ITEM = "reviewer_id", "asin"
 UPSERT_BATCHES = 4
+HOLDOUT_FRACTION = 0.2
 
 
 def _latest(spark: SparkSession, tables: str) -> DataFrame:
@@ -132,6 +133,24 @@ def feed_complete_ratings(spark: SparkSession, tables: str) -> DataFrame:
     return store(done, folder, "ratings")
 
 
+def rating_holdout_rmse(spark: SparkSession, tables: str) -> DataFrame:
+    """Held-out accuracy of rating completion per target product.
+
+    The target ratings of a hash-chosen fifth of the reviewers are hidden, ratings are
+    completed from the rest, and the predictions are scored against the hidden ratings.
+    """
+    folder = output(spark, "rating_holdout_rmse")
+    errors = rec.holdout_errors(
+        _latest(spark, tables).select(USER, ITEM, "rating"),
+        table(spark, tables, "targets"),
+        USER,
+        ITEM,
+        HOLDOUT_FRACTION,
+        stage=_stager(folder),
+    )
+    return store(errors, folder, "errors")
+
+
 def upsert_latest_ratings(spark: SparkSession, tables: str) -> DataFrame:
     """Merge the reviews, in batches, into a keyed latest-ratings table.
 

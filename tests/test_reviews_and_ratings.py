@@ -152,3 +152,20 @@ def test_feed_complete_ratings(spark, tables):
     targets = brute.surviving_targets(tables, filtered)
     want = {k: v[:2] for k, v in brute.complete(filtered, targets).items()}
     assert_keyed(keyed(ratings.feed_complete_ratings(spark, tables), 2), want, "feed_complete_ratings")
+
+
+def test_rating_holdout(spark, tables):
+    lat = brute.review_ratings(tables)
+    targets = {r["asin"] for r in brute.rows(tables, "targets")}
+    held = {k: v["rating"] for k, v in lat.items() if k[1] in targets and brute.bucket(k[0]) < 200_000}
+    train = {k: v for k, v in lat.items() if k not in held}
+    filtered = brute.support_filter(train)
+    done = brute.complete(filtered, brute.surviving_targets(tables, filtered))
+    want = {}
+    for t in {i for (_, i) in held}:
+        errs = [done[(t, u)][0] - r for (u, i), r in held.items() if i == t and (t, u) in done and done[(t, u)][1]]
+        n = sum(1 for (_, i) in held if i == t)
+        rmse = (sum(e * e for e in errs) / len(errs)) ** 0.5 if errs else None
+        mae = sum(abs(e) for e in errs) / len(errs) if errs else None
+        want[t] = (n, len(errs), rmse, mae)
+    assert_keyed(keyed(ratings.rating_holdout_rmse(spark, tables), 1), want, "rating_holdout_rmse")
