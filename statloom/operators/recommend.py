@@ -149,17 +149,34 @@ def surviving_targets(ratings: DataFrame, targets: DataFrame, item: str = "asin"
     return targets.select(item).distinct().join(ratings.select(item), item, "left_semi")
 
 
+# A reviewer's ratings are cut into slices of at most this many rows for the pair join.
+PAIR_SLICE_ROWS = 10_000
+
+
 def _pairs(centred: DataFrame, targets: DataFrame | None, user: str, item: str) -> DataFrame:
+    """Co-rating pairs (target, neighbor) with their exact dot product, per reviewer slice.
+
+    The self-join on the reviewer is salted: a reviewer with ``d`` ratings has its
+    neighbour-side rows split into ``ceil(d / PAIR_SLICE_ROWS)`` slices by a hash of the
+    item, and its target-side rows repeated once per slice. A reviewer holding a large
+    share of all ratings is thus spread over many join tasks instead of one; ordinary
+    reviewers have a single slice and join as usual.
+    """
+    degree = centred.groupBy(user).agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(PAIR_SLICE_ROWS)).cast("int").alias("_slices")
+    )
     t = centred if targets is None else centred.join(targets, item, "left_semi")
-    t = t.select(
-        F.col(user), F.col(item).alias("target"), F.col("e").alias("e_t"),
+    t = t.join(degree, user).select(
+        F.col(user), F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)).alias("_slice"),
+        F.col(item).alias("target"), F.col("e").alias("e_t"),
         F.col("n").alias("n_t"), F.col("q").alias("q_t"),
     )
-    j = centred.select(
-        F.col(user), F.col(item).alias("neighbor"), F.col("e").alias("e_j"),
+    j = centred.join(degree, user).select(
+        F.col(user), F.pmod(F.xxhash64(F.col(item)), F.col("_slices")).cast("int").alias("_slice"),
+        F.col(item).alias("neighbor"), F.col("e").alias("e_j"),
         F.col("n").alias("n_j"), F.col("q").alias("q_j"),
     )
-    joined = t.join(j, user).where(F.col("target") != F.col("neighbor"))
+    joined = t.join(j, [user, "_slice"]).where(F.col("target") != F.col("neighbor"))
     return joined.groupBy("target", "neighbor", "n_t", "n_j", "q_t", "q_j").agg(
         F.count(F.lit(1)).alias("n_common"),
         F.sum(F.col("e_t").cast(DEC) * F.col("e_j").cast(DEC)).cast(DEC).alias("dot_e"),

@@ -169,3 +169,19 @@ def test_rating_holdout(spark, tables):
         mae = sum(abs(e) for e in errs) / len(errs) if errs else None
         want[t] = (n, len(errs), rmse, mae)
     assert_keyed(keyed(ratings.rating_holdout_rmse(spark, tables), 1), want, "rating_holdout_rmse")
+
+
+def test_sliced_pair_join_equals_plain(spark, tables, monkeypatch):
+    from statloom.operators import recommend as rec
+
+    latest = rec.latest_ratings(raw_reviews(spark, tables))
+    centred = rec.centre(rec.support_filter(latest.select("reviewer_id", "asin", "rating"), min_item=2, min_user=2))
+    plain = {(r[0], r[1]): tuple(r[2:]) for r in rec.co_rated_pairs(centred, None).collect()}
+    monkeypatch.setattr(rec, "PAIR_SLICE_ROWS", 3)
+    sliced = {(r[0], r[1]): tuple(r[2:]) for r in rec.co_rated_pairs(centred, None).collect()}
+    assert len(plain) > 0
+    assert_keyed(sliced, plain, "sliced pairs")
+
+
+def raw_reviews(spark, tables):
+    return spark.read.parquet(f"{tables}/reviews.parquet")
