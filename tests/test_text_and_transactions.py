@@ -128,3 +128,9 @@ def test_sets(spark, tables):
 def test_matrices(spark, tables):
     assert_keyed(keyed(sets.to_coordinates(spark, tables), 3), brute.to_coordinates(tables), "to_coordinates")
     assert_keyed(keyed(sets.matrix_row_stats(spark, tables), 1), brute.matrix_row_stats(tables), "matrix_row_stats")
+
+
+def test_expand_rows_gives_one_summary_per_document_letter(spark, tables):
+    got = sorted((r["letter"], r["n"], r["mean"], r["std"]) for r in sets.expand_rows(spark, tables).collect())
+    want = sorted((letter, 1, float(n), 0.0) for (_, letter), n in brute.letter_counts(tables).items())
+    assert got == want
