@@ -83,7 +83,9 @@ def t_pvalue(t, dof):
         return None
     if math.isinf(t):
         return 0.0
-    return betainc(dof / 2.0, 0.5, dof / (dof + t * t))
+    if t * t >= dof:
+        return betainc(dof / 2.0, 0.5, dof / (dof + t * t))
+    return 1.0 - betainc(0.5, dof / 2.0, t * t / (dof + t * t))
 
 
 # ---------------------------------------------------------------- text
