@@ -36,11 +36,13 @@ BROADCAST_VOCABULARY = 100_000
 
 
 def tokenized_reviews(
-    df: DataFrame, key: str, text: str, outcome: str, control: str, keep_text: bool = False
+    df: DataFrame, key: str, text: str, outcome: str, control: str, keep_text: bool = False,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """``id, tokens, y, z`` for every row with non-null text; z is the control as 0/1.
 
-    ``keep_text`` adds ``lower_text``, the lower-cased text (needed for substring counts).
+    ``keep_text`` adds ``lower_text``, the lower-cased text (needed for substring counts);
+    ``carry`` names further columns of ``df`` to keep (such as a grouping column).
     """
     extra = [F.lower(F.col(text)).alias("lower_text")] if keep_text else []
     return df.where(F.col(text).isNotNull()).select(
@@ -49,6 +51,7 @@ def tokenized_reviews(
         *extra,
         F.col(outcome).cast("double").alias("y"),
         F.col(control).cast("int").alias("z"),
+        *carry,
     )
 
 
@@ -60,18 +63,20 @@ def valid_reviews(tokenized: DataFrame) -> DataFrame:
     )
 
 
-def token_frequencies(valid: DataFrame, vocab: DataFrame, k: int) -> DataFrame:
+def token_frequencies(
+    valid: DataFrame, vocab: DataFrame, k: int, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """``id, word, count, n_tokens, x, y, z``: vocabulary words present in each review.
 
     ``vocab`` holds at most ``k`` tokens. The explode is joined to it (broadcast when k is
     at most ``BROADCAST_VOCABULARY``) and counted per review and word; zero counts are
-    omitted.
+    omitted. ``carry`` names per-review columns to keep.
     """
     words = vocab.select(F.col("token").alias("word"))
     if k <= BROADCAST_VOCABULARY:
         words = F.broadcast(words)
-    exploded = valid.select("id", "n_tokens", "y", "z", F.explode("tokens").alias("word"))
-    counts = exploded.join(words, "word").groupBy("id", "word", "n_tokens", "y", "z").agg(
+    exploded = valid.select("id", "n_tokens", "y", "z", *carry, F.explode("tokens").alias("word"))
+    counts = exploded.join(words, "word").groupBy("id", "word", "n_tokens", "y", "z", *carry).agg(
         F.count(F.lit(1)).cast("int").alias("count")
     )
     return counts.withColumn("x", F.col("count") / F.col("n_tokens"))
@@ -204,6 +209,76 @@ def association_sums(
         tokenized.unpersist()
 
 
+def grouped_association_sums(
+    spark: SparkSession,
+    df: DataFrame,
+    group: str,
+    key: str = "review_id",
+    text: str = "review_text",
+    outcome: str = "overall",
+    control: str = "verified",
+    k: int = 1000,
+    stage=None,
+) -> DataFrame:
+    """Centred sums for ``fit_table``, per value of ``group`` and vocabulary word.
+
+    The vocabulary is the ``k`` most frequent tokens over every row with text, so every
+    group tests the same words. Rows with a NULL group are left out. One row
+    ``group, word, rank, Sxx, Sxy, Sxz, n, Syy, Szz, Syz`` per group and vocabulary word
+    that occurs in at least one of the group's valid reviews: a word absent from a group
+    has a constant share of 0 there and no fit. Per-group counts and outcome moments are a
+    small aggregate joined after the per-word sums, so the review rows are never joined.
+
+    ``stage`` stores the result (a written table or a checkpoint; reliable
+    ``DataFrame.checkpoint`` by default) before the cached tokens are released.
+    """
+    tokenized = tokenized_reviews(df, key, text, outcome, control, carry=(group,)).persist()
+    try:
+        counts = tokenized.select(F.explode("tokens").alias("token")).groupBy("token").agg(
+            F.count(F.lit(1)).alias("n")
+        )
+        vocab_rows = top_tokens(counts, k).collect()
+        vocab = spark.createDataFrame(
+            [(r["rank"], r["token"]) for r in vocab_rows], "rank int, token string"
+        )
+        valid = valid_reviews(tokenized).where(F.col(group).isNotNull())
+        moments = valid.groupBy(group).agg(
+            F.count(F.lit(1)).alias("n"),
+            F.avg("y").alias("my"),
+            F.avg("z").alias("mz"),
+            F.var_pop("y").alias("vy"),
+            F.var_pop("z").alias("vz"),
+            F.covar_pop("y", "z").alias("cyz"),
+        )
+        x = F.col("x")
+        sums = token_frequencies(valid, vocab, k, carry=(group,)).groupBy(group, "word").agg(
+            F.sum(x).alias("sx"),
+            F.sum(x * x).alias("sxx"),
+            F.sum(x * F.col("y")).alias("sxy"),
+            F.sum(x * F.col("z")).alias("sxz"),
+        )
+        ranks = vocab.select(F.col("token").alias("word"), "rank")
+        if k <= BROADCAST_VOCABULARY:
+            ranks = F.broadcast(ranks)
+        n = F.col("n").cast("double")
+        sx = F.col("sx")
+        base = sums.join(moments, group).join(ranks, "word").select(
+            group,
+            "word",
+            "rank",
+            (F.col("sxx") - sx * sx / n).alias("Sxx"),
+            (F.col("sxy") - F.col("my") * sx).alias("Sxy"),
+            (F.col("sxz") - F.col("mz") * sx).alias("Sxz"),
+            F.col("n").cast("bigint").alias("n"),
+            (F.col("vy") * n).alias("Syy"),
+            (F.col("vz") * n).alias("Szz"),
+            (F.col("cyz") * n).alias("Syz"),
+        )
+        return (stage or (lambda d: d.checkpoint()))(base)
+    finally:
+        tokenized.unpersist()
+
+
 def _materialize(df: DataFrame) -> DataFrame:
     """Compute a small (at most k rows) result once and keep it for the model fits."""
     rows = df.collect()
@@ -222,29 +297,47 @@ def fit_models(
     """``model, word, rank, n, beta, t, dof, p`` for each requested model and word."""
     n = sums.n
     N = F.lit(float(n))
-    syy = _lit(None if sums.var_y is None else sums.var_y * n)
-    szz = _lit(None if sums.var_z is None else sums.var_z * n)
-    syz = _lit(None if sums.cov_yz is None else sums.cov_yz * n)
     w = sums.words
-    sxx = F.col("sxx") - F.col("sx") * F.col("sx") / N
     base = w.select(
         "word",
         "rank",
-        sxx.alias("Sxx"),
+        (F.col("sxx") - F.col("sx") * F.col("sx") / N).alias("Sxx"),
         F.col("sxy").alias("Sxy"),
         F.col("sxz").alias("Sxz"),
+        F.lit(n).cast("bigint").alias("n"),
+        _lit(None if sums.var_y is None else sums.var_y * n).alias("Syy"),
+        _lit(None if sums.var_z is None else sums.var_z * n).alias("Szz"),
+        _lit(None if sums.cov_yz is None else sums.cov_yz * n).alias("Syz"),
     )
+    return fit_table(base, ["word", "rank"], models, variance)
+
+
+def fit_table(
+    base: DataFrame,
+    keep: list[str],
+    models: tuple[str, ...] = ("simple", "controlled"),
+    variance: str = "ols",
+) -> DataFrame:
+    """``model, *keep, n, beta, t, dof, p`` from centred sums, one fit per row and model.
+
+    ``base`` holds, per row, the centred sums of squares and products ``Sxx, Sxy, Sxz``
+    of the word share against outcome and control, the number of reviews ``n`` and the
+    outcome and control sums ``Syy, Szz, Syz`` (NULL when undefined).
+    """
+    n = F.col("n")
+    N = n.cast("double")
+    syy, szz, syz = F.col("Syy"), F.col("Szz"), F.col("Syz")
     x_ok = F.col("Sxx") > 0
     y_ok = syy > 0
     z_ok = szz > 0
     rxy = F.when(x_ok & y_ok, F.col("Sxy") / F.sqrt(F.col("Sxx") * syy))
     rxz = F.when(x_ok & z_ok, F.col("Sxz") / F.sqrt(F.col("Sxx") * szz))
     rzy = F.when(z_ok & y_ok, syz / F.sqrt(szz * syy))
-    base = base.select("word", "rank", rxy.alias("rxy"), rxz.alias("rxz"), rzy.alias("rzy"))
+    base = base.select(*keep, "n", z_ok.alias("z_ok"), rxy.alias("rxy"), rxz.alias("rxz"), rzy.alias("rzy"))
     out = []
     for model in models:
         if model == "controlled":
-            controlled = z_ok
+            controlled = F.col("z_ok")
         elif model == "simple":
             controlled = F.lit(False)
         else:
@@ -256,7 +349,7 @@ def fit_models(
             controlled, (r_xy * r_xy + r_zy * r_zy - 2 * r_xy * r_zy * r_xz) / d
         ).otherwise(r_xy * r_xy)
         vif = F.when(controlled, F.lit(1.0) / d).otherwise(F.lit(1.0))
-        dof = F.when(controlled, F.lit(n - 3)).otherwise(F.lit(n - 2)).cast("bigint")
+        dof = F.when(controlled, n - F.lit(3)).otherwise(n - F.lit(2)).cast("bigint")
         dof_d = dof.cast("double")
         if variance == "ols":
             resid = F.lit(1.0) - r2
@@ -272,9 +365,8 @@ def fit_models(
         t = F.when(usable, t)
         fitted = base.select(
             F.lit(model).alias("model"),
-            "word",
-            "rank",
-            F.lit(n).cast("bigint").alias("n"),
+            *keep,
+            n.cast("bigint").alias("n"),
             F.when(usable, beta).alias("beta"),
             t.alias("t"),
             dof.alias("dof"),

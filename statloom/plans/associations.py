@@ -83,6 +83,25 @@ def extreme_effects(spark: SparkSession, tables: str) -> DataFrame:
     return store(ranked, output(spark, "extreme_effects"), "result")
 
 
+def word_associations_by_year(spark: SparkSession, tables: str) -> DataFrame:
+    """The association tests run separately for each year of review time.
+
+    Every year tests the same words (the corpus-wide vocabulary), with and without the
+    verified-purchase control, and the Bonferroni correction counts the tests within each
+    year and model. A word that no valid review of a year contains is not tested in that
+    year. Shows whether a word's effect on the rating is stable over time.
+    """
+    folder = output(spark, "word_associations_by_year")
+    reviews = _reviews(spark, tables).withColumn("year", F.year("review_time"))
+    base = inf.grouped_association_sums(
+        spark, reviews, "year", "review_id", "review_text", "overall", "verified", VOCABULARY_SIZE,
+        stage=lambda d: store(d, folder, "sums"),
+    )
+    fits = inf.fit_table(base, ["year", "word", "rank"], ("simple", "controlled"))
+    fits = inf.bonferroni(fits, "p", by=["year", "model"])
+    return store(fits.select("year", "model", *FIT_COLUMNS), folder, "result")
+
+
 def parsed_review_lines(spark: SparkSession, tables: str) -> DataFrame:
     """``review_lines`` parsed with the fixed review schema, one row per line."""
     return parse_review_lines(table(spark, tables, "review_lines"), "line", "line_id")

@@ -410,13 +410,17 @@ def ingest_review_json(folder):
     return out
 
 
-def association_rows(records, k=1000, match="token"):
-    """records: dicts with id, text, y, z. Returns vocab list and dense per-word arrays."""
-    counts = Counter()
-    for r in records:
-        if r["text"] is not None:
-            counts.update(TOKEN.findall(r["text"].lower()))
-    vocab = [w for w, _ in sorted(counts.items(), key=lambda kv: (-kv[1], kv[0].encode()))[:k]]
+def association_rows(records, k=1000, match="token", vocab=None):
+    """records: dicts with id, text, y, z. Returns vocab list and dense per-word arrays.
+
+    ``vocab`` fixes the words instead of taking the k most frequent in ``records``.
+    """
+    if vocab is None:
+        counts = Counter()
+        for r in records:
+            if r["text"] is not None:
+                counts.update(TOKEN.findall(r["text"].lower()))
+        vocab = [w for w, _ in sorted(counts.items(), key=lambda kv: (-kv[1], kv[0].encode()))[:k]]
     valid = []
     for r in records:
         if r["text"] is None or r["y"] is None or r["z"] is None:
@@ -486,11 +490,42 @@ def word_associations(records, model="simple", match="token", variance="ols", k=
     return out
 
 
-def review_records(folder):
-    return [
-        {"id": r["review_id"], "text": r["review_text"], "y": r["overall"], "z": r["verified"]}
-        for r in rows(folder, "reviews")
-    ]
+def word_associations_by_year(folder, k=1000):
+    """{(year, model, word): [n, beta, t, dof, p, p_bonferroni]} with a corpus-wide vocabulary."""
+    records = review_records(folder, with_year=True)
+    vocab, _, _, _, _ = association_rows(records, k)
+    out = {}
+    for year in sorted({r["year"] for r in records}):
+        part = [r for r in records if r["year"] == year]
+        _, valid, xs, y, z = association_rows(part, k, vocab=vocab)
+        if not valid:
+            continue
+        for model in ("simple", "controlled"):
+            fits = {}
+            for w in vocab:
+                if not np.any(xs[w] > 0):
+                    continue
+                beta, t, dof, p = fit_word(xs[w], y, z, model)
+                fits[w] = [len(valid), beta, t, dof, p]
+            m = sum(1 for v in fits.values() if v[4] is not None)
+            for w, v in fits.items():
+                v.append(None if v[4] is None else min(1.0, v[4] * m))
+                out[(year, model, w)] = v
+    return out
+
+
+def _utc_year(t):
+    return (t.astimezone(timezone.utc) if t.tzinfo is not None else t).year
+
+
+def review_records(folder, with_year=False):
+    out = []
+    for r in rows(folder, "reviews"):
+        rec = {"id": r["review_id"], "text": r["review_text"], "y": r["overall"], "z": r["verified"]}
+        if with_year:
+            rec["year"] = _utc_year(r["review_time"])
+        out.append(rec)
+    return out
 
 
 def line_records(folder):

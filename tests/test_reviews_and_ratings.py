@@ -58,6 +58,12 @@ def test_word_associations(spark, tables):
     assert_keyed(_fits(associations.word_associations_substring(spark, tables)), sub, "substring", rel=1e-7, abs_=1e-10)
 
 
+def test_word_associations_by_year(spark, tables):
+    want = {k: tuple(v) for k, v in brute.word_associations_by_year(tables).items()}
+    got = keyed(associations.word_associations_by_year(spark, tables), 3)
+    assert_keyed(got, want, "by_year", rel=1e-7, abs_=1e-10)
+
+
 def test_reference_variance(spark, tables):
     recs = brute.review_records(tables)
     want = {}
