@@ -10,6 +10,7 @@
 from statloom.sources.reviews import parse_review_lines, read_review_json
 from statloom.sources.sinks import (
     append_batch,
+    compact_keyed,
     read_batches,
     read_keyed,
     write_table,
@@ -20,6 +21,7 @@ from statloom.sources.transactions import parse_transaction_lines, read_transact
 __all__ = [
     "SCHEMAS",
     "append_batch",
+    "compact_keyed",
     "parse_review_lines",
     "parse_transaction_lines",
     "read_batches",

@@ -8,6 +8,13 @@ Streams write through ``foreachBatch``. ``append_batch`` stores one micro-batch
 earlier, possibly partial, output: the stream's checkpoint plus this naming gives
 exactly-once tables. ``read_keyed`` resolves such a change log into a keyed table, one row
 per key, picking the row with the largest (or smallest) ordering columns.
+
+A change log grows by one folder per micro-batch. ``compact_keyed`` stores the resolved
+table up to a batch as a snapshot under ``_snapshot/upto_batch=<id>`` and then records the
+snapshot in ``_snapshot_log``; ``read_keyed`` starts from the newest recorded snapshot and
+reads only the batches after it, so a read costs one snapshot plus the recent batches, not
+the whole history. Spark's file listing skips names starting with ``_``, so snapshots never
+show up as batches. A snapshot interrupted before it is recorded is ignored and rewritten.
 """
 
 from __future__ import annotations
@@ -20,6 +27,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH_COLUMN = "batch_id"
+SNAPSHOTS = "_snapshot"
+SNAPSHOT_LOG = "_snapshot_log"
+UPTO_COLUMN = "upto_batch"
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
@@ -53,9 +63,63 @@ def read_keyed(
     """Resolve a change log into one row per key: the row with the largest ``order``.
 
     With ``largest=False`` the row with the smallest ``order`` wins. Ties on ``order`` are
-    copies of the same row, so the choice among them does not matter.
+    copies of the same row, so the choice among them does not matter. Starts from the
+    newest snapshot, if any, and reads only the batches written after it.
     """
-    rows = read_batches(spark, table_dir, schema)
+    return _resolve(spark, table_dir, schema, keys, order, largest, None)
+
+
+def compact_keyed(
+    spark: SparkSession,
+    table_dir: str,
+    schema: T.StructType,
+    keys: Sequence[str],
+    order: Sequence[str],
+    largest: bool = True,
+    upto: int | None = None,
+) -> int | None:
+    """Store the keyed table resolved up to batch ``upto`` (default: all) as a snapshot.
+
+    Returns the batch id the snapshot covers, or None when there is nothing to store.
+    Running it again for the same batch rewrites the same snapshot.
+    """
+    table_dir = table_dir.rstrip("/")
+    if upto is None:
+        upto = read_batches(spark, table_dir, schema).agg(F.max(BATCH_COLUMN)).first()[0]
+        if upto is None:
+            return None
+    upto = int(upto)
+    if upto <= _newest_snapshot(spark, table_dir):
+        return upto
+    resolved = _resolve(spark, table_dir, schema, keys, order, largest, upto)
+    resolved.write.mode("overwrite").parquet(f"{table_dir}/{SNAPSHOTS}/{UPTO_COLUMN}={upto}")
+    marker = spark.range(1).select(F.lit(upto).cast("long").alias("covers"))
+    marker.write.mode("overwrite").parquet(f"{table_dir}/{SNAPSHOT_LOG}/{UPTO_COLUMN}={upto}")
+    return upto
+
+
+def _newest_snapshot(spark: SparkSession, table_dir: str) -> int:
+    """The batch id covered by the newest recorded snapshot, or -1."""
+    log = T.StructType([T.StructField("covers", T.LongType()), T.StructField(UPTO_COLUMN, T.LongType())])
+    try:
+        last = spark.read.schema(log).parquet(f"{table_dir}/{SNAPSHOT_LOG}").agg(F.max("covers")).first()[0]
+    except AnalysisException:
+        return -1
+    return -1 if last is None else int(last)
+
+
+def _resolve(spark, table_dir, schema, keys, order, largest, upto):
+    table_dir = table_dir.rstrip("/")
+    base = _newest_snapshot(spark, table_dir)
+    if upto is not None and base > upto:
+        base = -1
+    rows = read_batches(spark, table_dir, schema).where(F.col(BATCH_COLUMN) > F.lit(base))
+    if upto is not None:
+        rows = rows.where(F.col(BATCH_COLUMN) <= F.lit(upto))
+    rows = rows.drop(BATCH_COLUMN)
+    if base >= 0:
+        snap = spark.read.schema(schema).parquet(f"{table_dir}/{SNAPSHOTS}/{UPTO_COLUMN}={base}")
+        rows = snap.select(*schema.fieldNames()).unionByName(rows.select(*schema.fieldNames()))
     return pick_per_key(rows, keys, order, largest).select(*schema.fieldNames())
 
 

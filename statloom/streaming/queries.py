@@ -7,7 +7,8 @@
 * ``keyed_upsert_stream``: per micro-batch, one row per key (the smallest or largest by an
   order) appended to a change log under the batch id; ``read_keyed`` resolves the log into
   the keyed table, so a late row that sorts before or after an earlier choice replaces it
-  exactly as a batch job would.
+  exactly as a batch job would. Every ``compact_every`` batches the log is compacted into a
+  snapshot, so resolving it reads one snapshot plus the batches since.
 * ``review_ingest_stream``: parses raw JSON lines per micro-batch into a reviews table and
   a quarantine table of malformed lines.
 """
@@ -23,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from statloom.operators.sampling import hash_sample
 from statloom.sources.reviews import parse_review_lines
-from statloom.sources.sinks import append_batch, pick_per_key
+from statloom.sources.sinks import append_batch, compact_keyed, pick_per_key
 from statloom.sources.tables import SCHEMAS
 
 
@@ -80,14 +81,22 @@ def keyed_upsert_stream(
     checkpoint: str,
     largest: bool = True,
     trigger: dict | None = None,
+    compact_every: int | None = 50,
 ) -> StreamingQuery:
-    """Upsert one row per key into a keyed change log; resolve it with ``read_keyed``."""
+    """Upsert one row per key into a keyed change log; resolve it with ``read_keyed``.
+
+    After every ``compact_every``-th batch (None: never) the log is compacted into a
+    snapshot covering that batch; a replayed batch rewrites the same snapshot.
+    """
     keys, order = list(keys), list(order)
     columns = stream.columns
+    schema = stream.schema
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         picked = pick_per_key(batch, keys, order, largest).select(*columns)
         append_batch(picked, sink, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_keyed(batch.sparkSession, sink, schema, keys, order, largest, upto=batch_id)
 
     return _writer(stream, checkpoint, trigger).foreachBatch(upsert).start()
 

@@ -14,7 +14,7 @@ from statloom.functions import hashing as hsh
 from statloom.operators import sampling as smp
 from statloom.plans import transactions
 from statloom.sources.reviews import parse_review_lines
-from statloom.sources.sinks import read_batches, read_keyed
+from statloom.sources.sinks import append_batch, compact_keyed, read_batches, read_keyed
 from statloom.sources.tables import SCHEMAS
 from statloom.sources.transactions import parse_transaction_lines
 from statloom.streaming import jobs
@@ -79,14 +79,17 @@ def test_running_moments_stream(spark, fraction):
     assert_keyed({0: (last["n"], last["mean"], last["std"])}, {0: tuple(want)}, "running moments")
 
 
-def test_first_seen_stream(spark):
+@pytest.mark.parametrize("compact_every", [None, 1])
+def test_first_seen_stream(spark, compact_every):
     fraction = 0.2
     cols = ["user_id", "txn_id", "txn_time", "amount"]
     order = ["txn_time", "txn_id"]
 
     def start(s, w):
         src = smp.hash_sample(s, "user_id", fraction).select(*cols)
-        return sq.keyed_upsert_stream(src, ["user_id"], order, f"{w}/sink", f"{w}/ckpt", largest=False)
+        return sq.keyed_upsert_stream(
+            src, ["user_id"], order, f"{w}/sink", f"{w}/ckpt", largest=False, compact_every=compact_every
+        )
 
     work = run_in_two_halves(spark, "transactions", start)
     schema = SCHEMAS["transactions"]
@@ -101,7 +104,8 @@ def test_first_seen_stream(spark):
     assert_keyed(as_map(got), as_map(batch), "first seen")
 
 
-def test_latest_ratings_stream(spark):
+@pytest.mark.parametrize("compact_every", [None, 3])
+def test_latest_ratings_stream(spark, compact_every):
     keys, order = ["reviewer_id", "asin"], ["review_time", "review_id"]
 
     def ratings(s):
@@ -110,7 +114,9 @@ def test_latest_ratings_stream(spark):
         )
 
     def start(s, w):
-        return sq.keyed_upsert_stream(ratings(s), keys, order, f"{w}/sink", f"{w}/ckpt", largest=True)
+        return sq.keyed_upsert_stream(
+            ratings(s), keys, order, f"{w}/sink", f"{w}/ckpt", largest=True, compact_every=compact_every
+        )
 
     work = run_in_two_halves(spark, "reviews", start)
     schema = ratings(spark.read.schema(SCHEMAS["reviews"]).parquet(f"{TABLES}/reviews.parquet")).schema
@@ -159,3 +165,32 @@ def test_csv_sample_stream(spark):
     (want,) = schema.collect()
     last = read_batches(spark, f"{work}/sink", schema.schema).orderBy(F.col("batch_id").desc()).first()
     assert_keyed({0: tuple(last)[:4]}, {0: tuple(want)}, "csv sample stream")
+
+
+def test_compacted_change_log(spark):
+    """Snapshots give the same keyed table as the full log, also for rows that arrive late."""
+    work = tempfile.mkdtemp(prefix="statloom-log-")
+    schema = "k string, v string, t long"
+    batches = [
+        [("a", "a0", 5), ("b", "b0", 1), (None, "n0", 2)],
+        [("a", "a1", 3), ("c", "c1", 4)],  # a late row for a: older than the current choice
+        [("b", "b2", 9), ("b", "b2", 9), ("c", "c2", 4)],  # a repeated row and a tie on the order
+        [("a", "a3", 7)],
+    ]
+    for i, rows in enumerate(batches):
+        append_batch(spark.createDataFrame(rows, schema), work, i)
+    st = spark.createDataFrame([], schema).schema
+
+    def resolved():
+        return sorted(map(tuple, read_keyed(spark, work, st, ["k"], ["t"]).collect()), key=str)
+
+    want = resolved()
+    assert compact_keyed(spark, work, st, ["k"], ["t"], upto=1) == 1
+    assert resolved() == want
+    assert compact_keyed(spark, work, st, ["k"], ["t"], upto=1) == 1
+    assert compact_keyed(spark, work, st, ["k"], ["t"]) == 3
+    assert resolved() == want
+    assert dict((k, v) for k, v, _ in want)["a"] == "a3"
+    # a batch written after the newest snapshot still counts
+    append_batch(spark.createDataFrame([("b", "b4", 10)], schema), work, 4)
+    assert dict((k, v) for k, v, _ in resolved())["b"] == "b4"
