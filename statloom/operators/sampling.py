@@ -62,6 +62,7 @@ def exact_boundary(df: DataFrame, key: str, fraction: float) -> tuple[int, tuple
     """
     keys = df.select(key).distinct().select(F.col(key), h60(key).alias("h60"))
     keys = keys.withColumn("_prefix", F.shiftright(F.col("h60"), 60 - PREFIX_BITS)).persist()
+    hist = None
     try:
         hist = keys.groupBy("_prefix").agg(F.count(F.lit(1)).alias("_c"))
         cum = F.sum("_c").over(Window.orderBy("_prefix").rowsBetween(Window.unboundedPreceding, 0))
@@ -83,6 +84,8 @@ def exact_boundary(df: DataFrame, key: str, fraction: float) -> tuple[int, tuple
         return k, (last["h60"], last[key])
     finally:
         keys.unpersist()
+        if hist is not None:
+            hist.unpersist()
 
 
 def _at_or_below(key: str, boundary: tuple) -> Column:

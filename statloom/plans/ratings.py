@@ -7,6 +7,8 @@ with at least 5 remaining products.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,6 @@ from statloom.plans._io import log, output, store, table
 from statloom.sources.reviews import parse_review_lines
 
 USER, ITEM = "reviewer_id", "asin"
-UPSERT_BATCHES = 4
 HOLDOUT_FRACTION = 0.2
 
 
@@ -113,9 +114,12 @@ def complete_ratings_all_items(spark: SparkSession, tables: str) -> DataFrame:
 
 def complete_ratings_reference(spark: SparkSession, tables: str) -> DataFrame:
     """Rating completion where a target with constant ratings or one rater yields no rows."""
-    return rec.complete_ratings(
-        _latest(spark, tables), table(spark, tables, "targets"), USER, ITEM, keep_constant=False
+    folder = output(spark, "complete_ratings_reference")
+    done = rec.complete_ratings(
+        _latest(spark, tables), table(spark, tables, "targets"), USER, ITEM, keep_constant=False,
+        stage=_stager(folder),
     )
+    return store(done, folder, "ratings")
 
 
 def feed_complete_ratings(spark: SparkSession, tables: str) -> DataFrame:
@@ -151,20 +155,21 @@ def rating_holdout_rmse(spark: SparkSession, tables: str) -> DataFrame:
     return store(errors, folder, "errors")
 
 
-def upsert_latest_ratings(spark: SparkSession, tables: str) -> DataFrame:
-    """Merge the reviews, in batches, into a keyed latest-ratings table.
+def upsert_latest(spark: SparkSession, batches: Sequence[DataFrame], folder: str | None = None) -> DataFrame:
+    """Merge batches of reviews, in the given order, into a keyed latest-ratings table.
 
-    The reviews are split into batches by a hash of review_id and merged newest batch
-    first; each merge writes a new version of the table, and the last batch is merged a
-    second time to show that a replay changes nothing.
+    Each merge keeps, per (reviewer, product), the rating with the largest (review_time,
+    review_id) and writes a new version ``vNNNN`` of the table in ``folder`` (a new run
+    folder by default), so every merge reads the stored previous version rather than the
+    lineage of all earlier merges. The result equals ``latest_ratings`` over all batches
+    whatever the split or order, and merging a batch again changes nothing.
     """
-    folder = output(spark, "upsert_latest_ratings")
-    reviews = table(spark, tables, "reviews")
-    batch_of = F.pmod(F.xxhash64("review_id"), F.lit(UPSERT_BATCHES))
-    empty = rec.latest_ratings(reviews.where(F.lit(False)), USER, ITEM)
-    current = store(empty, folder, "v0000")
-    order = list(reversed(range(UPSERT_BATCHES))) + [0]
-    for version, b in enumerate(order, start=1):
-        batch = reviews.where(batch_of == F.lit(b))
+    folder = folder or output(spark, "upsert_latest")
+    current = None
+    for version, batch in enumerate(batches, start=1):
+        if current is None:
+            current = store(rec.latest_ratings(batch.where(F.lit(False)), USER, ITEM), folder, "v0000")
         current = store(rec.merge_latest(current, batch, USER, ITEM), folder, f"v{version:04d}")
+    if current is None:
+        raise ValueError("no batches to merge")
     return current

@@ -1,6 +1,7 @@
 """Review ingest, association and rating jobs against plain-Python versions."""
 
 import brute
+from pyspark.sql import functions as F
 from compare import assert_keyed
 
 from statloom.plans import associations, ratings
@@ -102,7 +103,12 @@ def test_latest_and_moments(spark, tables):
     lat = brute.review_ratings(tables)
     want = {k: (v["rating"], v["row"]["review_time"], v["row"]["review_id"]) for k, v in lat.items()}
     assert_keyed(keyed(ratings.latest_ratings(spark, tables), 2), want, "latest_ratings")
-    assert_keyed(keyed(ratings.upsert_latest_ratings(spark, tables), 2), want, "upsert_latest_ratings")
+    reviews = spark.read.parquet(f"{tables}/reviews.parquet")
+    # Batches by month of review time, merged latest month first, the oldest merged twice.
+    month = F.date_format("review_time", "yyyy-MM")
+    months = sorted((r[0] for r in reviews.select(month).distinct().collect()), reverse=True)
+    batches = [reviews.where(month == m) for m in months] + [reviews.where(month == months[-1])]
+    assert_keyed(keyed(ratings.upsert_latest(spark, batches), 2), want, "upsert_latest")
     by_item = {}
     for (u, i), v in lat.items():
         by_item.setdefault(i, []).append(v["rating"])
