@@ -66,13 +66,26 @@ def reduce_groups(
 
     sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
     slices = F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(max_slice_rows)))
+    sizes = sizes.select(*keys, slices.cast("long").alias("_slices"))
+    # One bounded number: the most slices any key has. It decides how many reduction
+    # levels are needed so that no reducer call sees more than max_slice_rows rows.
+    widest = sizes.agg(F.max("_slices")).first()[0] or 1
     # A row's position within its input split is reproducible on recomputation, unlike
     # rand(), so a retried task puts every row in the same slice again.
     positioned = df.withColumn("_pos", F.monotonically_increasing_id())
-    sliced = positioned.join(sizes.select(*keys, slices.alias("_slices")), keys).withColumn(
-        "_slice", F.pmod(F.col("_pos"), F.col("_slices"))
-    )
-    partial = sliced.drop("_slices", "_pos").groupBy(*keys, "_slice").applyInPandas(
-        lambda pdf: apply(pdf.drop(columns=["_slice"])), schema
-    )
-    return partial.groupBy(*keys).applyInPandas(apply, schema)
+    level = positioned.join(sizes, keys).withColumn("_slice", F.pmod(F.col("_pos"), F.col("_slices")))
+    level = level.drop("_slices", "_pos")
+    sliced_schema = T.StructType(schema.fields + [T.StructField("_slice", T.LongType())])
+
+    def merge_slices(pdf: pd.DataFrame) -> pd.DataFrame:
+        # Reduce one slice; the result belongs to slice (slice // max_slice_rows) of the next level.
+        parent = int(pdf["_slice"].iloc[0]) // max_slice_rows
+        return apply(pdf.drop(columns=["_slice"])).assign(_slice=parent)
+
+    rows_per_key = widest
+    while True:
+        level = level.groupBy(*keys, "_slice").applyInPandas(merge_slices, sliced_schema)
+        if rows_per_key <= max_slice_rows:
+            break
+        rows_per_key = -(-rows_per_key // max_slice_rows)
+    return level.drop("_slice").groupBy(*keys).applyInPandas(apply, schema)

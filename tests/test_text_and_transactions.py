@@ -3,6 +3,7 @@
 import brute
 from compare import assert_keyed
 
+from statloom.operators import custom
 from statloom.plans import sets, text, transactions
 
 
@@ -134,3 +135,19 @@ def test_expand_rows_gives_one_summary_per_document_letter(spark, tables):
     got = sorted((r["letter"], r["n"], r["mean"], r["std"]) for r in sets.expand_rows(spark, tables).collect())
     want = sorted((letter, 1, float(n), 0.0) for (_, letter), n in brute.letter_counts(tables).items())
     assert got == want
+
+
+def test_reduce_groups_tree(spark):
+    # Rows made up for the test: one hot key holding most rows, a single-row key, a key whose
+    # only value is NULL, and a key the reducer drops.
+    rows = [("hot", float(i)) for i in range(50)] + [("cold", 2.0), ("nul", None), ("drop", 1.0)]
+    df = spark.createDataFrame(rows, "k string, v double")
+
+    def total(key, values):
+        if key == ("drop",):
+            return None
+        return {"v": float(values["v"].fillna(0.0).sum())}
+
+    for cap in (2, 3, 7, 100_000):
+        got = dict(tuple(r) for r in custom.reduce_groups(df, ["k"], total, max_slice_rows=cap).collect())
+        assert got == {"hot": 1225.0, "cold": 2.0, "nul": 0.0}, cap
