@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statloom.functions.hashing import bucket_threshold, h60, key_bucket
-from statloom.operators.moments import moments
+from statloom.operators.moments import merge_moments, moments
 from statloom.sources.sinks import pick_per_key
 
 PREFIX_BITS = 20
@@ -215,3 +215,71 @@ def sampler_error(
         (F.col("mean") - pop_mean).alias("mean_error"),
         (F.col("std") - pop_std).alias("std_error"),
     )
+
+
+def seeded_sample_stats(
+    df: DataFrame,
+    key: str = "user_id",
+    value: str = "amount",
+    fractions: Sequence[float] = (0.01,),
+    seeds: Sequence[int] = tuple(range(1, 33)),
+) -> DataFrame:
+    """``fraction, seed, keys, n, mean, std``: the hashed sampler under each rate and seed.
+
+    A seed changes which keys fall below the threshold (the key is hashed as
+    ``"<seed>:<key>"``), not the rate. One pass for all rates and seeds: every key's
+    ``(n, mean, std)`` is a partial aggregate (a hot key is combined inside each task before
+    the shuffle), its bucket under each seed is computed once, the key summary is sent to
+    every (rate, seed) that samples it, and the summaries are pooled per (rate, seed) with
+    their between-key variance. A (rate, seed) that samples no key has no row.
+    """
+    v = F.col(value)
+    per_key = df.groupBy(key).agg(F.count(v).alias("n"), F.avg(v).alias("mean"), F.stddev_pop(v).alias("std"))
+    per_key = per_key.select("n", "mean", "std", *[key_bucket(key, s).alias(f"_b{i}") for i, s in enumerate(seeds)])
+    picks = [
+        F.when(F.col(f"_b{i}") < F.lit(bucket_threshold(f)), F.struct(F.lit(float(f)).alias("fraction"), F.lit(int(s)).alias("seed")))
+        for i, s in enumerate(seeds)
+        for f in fractions
+    ]
+    chosen = per_key.select(F.inline(F.array_compact(F.array(*picks))), "n", "mean", "std")
+    keys = chosen.groupBy("fraction", "seed").agg(F.count(F.lit(1)).alias("keys"))
+    pooled = merge_moments(chosen, ["fraction", "seed"])
+    return keys.join(pooled, ["fraction", "seed"]).select("fraction", "seed", "keys", "n", "mean", "std")
+
+
+def sampler_spread(
+    df: DataFrame,
+    fractions: Sequence[float] = (0.02, 0.005),
+    seeds: Sequence[int] = tuple(range(1, 33)),
+    key: str = "user_id",
+    value: str = "amount",
+) -> DataFrame:
+    """How much the hashed sampler's estimates move with the hash seed, per rate.
+
+    ``fraction, seeds, empty, mean_avg, mean_sd, mean_min, mean_max, std_avg, std_sd,
+    pop_mean, pop_std``: over the seeds, the average, population std, minimum and maximum of
+    the sampled mean and the average and population std of the sampled std; ``empty``
+    counts seeds whose sample has no non-null value. The whole-table moments are one
+    aggregate row attached as literals.
+    """
+    pop = moments(df, value).first()
+    rates = df.sparkSession.createDataFrame([(float(f),) for f in fractions], "fraction double")
+    per_seed = seeded_sample_stats(df, key, value, fractions, seeds)
+    m, s = F.col("mean"), F.col("std")
+    spread = per_seed.groupBy("fraction").agg(
+        F.count(m).alias("_live"),
+        F.avg(m).alias("mean_avg"),
+        F.stddev_pop(m).alias("mean_sd"),
+        F.min(m).alias("mean_min"),
+        F.max(m).alias("mean_max"),
+        F.avg(s).alias("std_avg"),
+        F.stddev_pop(s).alias("std_sd"),
+    )
+    return rates.join(spread, "fraction", "left").select(
+        "fraction",
+        F.lit(len(seeds)).alias("seeds"),
+        (F.lit(len(seeds)) - F.coalesce(F.col("_live"), F.lit(0))).cast("bigint").alias("empty"),
+        "mean_avg", "mean_sd", "mean_min", "mean_max", "std_avg", "std_sd",
+        F.lit(pop["mean"]).cast("double").alias("pop_mean"),
+        F.lit(pop["std"]).cast("double").alias("pop_std"),
+    )

@@ -16,6 +16,7 @@ from statloom.sources.transactions import parse_transaction_lines
 
 DEFAULT_FRACTION = 0.01
 SWEEP_FRACTIONS = (0.02, 0.005)  # the sampling rates of the original timing study
+SPREAD_SEEDS = tuple(range(1, 33))  # hash seeds for the sampler-spread report
 
 
 def _txn(spark: SparkSession, tables: str) -> DataFrame:
@@ -93,6 +94,12 @@ def sampler_error(spark: SparkSession, tables: str) -> DataFrame:
     return smp.sampler_error(_txn(spark, tables), SWEEP_FRACTIONS, "user_id", "amount")
 
 
+def hash_sampler_spread(spark: SparkSession, tables: str) -> DataFrame:
+    """The hashed sampler at rates 0.02 and 0.005 under 32 hash seeds: how far its mean and
+    std move with the seed, beside the whole-table mean and std."""
+    return smp.sampler_spread(_txn(spark, tables), SWEEP_FRACTIONS, SPREAD_SEEDS, "user_id", "amount")
+
+
 def dedupe_transactions(spark: SparkSession, tables: str) -> DataFrame:
     """One row per txn_id (resent copies are identical), written as the clean table."""
     clean = _txn(spark, tables).dropDuplicates(["txn_id"])

@@ -289,6 +289,26 @@ def sweep(rs, fractions=(0.02, 0.005)):
     return out
 
 
+def hash_sampler_spread(folder, fractions=(0.02, 0.005), seeds=range(1, 33)):
+    rs = txns(folder)
+    users = {r["user_id"] for r in rs}
+    out = {}
+    for f in fractions:
+        t = int(round(f * 1_000_000))
+        means, stds = [], []
+        for seed in seeds:
+            keys = {u for u in users if h60(f"{seed}:{u}") % 1_000_000 < t}
+            _, (n, m, s) = sample_stats(rs, keys)
+            if n:
+                means.append(m)
+                stds.append(s)
+        pm, ps = pop_stats(means)[1:], pop_stats(stds)[1:]
+        pop = pop_stats(r["amount"] for r in rs)
+        out[f] = (len(list(seeds)), len(list(seeds)) - len(means), pm[0], pm[1],
+                  min(means, default=None), max(means, default=None), ps[0], ps[1], pop[1], pop[2])
+    return out
+
+
 def parse_csv_line(line):
     if line is None:
         return None

@@ -103,6 +103,11 @@ def test_sweeps(spark, tables):
     assert_keyed(keyed(transactions.csv_sample_stats(spark, tables), 2), brute.csv_sample_stats(tables), "csv")
 
 
+def test_hash_sampler_spread(spark, tables):
+    got = keyed(transactions.hash_sampler_spread(spark, tables), 1)
+    assert_keyed(got, brute.hash_sampler_spread(tables), "hash_sampler_spread", rel=1e-9, abs_=1e-9)
+
+
 def test_dedupe(spark, tables):
     got = transactions.dedupe_transactions(spark, tables)
     want = {r["txn_id"]: (r["txn_time"], r["user_id"], r["amount"]) for r in brute.txns(tables)}
