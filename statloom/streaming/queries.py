@@ -9,6 +9,8 @@
   the keyed table, so a late row that sorts before or after an earlier choice replaces it
   exactly as a batch job would. Every ``compact_every`` batches the log is compacted into a
   snapshot, so resolving it reads one snapshot plus the batches since.
+* ``stream_text_lines``, ``stream_transaction_csv``, ``stream_review_json``: raw text, CSV
+  and JSON-lines files read as streams and parsed with the batch parsers.
 * ``review_ingest_stream``: parses raw JSON lines per micro-batch into a reviews table and
   a quarantine table of malformed lines.
 """
@@ -24,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from statloom.operators.sampling import hash_sample
 from statloom.sources.reviews import parse_review_lines
+from statloom.sources.transactions import parse_transaction_lines
 from statloom.sources.sinks import append_batch, compact_keyed, pick_per_key
 from statloom.sources.tables import SCHEMAS
 
@@ -41,6 +44,35 @@ def stream_table(
     return reader.parquet(path)
 
 
+def stream_text_lines(spark: SparkSession, path: str, key: str = "line_key") -> DataFrame:
+    """New lines of the text files in a folder, as a stream: ``key, file, line``.
+
+    Lines are split on ``\n`` only, so a trailing carriage return stays for the parser to
+    judge. Streams cannot number rows, so ``key`` is a 64-bit hash of the file path and
+    the line's text: identical lines of one file share it (both rows are kept).
+    """
+    lines = spark.readStream.format("text").option("lineSep", "\n").load(path)
+    file = F.col("_metadata.file_path")
+    return lines.select(F.xxhash64(file, F.col("value")).alias(key), file.alias("file"), F.col("value").alias("line"))
+
+
+def stream_transaction_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Headerless CSV transaction files read once, incrementally, and parsed per line.
+
+    Columns of ``parse_transaction_lines`` with ``line_no`` the line key of
+    ``stream_text_lines``; bad lines are flagged, not dropped.
+    """
+    return parse_transaction_lines(stream_text_lines(spark, path, "line_no"), "line", "line_no")
+
+
+def stream_review_json(spark: SparkSession, path: str) -> DataFrame:
+    """JSON-lines review files read once, incrementally, and parsed per line.
+
+    Columns of ``parse_review_lines`` with ``line_id`` the line key of ``stream_text_lines``.
+    """
+    return parse_review_lines(stream_text_lines(spark, path, "line_id"), "line", "line_id")
+
+
 def _writer(df: DataFrame, checkpoint: str, trigger: dict | None, mode: str = "append"):
     w = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     return w.trigger(**(trigger or {"availableNow": True}))

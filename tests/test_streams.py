@@ -13,10 +13,10 @@ from statloom.operators import recommend as rec
 from statloom.functions import hashing as hsh
 from statloom.operators import sampling as smp
 from statloom.plans import transactions
-from statloom.sources.reviews import parse_review_lines
+from statloom.sources.reviews import parse_review_lines, read_review_json
 from statloom.sources.sinks import append_batch, compact_keyed, read_batches, read_keyed
 from statloom.sources.tables import SCHEMAS
-from statloom.sources.transactions import parse_transaction_lines
+from statloom.sources.transactions import parse_transaction_lines, read_transaction_csv
 from statloom.streaming import jobs
 from statloom.streaming import queries as sq
 
@@ -194,3 +194,38 @@ def test_compacted_change_log(spark):
     # a batch written after the newest snapshot still counts
     append_batch(spark.createDataFrame([("b", "b4", 10)], schema), work, 4)
     assert dict((k, v) for k, v, _ in resolved())["b"] == "b4"
+
+
+def _stream_to_parquet(spark, df, work):
+    q = df.writeStream.format("parquet").option("checkpointLocation", f"{work}/ckpt").trigger(availableNow=True).start(f"{work}/sink")
+    q.awaitTermination()
+
+
+def test_raw_file_streams_equal_batch_readers(spark):
+    # Lines made up for the test: good rows, a repeated line, a trailing carriage return,
+    # spaces around the user, a short line, a bad amount and an empty line.
+    csv_lines = [
+        "1,2023-01-01,c01,2.50", "2,2023-01-02, c02 ,-1.0\r", "3,2023-01-02,c01", "4,2023-01-03,c03,n/a",
+        "", "2,2023-01-02, c02 ,-1.0\r", "5,2023-02-30,c04,1.0", "6,2024-12-31,c04,0",
+    ]
+    json_lines = [
+        '{"reviewerID": "R1", "asin": "B1", "overall": 4.0, "verified": true, "reviewText": "Good!", "unixReviewTime": 1700000000}',
+        '  {"reviewerID": "R2", "asin": "B1", "overall": "5", "reviewText": "meh"} ',
+        '{"reviewerID": "R3", "asin": "B2", "overall": 2',
+        '{"reviewerID": "R1", "asin": "B1", "overall": 4.0, "verified": true, "reviewText": "Good!", "unixReviewTime": 1700000000}',
+    ]
+    for name, lines, stream_reader, batch_reader, key in (
+        ("csv", csv_lines, sq.stream_transaction_csv, read_transaction_csv, "line_no"),
+        ("json", json_lines, sq.stream_review_json, read_review_json, "line_id"),
+    ):
+        work = tempfile.mkdtemp(prefix=f"statloom-raw-{name}-")
+        src = os.path.join(work, "src")
+        os.makedirs(src)
+        half = len(lines) // 2
+        for i, part in enumerate((lines[:half], lines[half:])):
+            with open(os.path.join(src, f"part-{i}.txt"), "w", newline="") as f:
+                f.write("\n".join(part) + "\n")
+            _stream_to_parquet(spark, stream_reader(spark, src), work)
+        got = sorted((tuple(r) for r in spark.read.parquet(f"{work}/sink").drop(key).collect()), key=str)
+        want = sorted((tuple(r) for r in batch_reader(spark, src).drop(key).collect()), key=str)
+        assert got == want and len(got) == len(lines), name
