@@ -174,8 +174,8 @@ def test_compacted_change_log(spark):
     batches = [
         [("a", "a0", 5), ("b", "b0", 1), (None, "n0", 2)],
         [("a", "a1", 3), ("c", "c1", 4)],  # a late row for a: older than the current choice
-        [("b", "b2", 9), ("b", "b2", 9), ("c", "c2", 4)],  # a repeated row and a tie on the order
-        [("a", "a3", 7)],
+        [("b", "b2", 9), ("b", "b2", 9), ("c", "c1", 4)],  # repeated rows, within and across batches
+        [("a", "a3", 7), ("c", "c0", 3)],  # c0 arrives late and older than c1
     ]
     for i, rows in enumerate(batches):
         append_batch(spark.createDataFrame(rows, schema), work, i)
@@ -190,7 +190,7 @@ def test_compacted_change_log(spark):
     assert compact_keyed(spark, work, st, ["k"], ["t"], upto=1) == 1
     assert compact_keyed(spark, work, st, ["k"], ["t"]) == 3
     assert resolved() == want
-    assert dict((k, v) for k, v, _ in want)["a"] == "a3"
+    assert {k: v for k, v, _ in want} == {"a": "a3", "b": "b2", "c": "c1", None: "n0"}
     # a batch written after the newest snapshot still counts
     append_batch(spark.createDataFrame([("b", "b4", 10)], schema), work, 4)
     assert dict((k, v) for k, v, _ in resolved())["b"] == "b4"
