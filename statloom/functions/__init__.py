@@ -13,6 +13,7 @@ from statloom.functions.text import (
     letters,
     review_tokens,
     substring_count,
+    value_counts,
     whitespace_tokens,
 )
 
@@ -27,5 +28,6 @@ __all__ = [
     "review_tokens",
     "student_t_two_sided_p",
     "substring_count",
+    "value_counts",
     "whitespace_tokens",
 ]

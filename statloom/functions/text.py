@@ -66,3 +66,41 @@ def substring_count(text: Column | str, word: Column | str) -> Column:
     t, w = _col(text), _col(word)
     removed = F.octet_length(t) - F.octet_length(F.replace(t, w, F.lit("")))
     return F.when(F.octet_length(w) > 0, (removed / F.octet_length(w)).cast("int"))
+
+
+def _bind(value: Column, body) -> Column:
+    """``body(v)`` with ``v`` evaluated once: a lambda variable, not a copied expression.
+
+    Spark re-evaluates an expression each time a lambda body mentions it, so an array used
+    inside ``transform`` or ``filter`` is bound to a variable first.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
+
+
+def value_counts(values: Column | str, name: str = "value") -> Column:
+    """Each distinct element of an array with its number of occurrences.
+
+    Returns ``array<struct<name, count int>>`` in sorted element order; an empty array gives
+    an empty array, NULL gives NULL. The array is sorted once and every run of equal
+    elements is measured from its start position to the next one, all inside the row
+    (O(n log n) per array), so counting the words of one text needs no shuffle.
+    """
+
+    def runs(s: Column) -> Column:
+        n = F.size(s)
+        positions = F.sequence(F.lit(0), F.greatest(n - F.lit(1), F.lit(0)))
+        starts = F.filter(
+            positions, lambda p: (p < n) & ((p == F.lit(0)) | (F.get(s, p) != F.get(s, p - F.lit(1))))
+        )
+        return _bind(
+            starts,
+            lambda st: F.transform(
+                st,
+                lambda p, k: F.struct(
+                    F.get(s, p).alias(name),
+                    (F.coalesce(F.get(st, k + F.lit(1)), n) - p).cast("int").alias("count"),
+                ),
+            ),
+        )
+
+    return F.when(_col(values).isNotNull(), _bind(F.array_sort(_col(values)), runs))

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from statloom.functions.stats import student_t_two_sided_p
-from statloom.functions.text import review_tokens
+from statloom.functions.text import review_tokens, value_counts
 from statloom.operators.text import top_tokens
 
 # Vocabularies up to this size are broadcast to the token join; larger ones are shuffled.
@@ -68,17 +68,16 @@ def token_frequencies(
 ) -> DataFrame:
     """``id, word, count, n_tokens, x, y, z``: vocabulary words present in each review.
 
-    ``vocab`` holds at most ``k`` tokens. The explode is joined to it (broadcast when k is
-    at most ``BROADCAST_VOCABULARY``) and counted per review and word; zero counts are
-    omitted. ``carry`` names per-review columns to keep.
+    ``vocab`` holds at most ``k`` tokens. Each review's tokens are counted inside its row
+    (``value_counts``), so there is no shuffle per review and word; the distinct tokens are
+    then joined to the vocabulary (broadcast when k is at most ``BROADCAST_VOCABULARY``).
+    Zero counts are omitted. ``carry`` names per-review columns to keep.
     """
     words = vocab.select(F.col("token").alias("word"))
     if k <= BROADCAST_VOCABULARY:
         words = F.broadcast(words)
-    exploded = valid.select("id", "n_tokens", "y", "z", *carry, F.explode("tokens").alias("word"))
-    counts = exploded.join(words, "word").groupBy("id", "word", "n_tokens", "y", "z", *carry).agg(
-        F.count(F.lit(1)).cast("int").alias("count")
-    )
+    per_review = valid.select("id", "n_tokens", "y", "z", *carry, F.inline(value_counts("tokens", "word")))
+    counts = per_review.join(words, "word")
     return counts.withColumn("x", F.col("count") / F.col("n_tokens"))
 
 
