@@ -12,7 +12,7 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from statloom.functions.text import letters, review_tokens, whitespace_tokens
+from statloom.functions.text import letters, review_tokens, value_counts, whitespace_tokens
 
 # Letters that get a count, possibly 0, in every document.
 FULL_FILL = string.ascii_lowercase  # a to z
@@ -62,19 +62,36 @@ def top_tokens(counts: DataFrame, k: int = 1000, token: str = "token", n: str =
 
 
 def letter_counts(
-    df: DataFrame, key: str = "doc_id", text: str = "text", fill: str = FULL_FILL
+    df: DataFrame, key: str = "doc_id", text: str = "text", fill: str = FULL_FILL,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
-    """``key, letter, n``: case-folded letter histogram per document with non-null text.
+    """``key, *carry, letter, n``: case-folded letter histogram per document with non-null text.
+
+    ``carry`` names per-document columns to keep on every row (such as a grouping column).
 
     Letters in ``fill`` get a row in every document (0 when absent); other letters only
-    where present. The fill rows are added as zero-weight entries in the same explode, so
-    the histogram takes a single aggregation.
+    where present. A document's letters are counted inside its row (``value_counts`` over
+    its letters plus one copy of each fill letter, which is then taken off again), so the
+    histogram needs no shuffle.
     """
-    weight_one = F.transform(letters(text), lambda c: F.struct(c.alias("letter"), F.lit(1).alias("w")))
-    fill_zero = F.array(*[F.struct(F.lit(c).alias("letter"), F.lit(0).alias("w")) for c in fill])
-    entries = F.concat(weight_one, fill_zero) if fill else weight_one
-    rows = df.where(F.col(text).isNotNull()).select(F.col(key), F.inline(entries))
-    return rows.groupBy(key, "letter").agg(F.sum("w").cast("bigint").alias("n"))
+    found = letters(text)
+    if fill:
+        fill_letters = F.array(*[F.lit(c) for c in fill])
+        counted = F.transform(
+            value_counts(F.concat(found, fill_letters), "letter"),
+            lambda e: F.struct(
+                e["letter"].alias("letter"),
+                (e["count"] - F.when(F.array_contains(fill_letters, e["letter"]), 1).otherwise(0))
+                .cast("bigint")
+                .alias("n"),
+            ),
+        )
+    else:
+        counted = F.transform(
+            value_counts(found, "letter"),
+            lambda e: F.struct(e["letter"].alias("letter"), e["count"].cast("bigint").alias("n")),
+        )
+    return df.where(F.col(text).isNotNull()).select(F.col(key), *carry, F.inline(counted))
 
 
 def count_stats(counts: DataFrame, by: list[str], n: str = "n") -> DataFrame:
@@ -104,7 +121,5 @@ def letter_stats(
 ) -> DataFrame:
     """``*by, letter, docs, mean, std`` of per-document letter counts."""
     by = list(by or [])
-    counts = letter_counts(df.select(key, text, *by), key, text, fill)
-    if by:
-        counts = counts.join(df.select(key, *by), key)
+    counts = letter_counts(df, key, text, fill, carry=tuple(by))
     return count_stats(counts, by + ["letter"])
