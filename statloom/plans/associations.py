@@ -92,7 +92,9 @@ def word_associations_by_year(spark: SparkSession, tables: str) -> DataFrame:
     year. Shows whether a word's effect on the rating is stable over time.
     """
     folder = output(spark, "word_associations_by_year")
-    reviews = _reviews(spark, tables).withColumn("year", F.year("review_time"))
+    # The year of the UTC instant, whatever the session's time zone.
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    reviews = _reviews(spark, tables).withColumn("year", F.year(F.to_utc_timestamp("review_time", zone)))
     base = inf.grouped_association_sums(
         spark, reviews, "year", "review_id", "review_text", "overall", "verified", VOCABULARY_SIZE,
         stage=lambda d: store(d, folder, "sums"),
