@@ -20,13 +20,19 @@ from statloom.sources.transactions import parse_transaction_lines, read_transact
 from statloom.streaming import jobs
 from statloom.streaming import queries as sq
 
-TABLES = os.path.join(DATA, "sf0.01")
+
+
+@pytest.fixture(params=["sf0.01", "odd"])
+def src_tables(request):
+    """Tables streamed by the tests: a regular scale and the odd copy (NULLs, repeats)."""
+    return os.path.join(DATA, request.param)
+
 PARTS = 4
 
 
-def split_table(name, folder):
+def split_table(name, folder, tables):
     """Write the table as PARTS files in arrival order; return a function adding them."""
-    t = pq.read_table(f"{TABLES}/{name}.parquet")
+    t = pq.read_table(f"{tables}/{name}.parquet")
     size = (t.num_rows + PARTS - 1) // PARTS
     chunks = [t.slice(i * size, size) for i in range(PARTS)]
 
@@ -37,12 +43,12 @@ def split_table(name, folder):
     return add
 
 
-def run_in_two_halves(spark, name, start):
+def run_in_two_halves(spark, name, start, tables):
     """Stream ``name`` one file per batch: half, stop, then the rest after a restart."""
     work = tempfile.mkdtemp(prefix="statloom-stream-")
     src = os.path.join(work, "src")
     os.makedirs(src)
-    add = split_table(name, src)
+    add = split_table(name, src, tables)
     add(0, PARTS // 2)
     start(sq.stream_table(spark, src, SCHEMAS[name], max_files_per_trigger=1), work).awaitTermination()
     add(PARTS // 2, PARTS)
@@ -50,37 +56,38 @@ def run_in_two_halves(spark, name, start):
     return work
 
 
-def test_hash_sample_stream(spark):
+def test_hash_sample_stream(spark, src_tables):
     fraction = 0.2
     work = run_in_two_halves(
         spark, "transactions",
         lambda s, w: sq.hash_sample_stream(s, f"{w}/sink", f"{w}/ckpt", "user_id", fraction),
+        src_tables,
     )
     got = sorted(map(tuple, spark.read.parquet(f"{work}/sink").select("txn_id", "user_id", "amount").collect()), key=str)
-    batch = smp.hash_sample(spark.read.parquet(f"{TABLES}/transactions.parquet"), "user_id", fraction)
+    batch = smp.hash_sample(spark.read.parquet(f"{src_tables}/transactions.parquet"), "user_id", fraction)
     want = sorted(map(tuple, batch.select("txn_id", "user_id", "amount").collect()), key=str)
     assert got == want
 
 
 @pytest.mark.parametrize("fraction", [0.2, None])
-def test_running_moments_stream(spark, fraction):
+def test_running_moments_stream(spark, fraction, src_tables):
     def start(s, w):
         src = s if fraction is None else smp.hash_sample(s, "user_id", fraction)
         return sq.running_moments_stream(src, "amount", f"{w}/sink", f"{w}/ckpt")
 
-    work = run_in_two_halves(spark, "transactions", start)
+    work = run_in_two_halves(spark, "transactions", start, src_tables)
     rows = read_batches(spark, f"{work}/sink", jobs._moments_schema())
     assert rows.select("batch_id").distinct().count() == PARTS
     last = rows.orderBy(F.col("batch_id").desc()).first()
     if fraction is None:
-        (want,) = transactions.moments(spark, TABLES).collect()
+        (want,) = transactions.moments(spark, src_tables).collect()
     else:
-        (want,) = transactions.hash_sample_stats(spark, TABLES, fraction).select("n", "mean", "std").collect()
+        (want,) = transactions.hash_sample_stats(spark, src_tables, fraction).select("n", "mean", "std").collect()
     assert_keyed({0: (last["n"], last["mean"], last["std"])}, {0: tuple(want)}, "running moments")
 
 
 @pytest.mark.parametrize("compact_every", [None, 1])
-def test_first_seen_stream(spark, compact_every):
+def test_first_seen_stream(spark, compact_every, src_tables):
     fraction = 0.2
     cols = ["user_id", "txn_id", "txn_time", "amount"]
     order = ["txn_time", "txn_id"]
@@ -91,12 +98,12 @@ def test_first_seen_stream(spark, compact_every):
             src, ["user_id"], order, f"{w}/sink", f"{w}/ckpt", largest=False, compact_every=compact_every
         )
 
-    work = run_in_two_halves(spark, "transactions", start)
+    work = run_in_two_halves(spark, "transactions", start, src_tables)
     schema = SCHEMAS["transactions"]
     schema = type(schema)([schema[c] for c in cols])
     got = read_keyed(spark, f"{work}/sink", schema, ["user_id"], order, largest=False)
     batch = smp.first_per_key(
-        smp.hash_sample(spark.read.parquet(f"{TABLES}/transactions.parquet"), "user_id", fraction), "user_id", order
+        smp.hash_sample(spark.read.parquet(f"{src_tables}/transactions.parquet"), "user_id", fraction), "user_id", order
     )
     def as_map(df):
         return {r["user_id"]: (r["txn_id"], r["txn_time"], r["amount"]) for r in df.collect()}
@@ -105,7 +112,7 @@ def test_first_seen_stream(spark, compact_every):
 
 
 @pytest.mark.parametrize("compact_every", [None, 3])
-def test_latest_ratings_stream(spark, compact_every):
+def test_latest_ratings_stream(spark, compact_every, src_tables):
     keys, order = ["reviewer_id", "asin"], ["review_time", "review_id"]
 
     def ratings(s):
@@ -118,10 +125,10 @@ def test_latest_ratings_stream(spark, compact_every):
             ratings(s), keys, order, f"{w}/sink", f"{w}/ckpt", largest=True, compact_every=compact_every
         )
 
-    work = run_in_two_halves(spark, "reviews", start)
-    schema = ratings(spark.read.schema(SCHEMAS["reviews"]).parquet(f"{TABLES}/reviews.parquet")).schema
+    work = run_in_two_halves(spark, "reviews", start, src_tables)
+    schema = ratings(spark.read.schema(SCHEMAS["reviews"]).parquet(f"{src_tables}/reviews.parquet")).schema
     got = read_keyed(spark, f"{work}/sink", schema, keys, order, largest=True)
-    batch = rec.latest_ratings(spark.read.parquet(f"{TABLES}/reviews.parquet"))
+    batch = rec.latest_ratings(spark.read.parquet(f"{src_tables}/reviews.parquet"))
 
     def as_map(df):
         return {(r["reviewer_id"], r["asin"]): (r["rating"], r["review_time"], r["review_id"]) for r in df.collect()}
@@ -129,13 +136,13 @@ def test_latest_ratings_stream(spark, compact_every):
     assert_keyed(as_map(got), as_map(batch), "latest ratings")
 
 
-def test_review_ingest_stream(spark):
+def test_review_ingest_stream(spark, src_tables):
     def start(s, w):
         return sq.review_ingest_stream(s, f"{w}/reviews", f"{w}/quarantine", f"{w}/ckpt")
 
-    work = run_in_two_halves(spark, "review_lines", start)
+    work = run_in_two_halves(spark, "review_lines", start, src_tables)
     got = jobs.ingested_reviews(spark, f"{work}/reviews", f"{work}/quarantine")
-    batch = parse_review_lines(spark.read.parquet(f"{TABLES}/review_lines.parquet"))
+    batch = parse_review_lines(spark.read.parquet(f"{src_tables}/review_lines.parquet"))
 
     def as_map(df):
         return {r["line_id"]: tuple(r)[1:] for r in df.collect()}
@@ -144,7 +151,7 @@ def test_review_ingest_stream(spark):
     assert_keyed(as_map(got), as_map(batch), "review ingest")
 
 
-def test_csv_sample_stream(spark):
+def test_csv_sample_stream(spark, src_tables):
     fraction = 0.2
     threshold = hsh.bucket_threshold(fraction)
 
@@ -157,8 +164,8 @@ def test_csv_sample_stream(spark):
         extra = [F.count_if(F.col("bad")).alias("bad_lines")]
         return sq.running_moments_stream(kept(s), "amount", f"{w}/sink", f"{w}/ckpt", extra=extra)
 
-    work = run_in_two_halves(spark, "txn_lines", start)
-    schema = kept(spark.read.parquet(f"{TABLES}/txn_lines.parquet")).agg(
+    work = run_in_two_halves(spark, "txn_lines", start, src_tables)
+    schema = kept(spark.read.parquet(f"{src_tables}/txn_lines.parquet")).agg(
         F.count("amount").alias("n"), F.avg("amount").alias("mean"), F.stddev_pop("amount").alias("std"),
         F.count_if(F.col("bad")).alias("bad_lines"),
     )
