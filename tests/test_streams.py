@@ -201,6 +201,13 @@ def test_compacted_change_log(spark):
     # a batch written after the newest snapshot still counts
     append_batch(spark.createDataFrame([("b", "b4", 10)], schema), work, 4)
     assert dict((k, v) for k, v, _ in resolved())["b"] == "b4"
+    # an attempt cut off before its commit record is never read
+    spark.createDataFrame([("b", "lost", 99)], schema).write.parquet(f"{work}/batch_id=5/attempt=00000000T000000000000-cut")
+    assert dict((k, v) for k, v, _ in resolved())["b"] == "b4"
+    # a replayed batch adds a newer attempt; the earlier one is kept on disk but not read twice
+    append_batch(spark.createDataFrame([("b", "b4", 10)], schema), work, 4)
+    assert read_batches(spark, work, st).where("batch_id = 4").count() == 1
+    assert len([d for d in os.listdir(f"{work}/batch_id=4") if d.startswith("attempt=")]) == 2
 
 
 def _stream_to_parquet(spark, df, work):
