@@ -111,6 +111,15 @@ def exact_sample(df: DataFrame, key: str = "user_id", fraction: float = 0.01) ->
     return k, df.where(_at_or_below(key, boundary))
 
 
+def rows_for_keys(df: DataFrame, keys: DataFrame, key: str = "user_id") -> DataFrame:
+    """Every row of ``df`` whose ``key`` appears in ``keys`` (a semi join; rows are not repeated).
+
+    The key table is de-duplicated first. Adaptive execution broadcasts it when it is
+    small; otherwise both sides are shuffled by key and a hot key's partition is split.
+    """
+    return df.join(keys.select(key).distinct(), key, "left_semi").select(*df.columns)
+
+
 def hash_sample(df: DataFrame, key: str = "user_id", fraction: float = 0.01) -> DataFrame:
     """Every row whose key's bucket is below round(fraction * 1,000,000); no shuffle."""
     return df.where(key_bucket(key) < F.lit(bucket_threshold(fraction)))

@@ -93,6 +93,17 @@ def test_samples(spark, tables):
             assert_keyed({0: tuple(row)}, {0: ref(tables, f)}, f"{job.__name__} {f}")
 
 
+def test_rows_for_keys_equals_exact_sample(spark, tables):
+    from statloom.operators import sampling as smp
+
+    df = spark.read.parquet(f"{tables}/transactions.parquet")
+    keys = smp.sample_keys(df, "user_id", 0.3)
+    doubled = keys.unionAll(keys)  # repeated keys must not repeat rows
+    got = sorted(map(str, smp.rows_for_keys(df, doubled, "user_id").collect()))
+    _, rows = smp.exact_sample(df, "user_id", 0.3)
+    assert got == sorted(map(str, rows.collect()))
+
+
 def test_first_per_key(spark, tables):
     want = {u: (r["txn_id"], r["txn_time"], r["amount"]) for u, r in brute.first_per_key(brute.txns(tables)).items()}
     assert_keyed(keyed(transactions.first_per_key(spark, tables), 1), want, "first_per_key")
