@@ -13,6 +13,7 @@ from statloom.sources.sinks import (
     compact_keyed,
     read_batches,
     read_keyed,
+    read_last_batch,
     write_table,
 )
 from statloom.sources.tables import SCHEMAS, read_table
@@ -26,6 +27,7 @@ __all__ = [
     "parse_transaction_lines",
     "read_batches",
     "read_keyed",
+    "read_last_batch",
     "read_review_json",
     "read_table",
     "read_transaction_csv",

@@ -98,6 +98,24 @@ def read_batches(spark: SparkSession, table_dir: str, schema: T.StructType) -> D
     return kept.select(*schema.fieldNames(), BATCH_COLUMN)
 
 
+def read_last_batch(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
+    """The newest recorded micro-batch only, with its ``batch_id``; empty if none yet.
+
+    For sinks whose every batch holds the complete running result (complete-mode
+    aggregates): the commit records name the batch, and only its folder is read.
+    """
+    table_dir = table_dir.rstrip("/")
+    full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
+    try:
+        last = _committed(spark, table_dir).orderBy(F.col(BATCH_COLUMN).desc()).first()
+    except AnalysisException:
+        last = None
+    if last is None:
+        return spark.createDataFrame([], full)
+    path = f"{table_dir}/{BATCH_COLUMN}={last[BATCH_COLUMN]}/{ATTEMPT_COLUMN}={last[ATTEMPT_COLUMN]}"
+    return spark.read.schema(schema).parquet(path).withColumn(BATCH_COLUMN, F.lit(last[BATCH_COLUMN]).cast("long"))
+
+
 def read_keyed(
     spark: SparkSession,
     table_dir: str,

@@ -15,7 +15,7 @@ from statloom.functions.hashing import bucket_threshold, key_bucket
 from statloom.operators.sampling import hash_sample
 from statloom.plans._io import log
 from statloom.session import run_dir
-from statloom.sources.sinks import read_batches, read_keyed
+from statloom.sources.sinks import read_batches, read_keyed, read_last_batch
 from statloom.sources.tables import SCHEMAS
 from statloom.sources.transactions import parse_transaction_lines
 from statloom.streaming import queries as sq
@@ -34,9 +34,7 @@ def _run(query) -> None:
 
 
 def _latest_result(spark: SparkSession, sink: str, schema) -> DataFrame:
-    rows = read_batches(spark, sink, schema)
-    last = rows.agg(F.max("batch_id")).first()[0]
-    return rows.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
+    return read_last_batch(spark, sink, schema).drop("batch_id")
 
 
 def stream_hash_sample(spark: SparkSession, tables: str, fraction: float = DEFAULT_FRACTION) -> DataFrame:

@@ -14,7 +14,7 @@ from statloom.functions import hashing as hsh
 from statloom.operators import sampling as smp
 from statloom.plans import transactions
 from statloom.sources.reviews import parse_review_lines, read_review_json
-from statloom.sources.sinks import append_batch, compact_keyed, read_batches, read_keyed
+from statloom.sources.sinks import append_batch, compact_keyed, read_batches, read_keyed, read_last_batch
 from statloom.sources.tables import SCHEMAS
 from statloom.sources.transactions import parse_transaction_lines, read_transaction_csv
 from statloom.streaming import jobs
@@ -208,6 +208,8 @@ def test_compacted_change_log(spark):
     append_batch(spark.createDataFrame([("b", "b4", 10)], schema), work, 4)
     assert read_batches(spark, work, st).where("batch_id = 4").count() == 1
     assert len([d for d in os.listdir(f"{work}/batch_id=4") if d.startswith("attempt=")]) == 2
+    last = read_last_batch(spark, work, st).collect()
+    assert [(r["k"], r["v"], r["batch_id"]) for r in last] == [("b", "b4", 4)]
 
 
 def _stream_to_parquet(spark, df, work):
