@@ -178,6 +178,7 @@ def test_compacted_change_log(spark):
     """Snapshots give the same keyed table as the full log, also for rows that arrive late."""
     work = tempfile.mkdtemp(prefix="statloom-log-")
     schema = "k string, v string, t long"
+    # Change-log rows made up for the test, with a NULL key.
     batches = [
         [("a", "a0", 5), ("b", "b0", 1), (None, "n0", 2)],
         [("a", "a1", 3), ("c", "c1", 4)],  # a late row for a: older than the current choice
