@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from statloom.sources.sinks import pick_per_key
@@ -285,6 +285,27 @@ def complete_ratings(
     return known.unionByName(guessed)
 
 
+def top_predictions(
+    completed: DataFrame,
+    user: str = "reviewer_id",
+    item: str = "asin",
+    k: int = 5,
+    places: int = 9,
+) -> DataFrame:
+    """``user, rank, item, rating``: per user, the ``k`` items with the highest predicted rating.
+
+    Only predicted ratings (items the user has not rated) compete. Ratings equal to
+    ``places`` decimals count as tied, so the order never depends on floating-point
+    summation order, and ties go to the smaller item key. The window per user holds at
+    most one row per target item.
+    """
+    if k <= 0:
+        raise ValueError("k must be positive")
+    order = Window.partitionBy(user).orderBy(F.round(F.col("rating"), places).desc(), F.col(item).asc())
+    ranked = completed.where(F.col("is_predicted")).withColumn("rank", F.row_number().over(order).cast("int"))
+    return ranked.where(F.col("rank") <= k).select(user, "rank", item, "rating")
+
+
 def holdout_errors(
     ratings: DataFrame,
     targets: DataFrame,

@@ -19,6 +19,7 @@ from statloom.sources.reviews import parse_review_lines
 
 USER, ITEM = "reviewer_id", "asin"
 HOLDOUT_FRACTION = 0.2
+TOP_PRODUCTS = 5
 
 
 def _latest(spark: SparkSession, tables: str) -> DataFrame:
@@ -105,6 +106,19 @@ def complete_ratings(spark: SparkSession, tables: str) -> DataFrame:
     return store(done, folder, "ratings")
 
 
+def recommend_top_products(spark: SparkSession, tables: str) -> DataFrame:
+    """Per reviewer, the five target products with the highest predicted rating, written.
+
+    Built on the completed target ratings: only products the reviewer has not rated
+    compete; ratings equal to nine decimals tie and go to the smaller product key.
+    """
+    folder = output(spark, "recommend_top_products")
+    done = rec.complete_ratings(
+        _latest(spark, tables), table(spark, tables, "targets"), USER, ITEM, stage=_stager(folder)
+    )
+    return store(rec.top_predictions(done, USER, ITEM, TOP_PRODUCTS), folder, "top_products")
+
+
 def complete_ratings_all_items(spark: SparkSession, tables: str) -> DataFrame:
     """Rating completion with every surviving product as a target, written as a table."""
     folder = output(spark, "complete_ratings_all_items")

@@ -158,6 +158,21 @@ def test_complete_all_items(spark, tables):
     assert_keyed(keyed(ratings.complete_ratings_all_items(spark, tables), 2), want, "complete_ratings_all_items")
 
 
+def test_recommend_top_products(spark, tables):
+    filtered = brute.support_filter(brute.review_ratings(tables))
+    targets = brute.surviving_targets(tables, filtered)
+    by_user = {}
+    for (t, u), v in brute.complete(filtered, targets).items():
+        if v[1]:
+            by_user.setdefault(u, []).append((t, v[0]))
+    want = {}
+    for u, items in by_user.items():
+        items.sort(key=lambda tr: (-round(tr[1], 9), tr[0]))
+        for rank, (t, r) in enumerate(items[:5], start=1):
+            want[(u, rank)] = (t, r)
+    assert_keyed(keyed(ratings.recommend_top_products(spark, tables), 2), want, "recommend_top_products")
+
+
 def test_feed_complete_ratings(spark, tables):
     lat = brute.line_ratings(tables)
     filtered = brute.support_filter(lat)
