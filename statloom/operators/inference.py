@@ -14,7 +14,7 @@ closed form:
 With ``variance="ols"`` the standard error is the ordinary least-squares one,
 ``se = sqrt((1 - R^2) / ((1 - r_xz^2) dof))`` (r_xz = 0 in the simple model). With
 ``variance="all_pairs"`` it is ``sqrt(N (1 + R^2) / dof)``, a residual sum taken over all N^2
-pairs of reviews; it reproduces an older report's numbers and is not valid for inference.
+pairs of reviews; it gives the legacy report form's numbers and is not valid for inference.
 A constant control falls back to the simple model. Constant x or y, perfect collinearity or
 ``dof <= 0`` give NULL coefficients.
 """

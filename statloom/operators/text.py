@@ -16,7 +16,7 @@ from statloom.functions.text import letters, review_tokens, value_counts, whites
 
 # Letters that get a count, possibly 0, in every document.
 FULL_FILL = string.ascii_lowercase  # a to z
-PARTIAL_FILL = "abcdefghijklmn"  # a to n only, the letter statistics' original fill set
+PARTIAL_FILL = "abcdefghijklmn"  # a to n only, the legacy fill set of the letter statistics
 
 
 def _exact_std(n: Column, s1: Column, s2: Column) -> Column:

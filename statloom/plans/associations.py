@@ -12,7 +12,7 @@ from statloom.sources.reviews import parse_review_lines
 
 VOCABULARY_SIZE = 1000
 EXTREMES = 20
-REPORTED_TESTS = 1000  # the fixed test count the original report multiplied p by
+REPORTED_TESTS = 1000  # the fixed multiplier of p in the legacy, uncapped report form
 
 FIT_COLUMNS = ["word", "n", "beta", "t", "dof", "p", "p_bonferroni"]
 
@@ -66,7 +66,7 @@ def word_associations_substring(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def word_associations_reference_variance(spark: SparkSession, tables: str) -> DataFrame:
-    """The original report's numbers: substring shares, all-pairs standard error, p x 1000.
+    """The legacy report form: substring shares, all-pairs standard error, p x 1000.
 
     Both models; p_scaled is not capped. Documented as invalid for inference.
     """

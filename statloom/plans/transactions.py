@@ -15,7 +15,7 @@ from statloom.plans._io import log, output, store, table
 from statloom.sources.transactions import parse_transaction_lines
 
 DEFAULT_FRACTION = 0.01
-SWEEP_FRACTIONS = (0.02, 0.005)  # the sampling rates of the original timing study
+SWEEP_FRACTIONS = (0.02, 0.005)  # the two sampling rates of the sampler comparison
 SPREAD_SEEDS = tuple(range(1, 33))  # hash seeds for the sampler-spread report
 
 
