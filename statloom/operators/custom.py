@@ -66,7 +66,9 @@ def reduce_groups(
 
     sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
     slices = F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(max_slice_rows)))
-    sizes = sizes.select(*keys, slices.cast("long").alias("_slices"))
+    # One row per key, stored once (a reliable checkpoint in the shared folder) so that the
+    # input is not evaluated again for it.
+    sizes = sizes.select(*keys, slices.cast("long").alias("_slices")).checkpoint()
     # One bounded number: the most slices any key has. It decides how many reduction
     # levels are needed so that no reducer call sees more than max_slice_rows rows.
     widest = sizes.agg(F.max("_slices")).first()[0] or 1
