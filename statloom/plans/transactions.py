@@ -100,6 +100,15 @@ def hash_sampler_spread(spark: SparkSession, tables: str) -> DataFrame:
     return smp.sampler_spread(_txn(spark, tables), SWEEP_FRACTIONS, SPREAD_SEEDS, "user_id", "amount")
 
 
+def hash_sample_daily(spark: SparkSession, tables: str) -> DataFrame:
+    """Per UTC day of transaction time: the day's amount moments beside the hashed sample's
+    at rate 0.02, to see whether the sample tracks the daily series."""
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    day = F.to_date(F.to_utc_timestamp("txn_time", zone)).alias("day")
+    daily = smp.sample_by_period(_txn(spark, tables), day, "user_id", "amount", SWEEP_FRACTIONS[0])
+    return daily.withColumnRenamed("period", "day")
+
+
 def dedupe_transactions(spark: SparkSession, tables: str) -> DataFrame:
     """One row per txn_id (resent copies are identical), written as the clean table."""
     clean = _txn(spark, tables).dropDuplicates(["txn_id"])

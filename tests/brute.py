@@ -309,6 +309,22 @@ def hash_sampler_spread(folder, fractions=(0.02, 0.005), seeds=range(1, 33)):
     return out
 
 
+def hash_sample_daily(folder, fraction=0.02):
+    """{day: (n, mean, std, sample_keys, sample_n, sample_mean, sample_std)} by UTC day."""
+    t = int(round(fraction * 1_000_000))
+    days = defaultdict(list)
+    for r in txns(folder):
+        ts = r["txn_time"]
+        day = (ts.astimezone(timezone.utc) if ts.tzinfo is not None else ts).date()
+        days[day].append(r)
+    out = {}
+    for day, rs in days.items():
+        chosen = [r for r in rs if bucket(r["user_id"]) < t]
+        keys = {r["user_id"] for r in chosen}
+        out[day] = pop_stats(r["amount"] for r in rs) + (len(keys),) + pop_stats(r["amount"] for r in chosen)
+    return out
+
+
 def parse_csv_line(line):
     if line is None:
         return None

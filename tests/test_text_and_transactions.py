@@ -119,6 +119,11 @@ def test_hash_sampler_spread(spark, tables):
     assert_keyed(got, brute.hash_sampler_spread(tables), "hash_sampler_spread", rel=1e-9, abs_=1e-9)
 
 
+def test_hash_sample_daily(spark, tables):
+    got = keyed(transactions.hash_sample_daily(spark, tables), 1)
+    assert_keyed(got, brute.hash_sample_daily(tables), "hash_sample_daily", rel=1e-9, abs_=1e-9)
+
+
 def test_dedupe(spark, tables):
     got = transactions.dedupe_transactions(spark, tables)
     want = {r["txn_id"]: (r["txn_time"], r["user_id"], r["amount"]) for r in brute.txns(tables)}
