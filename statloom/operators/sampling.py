@@ -178,22 +178,25 @@ def sample_by_period(
     key: str = "user_id",
     value: str = "amount",
     fraction: float = 0.01,
+    count_keys: bool = True,
 ) -> DataFrame:
     """``period, n, mean, std, sample_keys, sample_n, sample_mean, sample_std`` per period.
 
     The whole period's count, mean and population std of ``value`` beside those of the
     hashed sample's rows (keys whose bucket is below the threshold), and the number of
     sampled keys seen in the period. One partial aggregate per period; the sample is a
-    condition inside it, so the table is read once.
+    condition inside it, so the table is read once. ``count_keys=False`` leaves out
+    ``sample_keys`` (a distinct count, which streaming aggregates do not support).
     """
     sampled = key_bucket(key) < F.lit(bucket_threshold(fraction))
     v = F.col(value)
     sv = F.when(sampled, v)
+    keys = [F.count_distinct(F.when(sampled, F.col(key))).alias("sample_keys")] if count_keys else []
     return df.groupBy(period.alias("period")).agg(
         F.count(v).alias("n"),
         F.avg(v).alias("mean"),
         F.stddev_pop(v).alias("std"),
-        F.count_distinct(F.when(sampled, F.col(key))).alias("sample_keys"),
+        *keys,
         F.count(sv).alias("sample_n"),
         F.avg(sv).alias("sample_mean"),
         F.stddev_pop(sv).alias("sample_std"),

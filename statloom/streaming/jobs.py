@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from statloom.functions.hashing import bucket_threshold, key_bucket
+from statloom.operators import sampling
 from statloom.operators.sampling import hash_sample
 from statloom.plans._io import log
 from statloom.session import run_dir
@@ -122,3 +123,25 @@ def stream_csv_sample_stats(spark: SparkSession, tables: str, fraction: float =
     if row is not None:
         log.info("stream_csv_sample_stats: %d bad lines skipped", row["bad_lines"])
     return result.select("n", "mean", "std")
+
+
+def stream_hash_sample_daily(spark: SparkSession, tables: str, fraction: float = 0.02) -> DataFrame:
+    """Per UTC day, the day's amount moments beside the hashed sample's, kept up to date as
+    transactions stream in; a late row updates its own day whenever it arrives.
+
+    The running aggregate keeps one state row per day, so no watermark is needed and no row
+    is ever dropped for being late.
+    """
+    out = run_dir(spark, "stream_hash_sample_daily")
+    src = _stream(spark, tables, "transactions")
+    daily = sampling.sample_by_period(src, utc_day(spark, "txn_time"), "user_id", "amount", fraction, count_keys=False)
+    daily = daily.withColumnRenamed("period", "day")
+    _run(sq.keyed_aggregate_stream(daily, ["day"], f"{out}/sink", f"{out}/checkpoint"))
+    schema = T.StructType(list(daily.schema.fields) + [T.StructField("_batch", T.LongType())])
+    return read_keyed(spark, f"{out}/sink", schema, ["day"], ["_batch"], largest=True).drop("_batch")
+
+
+def utc_day(spark: SparkSession, column: str):
+    """The UTC calendar day of a timestamp column, whatever the session's time zone."""
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    return F.to_date(F.to_utc_timestamp(column, zone))

@@ -11,6 +11,8 @@
   snapshot, so resolving it reads one snapshot plus the batches since.
 * ``stream_text_lines``, ``stream_transaction_csv``, ``stream_review_json``: raw text, CSV
   and JSON-lines files read as streams and parsed with the batch parsers.
+* ``keyed_aggregate_stream``: a grouped streaming aggregate in update mode, kept as a keyed
+  table through the same change log.
 * ``review_ingest_stream``: parses raw JSON lines per micro-batch into a reviews table and
   a quarantine table of malformed lines.
 """
@@ -133,6 +135,32 @@ def keyed_upsert_stream(
     return _writer(stream, checkpoint, trigger).foreachBatch(upsert).start()
 
 
+def keyed_aggregate_stream(
+    aggregated: DataFrame,
+    keys: Sequence[str],
+    sink: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    compact_every: int | None = 50,
+) -> StreamingQuery:
+    """Keep a streaming aggregate grouped by ``keys`` as a keyed table.
+
+    The aggregate runs in update mode: each micro-batch emits the groups whose running
+    result changed, tagged with the batch id, into a change log that ``read_keyed`` (order
+    ``_batch``, largest) resolves to the newest result per group. The grouping keys should
+    be bounded (such as a day), because the aggregate's state keeps one row per group.
+    """
+    keys = list(keys)
+    schema = T.StructType(list(aggregated.schema.fields) + [T.StructField("_batch", T.LongType())])
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        append_batch(batch.withColumn("_batch", F.lit(int(batch_id)).cast("long")), sink, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_keyed(batch.sparkSession, sink, schema, keys, ["_batch"], True, upto=batch_id)
+
+    return _writer(aggregated, checkpoint, trigger, "update").foreachBatch(upsert).start()
+
+
 def review_ingest_stream(
     stream: DataFrame, reviews_sink: str, quarantine_sink: str, checkpoint: str,
     trigger: dict | None = None,

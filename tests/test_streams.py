@@ -8,6 +8,7 @@ import pytest
 from compare import assert_keyed
 from conftest import DATA
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from statloom.operators import recommend as rec
 from statloom.functions import hashing as hsh
@@ -246,3 +247,21 @@ def test_raw_file_streams_equal_batch_readers(spark):
         got = sorted((tuple(r) for r in spark.read.parquet(f"{work}/sink").drop(key).collect()), key=str)
         want = sorted((tuple(r) for r in batch_reader(spark, src).drop(key).collect()), key=str)
         assert got == want and len(got) == len(lines), name
+
+
+def test_daily_sample_stream(spark, src_tables):
+    cols = ["day", "n", "mean", "std", "sample_n", "sample_mean", "sample_std"]
+
+    def start(s, w):
+        daily = smp.sample_by_period(s, jobs.utc_day(spark, "txn_time"), "user_id", "amount", 0.02, count_keys=False)
+        return sq.keyed_aggregate_stream(daily.withColumnRenamed("period", "day"), ["day"], f"{w}/sink", f"{w}/ckpt", compact_every=3)
+
+    work = run_in_two_halves(spark, "transactions", start, src_tables)
+    batch = transactions.hash_sample_daily(spark, src_tables).select(*cols)
+    schema = T.StructType(list(batch.schema.fields) + [T.StructField("_batch", T.LongType())])
+    got = read_keyed(spark, f"{work}/sink", schema, ["day"], ["_batch"]).select(*cols)
+
+    def as_map(df):
+        return {r["day"]: tuple(r)[1:] for r in df.collect()}
+
+    assert_keyed(as_map(got), as_map(batch), "daily sample stream")
