@@ -17,6 +17,7 @@ LAZY = [
     transactions.distinct_keys, transactions.key_buckets, transactions.sample_keys, transactions.hash_sample,
     transactions.first_per_key, transactions.exact_sample_stats, transactions.hash_sample_stats,
     transactions.hash_sample_stats_first, transactions.sampler_sweep, transactions.hash_sampler_spread,
+    transactions.hash_sample_daily,
     sets.set_members, sets.set_difference, sets.set_difference_singletons, sets.to_coordinates,
     sets.matrix_row_stats, sets.reduce_groups, associations.valid_reviews, associations.term_frequencies,
     ratings.latest_ratings, ratings.item_rating_moments, ratings.support_filter, ratings.mean_center,
