@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from statloom.functions.hashing import bucket_threshold, key_bucket
 from statloom.operators import sampling
+from statloom.operators import text as tx
 from statloom.operators.sampling import hash_sample
 from statloom.plans._io import log
 from statloom.session import run_dir
@@ -145,3 +146,18 @@ def utc_day(spark: SparkSession, column: str):
     """The UTC calendar day of a timestamp column, whatever the session's time zone."""
     zone = spark.conf.get("spark.sql.session.timeZone")
     return F.to_date(F.to_utc_timestamp(column, zone))
+
+
+def stream_letter_stats(spark: SparkSession, tables: str) -> DataFrame:
+    """Per letter: number, mean and population std of per-document letter counts (zero fill a
+    to z), kept up to date as keyed texts stream in.
+
+    Each document's histogram is computed inside its row, so only the per-letter sums are
+    state: one row per letter, bounded by the alphabet.
+    """
+    out = run_dir(spark, "stream_letter_stats")
+    src = _stream(spark, tables, "text_records")
+    stats = tx.count_stats(tx.letter_counts(src, "doc_id", "text", tx.FULL_FILL), ["letter"])
+    _run(sq.keyed_aggregate_stream(stats, ["letter"], f"{out}/sink", f"{out}/checkpoint"))
+    schema = T.StructType(list(stats.schema.fields) + [T.StructField("_batch", T.LongType())])
+    return read_keyed(spark, f"{out}/sink", schema, ["letter"], ["_batch"], largest=True).drop("_batch")

@@ -265,3 +265,21 @@ def test_daily_sample_stream(spark, src_tables):
         return {r["day"]: tuple(r)[1:] for r in df.collect()}
 
     assert_keyed(as_map(got), as_map(batch), "daily sample stream")
+
+
+def test_letter_stats_stream(spark, src_tables):
+    from statloom.operators import text as tx
+
+    def start(s, w):
+        stats = tx.count_stats(tx.letter_counts(s, "doc_id", "text", tx.FULL_FILL), ["letter"])
+        return sq.keyed_aggregate_stream(stats, ["letter"], f"{w}/sink", f"{w}/ckpt")
+
+    work = run_in_two_halves(spark, "text_records", start, src_tables)
+    batch = tx.letter_stats(spark.read.parquet(f"{src_tables}/text_records.parquet"), "doc_id", "text", tx.FULL_FILL)
+    schema = T.StructType(list(batch.schema.fields) + [T.StructField("_batch", T.LongType())])
+    got = read_keyed(spark, f"{work}/sink", schema, ["letter"], ["_batch"]).drop("_batch")
+
+    def as_map(df):
+        return {r["letter"]: tuple(r)[1:] for r in df.collect()}
+
+    assert_keyed(as_map(got), as_map(batch), "letter stats stream")
