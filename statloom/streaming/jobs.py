@@ -161,3 +161,14 @@ def stream_letter_stats(spark: SparkSession, tables: str) -> DataFrame:
     _run(sq.keyed_aggregate_stream(stats, ["letter"], f"{out}/sink", f"{out}/checkpoint"))
     schema = T.StructType(list(stats.schema.fields) + [T.StructField("_batch", T.LongType())])
     return read_keyed(spark, f"{out}/sink", schema, ["letter"], ["_batch"], largest=True).drop("_batch")
+
+
+def stream_word_count(spark: SparkSession, tables: str) -> DataFrame:
+    """Occurrences of each lower-cased white-space word, kept up to date as keyed texts
+    stream in. The state is one count per distinct word, spread over the shuffle
+    partitions; each micro-batch is combined map-side before it reaches the state."""
+    out = run_dir(spark, "stream_word_count")
+    counts = tx.word_count(_stream(spark, tables, "text_records"), "text")
+    _run(sq.keyed_aggregate_stream(counts, ["word"], f"{out}/sink", f"{out}/checkpoint"))
+    schema = T.StructType(list(counts.schema.fields) + [T.StructField("_batch", T.LongType())])
+    return read_keyed(spark, f"{out}/sink", schema, ["word"], ["_batch"], largest=True).drop("_batch")

@@ -147,8 +147,8 @@ def keyed_aggregate_stream(
 
     The aggregate runs in update mode: each micro-batch emits the groups whose running
     result changed, tagged with the batch id, into a change log that ``read_keyed`` (order
-    ``_batch``, largest) resolves to the newest result per group. The grouping keys should
-    be bounded (such as a day), because the aggregate's state keeps one row per group.
+    ``_batch``, largest) resolves to the newest result per group. The aggregate's state
+    keeps one row per group (a day, a letter, a word), spread over the shuffle partitions.
     """
     keys = list(keys)
     schema = T.StructType(list(aggregated.schema.fields) + [T.StructField("_batch", T.LongType())])

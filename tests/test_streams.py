@@ -283,3 +283,16 @@ def test_letter_stats_stream(spark, src_tables):
         return {r["letter"]: tuple(r)[1:] for r in df.collect()}
 
     assert_keyed(as_map(got), as_map(batch), "letter stats stream")
+
+
+def test_word_count_stream(spark, src_tables):
+    from statloom.operators import text as tx
+
+    def start(s, w):
+        return sq.keyed_aggregate_stream(tx.word_count(s, "text"), ["word"], f"{w}/sink", f"{w}/ckpt", compact_every=2)
+
+    work = run_in_two_halves(spark, "text_records", start, src_tables)
+    batch = tx.word_count(spark.read.parquet(f"{src_tables}/text_records.parquet"), "text")
+    schema = T.StructType(list(batch.schema.fields) + [T.StructField("_batch", T.LongType())])
+    got = read_keyed(spark, f"{work}/sink", schema, ["word"], ["_batch"]).drop("_batch")
+    assert dict(map(tuple, got.collect())) == dict(map(tuple, batch.collect()))
