@@ -41,6 +41,7 @@ def output(spark: SparkSession, job: str) -> str:
     return run_dir(spark, job)
 
 
-def store(df: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write ``df`` as table ``name`` in ``folder`` and return the stored table."""
-    return write_table(df, f"{folder}/{name}")
+def store(df: DataFrame, folder: str, name: str, order_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as table ``name`` in ``folder`` (sorted by ``order_by`` if given) and
+    return the stored table."""
+    return write_table(df, f"{folder}/{name}", order_by=order_by)

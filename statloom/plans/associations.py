@@ -80,7 +80,7 @@ def extreme_effects(spark: SparkSession, tables: str) -> DataFrame:
     """The 20 most positive and 20 most negative coefficients of both models, written."""
     fits = _fits(_sums(spark, _reviews(spark, tables)), ("simple", "controlled"))
     ranked = inf.extreme_effects(fits, EXTREMES)
-    return store(ranked, output(spark, "extreme_effects"), "result")
+    return store(ranked, output(spark, "extreme_effects"), "result", order_by=["model", "side", "rank"])
 
 
 def word_associations_by_year(spark: SparkSession, tables: str) -> DataFrame:

@@ -38,8 +38,17 @@ SNAPSHOT_LOG = "_snapshot_log"
 UPTO_COLUMN = "upto_batch"
 
 
-def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` and return the stored table."""
+def write_table(
+    df: DataFrame, path: str, mode: str = "errorifexists", order_by: Sequence[str] | None = None
+) -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` and return the stored table.
+
+    ``order_by`` writes the rows sorted by those columns: a range-partitioned global sort,
+    so part files follow each other in key order and every file is sorted inside, while no
+    task has to hold more than its own key range.
+    """
+    if order_by:
+        df = df.orderBy(*order_by)
     df.write.mode(mode).parquet(path)
     return df.sparkSession.read.parquet(path).select(*df.columns)
 
