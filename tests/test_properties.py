@@ -114,3 +114,26 @@ def test_value_counts_sum_to_length(spark, arrays):
     df = spark.createDataFrame([(i, a) for i, a in enumerate(arrays)], "id int, t array<string>")
     for r in df.select("id", F.aggregate(value_counts("t"), F.lit(0), lambda acc, e: acc + e["count"]).alias("s")).collect():
         assert r["s"] == len(arrays[r["id"]])
+
+
+def test_results_ignore_shuffle_partitions(spark, tables):
+    from compare import assert_keyed
+
+    from statloom.plans import associations, ratings, text
+
+    def run(parts):
+        old = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+        try:
+            return (
+                {r[0]: tuple(r)[1:] for r in text.letter_stats(spark, tables).collect()},
+                {(r[0], r[1]): tuple(r)[2:] for r in ratings.item_similarity(spark, tables).collect()},
+                {r[0]: tuple(r)[1:] for r in associations.word_associations_controlled(spark, tables).collect()},
+            )
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", old)
+
+    (l3, s3, w3), (l17, s17, w17) = run(3), run(17)
+    assert l3 == l17  # exact integer sums
+    assert_keyed(s3, s17, "item_similarity", rel=1e-12, abs_=0.0)
+    assert_keyed(w3, w17, "word_associations_controlled", rel=1e-9, abs_=1e-12)
