@@ -6,7 +6,9 @@ cosine between each target and every item sharing raters -> similarity-weighted
 user's raw ratings of the target's positive neighbours.
 
 Exact arithmetic where a decision depends on it. Ratings are held as integers ``R`` in units
-of 1/10,000 (exact for ratings with up to four decimals, such as whole or half stars). With
+of 1/scale, where the scale is the smallest of 1, 10, 100, 1,000 and 10,000 that makes every
+rating whole (1 for whole stars, 10 for half stars); a small scale keeps the exact sums far
+from the DECIMAL(38) limit even for an item with billions of raters. With
 ``n`` raters and ``S = sum R`` for an item, the scaled centred value ``e = n R - S`` is an
 integer, and
 
@@ -29,7 +31,8 @@ from pyspark.sql import functions as F
 
 from statloom.sources.sinks import pick_per_key
 
-SCALE = 10_000
+SCALES = (1, 10, 100, 1_000, 10_000)  # candidate rating units: whole numbers up to four decimals
+SCALE = SCALES[-1]
 DEC = "decimal(38,0)"
 
 
@@ -88,9 +91,27 @@ def support_filter(
     return kept.join(users.select(user), user, "left_semi")
 
 
-def item_stats(ratings: DataFrame, item: str = "asin") -> DataFrame:
+def rating_scale(ratings: DataFrame) -> int:
+    """The smallest of ``SCALES`` that turns every rating into a whole number.
+
+    One aggregate row: for each candidate, whether some rating is not whole at that scale.
+    Ratings with more than four decimals are rounded to four.
+    """
+    r = F.col("rating")
+    flags = [
+        F.max(F.when(F.abs(r * F.lit(float(s)) - F.round(r * F.lit(float(s)))) > F.lit(1e-6), 1).otherwise(0)).alias(f"s{s}")
+        for s in SCALES
+    ]
+    row = ratings.agg(*flags).first()
+    for s in SCALES:
+        if not row[f"s{s}"]:
+            return s
+    return SCALE
+
+
+def item_stats(ratings: DataFrame, item: str = "asin", scale: int = SCALE) -> DataFrame:
     """``item, n, s, q``: raters, sum of scaled ratings and Q = sum of squared scaled centred values."""
-    r = F.round(F.col("rating") * F.lit(SCALE)).cast("bigint")
+    r = F.round(F.col("rating") * F.lit(scale)).cast("bigint")
     agg = ratings.groupBy(item).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(r).alias("s"),
@@ -101,13 +122,18 @@ def item_stats(ratings: DataFrame, item: str = "asin") -> DataFrame:
     return agg.select(item, "n", "s", q.cast(DEC).alias("q"))
 
 
-def centre(ratings: DataFrame, user: str = "reviewer_id", item: str = "asin") -> DataFrame:
-    """``item, user, rating, e, n, q, centered``: ratings with their exact item-centred value.
+def centre(
+    ratings: DataFrame, user: str = "reviewer_id", item: str = "asin", scale: int | None = None
+) -> DataFrame:
+    """``item, user, rating, e, n, q, centered, scale``: ratings with their exact item-centred value.
 
-    ``centered`` = rating - item mean, as a double; ``e`` is the exact scaled value.
+    ``centered`` = rating - item mean, as a double; ``e`` is the exact value in units of
+    ``1 / (n * scale)``. ``scale`` defaults to ``rating_scale(ratings)`` and is kept as a
+    column so later steps use the same unit.
     """
-    stats = item_stats(ratings, item)
-    r = F.round(F.col("rating") * F.lit(SCALE)).cast("bigint")
+    scale = rating_scale(ratings) if scale is None else int(scale)
+    stats = item_stats(ratings, item, scale)
+    r = F.round(F.col("rating") * F.lit(scale)).cast("bigint")
     joined = ratings.select(item, user, "rating").join(stats, item)
     e = F.col("n") * r - F.col("s")
     return joined.select(
@@ -117,7 +143,8 @@ def centre(ratings: DataFrame, user: str = "reviewer_id", item: str = "asin") ->
         e.alias("e"),
         "n",
         "q",
-        (e.cast("double") / (F.col("n").cast("double") * F.lit(float(SCALE)))).alias("centered"),
+        (e.cast("double") / (F.col("n").cast("double") * F.lit(float(scale)))).alias("centered"),
+        F.lit(scale).cast("int").alias("scale"),
     )
 
 
@@ -126,10 +153,11 @@ def mean_center(ratings: DataFrame, user: str = "reviewer_id", item: str = "asin
     return centre(ratings, user, item).select(item, user, "rating", "centered")
 
 
-def vector_norms(ratings: DataFrame, item: str = "asin") -> DataFrame:
+def vector_norms(ratings: DataFrame, item: str = "asin", scale: int | None = None) -> DataFrame:
     """``item, n, norm``: L2 norm of each item's whole centred rating vector (0 if constant)."""
-    stats = item_stats(ratings, item)
-    norm = F.sqrt(F.col("q").cast("double")) / (F.col("n").cast("double") * F.lit(float(SCALE)))
+    scale = rating_scale(ratings) if scale is None else int(scale)
+    stats = item_stats(ratings, item, scale)
+    norm = F.sqrt(F.col("q").cast("double")) / (F.col("n").cast("double") * F.lit(float(scale)))
     return stats.select(item, "n", norm.alias("norm"))
 
 
@@ -169,7 +197,7 @@ def _pairs(centred: DataFrame, targets: DataFrame | None, user: str, item: str)
     t = t.join(degree, user).select(
         F.col(user), F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)).alias("_slice"),
         F.col(item).alias("target"), F.col("e").alias("e_t"),
-        F.col("n").alias("n_t"), F.col("q").alias("q_t"),
+        F.col("n").alias("n_t"), F.col("q").alias("q_t"), F.col("scale"),
     )
     j = centred.join(degree, user).select(
         F.col(user), F.pmod(F.xxhash64(F.col(item)), F.col("_slices")).cast("int").alias("_slice"),
@@ -177,7 +205,7 @@ def _pairs(centred: DataFrame, targets: DataFrame | None, user: str, item: str)
         F.col("n").alias("n_j"), F.col("q").alias("q_j"),
     )
     joined = t.join(j, [user, "_slice"]).where(F.col("target") != F.col("neighbor"))
-    return joined.groupBy("target", "neighbor", "n_t", "n_j", "q_t", "q_j").agg(
+    return joined.groupBy("target", "neighbor", "n_t", "n_j", "q_t", "q_j", "scale").agg(
         F.count(F.lit(1)).alias("n_common"),
         F.sum(F.col("e_t").cast(DEC) * F.col("e_j").cast(DEC)).cast(DEC).alias("dot_e"),
     )
@@ -192,7 +220,8 @@ def co_rated_pairs(
     pairs every item with every other item.
     """
     p = _pairs(centred, targets, user, item)
-    scale = F.col("n_t").cast("double") * F.col("n_j").cast("double") * F.lit(float(SCALE) ** 2)
+    unit = F.col("scale").cast("double")
+    scale = F.col("n_t").cast("double") * F.col("n_j").cast("double") * unit * unit
     return p.select("target", "neighbor", "n_common", (F.col("dot_e").cast("double") / scale).alias("dot"))
 
 
@@ -253,6 +282,7 @@ def complete_ratings(
     min_neighbors: int = 2,
     keep_constant: bool = True,
     stage=None,
+    scale: int | None = None,
 ) -> DataFrame:
     """``item, user, rating, is_predicted``: known and predicted ratings of the target items.
 
@@ -262,10 +292,14 @@ def complete_ratings(
     ``targets=None`` makes every surviving item a target. With ``keep_constant=False`` a
     target whose centred ratings are all 0 (constant ratings, or a single rater) yields no
     rows at all. ``stage(df, name)``, when given, stores the centred ratings (read by every
-    later step) and returns the stored table.
+    later step) and returns the stored table. ``scale`` is the rating unit (see
+    ``rating_scale``; any scale that makes every input rating whole is exact); by default it
+    is taken from ``ratings``.
     """
+    if scale is None:
+        scale = rating_scale(ratings)
     filtered = support_filter(ratings.select(user, item, "rating"), user, item, min_item, min_user)
-    centred = centre(filtered, user, item)
+    centred = centre(filtered, user, item, scale)
     if stage is not None:
         centred = stage(centred, "centred")
         filtered = centred.select(item, user, "rating")
@@ -313,6 +347,7 @@ def holdout_errors(
     item: str = "asin",
     fraction: float = 0.2,
     stage=None,
+    scale: int | None = None,
 ) -> DataFrame:
     """``item, held_out, predicted, rmse, mae``: accuracy of completion on hidden ratings.
 
@@ -327,7 +362,7 @@ def holdout_errors(
     target_ratings = ratings.join(targets.select(item).distinct(), item, "left_semi")
     held = target_ratings.where(key_bucket(user) < F.lit(bucket_threshold(fraction)))
     train = ratings.join(held.select(user, item), [user, item], "left_anti")
-    done = complete_ratings(train, targets, user, item, stage=stage)
+    done = complete_ratings(train, targets, user, item, stage=stage, scale=scale)
     preds = done.where(F.col("is_predicted")).select(item, user, F.col("rating").alias("_pred"))
     err = F.col("_pred") - F.col("rating")
     scored = held.select(item, user, "rating").join(preds, [item, user], "left")

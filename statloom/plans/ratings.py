@@ -34,6 +34,11 @@ def _targets(spark: SparkSession, tables: str, filtered: DataFrame) -> DataFrame
     return rec.surviving_targets(filtered, table(spark, tables, "targets"), ITEM)
 
 
+def _scale(spark: SparkSession, tables: str) -> int:
+    """The exact rating unit for the reviews: one aggregate over the rating column alone."""
+    return rec.rating_scale(table(spark, tables, "reviews").select(F.col("overall").alias("rating")))
+
+
 def _stager(folder: str):
     def stage(df: DataFrame, name: str) -> DataFrame:
         return store(df, folder, name)
@@ -58,7 +63,7 @@ def support_filter(spark: SparkSession, tables: str) -> DataFrame:
 
 def mean_center(spark: SparkSession, tables: str) -> DataFrame:
     """Item-centred ratings after the support filters, with the raw rating."""
-    return rec.mean_center(_filtered(spark, tables), USER, ITEM)
+    return rec.centre(_filtered(spark, tables), USER, ITEM, _scale(spark, tables)).select(ITEM, USER, "rating", "centered")
 
 
 def rating_vectors(spark: SparkSession, tables: str) -> DataFrame:
@@ -68,12 +73,13 @@ def rating_vectors(spark: SparkSession, tables: str) -> DataFrame:
 
 def vector_norms(spark: SparkSession, tables: str) -> DataFrame:
     """L2 norm of each product's whole centred rating vector."""
-    return rec.vector_norms(_filtered(spark, tables), ITEM)
+    return rec.vector_norms(_filtered(spark, tables), ITEM, _scale(spark, tables))
 
 
 def _staged_centred(spark: SparkSession, tables: str, job: str) -> DataFrame:
     """Support-filtered, centred ratings, stored once for the job's several branches."""
-    return store(rec.centre(_filtered(spark, tables), USER, ITEM), output(spark, job), "centred")
+    centred = rec.centre(_filtered(spark, tables), USER, ITEM, _scale(spark, tables))
+    return store(centred, output(spark, job), "centred")
 
 
 def co_rated_pairs(spark: SparkSession, tables: str) -> DataFrame:
@@ -101,7 +107,8 @@ def complete_ratings(spark: SparkSession, tables: str) -> DataFrame:
     """Known and predicted ratings of the target products, written as a table."""
     folder = output(spark, "complete_ratings")
     done = rec.complete_ratings(
-        _latest(spark, tables), table(spark, tables, "targets"), USER, ITEM, stage=_stager(folder)
+        _latest(spark, tables), table(spark, tables, "targets"), USER, ITEM, stage=_stager(folder),
+        scale=_scale(spark, tables),
     )
     return store(done, folder, "ratings")
 
@@ -114,7 +121,8 @@ def recommend_top_products(spark: SparkSession, tables: str) -> DataFrame:
     """
     folder = output(spark, "recommend_top_products")
     done = rec.complete_ratings(
-        _latest(spark, tables), table(spark, tables, "targets"), USER, ITEM, stage=_stager(folder)
+        _latest(spark, tables), table(spark, tables, "targets"), USER, ITEM, stage=_stager(folder),
+        scale=_scale(spark, tables),
     )
     return store(rec.top_predictions(done, USER, ITEM, TOP_PRODUCTS), folder, "top_products")
 
@@ -122,7 +130,9 @@ def recommend_top_products(spark: SparkSession, tables: str) -> DataFrame:
 def complete_ratings_all_items(spark: SparkSession, tables: str) -> DataFrame:
     """Rating completion with every surviving product as a target, written as a table."""
     folder = output(spark, "complete_ratings_all_items")
-    done = rec.complete_ratings(_latest(spark, tables), None, USER, ITEM, stage=_stager(folder))
+    done = rec.complete_ratings(
+        _latest(spark, tables), None, USER, ITEM, stage=_stager(folder), scale=_scale(spark, tables)
+    )
     return store(done, folder, "ratings")
 
 
@@ -131,7 +141,7 @@ def complete_ratings_reference(spark: SparkSession, tables: str) -> DataFrame:
     folder = output(spark, "complete_ratings_reference")
     done = rec.complete_ratings(
         _latest(spark, tables), table(spark, tables, "targets"), USER, ITEM, keep_constant=False,
-        stage=_stager(folder),
+        stage=_stager(folder), scale=_scale(spark, tables),
     )
     return store(done, folder, "ratings")
 
@@ -147,7 +157,8 @@ def feed_complete_ratings(spark: SparkSession, tables: str) -> DataFrame:
     log.info("feed_complete_ratings: %d malformed lines set aside", quarantine.count())
     usable = parsed.where(~F.col("malformed") & F.col(USER).isNotNull() & F.col(ITEM).isNotNull())
     latest = rec.latest_ratings(usable, USER, ITEM, "overall", ("review_time", "line_id"))
-    done = rec.complete_ratings(latest, table(spark, tables, "targets"), USER, ITEM, stage=_stager(folder))
+    scale = rec.rating_scale(usable.select(F.col("overall").alias("rating")))
+    done = rec.complete_ratings(latest, table(spark, tables, "targets"), USER, ITEM, stage=_stager(folder), scale=scale)
     return store(done, folder, "ratings")
 
 
@@ -165,6 +176,7 @@ def rating_holdout_rmse(spark: SparkSession, tables: str) -> DataFrame:
         ITEM,
         HOLDOUT_FRACTION,
         stage=_stager(folder),
+        scale=_scale(spark, tables),
     )
     return store(errors, folder, "errors")
 

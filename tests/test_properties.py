@@ -137,3 +137,21 @@ def test_results_ignore_shuffle_partitions(spark, tables):
     assert l3 == l17  # exact integer sums
     assert_keyed(s3, s17, "item_similarity", rel=1e-12, abs_=0.0)
     assert_keyed(w3, w17, "word_associations_controlled", rel=1e-9, abs_=1e-12)
+
+
+def test_rating_scale_and_unit_independence(spark, tables):
+    from compare import assert_keyed
+
+    # Ratings made up for the test: whole, half, quarter and four-decimal values, and a NULL.
+    for values, want in (([1.0, 5.0, None], 1), ([1.5, 2.0], 10), ([0.25, 3.0], 100), ([4.1234], 10_000)):
+        df = spark.createDataFrame([(v,) for v in values], "rating double")
+        assert recommend.rating_scale(df) == want
+    reviews = spark.read.parquet(f"{tables}/reviews.parquet")
+    latest = recommend.latest_ratings(reviews)
+    targets = spark.read.parquet(f"{tables}/targets.parquet")
+
+    def done(scale):
+        rows = recommend.complete_ratings(latest, targets, scale=scale).collect()
+        return {(r[0], r[1]): tuple(r)[2:] for r in rows}
+
+    assert_keyed(done(1), done(10_000), "unit independence", rel=1e-12, abs_=1e-12)
