@@ -25,8 +25,14 @@ from statloom.streaming import queries as sq
 DEFAULT_FRACTION = 0.01
 
 
+# Files taken per micro-batch: a large backlog is worked off in bounded batches.
+FILES_PER_BATCH = 1000
+
+
 def _stream(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    return sq.stream_table(spark, tables.rstrip("/"), SCHEMAS[name], glob=f"{name}.parquet")
+    return sq.stream_table(
+        spark, tables.rstrip("/"), SCHEMAS[name], max_files_per_trigger=FILES_PER_BATCH, glob=f"{name}.parquet"
+    )
 
 
 def _run(query) -> None:
