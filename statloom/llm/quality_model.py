@@ -1,6 +1,7 @@
 """Quality classifier on supervised subword embeddings.
 
-Every word and every run of four bytes is hashed to a learned vector. A document is the average
+Every word and every run of four bytes is hashed to a learned vector; a word that repeats the one
+before has a vector of its own. A document is the average
 of its vectors, and a softmax layer turns that into the probability of good quality. The vectors
 are trained by stochastic gradient descent in numpy on a bounded sample of labelled documents, each
 reduced to a histogram of its features, so training needs the same memory for any corpus.
@@ -21,8 +22,8 @@ from pyspark.sql import functions as F
 
 from statloom.llm.texts import segments, utf8
 
-BUCKETS = 1 << 15  # for words, and as many for byte runs
-SAMPLE = 6000
+BUCKETS = 1 << 14  # for words, and as many for byte runs
+SAMPLE = 4000
 THRESHOLD = 0.3
 BLOCK = 1 << 20
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -47,13 +48,14 @@ def features(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
     if len(starts):
         inside = np.arange(len(b), dtype=np.int32) - np.repeat(np.concatenate([[0], starts]), np.diff(np.concatenate([[0], starts, [len(b)]]))).astype(np.int32)
         value = np.where(space, np.uint64(0), (b.astype(np.uint64) + np.uint64(1)) * _UP[inside & 4095])
-        word = (np.add.reduceat(value, starts) * _ODD >> np.uint64(49)).astype(np.int64)
+        word = (np.add.reduceat(value, starts) * _ODD >> np.uint64(50)).astype(np.int64)
+        word[1:][word[1:] == word[:-1]] = 0  # a word that repeats the one before, whichever it is
     else:
         word = np.zeros(0, np.int64)
     x = b.astype(np.uint32)
     run = x[:-3] | x[1:-2] << np.uint32(8) | x[2:-1] << np.uint32(16) | x[3:] << np.uint32(24)
     at = np.flatnonzero(b[:-3])  # runs that start in a text, not between two
-    return word, starts, (run[at] * np.uint32(0x9E3779B1) >> np.uint32(17)).astype(np.int64) + BUCKETS, at
+    return word, starts, (run[at] * np.uint32(0x9E3779B1) >> np.uint32(18)).astype(np.int64) + BUCKETS, at
 
 
 def blocks(texts: list[bytes]):
@@ -126,22 +128,22 @@ def histogram(text: Column) -> Column:
     return count(text)
 
 
-def train(docs: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, width: int = 16, epochs: int = 12, batch: int = 32, rate: float = 2.0, seed: int = 7) -> QualityModel:
+def train(docs: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, width: int = 16, epochs: int = 10, batch: int = 32, rate: float = 2.0, seed: int = 7) -> QualityModel:
     """Fit vectors and softmax layer on feature histograms by stochastic gradient descent."""
     if not len(docs):
         return QualityModel(np.zeros(2 * BUCKETS), 0.0)
     rng = np.random.default_rng(seed)
     vectors = rng.uniform(-1 / width, 1 / width, (2 * BUCKETS, width)).astype(np.float32)
     layer, bias = rng.normal(0, 0.1, (width, 2)).astype(np.float32), np.zeros(2, np.float32)
-    share = [(n / n.sum()).astype(np.float32) for _, n in docs]
     for epoch in range(epochs):
         step = rate * (1 - epoch / epochs)
         order = rng.permutation(len(docs))
         for i in range(0, len(order), batch):
             own = order[i : i + batch]
-            n = np.array([len(share[k]) for k in own])
-            bucket, part = np.concatenate([docs[k][0] for k in own]), np.concatenate([share[k] for k in own])
-            mean = np.add.reduceat(vectors[bucket] * part[:, None], np.cumsum(n) - n)
+            share = np.zeros((len(own), 2 * BUCKETS), np.float32)
+            for row, k in enumerate(own):
+                share[row, docs[k][0]] = docs[k][1] / docs[k][1].sum()
+            mean = share @ vectors
             logit = mean @ layer + bias
             p = np.exp(logit - logit.max(axis=1, keepdims=True))
             p /= p.sum(axis=1, keepdims=True)
@@ -149,10 +151,7 @@ def train(docs: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, width:
             back = p @ layer.T
             layer -= step / len(own) * (mean.T @ p)
             bias -= step / len(own) * p.sum(axis=0)
-            # A batch shares many buckets: sum their gradients before the step.
-            distinct, at = np.unique(bucket, return_inverse=True)
-            grad = np.stack([np.bincount(at, part * np.repeat(back[:, d], n), len(distinct)) for d in range(width)], axis=1)
-            vectors[distinct] -= (step * grad).astype(np.float32)
+            vectors -= share.T @ (step * back)
     return QualityModel((vectors @ (layer[:, 1] - layer[:, 0])).astype(np.float64), float(bias[1] - bias[0]))
 
 
@@ -164,5 +163,5 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     known = labels.where(F.col(id_col).isNotNull() & F.col(label_col).isin(0, 1)).groupBy(F.col(id_col).alias("__id")).agg(F.round(F.avg(label_col)).cast("int").alias("__label"))
     chosen = known.orderBy(F.xxhash64("__id"), "__id").limit(sample)
     rows = docs.join(F.broadcast(chosen), F.col(id_col) == F.col("__id")).select("__id", "__label", histogram(F.col(text_col)).alias("h")).where(F.size("h.bucket") > 0)
-    found = sorted(rows.select("__id", "__label", "h.bucket", "h.n").toLocalIterator(), key=lambda r: r[0])
-    return train([(np.array(r[2]), np.array(r[3])) for r in found], np.array([r[1] for r in found], np.int64))
+    found = rows.select("__id", "__label", "h.bucket", "h.n").toPandas().sort_values("__id", kind="stable")
+    return train(list(zip(found["bucket"], found["n"], strict=True)), found["__label"].to_numpy(np.int64))
