@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -163,5 +164,12 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     known = labels.where(F.col(id_col).isNotNull() & F.col(label_col).isin(0, 1)).groupBy(F.col(id_col).alias("__id")).agg(F.round(F.avg(label_col)).cast("int").alias("__label"))
     chosen = known.orderBy(F.xxhash64("__id"), "__id").limit(sample)
     rows = docs.join(F.broadcast(chosen), F.col(id_col) == F.col("__id")).select("__id", "__label", histogram(F.col(text_col)).alias("h")).where(F.size("h.bucket") > 0)
-    found = rows.select("__id", "__label", "h.bucket", "h.n").toPandas().sort_values("__id", kind="stable")
-    return train(list(zip(found["bucket"], found["n"], strict=True)), found["__label"].to_numpy(np.int64))
+    found = rows.select("__id", "__label", "h.bucket", "h.n").toArrow().sort_by("__id")
+    bucket, n = (_lists(found[c]) for c in ("bucket", "n"))
+    return train(list(zip(bucket, n, strict=True)), found["__label"].to_numpy())
+
+
+def _lists(column: pa.ChunkedArray) -> list[np.ndarray]:
+    """The list column's rows as numpy arrays."""
+    lengths = pc.list_value_length(column).to_numpy()
+    return np.split(pc.list_flatten(column).to_numpy(), np.cumsum(lengths)[:-1]) if len(lengths) else []
