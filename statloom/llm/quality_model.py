@@ -26,7 +26,7 @@ from statloom.llm.texts import segments, utf8
 BUCKETS = 1 << 14  # for words, and as many for byte runs
 SAMPLE = 4000
 THRESHOLD = 0.3
-BLOCK = 1 << 20
+BLOCK = 1 << 17
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -143,7 +143,7 @@ def train(docs: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, width:
             own = order[i : i + batch]
             share = np.zeros((len(own), 2 * BUCKETS), np.float32)
             for row, k in enumerate(own):
-                share[row, docs[k][0]] = docs[k][1] / docs[k][1].sum()
+                share[row, docs[k][0]] = docs[k][1] / max(1, docs[k][1].sum())
             mean = share @ vectors
             logit = mean @ layer + bias
             p = np.exp(logit - logit.max(axis=1, keepdims=True))
@@ -163,7 +163,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     """
     known = labels.where(F.col(id_col).isNotNull() & F.col(label_col).isin(0, 1)).groupBy(F.col(id_col).alias("__id")).agg(F.round(F.avg(label_col)).cast("int").alias("__label"))
     chosen = known.orderBy(F.xxhash64("__id"), "__id").limit(sample)
-    rows = docs.join(F.broadcast(chosen), F.col(id_col) == F.col("__id")).select("__id", "__label", histogram(F.col(text_col)).alias("h")).where(F.size("h.bucket") > 0)
+    rows = docs.join(F.broadcast(chosen), F.col(id_col) == F.col("__id")).select("__id", "__label", histogram(F.col(text_col)).alias("h"))
     found = rows.select("__id", "__label", "h.bucket", "h.n").toArrow().sort_by("__id")
     bucket, n = (_lists(found[c]) for c in ("bucket", "n"))
     return train(list(zip(bucket, n, strict=True)), found["__label"].to_numpy())

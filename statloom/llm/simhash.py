@@ -18,6 +18,7 @@ zero and is linked like any other. Rows with the same id are separate members of
 from __future__ import annotations
 
 from functools import cache
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -71,6 +72,11 @@ def syndromes(words: np.ndarray) -> np.ndarray:
     return words
 
 
+def _light(length: int, most: int) -> np.ndarray:
+    """All words of so many bits with at most ``most`` ones."""
+    return np.array([sum(1 << b for b in ones) for k in range(most + 1) for ones in combinations(range(length), k)], np.int64)
+
+
 @cache
 def steps() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The way from a half to its anchors, by syndrome: (first step of each syndrome, steps, home).
@@ -78,15 +84,12 @@ def steps() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     A step is the XOR of a half and an anchor, of at most RADIUS + HALF_BITS bits. Since the home of
     a near half agrees on its nine outer bits, at most HALF_BITS of those change.
     """
-    words = np.arange(1 << 23, dtype=np.int64)
-    weight = np.bitwise_count(words)
-    inner = words[weight <= RADIUS + HALF_BITS]
-    outer = np.array([x for x in range(1 << 9) if x.bit_count() <= HALF_BITS], np.int64)
+    inner, outer = _light(23, RADIUS + HALF_BITS), _light(9, HALF_BITS)
     every = (inner[:, None] | outer[None, :] << 23).ravel()
     every = every[np.bitwise_count(every) <= RADIUS + HALF_BITS]
     syndrome = syndromes(every & (1 << 23) - 1)
     every = every[np.argsort(syndrome, kind="stable")]
-    near = words[weight <= RADIUS]
+    near = _light(23, RADIUS)
     home = np.zeros(1 << 11, np.int64)
     home[syndromes(near)] = near
     return np.concatenate([[0], np.cumsum(np.bincount(syndrome, minlength=1 << 11))]), every, home
