@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statloom.llm import decontamination, line_dedup, packing, quality_model, simhash
+from statloom.llm import chat, decontamination, language, line_dedup, packing, personal_data, quality_model, quality_rules, repeats, simhash
 
 #: One in so many documents is held out from the classifier's training.
 QUALITY_FOLDS = 5
+#: And so many of the documents are held out from learning languages.
+LANGUAGE_FOLDS = 4
 
 
 def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -58,3 +60,40 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
     found = read(spark, tables, "documents").select("doc_id", decontamination.scan(F.col("text"), read(spark, tables, "benchmark")).alias("s"))
     hit = decontamination.n_hit(F.col("s.spans"))
     return found.select("doc_id", "s.n_words", hit.alias("n_hit"), F.size("s.items").cast("long").alias("n_items"), F.sha2(F.concat_ws(",", "s.items"), 256).alias("items_sha256"), (hit > 0).alias("contaminated"))
+
+
+def rule_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document: repetition counts and whether the quality rules keep it."""
+    docs = read(spark, tables, "documents").select("doc_id", "text", "lang")
+    judged = quality_rules.judge(docs, quality_rules.references(docs))
+    return judged.select("doc_id", "n_words", "word_chars", F.col("n_symbol").alias("n_symbols"), "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance")
+
+
+def dialogue_perspectives(spark: SparkSession, tables: str) -> DataFrame:
+    """Every conversation as a training text from each speaker's point of view."""
+    return chat.perspectives(read(spark, tables, "conversations"))
+
+
+def languages(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's language, learned from the documents that are not held out."""
+    docs = read(spark, tables, "documents").select("doc_id", "text", "lang")
+    held_out = fold(F.col("doc_id"), LANGUAGE_FOLDS) == 2
+    profiles = language.learn(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), profiles.identify(F.col("text")).alias("l"))
+    return found.select("doc_id", "held_out", F.col("l.lang").alias("lang_pred"), "l.score")
+
+
+def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document: how much personal data stands in it as written, and where any stands, disguised or not."""
+    found = read(spark, tables, "documents").select("doc_id", personal_data.personal_data(F.col("text")).alias("s"))
+    plain = F.filter("s", lambda s: ~s["disguised"])
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long")
+    counts = [count(kind).alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("s")).alias("spans"))
+
+
+def repeated_string_removal(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document: how many bytes lie in 200-byte strings that occur again, and a hash of the others."""
+    found = repeats.remove_repeats(read(spark, tables, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "repeats.n_bytes", "repeats.n_removed", "repeats.n_spans", F.sha2("repeats.kept", 256).alias("kept_sha256"))
