@@ -101,8 +101,7 @@ def references(docs: DataFrame, text_col: str = "text", lang_col: str = "lang")
     sums = known.groupBy("lang").agg(F.count("*").alias("docs"), F.sum(without(F.col("text"), SPACES)).alias("chars"), *(F.sum(size - without(F.col("text"), p)).alias(c) for c, p in CLASSES.items()))
     tokens = known.select("lang", F.explode(F.split("text", SPACES)).alias("word")).where("word != ''")
     top = tokens.groupBy("lang").agg(F.count("*").alias("n"), F.expr(f"approx_top_k(word, {COMMON_WORDS}, 10000)").alias("top"))
-    least = F.broadcast(known.agg((F.count("*") * MIN_SHARE).alias("least")))
-    rows = sums.join(least, F.col("docs") >= F.col("least")).join(top, "lang").orderBy("lang").collect()
+    rows = sums.where(F.col("docs") >= MIN_SHARE * known.count()).join(top, "lang").orderBy("lang").collect()
     return [Reference(r["lang"], shares({c: r[c] for c in CLASSES}, r["chars"]), {t["item"]: t["count"] / r["n"] for t in r["top"]}) for r in rows]
 
 

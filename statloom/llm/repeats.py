@@ -1,6 +1,6 @@
 """Removal of byte strings that occur more than once, anywhere in the corpus.
 
-Every start of a ``length``-byte string is assigned to the string's smallest hashed 24-byte gram, so
+Every start of a ``length``-byte string is assigned to the string's smallest hashed 48-byte gram, so
 equal strings always meet at equal grams. Consecutive starts with the same gram form a piece of
 text. Pieces whose gram occurs once cannot repeat and go no further. The others are collapsed to
 distinct pieces with a number of occurrences, and shards of them, by gram, get a Burrows-Wheeler transform each.
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from statloom.llm.texts import utf8
 
 LENGTH = 200
-GRAM = 24
+GRAM = 48  # a multiple of 8; long enough that common phrases seldom make a piece look repeated
 BLOCK = 1 << 17
 #: Distinct pieces per transform, about 300 bytes each.
 SHARD_PIECES = 6_000
@@ -40,7 +40,11 @@ def _block(text: bytes, at: int, length: int) -> tuple[np.ndarray, np.ndarray, n
     for step in (1, 2, 4):
         x = x[:-step] | x[step:] << np.uint64(8 * step)
     grams = len(text) - GRAM + 1
-    mixed = x[:grams] * np.uint64(0x9E3779B97F4A7C15) ^ x[8 : grams + 8] * np.uint64(0xC2B2AE3D27D4EB4F) ^ x[16 : grams + 16] * np.uint64(0x165667B19E3779F9)
+    mixed = x[:grams].copy()
+    for step in range(8, GRAM, 8):
+        mixed *= np.uint64(0x9E3779B97F4A7C15)
+        mixed += x[step : grams + step]
+    mixed *= np.uint64(0xC2B2AE3D27D4EB4F)
     mixed = (mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
     # The place in the low bits makes the first of equal grams the smallest.
     low, places = mixed & ~np.uint64((1 << 18) - 1) | np.arange(grams, dtype=np.uint64), length - GRAM + 1
@@ -54,20 +58,37 @@ def _block(text: bytes, at: int, length: int) -> tuple[np.ndarray, np.ndarray, n
     return mixed[gram[first]].view(np.int64), first + at, np.diff(first, append=len(gram))
 
 
-def suffix_order(text: np.ndarray, length: int) -> np.ndarray:
-    """Rotations of ``text`` in order of at least their first ``length`` bytes."""
-    rank = text.astype(np.uint64)
+def heads(text: np.ndarray) -> np.ndarray:
+    """The first eight bytes of each rotation of ``text``, as a number in their order."""
+    head = text.astype(np.uint64)
     for step in (1, 2, 4):
-        rank = rank << np.uint64(8 * step) | np.roll(rank, -step)
-    rank, known = np.unique(rank, return_inverse=True)[1].astype(np.int64), 8
-    while known < length:
-        rank = np.unique(rank * len(text) + np.roll(rank, -known), return_inverse=True)[1].astype(np.int64)
-        known *= 2
-    return np.argsort(rank, kind="stable")
+        head = head << np.uint64(8 * step) | np.roll(head, -step)
+    return head
 
 
-def told_apart(transform: np.ndarray, length: int) -> np.ndarray:
-    """For each row of a Burrows-Wheeler transform, whether it shares less than ``length`` bytes with the row before."""
+def suffix_order(text: np.ndarray, length: int) -> np.ndarray:
+    """Rotations of ``text`` in order of at least their first ``length`` bytes."""
+    n, known, key = len(text), 8, heads(text)
+    while True:
+        order = np.argsort(key)
+        if known >= length:
+            return order
+        ranked = key[order]
+        rank = np.empty(n, np.uint64)
+        rank[order] = np.cumsum(np.concatenate([[False], ranked[1:] != ranked[:-1]]), dtype=np.uint64)
+        # As many ranks side by side as fit into 64 bits.
+        joined = 3 if n < 1 << 21 else 2
+        key = rank
+        for k in range(1, joined):
+            key = key * np.uint64(n) + np.roll(rank, -k * known)
+        known *= joined
+
+
+def told_apart(transform: np.ndarray, head: np.ndarray, length: int) -> np.ndarray:
+    """For each row of a Burrows-Wheeler transform, whether it shares less than ``length`` bytes with the row before.
+
+    ``head`` has the rows' first eight bytes, which spare the first eight rounds.
+    """
     n = len(transform)
     rows = np.argsort(transform, kind="stable")  # by last byte, then row: where each row's longer suffix lies
     longer = np.empty(n, np.int64)
@@ -78,21 +99,23 @@ def told_apart(transform: np.ndarray, length: int) -> np.ndarray:
     place = byte * n + rows
     apart = np.zeros(n + 1, bool)
     apart[[0, n]] = True
-    left, right = np.array([0]), np.array([n])
-    for depth in range(length):
+    apart[1:n] = head[1:] != head[:-1]
+    # The expansion goes on from the intervals that the eighth byte has told apart from the next.
+    right = np.flatnonzero(apart[1:n] & (head[1:] >> np.uint64(8) == head[:-1] >> np.uint64(8))) + 1
+    edges = np.flatnonzero(apart)
+    left = edges[np.searchsorted(edges, right) - 1]
+    for _ in range(8, length):
+        if not len(right):
+            break
         size = right - left
         end = np.cumsum(size)
         row = np.arange(end[-1]) + np.repeat(left - (end - size), size)
         # The last row of each byte in an interval gives the end of the interval extended by that byte.
         last = following[row] >= np.repeat(right, size)
-        if depth == 0:
-            apart[n] = False
         row, start = row[last], np.repeat(left, size)[last]
         stop = longer[row] + 1
         new = ~apart[stop]
         row, start, stop = row[new], start[new], stop[new]
-        if not len(row):
-            break
         apart[stop] = True
         left, right = np.searchsorted(place, transform[row].astype(np.int64) * n + start), stop
     return apart[:n]
@@ -108,7 +131,7 @@ def repeated_starts(pieces: list[bytes], copies: np.ndarray, length: int = LENGT
     for b, s, c in zip(begin.tolist(), sizes.tolist(), copies.tolist(), strict=True):
         weight[b : b + s - length] = c
     order = suffix_order(text, length)
-    group = np.cumsum(told_apart(text[order - 1], length)) - 1
+    group = np.cumsum(told_apart(text[order - 1], heads(text)[order], length)) - 1
     repeated = np.zeros(len(text) + 1, bool)
     repeated[order] = np.bincount(group, weight[order])[group] >= 2
     repeated[:-1] &= weight > 0
