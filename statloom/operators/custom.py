@@ -3,11 +3,10 @@
 * ``expand_rows``: a function from one record to zero or more output rows (a table
   function), run batch-wise with ``mapInPandas`` so records travel to Python in Arrow
   batches.
-* ``reduce_groups``: a function from all values of a key to at most one row. The reducer
-  must be *combinable*, like a MapReduce combiner: its output rows, fed back to it, give
-  the same answer as the raw values. Groups are first split into bounded slices (the slice
-  count grows with the key's row count), each slice is reduced, and the slices' results are
-  reduced again, so no key ever has to fit in one task, however hot it is.
+* ``reduce_groups``: a combine function from some rows of a key to one row, like a MapReduce
+  combiner, and a finish function for the fully combined row. Rows are combined inside every
+  Arrow batch before the shuffle, then in slices, then per key, so no call ever sees more
+  than a batch or the slices' results, however hot the key is.
 """
 
 from __future__ import annotations
@@ -37,57 +36,45 @@ def expand_rows(
     return df.mapInPandas(run, out_schema)
 
 
+# Combined batches of one key meet in this many slices before the last step.
+SLICES = 256
+
+
 def reduce_groups(
     df: DataFrame,
     keys: Sequence[str],
-    fn: Callable[[tuple, pd.DataFrame], dict | None],
-    max_slice_rows: int = 100_000,
+    combine: Callable[[tuple, pd.DataFrame], dict],
+    finish: Callable[[tuple, dict], dict | None] | None = None,
 ) -> DataFrame:
-    """Apply a combinable reducer ``fn(key, values) -> row or None`` per key.
+    """Reduce the rows of each key to at most one row.
 
-    ``values`` is a pandas DataFrame with the non-key columns; the returned row is a dict of
-    the non-key columns (or None to drop the key), with the same schema as the input, so
-    the reducer can be applied again to its own results.
+    ``combine(key, values)`` turns any number of rows (a pandas DataFrame with the non-key
+    columns) into one, a dict of those columns. It is applied to its own results again, in
+    any grouping, at every size of input; a reducer that needs all values at once, such as a
+    median, does not fit. ``finish(key, row)`` may change the last row or return None to drop
+    the key. NULL is a key like any other.
     """
     keys = list(keys)
-    value_cols = [c for c in df.columns if c not in keys]
-    schema = df.schema
-
-    def apply(pdf: pd.DataFrame) -> pd.DataFrame:
-        if pdf.empty:
-            return pdf.iloc[0:0][keys + value_cols]
-        key = tuple(pdf[k].iloc[0] for k in keys)
-        row = fn(key, pdf[value_cols].reset_index(drop=True))
-        if row is None:
-            return pdf.iloc[0:0][keys + value_cols]
-        out = dict(zip(keys, key))
-        out.update(row)
-        return pd.DataFrame([out], columns=keys + value_cols)
-
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    slices = F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(max_slice_rows)))
-    # One row per key, stored once (a reliable checkpoint in the shared folder) so that the
-    # input is not evaluated again for it.
-    sizes = sizes.select(*keys, slices.cast("long").alias("_slices")).checkpoint()
-    # One bounded number: the most slices any key has. It decides how many reduction
-    # levels are needed so that no reducer call sees more than max_slice_rows rows.
-    widest = sizes.agg(F.max("_slices")).first()[0] or 1
-    # A row's position within its input split is reproducible on recomputation, unlike
-    # rand(), so a retried task puts every row in the same slice again.
-    positioned = df.withColumn("_pos", F.monotonically_increasing_id())
-    level = positioned.join(sizes, keys).withColumn("_slice", F.pmod(F.col("_pos"), F.col("_slices")))
-    level = level.drop("_slices", "_pos")
-    sliced_schema = T.StructType(schema.fields + [T.StructField("_slice", T.LongType())])
-
-    def merge_slices(pdf: pd.DataFrame) -> pd.DataFrame:
-        # Reduce one slice; the result belongs to slice (slice // max_slice_rows) of the next level.
-        parent = int(pdf["_slice"].iloc[0]) // max_slice_rows
-        return apply(pdf.drop(columns=["_slice"])).assign(_slice=parent)
-
-    rows_per_key = widest
-    while True:
-        level = level.groupBy(*keys, "_slice").applyInPandas(merge_slices, sliced_schema)
-        if rows_per_key <= max_slice_rows:
-            break
-        rows_per_key = -(-rows_per_key // max_slice_rows)
-    return level.drop("_slice").groupBy(*keys).applyInPandas(apply, schema)
+    columns, schema = df.columns, df.schema
+    values = [c for c in columns if c not in keys]
+
+    def combined(pdf: pd.DataFrame) -> list[dict]:
+        key = tuple(None if pd.isna(k) else k for k in pdf[keys].iloc[0])
+        return [dict(zip(keys, key, strict=True)) | combine(key, pdf[values].reset_index(drop=True))]
+
+    def batches(parts):
+        for pdf in parts:
+            rows = [r for _, own in pdf.groupby(keys, dropna=False, sort=False) for r in combined(own)]
+            yield pd.DataFrame(rows, columns=columns)
+
+    def last(pdf: pd.DataFrame) -> pd.DataFrame:
+        row = combined(pdf)[0]
+        if finish:
+            key = tuple(row[k] for k in keys)
+            done = finish(key, {c: row[c] for c in values})
+            return pd.DataFrame([] if done is None else [dict(zip(keys, key, strict=True)) | done], columns=columns)
+        return pd.DataFrame([row], columns=columns)
+
+    local = df.mapInPandas(batches, schema).withColumn("_slice", F.spark_partition_id() % SLICES)
+    sliced = local.groupBy(*keys, "_slice").applyInPandas(lambda pdf: pd.DataFrame(combined(pdf), columns=columns), schema)
+    return sliced.groupBy(*keys).applyInPandas(last, schema)

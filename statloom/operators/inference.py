@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import ahocorasick
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,9 +32,6 @@ from statloom.functions.stats import student_t_two_sided_p
 from statloom.functions.text import review_tokens, value_counts
 from statloom.operators.text import top_tokens
 
-# Vocabularies up to this size are broadcast to the token join; larger ones are shuffled.
-BROADCAST_VOCABULARY = 100_000
-
 
 def tokenized_reviews(
     df: DataFrame, key: str, text: str, outcome: str, control: str, keep_text: bool = False,
@@ -64,18 +62,16 @@ def valid_reviews(tokenized: DataFrame) -> DataFrame:
 
 
 def token_frequencies(
-    valid: DataFrame, vocab: DataFrame, k: int, carry: tuple[str, ...] = ()
+    valid: DataFrame, vocab: DataFrame, carry: tuple[str, ...] = ()
 ) -> DataFrame:
     """``id, word, count, n_tokens, x, y, z``: vocabulary words present in each review.
 
-    ``vocab`` holds at most ``k`` tokens. Each review's tokens are counted inside its row
+    ``vocab`` holds the top tokens only, a bounded number. Each review's tokens are counted inside its row
     (``value_counts``), so there is no shuffle per review and word; the distinct tokens are
-    then joined to the vocabulary (broadcast when k is at most ``BROADCAST_VOCABULARY``).
+    then joined to the broadcast vocabulary.
     Zero counts are omitted. ``carry`` names per-review columns to keep.
     """
-    words = vocab.select(F.col("token").alias("word"))
-    if k <= BROADCAST_VOCABULARY:
-        words = F.broadcast(words)
+    words = F.broadcast(vocab.select(F.col("token").alias("word")))
     per_review = valid.select("id", "n_tokens", "y", "z", *carry, F.inline(value_counts("tokens", "word")))
     counts = per_review.join(words, "word")
     return counts.withColumn("x", F.col("count") / F.col("n_tokens"))
@@ -87,7 +83,7 @@ def substring_frequencies(spark: SparkSession, valid: DataFrame, words: list[str
     ``count`` is the number of non-overlapping left-to-right occurrences of the word inside
     the lower-cased text (like ``str.count``), so "good" also counts in "goods" and x may
     exceed 1. All words are matched in one pass per text inside an Arrow-batched pandas UDF
-    (Aho-Corasick when available); the text stays in its row and only non-zero counts leave
+    (Aho-Corasick); the text stays in its row and only non-zero counts leave
     it, so there is no shuffle before the per-word sums.
     """
     counter = _substring_counter(words)
@@ -106,22 +102,14 @@ def substring_frequencies(spark: SparkSession, valid: DataFrame, words: list[str
 def _substring_counter(words: list[str]):
     words = [w for w in words if w]
     overlapping = [w for w in words if _self_overlaps(w)]
-    try:
-        import ahocorasick
-
-        automaton = ahocorasick.Automaton()
-        for w in words:
-            automaton.add_word(w, w)
-        automaton.make_automaton()
-    except ImportError:
-        automaton = None
+    automaton = ahocorasick.Automaton()
+    for w in words:
+        automaton.add_word(w, w)
+    automaton.make_automaton()
 
     def count(text):
-        if text is None:
+        if text is None or not words:
             return []
-        if automaton is None:
-            found = {w: text.count(w) for w in words}
-            return [{"word": w, "count": c} for w, c in found.items() if c]
         found: dict[str, int] = {}
         for _, w in automaton.iter(text):
             found[w] = found.get(w, 0) + 1
@@ -168,44 +156,51 @@ def association_sums(
     if match not in ("token", "substring"):
         raise ValueError("match must be 'token' or 'substring'")
     tokenized = tokenized_reviews(df, key, text, outcome, control, keep_text=match == "substring")
-    tokenized = tokenized.persist()
-    try:
-        counts = tokenized.select(F.explode("tokens").alias("token")).groupBy("token").agg(
-            F.count(F.lit(1)).alias("n")
-        )
-        vocab_rows = top_tokens(counts, k).collect()
-        vocab = spark.createDataFrame(
-            [(r["rank"], r["token"]) for r in vocab_rows], "rank int, token string"
-        )
-        valid = valid_reviews(tokenized)
-        g = valid.agg(
-            F.count(F.lit(1)).alias("n"),
-            F.avg("y").alias("my"),
-            F.avg("z").alias("mz"),
-            F.var_pop("y").alias("vy"),
-            F.var_pop("z").alias("vz"),
-            F.covar_pop("y", "z").alias("cyz"),
-        ).first()
-        if match == "token":
-            freqs = token_frequencies(valid, vocab, k)
-        else:
-            freqs = substring_frequencies(spark, valid, [r["token"] for r in vocab_rows])
-        my = F.lit(g["my"] if g["my"] is not None else 0.0)
-        mz = F.lit(g["mz"] if g["mz"] is not None else 0.0)
-        x = F.col("x")
-        sums = freqs.groupBy("word").agg(
-            F.sum(x).alias("sx"),
-            F.sum(x * x).alias("sxx"),
-            F.sum(x * (F.col("y") - my)).alias("sxy"),
-            F.sum(x * (F.col("z") - mz)).alias("sxz"),
-        )
-        words = vocab.select(F.col("token").alias("word"), "rank").join(sums, "word", "left")
-        words = words.select(
-            "word", "rank", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in ("sx", "sxx", "sxy", "sxz")]
-        )
-        return AssociationSums(_materialize(words), int(g["n"]), g["vy"], g["vz"], g["cyz"])
-    finally:
-        tokenized.unpersist()
+    valid = valid_reviews(tokenized)
+    g = valid.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("y").alias("my"),
+        F.avg("z").alias("mz"),
+        F.var_pop("y").alias("vy"),
+        F.var_pop("z").alias("vz"),
+        F.covar_pop("y", "z").alias("cyz"),
+    ).first()
+    y, z = F.col("y") - F.lit(g["my"] or 0.0), F.col("z") - F.lit(g["mz"] or 0.0)
+    if match == "token":
+        # One scan gives every token its count, over all texts, and its sums, over the valid
+        # reviews; the k commonest are picked from the result.
+        counted = tokenized.select("y", "z", F.size("tokens").alias("n_tokens"), F.inline(value_counts("tokens", "token")))
+        x = F.when(F.col("y").isNotNull() & F.col("z").isNotNull(), F.col("count") / F.col("n_tokens"))
+        every = counted.groupBy("token").agg(F.sum("count").alias("occurrences"), *_share_sums(x, y, z))
+        words = every.orderBy(F.desc("occurrences"), "token").limit(k).withColumnRenamed("token", "word")
+        rank = F.row_number().over(Window.orderBy(F.desc("occurrences"), "word")).cast("int")
+        words = words.withColumn("rank", rank)
+    else:
+        counts = tokenized.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("n"))
+        rows = top_tokens(counts, k).collect()
+        vocab = spark.createDataFrame([(r["rank"], r["token"]) for r in rows], "rank int, word string")
+        freqs = substring_frequencies(spark, valid, [r["token"] for r in rows])
+        words = vocab.join(freqs.groupBy("word").agg(*_share_sums(F.col("x"), y, z)), "word", "left")
+    zero = [F.coalesce(F.col(c), F.lit(0)).cast(kind).alias(c) for c, kind in SHARE_SUMS.items()]
+    return AssociationSums(_materialize(words.select("word", "rank", *zero)), int(g["n"]), g["vy"], g["vz"], g["cyz"])
+
+
+SHARE_SUMS = {"nx": "long", "lo": "double", "hi": "double", "sx": "double", "sxx": "double", "sxy": "double", "sxz": "double"}
+
+
+def _share_sums(x: Column, y: Column, z: Column) -> list[Column]:
+    """Sums over the reviews that hold a word: number, smallest and largest share, and products."""
+    sums = (F.count(x), F.min(x), F.max(x), F.sum(x), F.sum(x * x), F.sum(x * y), F.sum(x * z))
+    return [c.alias(name) for c, name in zip(sums, SHARE_SUMS, strict=True)]
+
+
+def _centred_square(n: Column) -> Column:
+    """Centred sum of squares of a word's share over ``n`` reviews; exactly 0 where the share is constant.
+
+    It is constant if no review has the word, or all have it with the same share.
+    """
+    constant = (F.col("nx") == 0) | ((F.col("nx") == n) & (F.col("lo") == F.col("hi")))
+    return F.when(constant, 0.0).otherwise(F.col("sxx") - F.col("sx") * F.col("sx") / n.cast("double"))
 
 
 def grouped_association_sums(
@@ -229,53 +224,44 @@ def grouped_association_sums(
     small aggregate joined after the per-word sums, so the review rows are never joined.
 
     ``stage`` stores the result (a written table or a checkpoint; reliable
-    ``DataFrame.checkpoint`` by default) before the cached tokens are released.
+    ``DataFrame.checkpoint`` by default).
     """
-    tokenized = tokenized_reviews(df, key, text, outcome, control, carry=(group,)).persist()
-    try:
-        counts = tokenized.select(F.explode("tokens").alias("token")).groupBy("token").agg(
-            F.count(F.lit(1)).alias("n")
-        )
-        vocab_rows = top_tokens(counts, k).collect()
-        vocab = spark.createDataFrame(
-            [(r["rank"], r["token"]) for r in vocab_rows], "rank int, token string"
-        )
-        valid = valid_reviews(tokenized).where(F.col(group).isNotNull())
-        moments = valid.groupBy(group).agg(
-            F.count(F.lit(1)).alias("n"),
-            F.avg("y").alias("my"),
-            F.avg("z").alias("mz"),
-            F.var_pop("y").alias("vy"),
-            F.var_pop("z").alias("vz"),
-            F.covar_pop("y", "z").alias("cyz"),
-        )
-        x = F.col("x")
-        sums = token_frequencies(valid, vocab, k, carry=(group,)).groupBy(group, "word").agg(
-            F.sum(x).alias("sx"),
-            F.sum(x * x).alias("sxx"),
-            F.sum(x * F.col("y")).alias("sxy"),
-            F.sum(x * F.col("z")).alias("sxz"),
-        )
-        ranks = vocab.select(F.col("token").alias("word"), "rank")
-        if k <= BROADCAST_VOCABULARY:
-            ranks = F.broadcast(ranks)
-        n = F.col("n").cast("double")
-        sx = F.col("sx")
-        base = sums.join(moments, group).join(ranks, "word").select(
-            group,
-            "word",
-            "rank",
-            (F.col("sxx") - sx * sx / n).alias("Sxx"),
-            (F.col("sxy") - F.col("my") * sx).alias("Sxy"),
-            (F.col("sxz") - F.col("mz") * sx).alias("Sxz"),
-            F.col("n").cast("bigint").alias("n"),
-            (F.col("vy") * n).alias("Syy"),
-            (F.col("vz") * n).alias("Szz"),
-            (F.col("cyz") * n).alias("Syz"),
-        )
-        return (stage or (lambda d: d.checkpoint()))(base)
-    finally:
-        tokenized.unpersist()
+    tokenized = tokenized_reviews(df, key, text, outcome, control, carry=(group,))
+    counts = tokenized.select(F.explode("tokens").alias("token")).groupBy("token").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    vocab_rows = top_tokens(counts, k).collect()
+    vocab = spark.createDataFrame(
+        [(r["rank"], r["token"]) for r in vocab_rows], "rank int, token string"
+    )
+    valid = valid_reviews(tokenized).where(F.col(group).isNotNull())
+    moments = valid.groupBy(group).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("y").alias("my"),
+        F.avg("z").alias("mz"),
+        F.var_pop("y").alias("vy"),
+        F.var_pop("z").alias("vz"),
+        F.covar_pop("y", "z").alias("cyz"),
+    )
+    sums = token_frequencies(valid, vocab, carry=(group,)).groupBy(group, "word").agg(
+        *_share_sums(F.col("x"), F.col("y"), F.col("z"))
+    )
+    ranks = vocab.select(F.col("token").alias("word"), "rank")
+    n = F.col("n").cast("double")
+    sx = F.col("sx")
+    base = sums.join(moments, group).join(ranks, "word").select(
+        group,
+        "word",
+        "rank",
+        _centred_square(F.col("n")).alias("Sxx"),
+        (F.col("sxy") - F.col("my") * sx).alias("Sxy"),
+        (F.col("sxz") - F.col("mz") * sx).alias("Sxz"),
+        F.col("n").cast("bigint").alias("n"),
+        (F.col("vy") * n).alias("Syy"),
+        (F.col("vz") * n).alias("Szz"),
+        (F.col("cyz") * n).alias("Syz"),
+    )
+    return (stage or (lambda d: d.checkpoint()))(base)
 
 
 def _materialize(df: DataFrame) -> DataFrame:
@@ -295,12 +281,11 @@ def fit_models(
 ) -> DataFrame:
     """``model, word, rank, n, beta, t, dof, p`` for each requested model and word."""
     n = sums.n
-    N = F.lit(float(n))
     w = sums.words
     base = w.select(
         "word",
         "rank",
-        (F.col("sxx") - F.col("sx") * F.col("sx") / N).alias("Sxx"),
+        _centred_square(F.lit(n)).alias("Sxx"),
         F.col("sxy").alias("Sxy"),
         F.col("sxz").alias("Sxz"),
         F.lit(n).cast("bigint").alias("n"),

@@ -18,8 +18,8 @@ is the centred cosine (the scale cancels). Dot products and Q are summed as DECI
 so "similarity > 0" and "zero norm" are decided exactly, not by floating-point noise.
 
 Nothing is collected to the driver. Per-item statistics are partial aggregates joined back,
-never windows, so a hot item is never gathered into one task; the self-join on the user
-starts from the target items only, and adaptive execution splits skewed join partitions.
+never windows, and stored before the join, which lets adaptive execution split a hot item's or
+user's rows; the self-join on the user starts from the target items only.
 """
 
 from __future__ import annotations
@@ -83,11 +83,12 @@ def support_filter(
 ) -> DataFrame:
     """Keep items with >= ``min_item`` raters, then users with >= ``min_user`` remaining items.
 
-    Each filter runs once, so an item may end below ``min_item``; that is intended.
+    Each filter runs once, so an item may end below ``min_item``; that is intended. The kept
+    keys are stored before they are joined back, so that a hot item or user can be split.
     """
-    items = ratings.groupBy(item).agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") >= min_item)
+    items = ratings.groupBy(item).agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") >= min_item).checkpoint()
     kept = ratings.join(items.select(item), item, "left_semi")
-    users = kept.groupBy(user).agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") >= min_user)
+    users = kept.groupBy(user).agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") >= min_user).checkpoint()
     return kept.join(users.select(user), user, "left_semi")
 
 
@@ -95,7 +96,7 @@ def rating_scale(ratings: DataFrame) -> int:
     """The smallest of ``SCALES`` that turns every rating into a whole number.
 
     One aggregate row: for each candidate, whether some rating is not whole at that scale.
-    Ratings with more than four decimals are rounded to four.
+    Ratings with more than four decimals have no such scale and raise a ValueError.
     """
     r = F.col("rating")
     flags = [
@@ -106,7 +107,7 @@ def rating_scale(ratings: DataFrame) -> int:
     for s in SCALES:
         if not row[f"s{s}"]:
             return s
-    return SCALE
+    raise ValueError("ratings must have at most four decimals")
 
 
 def item_stats(ratings: DataFrame, item: str = "asin", scale: int = SCALE) -> DataFrame:
@@ -132,7 +133,7 @@ def centre(
     column so later steps use the same unit.
     """
     scale = rating_scale(ratings) if scale is None else int(scale)
-    stats = item_stats(ratings, item, scale)
+    stats = item_stats(ratings, item, scale).checkpoint()
     r = F.round(F.col("rating") * F.lit(scale)).cast("bigint")
     joined = ratings.select(item, user, "rating").join(stats, item)
     e = F.col("n") * r - F.col("s")
@@ -174,7 +175,8 @@ def rating_vectors(ratings: DataFrame, user: str = "reviewer_id", item: str = "a
 
 def surviving_targets(ratings: DataFrame, targets: DataFrame, item: str = "asin") -> DataFrame:
     """Target items that still have ratings after the support filters."""
-    return targets.select(item).distinct().join(ratings.select(item), item, "left_semi")
+    wanted = F.broadcast(targets.select(item).distinct())
+    return ratings.select(item).join(wanted, item, "left_semi").distinct()
 
 
 # A reviewer's ratings are cut into slices of at most this many rows for the pair join.
@@ -192,7 +194,7 @@ def _pairs(centred: DataFrame, targets: DataFrame | None, user: str, item: str)
     """
     degree = centred.groupBy(user).agg(
         F.ceil(F.count(F.lit(1)) / F.lit(PAIR_SLICE_ROWS)).cast("int").alias("_slices")
-    )
+    ).checkpoint()
     t = centred if targets is None else centred.join(targets, item, "left_semi")
     t = t.join(degree, user).select(
         F.col(user), F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)).alias("_slice"),

@@ -15,6 +15,7 @@ Both orders are fixed by the key's MD5, so samples nest as the fraction grows.
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -49,7 +50,8 @@ def _validate(fraction: float) -> float:
 
 def sample_size(n_keys: int, fraction: float) -> int:
     """floor(fraction * n_keys), the exact sampler's number of keys."""
-    return int(math.floor(_validate(fraction) * n_keys))
+    # In decimal, as the fraction is written: 0.29 of 100 keys is 29, though 0.29 * 100 is less in binary.
+    return math.floor(Decimal(str(_validate(fraction))) * n_keys)
 
 
 def exact_boundary(df: DataFrame, key: str, fraction: float) -> tuple[int, tuple | None]:
@@ -114,10 +116,11 @@ def exact_sample(df: DataFrame, key: str = "user_id", fraction: float = 0.01) ->
 def rows_for_keys(df: DataFrame, keys: DataFrame, key: str = "user_id") -> DataFrame:
     """Every row of ``df`` whose ``key`` appears in ``keys`` (a semi join; rows are not repeated).
 
-    The key table is de-duplicated first. Adaptive execution broadcasts it when it is
-    small; otherwise both sides are shuffled by key and a hot key's partition is split.
+    Adaptive execution broadcasts the key table when it is small; otherwise both sides are
+    shuffled by key and a hot key's partition is split, which it can only do because the key
+    table is not the result of a grouping by the same key.
     """
-    return df.join(keys.select(key).distinct(), key, "left_semi").select(*df.columns)
+    return df.join(keys.select(key), key, "left_semi").select(*df.columns)
 
 
 def hash_sample(df: DataFrame, key: str = "user_id", fraction: float = 0.01) -> DataFrame:

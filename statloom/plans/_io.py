@@ -18,22 +18,19 @@ TEXT_TABLES = {"reviews", "review_lines", "text_records"}
 
 
 def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    """Read an input table; text tables are spread over the cluster when under-split."""
+    """Read an input table; text tables are spread if the session asks for it."""
     df = read_table(spark, tables, name)
     return spread(df) if name in TEXT_TABLES else df
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over the default parallelism when the scan has fewer splits.
+    """The rows dealt over as many partitions as ``spark.statloom.textPartitions`` says; as they are if it is unset.
 
-    A file written as one large row group scans as a single task, which would run all
-    per-row text work on one core. Large inputs already have many splits and are left as
-    they are, so this never adds a shuffle at scale.
+    A file written as one large row group scans as a single task, which would run all per-row
+    text work on one core. Set it for such files only: it shuffles the whole table.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    parts = df.sparkSession.conf.get("spark.statloom.textPartitions", None)
+    return df.repartition(int(parts)) if parts else df
 
 
 def output(spark: SparkSession, job: str) -> str:

@@ -43,7 +43,7 @@ def term_frequencies(spark: SparkSession, tables: str) -> DataFrame:
     df = _reviews(spark, tables)
     vocab = tx.top_tokens(tx.token_count(df, "review_text"), VOCABULARY_SIZE)
     tok = inf.tokenized_reviews(df, "review_id", "review_text", "overall", "verified")
-    freqs = inf.token_frequencies(inf.valid_reviews(tok), vocab, VOCABULARY_SIZE)
+    freqs = inf.token_frequencies(inf.valid_reviews(tok), vocab)
     return freqs.select(F.col("id").alias("review_id"), "word", "count", "n_tokens", "x")
 
 

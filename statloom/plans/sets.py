@@ -54,15 +54,15 @@ def letter_histogram_rows(record: dict):
     return [(letter, 1, float(c), 0.0) for letter, c in counts.items()]
 
 
-def pool_summaries(key: tuple, values: pd.DataFrame) -> dict | None:
-    """Reducer: pool ``(n, mean, std)`` summaries into one, including between-part variance.
+def pool_summaries(key: tuple, values: pd.DataFrame) -> dict:
+    """Combiner: pool ``(n, mean, std)`` summaries into one, including between-part variance.
 
     Combinable: pooling pooled summaries gives the same result as pooling the originals.
     """
     live = values[values["n"] > 0]
     total = int(live["n"].sum())
     if total == 0:
-        return None
+        return {"n": 0, "mean": None, "std": None}
     mean = float((live["n"] * live["mean"]).sum() / total)
     ss = float((live["n"] * (live["std"] ** 2 + (live["mean"] - mean) ** 2)).sum())
     return {"n": total, "mean": mean, "std": (ss / total) ** 0.5}
@@ -87,5 +87,5 @@ def reduce_groups(spark: SparkSession, tables: str) -> DataFrame:
     Equals the direct letter statistics (zero fill a to z).
     """
     rows = expand_rows(spark, tables)
-    pooled = custom.reduce_groups(rows, ["letter"], pool_summaries)
+    pooled = custom.reduce_groups(rows, ["letter"], pool_summaries, lambda _, pooled: pooled if pooled["n"] else None)
     return pooled.select("letter", F.col("n").alias("docs"), "mean", "std")

@@ -42,6 +42,7 @@ def local_session(
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.setdefault("spark.driver.memory", "8g")
+    conf["spark.statloom.textPartitions"] = str(shuffle_partitions)  # local test files are single row groups
     conf.update(extra_conf or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

@@ -101,12 +101,19 @@ def read_batches(spark: SparkSession, table_dir: str, schema: T.StructType) -> D
     try:
         rows = spark.read.schema(full).parquet(table_dir)
         committed = _committed(spark, table_dir)
-    except AnalysisException:
+    except AnalysisException as e:
+        _only_missing(e)
         return spark.createDataFrame([], T.StructType(full.fields[:-1]))
     kept = rows.join(committed, [BATCH_COLUMN, ATTEMPT_COLUMN], "left_semi")
     return kept.select(*schema.fieldNames(), BATCH_COLUMN)
 
 
+def _only_missing(error: AnalysisException) -> None:
+    """A table that was never written is empty; every other error stands."""
+    if error.getCondition() != "PATH_NOT_FOUND":
+        raise error
+
+
 def read_last_batch(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
     """The newest recorded micro-batch only, with its ``batch_id``; empty if none yet.
 
@@ -117,7 +124,8 @@ def read_last_batch(spark: SparkSession, table_dir: str, schema: T.StructType) -
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
     try:
         last = _committed(spark, table_dir).orderBy(F.col(BATCH_COLUMN).desc()).first()
-    except AnalysisException:
+    except AnalysisException as e:
+        _only_missing(e)
         last = None
     if last is None:
         return spark.createDataFrame([], full)
@@ -185,7 +193,8 @@ def _newest_snapshot(spark: SparkSession, table_dir: str) -> tuple[int, str | No
     try:
         records = spark.read.schema(log).parquet(f"{table_dir}/{SNAPSHOT_LOG}")
         last = records.orderBy(F.col(UPTO_COLUMN).desc(), F.col(ATTEMPT_COLUMN).desc()).first()
-    except AnalysisException:
+    except AnalysisException as e:
+        _only_missing(e)
         return -1, None
     return (-1, None) if last is None else (int(last[UPTO_COLUMN]), last[ATTEMPT_COLUMN])
 

@@ -480,6 +480,8 @@ def fit_word(x, y, z, model, variance="ols"):
     n = len(y)
 
     def corr(a, b):
+        if np.all(a == a[0]) or np.all(b == b[0]):
+            return None
         da, db = a - a.mean(), b - b.mean()
         sa, sb = math.fsum(da * da), math.fsum(db * db)
         if sa <= 0 or sb <= 0:

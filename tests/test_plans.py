@@ -73,7 +73,7 @@ def test_association_sums_have_one_shuffle_per_word(spark, small_tables):
     df = spark.read.parquet(f"{small_tables}/reviews.parquet")
     vocab = tx.top_tokens(tx.token_count(df, "review_text"), 1000)
     valid = inf.valid_reviews(inf.tokenized_reviews(df, "review_id", "review_text", "overall", "verified"))
-    sums = inf.token_frequencies(valid, vocab, 1000).groupBy("word").agg(F.sum("x"))
+    sums = inf.token_frequencies(valid, vocab).groupBy("word").agg(F.sum("x"))
     text_ = plan(sums)
     assert "hashpartitioning(id" not in text_
     assert "hashpartitioning(word" in text_

@@ -94,14 +94,13 @@ def test_similarity_symmetric_and_predictions_in_range(spark, ratings, parts):
 @SETTINGS
 @given(
     groups=st.dictionaries(st.sampled_from("pqrs"), st.lists(st.integers(-50, 50), min_size=1, max_size=60), min_size=1),
-    cap=st.integers(2, 9),
 )
-def test_tree_reducer_equals_direct_sum(spark, groups, cap):
+def test_tree_reducer_equals_direct_sum(spark, groups):
     rows = [(g, float(v)) for g, vals in groups.items() for v in vals]
     df = spark.createDataFrame(rows, "k string, v double")
     got = dict(
         tuple(r)
-        for r in custom.reduce_groups(df, ["k"], lambda key, vals: {"v": float(vals["v"].sum())}, max_slice_rows=cap).collect()
+        for r in custom.reduce_groups(df, ["k"], lambda key, vals: {"v": float(vals["v"].sum())}).collect()
     )
     assert got == {g: float(sum(vals)) for g, vals in groups.items()}
 

@@ -3,7 +3,7 @@
 import brute
 from compare import assert_keyed
 
-from statloom.operators import custom
+from statloom.operators import custom, sampling
 from statloom.plans import sets, text, transactions
 
 
@@ -158,17 +158,18 @@ def test_expand_rows_gives_one_summary_per_document_letter(spark, tables):
     assert got == want
 
 
-def test_reduce_groups_tree(spark):
-    # Rows made up for the test: one hot key holding most rows, a single-row key, a key whose
-    # only value is NULL, and a key the reducer drops.
-    rows = [("hot", float(i)) for i in range(50)] + [("cold", 2.0), ("nul", None), ("drop", 1.0)]
-    df = spark.createDataFrame(rows, "k string, v double")
+def test_reduce_groups(spark, monkeypatch):
+    # Rows made up for the test: one hot key holding most rows, a single-row key, a NULL key, a
+    # key whose only value is NULL, and a key that the finish function drops.
+    rows = [("hot", float(i)) for i in range(50)] + [("cold", 2.0), ("nul", None), ("drop", 1.0), (None, 3.0), (None, 4.0)]
+    df = spark.createDataFrame(rows, "k string, v double").repartition(7)
+    calls = lambda key, values: {"v": float(values["v"].fillna(0.0).sum())}
+    last = lambda key, row: None if key == ("drop",) else row
+    for slices in (1, 3, 256):
+        monkeypatch.setattr(custom, "SLICES", slices)
+        got = dict(tuple(r) for r in custom.reduce_groups(df, ["k"], calls, last).collect())
+        assert got == {"hot": 1225.0, "cold": 2.0, "nul": 0.0, None: 7.0}
 
-    def total(key, values):
-        if key == ("drop",):
-            return None
-        return {"v": float(values["v"].fillna(0.0).sum())}
 
-    for cap in (2, 3, 7, 100_000):
-        got = dict(tuple(r) for r in custom.reduce_groups(df, ["k"], total, max_slice_rows=cap).collect())
-        assert got == {"hot": 1225.0, "cold": 2.0, "nul": 0.0}, cap
+def test_sample_size_takes_the_fraction_as_written():
+    assert [sampling.sample_size(100, f) for f in (0.29, 0.57, 0.01, 1)] == [29, 57, 1, 100]
