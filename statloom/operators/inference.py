@@ -363,11 +363,37 @@ def fit_table(
     return result
 
 
+def two_sided_gaps(df: DataFrame, by: str, value: str, side: str) -> DataFrame:
+    """Per ``by``, whether the mean of ``value`` differs between rows with ``side`` true and false.
+
+    ``by, n_true, n_false, mean_true, mean_false, gap`` (false minus true) and the test of equal
+    means with unequal variances: ``t, dof, p``. Fewer than two rows on a side, or no variance on
+    either, gives NULL t, dof and p. Rows without a value or side don't count. One partial
+    aggregate, so a group of any size is combined before the shuffle.
+    """
+    live = df.where(F.col(value).isNotNull() & F.col(side).isNotNull())
+    aggregates = []
+    for name, own in (("true", F.col(side)), ("false", ~F.col(side))):
+        v = F.when(own, F.col(value))
+        aggregates += [F.count(v).alias(f"n_{name}"), F.avg(v).alias(f"mean_{name}"), F.var_samp(v).alias(f"var_{name}")]
+    n1, n2 = F.col("n_true"), F.col("n_false")
+    v1, v2 = F.col("var_true") / n1, F.col("var_false") / n2
+    usable = (n1 > 1) & (n2 > 1) & (v1 + v2 > 0)
+    tested = live.groupBy(by).agg(*aggregates).withColumn("gap", F.col("mean_false") - F.col("mean_true")).withColumns(
+        {
+            "t": F.when(usable, F.col("gap") / F.sqrt(v1 + v2)),
+            "dof": F.when(usable, (v1 + v2) * (v1 + v2) / (v1 * v1 / (n1 - 1) + v2 * v2 / (n2 - 1))),
+        }
+    )
+    p = student_t_two_sided_p(F.col("t"), F.col("dof"))
+    return tested.select(by, "n_true", "n_false", "mean_true", "mean_false", "gap", "t", "dof", p.alias("p"))
+
+
 def bonferroni(
     df: DataFrame, p: str = "p", by: list[str] | None = None, m: int | None = None, cap: bool = True,
     out: str = "p_bonferroni",
 ) -> DataFrame:
-    """Add ``out`` = p * m, capped at 1 unless ``cap=False``.
+    """Add ``out`` = p * m, capped at 1 unless ``cap=False``; NULL where p is.
 
     ``m`` defaults to the number of non-null p per ``by`` group; the count is a window over
     the test table, which holds one row per test (k rows per model here).
@@ -377,7 +403,8 @@ def bonferroni(
     else:
         mm = F.lit(int(m))
     scaled = F.col(p) * mm
-    return df.withColumn(out, F.least(scaled, F.lit(1.0)) if cap else scaled)
+    # least() skips NULLs, so a row without a test is kept out of it.
+    return df.withColumn(out, F.when(scaled.isNotNull(), F.least(scaled, F.lit(1.0))) if cap else scaled)
 
 
 def extreme_effects(fits: DataFrame, k: int = 20) -> DataFrame:

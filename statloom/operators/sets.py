@@ -71,3 +71,24 @@ def matrix_row_stats(
         F.coalesce(F.sum(F.coalesce(nonzero, F.lit(0))), F.lit(0)).cast("bigint").alias("nonzero"),
         F.coalesce(F.max(F.coalesce(F.size(v), F.lit(0))), F.lit(0)).cast("int").alias("width"),
     ).withColumnRenamed(label, "matrix")
+
+
+def cross_product(df: DataFrame, values: str = "vals", label: str = "matrix") -> DataFrame:
+    """``matrix, i, j, value``: each matrix's transpose times the matrix, from its dense rows.
+
+    Holds the column pairs that some row has non-zero in both columns. A row multiplies its own
+    non-zero cells, so rows never meet before the partial sums; only pairs with i <= j are
+    summed, since the product is symmetric.
+    """
+    numbered = F.transform(values, lambda v, k: F.struct(k.alias("k"), v.alias("v")))
+    cells = F.filter(numbered, lambda c: c["v"].isNotNull() & (c["v"] != F.lit(0.0)))
+    rows = df.select(F.col(label).alias("matrix"), cells.alias("cells"))
+    left = rows.select("matrix", "cells", F.explode("cells").alias("a"))
+    pairs = left.select("matrix", "a", F.explode(F.filter("cells", lambda b: b["k"] >= F.col("a.k"))).alias("b"))
+    upper = pairs.groupBy("matrix", F.col("a.k").alias("i"), F.col("b.k").alias("j")).agg(
+        F.sum(F.col("a.v") * F.col("b.v")).alias("value")
+    )
+    place = F.struct("i", "j")
+    mirrored = F.struct(F.col("j").alias("i"), F.col("i").alias("j"))
+    places = F.when(F.col("i") == F.col("j"), F.array(place)).otherwise(F.array(place, mirrored))
+    return upper.select("matrix", F.explode(places).alias("at"), "value").select("matrix", "at.i", "at.j", "value")

@@ -104,6 +104,19 @@ def word_associations_by_year(spark: SparkSession, tables: str) -> DataFrame:
     return store(fits.select("year", "model", *FIT_COLUMNS), folder, "result")
 
 
+def verified_rating_gap(spark: SparkSession, tables: str) -> DataFrame:
+    """Products that reviewers without a verified purchase rate differently from verified buyers.
+
+    One test of equal mean ratings per product, corrected for the number of products tested.
+    """
+    folder = output(spark, "verified_rating_gap")
+    gaps = inf.two_sided_gaps(_reviews(spark, tables), "asin", "overall", "verified")
+    tests = store(gaps, folder, "tests")
+    corrected = inf.bonferroni(tests, "p", m=tests.where(F.col("p").isNotNull()).count())
+    names = {f"{c}_{old}": f"{c}_{new}" for c in ("n", "mean") for old, new in (("true", "verified"), ("false", "unverified"))}
+    return store(corrected.withColumnsRenamed(names), folder, "result")
+
+
 def parsed_review_lines(spark: SparkSession, tables: str) -> DataFrame:
     """``review_lines`` parsed with the fixed review schema, one row per line."""
     return parse_review_lines(table(spark, tables, "review_lines"), "line", "line_id")

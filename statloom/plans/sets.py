@@ -39,6 +39,11 @@ def matrix_row_stats(spark: SparkSession, tables: str) -> DataFrame:
     return sets.matrix_row_stats(table(spark, tables, "dense_matrix"), "row_id", "vals", "matrix")
 
 
+def matrix_cross_product(spark: SparkSession, tables: str) -> DataFrame:
+    """How the columns of each matrix move together: its transpose times itself, in sparse form."""
+    return sets.cross_product(table(spark, tables, "dense_matrix"), "vals", "matrix")
+
+
 def letter_histogram_rows(record: dict):
     """Mapper: one document to ``(letter, n, mean, std)`` partial summaries, one per letter.
 

@@ -89,6 +89,16 @@ def stream_first_seen(spark: SparkSession, tables: str, fraction: float = DEFAUL
     return read_keyed(spark, f"{out}/sink", schema, ["user_id"], ["txn_time", "txn_id"], largest=False)
 
 
+def stream_sample_stats_first(spark: SparkSession, tables: str, fraction: float = DEFAULT_FRACTION) -> DataFrame:
+    """Running count, mean and population std of each sampled customer's first amount."""
+    out = run_dir(spark, "stream_sample_stats_first")
+    src = hash_sample(_stream(spark, tables, "transactions"), "user_id", fraction)
+    order = ["txn_time", "txn_id"]
+    _run(sq.first_row_moments_stream(src, "user_id", order, "amount", f"{out}/first", f"{out}/sink", f"{out}/checkpoint"))
+    schema = T.StructType([T.StructField("keys", T.LongType()), *_moments_schema().fields])
+    return _latest_result(spark, f"{out}/sink", schema)
+
+
 def stream_latest_ratings(spark: SparkSession, tables: str) -> DataFrame:
     """Latest non-null rating per reviewer and product, upserted as reviews stream in."""
     out = run_dir(spark, "stream_latest_ratings")

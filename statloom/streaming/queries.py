@@ -9,6 +9,8 @@
   the keyed table, so a late row that sorts before or after an earlier choice replaces it
   exactly as a batch job would. Every ``compact_every`` batches the log is compacted into a
   snapshot, so resolving it reads one snapshot plus the batches since.
+* ``first_row_moments_stream``: statistics over each key's first row, kept exact when an
+  earlier row arrives late.
 * ``stream_text_lines``, ``stream_transaction_csv``, ``stream_review_json``: raw text, CSV
   and JSON-lines files read as streams and parsed with the batch parsers.
 * ``keyed_aggregate_stream``: a grouped streaming aggregate in update mode, kept as a keyed
@@ -29,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from statloom.operators.sampling import hash_sample
 from statloom.sources.reviews import parse_review_lines
 from statloom.sources.transactions import parse_transaction_lines
-from statloom.sources.sinks import append_batch, compact_keyed, pick_per_key
+from statloom.sources.sinks import append_batch, compact_keyed, pick_per_key, read_keyed
 from statloom.sources.tables import SCHEMAS
 
 
@@ -122,17 +124,52 @@ def keyed_upsert_stream(
     After every ``compact_every``-th batch (None: never) the log is compacted into a
     snapshot covering that batch; a replayed batch rewrites the same snapshot.
     """
-    keys, order = list(keys), list(order)
-    columns = stream.columns
-    schema = stream.schema
+    upsert = _upserter(stream.schema, list(keys), list(order), sink, largest, compact_every)
+    return _writer(stream, checkpoint, trigger).foreachBatch(upsert).start()
+
+
+def _upserter(schema: T.StructType, keys: list[str], order: list[str], sink: str, largest: bool, compact_every: int | None):
+    """The micro-batch step of a keyed change log: one row per key of the batch, and a snapshot now and then."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        picked = pick_per_key(batch, keys, order, largest).select(*columns)
+        picked = pick_per_key(batch, keys, order, largest).select(*schema.names)
         append_batch(picked, sink, batch_id)
         if compact_every and (batch_id + 1) % compact_every == 0:
             compact_keyed(batch.sparkSession, sink, schema, keys, order, largest, upto=batch_id)
 
-    return _writer(stream, checkpoint, trigger).foreachBatch(upsert).start()
+    return upsert
+
+
+def first_row_moments_stream(
+    stream: DataFrame,
+    key: str,
+    order: Sequence[str],
+    value: str,
+    rows_sink: str,
+    sink: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    compact_every: int | None = 50,
+) -> StreamingQuery:
+    """Running ``keys, n, mean, std`` of ``value`` over each key's first row, stored per batch.
+
+    The first rows are a keyed change log in ``rows_sink``. A row that arrives late but sorts
+    before its key's earlier choice replaces it, so every batch takes the statistics anew from
+    the chosen rows (one per key).
+    """
+    keys, order, schema = [key], list(order), stream.schema
+    upsert = _upserter(schema, keys, order, rows_sink, False, compact_every)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        upsert(batch, batch_id)
+        first = read_keyed(batch.sparkSession, rows_sink, schema, keys, order, largest=False)
+        v = F.col(value)
+        stats = first.agg(
+            F.count(F.lit(1)).alias("keys"), F.count(v).alias("n"), F.avg(v).alias("mean"), F.stddev_pop(v).alias("std")
+        )
+        append_batch(stats, sink, batch_id)
+
+    return _writer(stream, checkpoint, trigger).foreachBatch(update).start()
 
 
 def keyed_aggregate_stream(

@@ -1,9 +1,14 @@
 """Review ingest, association and rating jobs against plain-Python versions."""
 
+import math
+import statistics
+
 import brute
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 from compare import assert_keyed
 
+from statloom.operators import inference as inf
 from statloom.plans import associations, ratings
 
 
@@ -212,3 +217,32 @@ def test_sliced_pair_join_equals_plain(spark, tables, monkeypatch):
 
 def raw_reviews(spark, tables):
     return spark.read.parquet(f"{tables}/reviews.parquet")
+
+
+def test_verified_rating_gap(spark, tables):
+    """Against the test computed product by product in plain Python."""
+    sides = {}
+    for r in pq.read_table(f"{tables}/reviews.parquet").to_pylist():
+        if r["overall"] is not None and r["verified"] is not None:
+            sides.setdefault(r["asin"], {True: [], False: []})[r["verified"]].append(r["overall"])
+    want = {}
+    for asin, by in sides.items():
+        a, b = by[True], by[False]
+        mean = [statistics.fmean(x) if x else None for x in (a, b)]
+        gap = mean[1] - mean[0] if a and b else None
+        t = dof = p = None
+        if len(a) > 1 and len(b) > 1 and (v := [statistics.variance(x) / len(x) for x in (a, b)]) != [0, 0]:
+            t = gap / math.sqrt(sum(v))
+            dof = sum(v) ** 2 / sum(u * u / (len(x) - 1) for u, x in zip(v, (a, b), strict=True))
+            p = brute.betainc(dof / 2, 0.5, dof / (dof + t * t))
+        want[asin] = [len(a), len(b), *mean, gap, t, dof, p]
+    m = sum(v[-1] is not None for v in want.values())
+    want = {k: (*v, None if v[-1] is None else min(1.0, v[-1] * m)) for k, v in want.items()}
+    assert m > 0
+    assert_keyed(keyed(associations.verified_rating_gap(spark, tables), 1), want, "gap", rel=1e-7, abs_=1e-10)
+
+
+def test_untested_rows_have_no_corrected_p(spark):
+    tests = spark.createDataFrame([("a", 0.01), ("b", 0.9), ("c", None)], "word string, p double")
+    got = {r["word"]: r["p_bonferroni"] for r in inf.bonferroni(tests, "p", m=2).collect()}
+    assert got == {"a": 0.02, "b": 1.0, "c": None}

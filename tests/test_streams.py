@@ -87,6 +87,23 @@ def test_running_moments_stream(spark, fraction, src_tables):
     assert_keyed({0: (last["n"], last["mean"], last["std"])}, {0: tuple(want)}, "running moments")
 
 
+def test_first_row_moments_stream(spark, src_tables):
+    """Transactions out of time order, over a restart, give the batch job's statistics."""
+
+    def start(s, w):
+        src = smp.hash_sample(s, "user_id", 0.2)
+        order = ["txn_time", "txn_id"]
+        return sq.first_row_moments_stream(
+            src, "user_id", order, "amount", f"{w}/first", f"{w}/sink", f"{w}/ckpt", compact_every=3
+        )
+
+    work = run_in_two_halves(spark, "transactions", start, src_tables)
+    schema = T.StructType.fromDDL("keys long, n long, mean double, std double")
+    got = read_last_batch(spark, f"{work}/sink", schema).drop("batch_id").collect()
+    want = transactions.hash_sample_stats_first(spark, src_tables, 0.2).collect()
+    assert_keyed({0: tuple(got[0])}, {0: tuple(want[0])}, "first rows")
+
+
 @pytest.mark.parametrize("compact_every", [None, 1])
 def test_first_seen_stream(spark, compact_every, src_tables):
     fraction = 0.2
