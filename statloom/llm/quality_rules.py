@@ -39,7 +39,7 @@ def let(value: Column, then: Callable[[Column], Column]) -> Column:
 
 
 def words_of(text: Column) -> Column:
-    return F.filter(F.split(F.coalesce(text, F.lit("")), SPACES), lambda w: w != "")
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACES), "")
 
 
 def repeated_words(words: Column, window: int = REPEAT_WINDOW) -> Column:

@@ -3,7 +3,8 @@
 Every start of a ``length``-byte string is assigned to the string's smallest hashed 48-byte gram, so
 equal strings always meet at equal grams. Consecutive starts with the same gram form a piece of
 text. Pieces whose gram occurs once cannot repeat and go no further. The others are collapsed to
-distinct pieces with a number of occurrences, and shards of them, by gram, get a Burrows-Wheeler transform each.
+distinct pieces (by the hashed gram and a 64-bit hash of the whole piece) with a number of
+occurrences, and shards of them, by gram, get a Burrows-Wheeler transform each.
 
 On the transform, intervals of suffixes with a common prefix are extended backwards, breadth first,
 so that common prefixes come up by increasing length; the expansion stops at ``length``. What it has
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statloom.llm.texts import utf8
+from statloom.session import run_dir
 
 LENGTH = 200
 GRAM = 48  # a multiple of 8; long enough that common phrases seldom make a piece look repeated
@@ -143,41 +145,55 @@ def repeated_starts(pieces: list[bytes], copies: np.ndarray, length: int = LENGT
 
 
 def repeated_ranges(docs: DataFrame, text_col: str = "text", length: int = LENGTH) -> DataFrame:
-    """Per text (``text_hash``) with repeated strings: ``starts``, the (from, to) ranges where they start."""
+    """Per text (``text_hash``) with repeated strings: ``starts``, the (from, to) ranges where they start.
 
-    @F.arrow_udf("array<struct<gram:long,at:long,n:int>>")
-    def grams(texts: pa.Array) -> pa.Array:
-        found = [pieces_of(t, length) for t in utf8(texts)]
-        ends = np.cumsum([0, *(len(f[0]) for f in found)]).astype(np.int32)
-        gram, at, n = (np.concatenate(x) if found else np.zeros(0, np.int64) for x in (zip(*found, strict=True) if found else ((), (), ())))
-        rows = pa.StructArray.from_arrays([pa.array(gram, pa.int64()), pa.array(at, pa.int64()), pa.array(n.astype(np.int32))], ["gram", "at", "n"])
-        return pa.ListArray.from_arrays(pa.array(ends), rows)
-
-    @F.arrow_udf("array<struct<gram:long,at:long,piece:binary>>")
+    Pieces travel as hashes; the bytes of each distinct one are cut from a single text.
+    """
+    folder = run_dir(docs.sparkSession, "repeats")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return docs.sparkSession.read.parquet(f"{folder}/{name}")
+
+    @F.arrow_udf("array<struct<gram:long,piece:long,at:long,n:int>>")
+    def places_of(texts: pa.Array) -> pa.Array:
+        ends, found = [0], []
+        for text in utf8(texts):
+            gram, at, n = pieces_of(text, length)
+            hashes = (xxhash.xxh3_64_intdigest(text[a:b]) for a, b in zip(at.tolist(), (at + n + length - 1).tolist(), strict=True))
+            found.append((gram, np.fromiter(hashes, np.uint64, len(at)).view(np.int64), at, n.astype(np.int32)))
+            ends.append(ends[-1] + len(at))
+        types = {"gram": np.int64, "piece": np.int64, "at": np.int64, "n": np.int32}
+        columns = [pa.array(np.concatenate([np.zeros(0, t), *(f[i] for f in found)])) for i, t in enumerate(types.values())]
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(columns, list(types)))
+
+    @F.arrow_udf("array<struct<gram:long,piece:long,copies:long,bytes:binary>>")
     def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
-        out = [[{"gram": p["gram"], "at": p["at"], "piece": t[p["at"] : p["at"] + p["n"] + length - 1]} for p in own] for t, own in zip(utf8(texts), found.to_pylist(), strict=True)]
-        return pa.array(out, pa.list_(pa.struct([("gram", pa.int64()), ("at", pa.int64()), ("piece", pa.binary())])))
+        keys = ("gram", "piece", "copies")
+        out = [[{k: p[k] for k in keys} | {"bytes": t[p["at"] : p["at"] + p["n"] + length - 1]} for p in own] for t, own in zip(utf8(texts), found.to_pylist(), strict=True)]
+        return pa.array(out, pa.list_(pa.struct([*((k, pa.int64()) for k in keys), ("bytes", pa.binary())])))
 
     def transform(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("piece")
-        found = repeated_starts(shard["piece"].to_pylist(), shard["copies"].to_numpy(), length)
+        shard = shard.sort_by("bytes")
+        found = repeated_starts(shard["bytes"].to_pylist(), shard["copies"].to_numpy(), length)
         spans = pa.array([[{"from": a, "to": b} for a, b in own] for own in found], pa.list_(pa.struct([("from", pa.int64()), ("to", pa.int64())])))
-        return pa.table({"piece_hash": shard["piece_hash"], "ranges": spans})
+        return pa.table({"gram": shard["gram"], "piece": shard["piece"], "ranges": spans})
 
     hashed = docs.select(text_hash(F.col(text_col)).alias("text_hash"), F.col(text_col).alias("text"))
-    places = hashed.select("text_hash", F.explode(grams("text")).alias("p")).select("text_hash", "p.*")
-    # Stored, so that the join below can be split at frequent grams.
-    shared = places.groupBy("gram").count().where("count > 1").select("gram").checkpoint()
-    wanted = places.join(shared, "gram").groupBy("text_hash").agg(F.collect_set(F.struct("gram", "at", "n")).alias("found")).checkpoint()
-    pieces = hashed.join(wanted.hint("shuffle_hash"), "text_hash").select("text_hash", F.explode(cut("text", "found")).alias("p")).select("text_hash", "p.*")
-    pieces = pieces.withColumn("piece_hash", F.unhex(F.md5("piece"))).checkpoint()
-    distinct = pieces.groupBy("gram", "piece", "piece_hash").agg(F.count("*").alias("copies"))
+    places = hashed.select("text_hash", F.explode(places_of("text")).alias("p")).select("text_hash", "p.*")
+    # Stored, so that the joins below can be split at frequent grams and pieces.
+    shared = stored(places.groupBy("gram").count().where("count > 1").select("gram"), "grams")
+    wanted = stored(places.join(shared, "gram"), "places")
+    distinct = wanted.groupBy("gram", "piece").agg(F.count("*").alias("copies"), F.min(F.struct("text_hash", "at", "n")).alias("p")).select("gram", "piece", "copies", "p.*")
+    sources = distinct.groupBy("text_hash").agg(F.collect_list(F.struct("gram", "piece", "copies", "at", "n")).alias("found"))
+    pieces = hashed.dropDuplicates(["text_hash"]).join(sources.hint("shuffle_hash"), "text_hash").select(F.explode(cut("text", "found")).alias("p")).select("p.*")
     shards = max(1, shared.count() // SHARD_PIECES)
-    sharded = distinct.withColumn("shard", F.pmod(F.xxhash64("gram"), F.lit(shards))).select("shard", "piece", "piece_hash", "copies")
-    repeated = sharded.groupBy("shard").applyInArrow(transform, "piece_hash binary, ranges array<struct<from:long,to:long>>").where(F.size("ranges") > 0).checkpoint()
-    back = pieces.select("text_hash", "at", "piece_hash").distinct().join(repeated, "piece_hash")
+    sharded = pieces.withColumn("shard", F.pmod(F.xxhash64("gram"), F.lit(shards)))
+    transformed = sharded.groupBy("shard").applyInArrow(transform, "gram long, piece long, ranges array<struct<from:long,to:long>>")
+    repeated = stored(transformed.where(F.size("ranges") > 0), "ranges")
     moved = F.transform("ranges", lambda r: F.struct((r["from"] + F.col("at")).alias("from"), (r["to"] + F.col("at")).alias("to")))
-    return back.groupBy("text_hash").agg(F.flatten(F.collect_list(moved)).alias("starts"))
+    # A set, since equal texts bring the same ranges.
+    return wanted.join(repeated, ["gram", "piece"]).groupBy("text_hash").agg(F.flatten(F.collect_set(moved)).alias("starts"))
 
 
 def text_hash(text: Column) -> Column:
