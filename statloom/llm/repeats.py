@@ -27,8 +27,8 @@ from statloom.session import run_dir
 LENGTH = 200
 GRAM = 48  # a multiple of 8; long enough that common phrases seldom make a piece look repeated
 BLOCK = 1 << 17
-#: Distinct pieces per transform, about 300 bytes each.
-SHARD_PIECES = 6_000
+#: Shared grams per transform. Each has a few distinct pieces of about 300 bytes, so that sorting stays in the processor's cache.
+SHARD_GRAMS = 750
 
 
 def pieces_of(text: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -187,7 +187,7 @@ def repeated_ranges(docs: DataFrame, text_col: str = "text", length: int = LENGT
     distinct = wanted.groupBy("gram", "piece").agg(F.count("*").alias("copies"), F.min(F.struct("text_hash", "at", "n")).alias("p")).select("gram", "piece", "copies", "p.*")
     sources = distinct.groupBy("text_hash").agg(F.collect_list(F.struct("gram", "piece", "copies", "at", "n")).alias("found"))
     pieces = hashed.dropDuplicates(["text_hash"]).join(sources.hint("shuffle_hash"), "text_hash").select(F.explode(cut("text", "found")).alias("p")).select("p.*")
-    shards = max(1, shared.count() // SHARD_PIECES)
+    shards = max(1, shared.count() // SHARD_GRAMS)
     sharded = pieces.withColumn("shard", F.pmod(F.xxhash64("gram"), F.lit(shards)))
     transformed = sharded.groupBy("shard").applyInArrow(transform, "gram long, piece long, ranges array<struct<from:long,to:long>>")
     repeated = stored(transformed.where(F.size("ranges") > 0), "ranges")
