@@ -180,10 +180,10 @@ def repeated_ranges(docs: DataFrame, text_col: str = "text", length: int = LENGT
         return pa.table({"gram": shard["gram"], "piece": shard["piece"], "ranges": spans})
 
     hashed = docs.select(text_hash(F.col(text_col)).alias("text_hash"), F.col(text_col).alias("text"))
-    places = hashed.select("text_hash", F.explode(places_of("text")).alias("p")).select("text_hash", "p.*")
-    # Stored, so that the joins below can be split at frequent grams and pieces.
+    # Stored, so that texts are taken apart once and the joins can be split at frequent grams and pieces.
+    places = stored(hashed.select("text_hash", F.explode(places_of("text")).alias("p")).select("text_hash", "p.*"), "all_places")
     shared = stored(places.groupBy("gram").count().where("count > 1").select("gram"), "grams")
-    wanted = stored(places.join(shared, "gram"), "places")
+    wanted = stored(places.join(shared, "gram"), "shared_places")
     distinct = wanted.groupBy("gram", "piece").agg(F.count("*").alias("copies"), F.min(F.struct("text_hash", "at", "n")).alias("p")).select("gram", "piece", "copies", "p.*")
     sources = distinct.groupBy("text_hash").agg(F.collect_list(F.struct("gram", "piece", "copies", "at", "n")).alias("found"))
     pieces = hashed.dropDuplicates(["text_hash"]).join(sources.hint("shuffle_hash"), "text_hash").select(F.explode(cut("text", "found")).alias("p")).select("p.*")
