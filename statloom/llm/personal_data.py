@@ -38,10 +38,15 @@ _WORD = "|".join(SPELLED)
 #: At least seven spelled digits in a row, maybe with "plus" before and "dot" between them.
 SPELLED_RUN = re.compile(rf"\b(?:plus[ -]+)?(?:{_WORD})(?:[ -]+(?:dot[ -]+)?(?:{_WORD})){{6,}}\b", re.I)
 SPELLED_TOKEN = re.compile(r"[a-z]+", re.I)
-BRACKETED = re.compile(r"\s?[\[({<]\s?(at|dot)\s?[\])}>]\s?", re.I)
+_BRACKET = r"\s?[\[({{<]\s?{}\s?[\])}}>]\s?"
+BRACKETED = re.compile(_BRACKET.format("(at|dot)"), re.I)
+_TOP = "com|org|net|edu|gov|info|io|ai|dev|app|eu|uk|de|fr|es|it|nl|ch|at|us|ca"
 #: "name at host dot com": plain words count only in this whole form, with a common top-level domain.
-PLAIN = re.compile(r"(?<=[A-Za-z0-9])( at )[A-Za-z0-9-]+((?: dot [A-Za-z0-9-]+)*? dot (?:com|org|net|edu|gov|info|io|ai|dev|app|eu|uk|de|fr|es|it|nl|ch|at|us|ca))\b", re.I)
+PLAIN = re.compile(rf"(?<=[A-Za-z0-9])( at )[A-Za-z0-9-]+((?: dot [A-Za-z0-9-]+)*? dot (?:{_TOP}))\b", re.I)
 DOT = re.compile(r" dot ", re.I)
+_LABEL = "[A-Za-z0-9-]++"
+#: Behind "name@host" a plain "dot" needs no known domain, unless the host is already complete without it.
+BEHIND_AT = re.compile(rf"(?<=[A-Za-z0-9._%+-])(?:@|{_BRACKET.format('at')}){_LABEL}((?: dot {_LABEL})+|(?:(?:\.| dot |{_BRACKET.format('dot')}){_LABEL})+ dot (?:{_TOP})\b)", re.I)
 
 
 def emails(text: str) -> Iterator[Span]:
@@ -94,6 +99,8 @@ def disguises(text: str) -> list[tuple[int, int, str]]:
     found = []
     if not text.isascii():
         found += [(m.start(), m.end(), LOOKALIKES[m[0]]) for m in LOOKALIKE.finditer(text)]
+        # One character for one, so the places stay; the words below may be disguised themselves.
+        text = LOOKALIKE.sub(lambda m: LOOKALIKES[m[0]], text) if found else text
     folded = text.lower()
     if sum(folded.count(w) for w in SPELLED) >= 7:
         for run in SPELLED_RUN.finditer(text):
@@ -103,12 +110,15 @@ def disguises(text: str) -> list[tuple[int, int, str]]:
                 found.append((*token.span(), plain[token[0].lower()]))
                 if after:
                     found.append((token.end(), after.start(), ""))
-    if "at" in folded:
+    if "at" in folded or "dot" in folded:
         found += [(*m.span(), "@" if m[1].lower() == "at" else ".") for m in BRACKETED.finditer(text)]
-        if " dot " in folded:
-            for m in PLAIN.finditer(text):
-                found += [(*m.span(1), "@"), *((*d.span(), ".") for d in DOT.finditer(text, *m.span(2)))]
-    return sorted(found)
+    if " dot " in folded:
+        for m in PLAIN.finditer(text):
+            found += [(*m.span(1), "@"), *((*d.span(), ".") for d in DOT.finditer(text, *m.span(2)))]
+        for m in BEHIND_AT.finditer(text):
+            found += [(*d.span(), ".") for d in DOT.finditer(text, *m.span(1))]
+    # Of two that start together, the longer holds the other.
+    return sorted(found, key=lambda f: (f[0], -f[1]))
 
 
 def rewrite(text: str) -> tuple[str, list[int], list[Span]] | None:

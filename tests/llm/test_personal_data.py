@@ -52,6 +52,18 @@ def test_disguises_map_back_to_the_source():
         assert (kind, source) in hidden, (text, hidden)
 
 
+def hidden(text):
+    return [(k, text[a:b]) for k, a, b, disguised in personal_data.find(text) if disguised]
+
+
+def test_dots_are_undone_without_an_at_word():
+    # Made-up addresses.
+    for source in ("jo@example[dot]com", "jo@example dot com", "jo@example dot co dot uk", "jo@mail.example dot com", "jo [at] example dot com", "jo＠exаmple dot com"):
+        assert ("email", source) in hidden(f"mail {source} now"), source
+    assert hidden("host 10[dot]0[dot]0[dot]1 is up") == [("ip", "10[dot]0[dot]0[dot]1")]
+    assert hidden("mail jo@example.com dot your i") == []
+
+
 def test_clean_texts_stay_clean():
     for text in ("Look at the dot on the map.", "one two three", "Привет, мир", "meet at noon (at home)", "No. 12 at 3.5 or 4"):
         assert personal_data.find(text) == []
