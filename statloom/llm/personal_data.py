@@ -35,10 +35,11 @@ LOOKALIKES |= {chr(c + 0xFEE0): chr(c) for c in range(0x21, 0x7F)} | {"﹫": "@"
 LOOKALIKE = re.compile(f"[{re.escape(''.join(LOOKALIKES))}]")
 SPELLED = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9"}
 _WORD = "|".join(SPELLED)
-#: At least seven spelled digits in a row, maybe with "plus" before and "dot" between them.
-SPELLED_RUN = re.compile(rf"\b(?:plus[ -]+)?(?:{_WORD})(?:[ -]+(?:dot[ -]+)?(?:{_WORD})){{6,}}\b", re.I)
-SPELLED_TOKEN = re.compile(r"[a-z]+", re.I)
 _BRACKET = r"\s?[\[({{<]\s?{}\s?[\])}}>]\s?"
+#: Spelled and written digits in a row, maybe with "plus" before and "dot" between them; the detectors tell which are numbers.
+DIGIT_RUN = re.compile(rf"\b(?:plus[ -]++)?(?:(?:{_WORD})\b|[0-9]++)(?:(?:[ -]+dot[ -]+|{_BRACKET.format('dot')}|[ ().-]++)(?:(?:{_WORD})\b|[0-9]++))+", re.I)
+RUN_TOKEN = re.compile(r"[a-z]+|[0-9]+", re.I)
+SIGNS = {"plus": "+", "dot": "."}
 BRACKETED = re.compile(_BRACKET.format("(at|dot)"), re.I)
 _TOP = "com|org|net|edu|gov|info|io|ai|dev|app|eu|uk|de|fr|es|it|nl|ch|at|us|ca"
 #: "name at host dot com": plain words count only in this whole form, with a common top-level domain.
@@ -94,6 +95,20 @@ def detect(text: str) -> dict[str, list[Span]]:
     }
 
 
+def spelled(text: str, run: Span) -> Iterator[tuple[int, int, str]]:
+    """Rewrites a run of digits: words become characters, and what stands between them goes."""
+    tokens = [(*m.span(), m[0].lower()) for m in RUN_TOKEN.finditer(text, *run)]
+    if not any(word in SPELLED or word == "dot" for _, _, word in tokens):
+        return
+    for (start, end, word), (after, _, following) in zip(tokens, [*tokens[1:], (run[1], 0, "")], strict=True):
+        if plain := (SPELLED | SIGNS).get(word):
+            yield start, end, plain
+        written = word.isdigit() + following.isdigit()
+        if following and written < 2 and not text[end:after].strip(" -"):
+            # A written number and a spelled one beside it stay two, as "two 10.0.0.1" is not 210.0.0.1.
+            yield end, after, " " if written and not {word, following} & SIGNS.keys() else ""
+
+
 def disguises(text: str) -> list[tuple[int, int, str]]:
     """(start, end, plain character) of each disguised character; an empty character drops the source."""
     found = []
@@ -102,14 +117,9 @@ def disguises(text: str) -> list[tuple[int, int, str]]:
         # One character for one, so the places stay; the words below may be disguised themselves.
         text = LOOKALIKE.sub(lambda m: LOOKALIKES[m[0]], text) if found else text
     folded = text.lower()
-    if sum(folded.count(w) for w in SPELLED) >= 7:
-        for run in SPELLED_RUN.finditer(text):
-            tokens = list(SPELLED_TOKEN.finditer(text, *run.span()))
-            for token, after in zip(tokens, [*tokens[1:], None], strict=True):
-                plain = SPELLED | {"plus": "+", "dot": "."}
-                found.append((*token.span(), plain[token[0].lower()]))
-                if after:
-                    found.append((token.end(), after.start(), ""))
+    if "dot" in folded or any(w in folded for w in SPELLED):
+        for run in DIGIT_RUN.finditer(text):
+            found += spelled(text, run.span())
     if "at" in folded or "dot" in folded:
         found += [(*m.span(), "@" if m[1].lower() == "at" else ".") for m in BRACKETED.finditer(text)]
     if " dot " in folded:

@@ -64,6 +64,20 @@ def test_dots_are_undone_without_an_at_word():
     assert hidden("mail jo@example.com dot your i") == []
 
 
+def test_spelled_and_written_digits_mix_at_any_length():
+    # Made-up numbers.
+    cases = {
+        "ip": ["one zero dot zero dot zero dot one", "eight dot eight dot eight dot eight", "10 dot 0 dot zero dot 1", "eight[dot]eight[dot]8[dot]eight"],
+        "phone": ["+44 20 seven nine four six 0958", "plus 44 20 seven nine four six 0958", "+1 (five five five) 010-0199"],
+        "card": ["4111 one one one one 1111 1111", "four one one one 1111-1111 1111"],
+    }
+    for kind, sources in cases.items():
+        for source in sources:
+            assert (kind, source) in hidden(f"use {source}, please"), source
+    assert hidden("the two 10.0.0.1 hosts") == []
+    assert hidden("one of 3, two or three dot 5 and 20 plus 100 000 000") == []
+
+
 def test_clean_texts_stay_clean():
     for text in ("Look at the dot on the map.", "one two three", "Привет, мир", "meet at noon (at home)", "No. 12 at 3.5 or 4"):
         assert personal_data.find(text) == []
