@@ -10,11 +10,17 @@ On the transform, intervals of suffixes with a common prefix are extended backwa
 so that common prefixes come up by increasing length; the expansion stops at ``length``. What it has
 not told apart by then shares at least ``length`` bytes, and is repeated if it occurs at least twice.
 
+A gram with very many distinct pieces, as of a common line with other text around it each time, would
+make a shard too large for one task. Its strings are counted by hash instead: first what the strings
+of a few neighbouring starts have in common, then only the strings where that occurs again.
+
 A null text is empty; texts shorter than ``length`` lose nothing. Equal texts are told by a 128-bit hash.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -29,6 +35,12 @@ GRAM = 48  # a multiple of 8; long enough that common phrases seldom make a piec
 BLOCK = 1 << 17
 #: Shared grams per transform. Each has a few distinct pieces of about 300 bytes, so that sorting stays in the processor's cache.
 SHARD_GRAMS = 750
+#: And at most so many places on average, where grams have more pieces than that.
+SHARD_PLACES = 20_000
+#: Grams with more distinct pieces are counted by hash.
+CROWDED = 4000
+#: Neighbouring starts that are first counted together.
+STEP = 16
 
 
 def pieces_of(text: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -37,7 +49,7 @@ def pieces_of(text: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray
     return tuple(np.concatenate(x) if found else np.zeros(0, np.int64) for x in (zip(*found, strict=True) if found else ((), (), ())))
 
 
-def _block(text: bytes, at: int, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def gram_hashes(text: bytes) -> np.ndarray:
     x = np.frombuffer(text, np.uint8).astype(np.uint64)
     for step in (1, 2, 4):
         x = x[:-step] | x[step:] << np.uint64(8 * step)
@@ -47,7 +59,11 @@ def _block(text: bytes, at: int, length: int) -> tuple[np.ndarray, np.ndarray, n
         mixed *= np.uint64(0x9E3779B97F4A7C15)
         mixed += x[step : grams + step]
     mixed *= np.uint64(0xC2B2AE3D27D4EB4F)
-    mixed = (mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
+    return (mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
+
+
+def _block(text: bytes, at: int, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    mixed, grams = gram_hashes(text), len(text) - GRAM + 1
     # The place in the low bits makes the first of equal grams the smallest.
     low, places = mixed & ~np.uint64((1 << 18) - 1) | np.arange(grams, dtype=np.uint64), length - GRAM + 1
     span = 1
@@ -60,6 +76,19 @@ def _block(text: bytes, at: int, length: int) -> tuple[np.ndarray, np.ndarray, n
     return mixed[gram[first]].view(np.int64), first + at, np.diff(first, append=len(gram))
 
 
+def cores(piece: bytes, gram: int, length: int = LENGTH) -> list[tuple[int, int, bytes]]:
+    """(from, to, hash of what the strings of these starts have in common) for all starts of a piece.
+
+    Starts are taken together by their distance from the gram, so equal strings have equal hashes.
+    """
+    last, place = len(piece) - length, int(np.argmax(gram_hashes(piece).view(np.int64) == gram))
+    out = []
+    for k in range((place - last) // STEP, place // STEP + 1):
+        near, far = place - k * STEP, place - (k + 1) * STEP + 1
+        out.append((max(far, 0), min(near, last) + 1, xxhash.xxh3_128_digest(piece[near : far + length])))
+    return out
+
+
 def heads(text: np.ndarray) -> np.ndarray:
     """The first eight bytes of each rotation of ``text``, as a number in their order."""
     head = text.astype(np.uint64)
@@ -182,20 +211,55 @@ def repeated_ranges(docs: DataFrame, text_col: str = "text", length: int = LENGT
     hashed = docs.select(text_hash(F.col(text_col)).alias("text_hash"), F.col(text_col).alias("text"))
     # Stored, so that texts are taken apart once and the joins can be split at frequent grams and pieces.
     places = stored(hashed.select("text_hash", F.explode(places_of("text")).alias("p")).select("text_hash", "p.*"), "all_places")
-    shared = stored(places.groupBy("gram").count().where("count > 1").select("gram"), "grams")
-    wanted = stored(places.join(shared, "gram"), "shared_places")
+    shared = stored(places.groupBy("gram").count().where("count > 1"), "grams")
+    wanted = stored(places.join(shared.select("gram"), "gram"), "shared_places")
     distinct = wanted.groupBy("gram", "piece").agg(F.count("*").alias("copies"), F.min(F.struct("text_hash", "at", "n")).alias("p")).select("gram", "piece", "copies", "p.*")
     sources = distinct.groupBy("text_hash").agg(F.collect_list(F.struct("gram", "piece", "copies", "at", "n")).alias("found"))
     pieces = hashed.dropDuplicates(["text_hash"]).join(sources.hint("shuffle_hash"), "text_hash").select(F.explode(cut("text", "found")).alias("p")).select("p.*")
-    shards = max(1, shared.count() // SHARD_GRAMS)
+    # Only frequent grams can be crowded; copies of one piece do not count.
+    frequent = wanted.join(shared.where(F.col("count") > CROWDED), "gram").select("gram", "piece").distinct()
+    crowded = stored(frequent.groupBy("gram").count().where(F.col("count") > CROWDED).select("gram"), "crowded")
+    by_hash = None
+    if not crowded.isEmpty():
+        pieces = stored(pieces, "pieces")
+        by_hash = counted_ranges(pieces.join(crowded, "gram"), stored, length)
+        pieces = pieces.join(crowded, "gram", "left_anti")
+    shards = max(1, shared.count() // SHARD_GRAMS, wanted.count() // SHARD_PLACES)
     sharded = pieces.withColumn("shard", F.pmod(F.xxhash64("gram"), F.lit(shards)))
     transformed = sharded.groupBy("shard").applyInArrow(transform, "gram long, piece long, ranges array<struct<from:long,to:long>>")
-    repeated = stored(transformed.where(F.size("ranges") > 0), "ranges")
+    found = transformed.where(F.size("ranges") > 0)
+    repeated = stored(found.unionByName(by_hash) if by_hash else found, "ranges")
     moved = F.transform("ranges", lambda r: F.struct((r["from"] + F.col("at")).alias("from"), (r["to"] + F.col("at")).alias("to")))
     # A set, since equal texts bring the same ranges.
     return wanted.join(repeated, ["gram", "piece"]).groupBy("text_hash").agg(F.flatten(F.collect_set(moved)).alias("starts"))
 
 
+def counted_ranges(pieces: DataFrame, stored: Callable[[DataFrame, str], DataFrame], length: int = LENGTH) -> DataFrame:
+    """Per distinct piece with repeated strings: their ``ranges`` of starts, found by counting 128-bit hashes."""
+
+    @F.arrow_udf("array<struct<from:int,to:int,hash:binary>>")
+    def common(found: pa.Array, grams: pa.Array) -> pa.Array:
+        out = [[dict(zip(("from", "to", "hash"), c, strict=True)) for c in cores(p, g, length)] for p, g in zip(found.to_pylist(), grams.to_pylist(), strict=True)]
+        return pa.array(out, pa.list_(pa.struct([("from", pa.int32()), ("to", pa.int32()), ("hash", pa.binary())])))
+
+    @F.arrow_udf("array<struct<at:int,hash:binary>>")
+    def strings(found: pa.Array, ranges: pa.Array) -> pa.Array:
+        out = [[{"at": i, "hash": xxhash.xxh3_128_digest(p[i : i + length])} for r in own for i in range(r["from"], r["to"])] for p, own in zip(found.to_pylist(), ranges.to_pylist(), strict=True)]
+        return pa.array(out, pa.list_(pa.struct([("at", pa.int32()), ("hash", pa.binary())])))
+
+    def again(rows: DataFrame, name: str) -> DataFrame:
+        # Stored, so that the join can be split at frequent hashes.
+        rows = stored(rows, name)
+        return rows.join(stored(rows.groupBy("hash").agg(F.sum("copies").alias("n")).where("n > 1").select("hash"), f"{name}_again"), "hash")
+
+    key = ["gram", "piece"]
+    near = again(pieces.select(*key, "copies", F.explode(common("bytes", "gram")).alias("c")).select(*key, "copies", "c.*"), "cores")
+    left = pieces.join(near.groupBy(key).agg(F.collect_list(F.struct("from", "to")).alias("near")), key)
+    starts = again(left.select(*key, "copies", F.explode(strings("bytes", "near")).alias("s")).select(*key, "copies", "s.*"), "strings")
+    one = F.struct(F.col("at").cast("long").alias("from"), (F.col("at") + 1).cast("long").alias("to"))
+    return starts.groupBy(key).agg(F.sort_array(F.collect_list(one)).alias("ranges"))
+
+
 def text_hash(text: Column) -> Column:
     """128 bits that stand for a text; a null text is empty."""
 
