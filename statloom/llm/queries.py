@@ -71,7 +71,7 @@ def rule_verdicts(spark: SparkSession, tables: str) -> DataFrame:
 
 def dialogue_perspectives(spark: SparkSession, tables: str) -> DataFrame:
     """Every conversation as a training text from each speaker's point of view."""
-    return chat.perspectives(read(spark, tables, "conversations"))
+    return chat.perspectives(read(spark, tables, "conversations")).drop("part")
 
 
 def languages(spark: SparkSession, tables: str) -> DataFrame:

@@ -26,5 +26,15 @@ def test_segments_join_to_the_whole_dialogue(spark):
     assert parts[0]["text"] == "<|im_start|>user\nlate<|im_end|>\n" and parts[0]["mask"] == []
 
 
+def test_repeated_turn_numbers_do_not_make_long_rows(spark):
+    # Made-up messages: without a conversation, resent, and without a turn number.
+    rows = [(None, i % 3, "ab"[i % 2], str(i)) for i in range(95)] + [(1, 5, "a", "again")] * 34 + [(1, None, "a", "late")] * 12 + [(2, 0, "a", "usual")]
+    parts = chat.perspectives(spark.createDataFrame(rows, SCHEMA), segment_turns=10).where("assistant = 'a'").orderBy("conv_id", "segment", "part").collect()
+    sizes = lambda conv, segment: [p["n_turns"] for p in parts if (p["conv_id"], p["segment"]) == (conv, segment)]
+    assert (sizes(None, 0), sizes(1, 0), sizes(1, None), sizes(2, 0)) == ([10] * 9 + [5], [10, 10, 10, 4], [10, 2], [1])
+    texts = [x.split("\n")[1].removesuffix("<|im_end|>") for p in parts if p["conv_id"] is None for x in p["text"].split("<|im_start|>")[1:]]
+    assert sorted(texts) == sorted(str(i) for i in range(95)) and [int(t) % 3 for t in texts] == sorted(i % 3 for i in range(95))
+
+
 def test_empty_table(spark):
     assert chat.perspectives(spark.createDataFrame([], SCHEMA)).collect() == []
