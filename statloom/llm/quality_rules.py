@@ -23,9 +23,11 @@ SPACES = r"[ \t\n\x0B\f\r]+"
 REPEAT_WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
-#: Shares of fewer words or documents are too unstable to judge or to be a reference.
+#: Shares of fewer words are too unstable to judge a text, or to be a language's reference.
 GUARD_WORDS = 50
-MIN_SHARE = 0.01
+REFERENCE_WORDS = 10_000
+#: More references than this are gone through as data, since a plan with an expression for each would be too large.
+UNROLLED = 16
 COMMON_WORDS = 20
 MAX_DISTANCE = 0.265
 
@@ -95,13 +97,13 @@ class Reference:
 
 
 def references(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> list[Reference]:
-    """References of all languages with at least MIN_SHARE of the documents, so at most a hundred."""
+    """References of all languages with at least REFERENCE_WORDS words, however much text the others have."""
     known = docs.where(F.col(lang_col).isNotNull()).select(F.col(lang_col).alias("lang"), F.coalesce(text_col, F.lit("")).alias("text"))
     size = F.char_length("text")
-    sums = known.groupBy("lang").agg(F.count("*").alias("docs"), F.sum(without(F.col("text"), SPACES)).alias("chars"), *(F.sum(size - without(F.col("text"), p)).alias(c) for c, p in CLASSES.items()))
+    sums = known.groupBy("lang").agg(F.sum(without(F.col("text"), SPACES)).alias("chars"), *(F.sum(size - without(F.col("text"), p)).alias(c) for c, p in CLASSES.items()))
     tokens = known.select("lang", F.explode(F.split("text", SPACES)).alias("word")).where("word != ''")
     top = tokens.groupBy("lang").agg(F.count("*").alias("n"), F.expr(f"approx_top_k(word, {COMMON_WORDS}, 10000)").alias("top"))
-    rows = sums.where(F.col("docs") >= MIN_SHARE * known.count()).join(top, "lang").orderBy("lang").collect()
+    rows = sums.join(top.where(F.col("n") >= REFERENCE_WORDS), "lang").orderBy("lang").collect()
     return [Reference(r["lang"], shares({c: r[c] for c in CLASSES}, r["chars"]), {t["item"]: t["count"] / r["n"] for t in r["top"]}) for r in rows]
 
 
@@ -124,13 +126,20 @@ def class_distance(reference: Reference) -> Column:
     """Distance of the character classes, from the columns of :func:`base_counts`."""
     total = F.greatest(F.col("word_chars"), F.lit(1))
     own = {c: F.col(f"n_{c}") / total for c in CLASSES}
-    rest = _term(F.greatest(1 - sum(own.values()), F.lit(0.0)), F.lit(max(0.0, 1 - sum(reference.classes.values()))))
+    rest = _term(F.greatest(1 - sum(own.values()), F.lit(0.0)), F.greatest(1 - sum(F.lit(v) for v in reference.classes.values()), F.lit(0.0)))
     return _distance(sum((_term(own[c], F.lit(reference.classes[c])) for c in CLASSES), rest))
 
 
 def word_distance(reference: Reference, common: Column, n_words: Column) -> Column:
     """Distance of the common words' shares; ``common`` has the text's common words as (word, n)."""
-    held = F.create_map(*(F.lit(x) for pair in reference.words.items() for x in pair))
+    return _word_distance(_map(reference.words), F.lit(sum(reference.words.values())), common, n_words)
+
+
+def _map(values: dict[str, float]) -> Column:
+    return F.create_map(*(F.lit(x) for pair in values.items() for x in pair))
+
+
+def _word_distance(held: Column, total: Column, common: Column, n_words: Column) -> Column:
     start = F.struct(F.lit(0.0).alias("d"), F.lit(0.0).alias("p"), F.lit(0.0).alias("q"))
 
     def add(state: Column, own: Column) -> Column:
@@ -138,9 +147,20 @@ def word_distance(reference: Reference, common: Column, n_words: Column) -> Colu
         seen = F.struct((state["d"] + _term(p, q)).alias("d"), (state["p"] + p).alias("p"), (state["q"] + q).alias("q"))
         return F.when(q.isNull(), state).otherwise(seen)
 
-    total = sum(reference.words.values())
     # A reference word that the text lacks adds half its share; all other words are one outcome.
-    return let(F.aggregate(common, start, add), lambda s: _distance(s["d"] + (total - s["q"]) / 2 + _term(F.greatest(1 - s["p"], F.lit(0.0)), F.lit(max(0.0, 1 - total)))))
+    return let(F.aggregate(common, start, add), lambda s: _distance(s["d"] + (total - s["q"]) / 2 + _term(F.greatest(1 - s["p"], F.lit(0.0)), F.greatest(1 - total, F.lit(0.0)))))
+
+
+def closest(references: list[Reference], common: Column, n_words: Column) -> Column:
+    """Distance to the closest reference: the mean of both distances."""
+    if len(references) <= UNROLLED:
+        return F.array_min(F.array(*((class_distance(r) + word_distance(r, common, n_words)) / 2 for r in references)))
+    listed = F.array(*(F.struct(_map(r.classes).alias("classes"), _map(r.words).alias("words"), F.lit(sum(r.words.values())).alias("total")) for r in references))
+
+    def distance(r: Column) -> Column:
+        return (class_distance(Reference("", {c: r["classes"][c] for c in CLASSES}, {})) + _word_distance(r["words"], r["total"], common, n_words)) / 2
+
+    return F.array_min(F.transform(listed, distance))
 
 
 def common_words(words: Column, references: list[Reference]) -> Column:
@@ -164,8 +184,7 @@ def judge(docs: DataFrame, references: list[Reference], text_col: str = "text",
     if references:
         counted = counted.withColumn("common", common_words(F.col("words"), references))
         n = F.greatest(F.col("n_words"), F.lit(1))
-        each = [(class_distance(r) + word_distance(r, F.col("common"), n)) / 2 for r in references]
-        distance = F.array_min(F.array(*each))
+        distance = closest(references, F.col("common"), n)
     judged = counted.withColumns({"base_failed": failed, "distance": distance})
     near = (F.col("n_words") < GUARD_WORDS) | F.coalesce(F.col("distance") <= max_distance, F.lit(True))
     return judged.withColumn("kept", ~F.col("base_failed") & near).drop("words", "common")

@@ -33,6 +33,17 @@ def test_counts_equal_brute_force_and_symbols_are_rejected(documents, stored, sp
     assert [got[i]["kept"] for i in range(200)] == [i % 5 > 0 for i in range(200)]
 
 
+def test_a_rare_language_has_its_own_reference(spark):
+    # Made-up texts: one long document among three hundred short ones, and a language with too few words.
+    rows = [("one two three four " * 10, "en")] * 300 + [("uno due tre " * 4000, "it"), ("eins zwei " * 50, "de")]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    found = quality_rules.references(docs)
+    assert [r.language for r in found] == ["en", "it"]
+    many = [quality_rules.Reference(f"l{i}", found[0].classes, {f"w{i}_{k}": 0.02 for k in range(20)}) for i in range(200)]
+    judged = quality_rules.judge(docs.where("lang = 'it'"), many + found).first()
+    assert judged["distance"] < 0.01
+
+
 def test_no_references_and_empty_table(documents):
     docs = documents(["one two three four five six seven eight nine ten"])
     assert quality_rules.judge(docs, []).first()["kept"]
