@@ -1,10 +1,13 @@
-"""Comparison of Spark results with expected Python values, with a float tolerance."""
+"""The test tables' folder, and comparison of Spark results with expected values, with a float tolerance."""
 
 from __future__ import annotations
 
 import math
+import os
 from datetime import date, datetime, timezone
 
+DATA = os.environ["TEST_DATA_DIR"]
+
 
 def _naive_utc(v):
     if isinstance(v, datetime) and v.tzinfo is not None:

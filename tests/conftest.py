@@ -2,11 +2,10 @@ import os
 import tempfile
 
 import pytest
+from compare import DATA
 
 from statloom.session import local_session
 
-DATA = os.environ["TEST_DATA_DIR"]
-
 
 @pytest.fixture(scope="session")
 def spark():

@@ -5,8 +5,7 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
-from compare import assert_keyed
-from conftest import DATA
+from compare import DATA, assert_keyed
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,12 +21,12 @@ from statloom.streaming import jobs
 from statloom.streaming import queries as sq
 
 
-
 @pytest.fixture(params=["sf0.01", "odd"])
 def src_tables(request):
     """Tables streamed by the tests: a regular scale and the odd copy (NULLs, repeats)."""
     return os.path.join(DATA, request.param)
 
+
 PARTS = 4
 
 
