@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 
 SEQUENCE = 1024
 END_ID = 2
-SHARD_DOCS = 50_000
+SHARD_PIECES = 50_000
+#: Text of this marker is one token, with the id behind the last ranked one.
+SPECIAL = {"<|endoftext|>": 50256}
 #: How the vocabulary's byte-pair encoder splits text into words.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _PIECES = pa.list_(pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())]))
@@ -59,15 +61,15 @@ def token_pieces(spark: SparkSession, text: Column, tokenizer: str | None = None
 
 
 def encoder(ranks: bytes):
-    """Byte-pair encoder from a rank file's content; special tokens in a text are ordinary text."""
+    """Byte-pair encoder from a rank file's content."""
     import tiktoken
 
     table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
+    return tiktoken.Encoding("byte_bpe_50k", pat_str=PATTERN, mergeable_ranks=table, special_tokens=SPECIAL)
 
 
 def encode(enc, text: str) -> list[int]:
-    return enc.encode_ordinary(text)
+    return enc.encode(text, allowed_special="all")
 
 
 def best_two_fit(lengths: np.ndarray, size: int = SEQUENCE) -> tuple[np.ndarray, np.ndarray]:
@@ -95,7 +97,7 @@ def best_two_fit(lengths: np.ndarray, size: int = SEQUENCE) -> tuple[np.ndarray,
             take(n)
             packed.append(n)
             gap -= n
-        if gap and len(packed) > 1 and (two := _two(have, mirror, left, gap + packed[-1], packed[-1], size)):
+        if gap and (two := _two(have, mirror, left, gap + packed[-1], packed[-1], size)):
             take(packed.pop(), -1)
             for n in two:
                 take(n)
@@ -125,9 +127,11 @@ def _two(have: int, mirror: int, left: list[int], room: int, more_than: int, siz
 
 def pack(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", tokenizer: str | None = None, size: int = SEQUENCE) -> DataFrame:
     """One row per piece: doc_id, piece, start, length, ids_crc32, sequence_id, offset."""
-    shards = max(1, -(-docs.count() // SHARD_DOCS))
+    # About four bytes a token; the estimate only sets how many pieces a shard gets.
+    total = docs.agg(F.count("*").alias("docs"), F.coalesce(F.sum(F.octet_length(text_col)), F.lit(0)).alias("bytes")).first()
+    shards = 1 + (total["docs"] + total["bytes"] // (4 * size)) // SHARD_PIECES
     cut_up = docs.select(F.col(id_col).alias("doc_id"), F.explode(token_pieces(docs.sparkSession, F.col(text_col), tokenizer, size)).alias("p")).select("doc_id", "p.*")
-    spread = cut_up.withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards)))
+    spread = cut_up.withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece", "length", "ids_crc32"), F.lit(shards)))
 
     def fill(pieces: pa.Table) -> pa.Table:
         # Sorted, so that a repeated task packs alike.
