@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statloom.llm import chat, decontamination, language, line_dedup, packing, personal_data, quality_model, quality_rules, repeats, simhash
+from statloom.llm import chat, decontamination, language, line_dedup, packing, personal_data, quality_model, quality_rules, repeats, sharding, simhash
 
 #: One in so many documents is held out from the classifier's training.
 QUALITY_FOLDS = 5
@@ -97,3 +97,9 @@ def repeated_string_removal(spark: SparkSession, tables: str) -> DataFrame:
     """Per document: how many bytes lie in 200-byte strings that occur again, and a hash of the others."""
     found = repeats.remove_repeats(read(spark, tables, "documents").select("doc_id", "text"))
     return found.select("doc_id", "repeats.n_bytes", "repeats.n_removed", "repeats.n_spans", F.sha2("repeats.kept", 256).alias("kept_sha256"))
+
+
+def shards(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's place in 24 shards of nearly equal size; equal texts share a shard."""
+    placed = sharding.place(read(spark, tables, "documents"))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
