@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statloom.llm import chat, decontamination, language, line_dedup, packing, personal_data, quality_model, quality_rules, repeats, sharding, simhash
+from statloom.llm import chat, decontamination, language, line_dedup, packing, periodic, personal_data, quality_model, quality_rules, repeats, sharding, simhash
 
 #: One in so many documents is held out from the classifier's training.
 QUALITY_FOLDS = 5
@@ -103,3 +103,13 @@ def shards(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's place in 24 shards of nearly equal size; equal texts share a shard."""
     placed = sharding.place(read(spark, tables, "documents"))
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Per document: its periodic runs, the longest of them, and hashes of all runs and of the text with one period left of each."""
+    found = periodic.with_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    out = found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), longest.alias("r"), F.sha2(lines, 256).alias("runs_sha256"), F.sha2(periodic.collapsed(F.col("text"), F.col("runs")), 256).alias("collapsed_sha256"))
+    length, start, period = (F.col(f"r.{c}") for c in ("length", "col2", "col3"))
+    return out.select("doc_id", "n_runs", (-start).alias("start"), length.alias("length"), (-period).alias("period"), F.floor(-1000 * length / period).alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
