@@ -151,7 +151,7 @@ def with_runs(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Rows of ``docs`` with ``runs`` added, an array of (start, length, period) in words, by start, then period. It replaces a column of that name."""
     spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "periodic")
     own = [F.col(f"`{c}`") for c in docs.columns if c.lower() != "runs"]
-    cut = text_tiles(F.col(text_col))
+    cut = text_tiles(text_col)
     # Stored with a number for each row, so that fragments find their row again. Few texts get so far.
     suspects = docs.select(F.struct(*own).alias("doc"), cut.alias("tiles"))
     suspects.where(F.size("tiles") > 0).withColumn("row", F.monotonically_increasing_id()).write.parquet(folder)
