@@ -24,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, StructType
 
 from statloom.llm.texts import utf8
 from statloom.session import run_dir
@@ -33,15 +33,16 @@ PERIODS = 4
 SHORTEST = 6
 #: Boundaries of one tile lie in a stretch of at least so many words.
 TILE = 4096
+#: Words of several texts that are looked at together.
+TOGETHER = 1 << 16
 #: Words that are compared at a glance.
 GLANCE = 3
 RUN = "array<struct<start:long,length:long,period:long>>"
 
 
-def numbers(text: bytes) -> np.ndarray:
-    """The words of a text as numbers, equal for equal words."""
+def numbers(words: list[bytes]) -> np.ndarray:
+    """Words as numbers, equal for equal words."""
     known: defaultdict[bytes, int] = defaultdict(count().__next__)
-    words = text.split()
     return np.fromiter(map(known.__getitem__, words), np.int32, len(words))
 
 
@@ -68,6 +69,22 @@ def candidates(seen: np.ndarray, octave: int) -> tuple[np.ndarray, np.ndarray]:
     return at[same], period[same]
 
 
+def suspicious(texts: list[bytes]) -> np.ndarray:
+    """For each text, whether a run may lie in it. Texts are laid end to end and looked at together, some at a time."""
+    out, words, ends, first = np.zeros(len(texts), bool), [], [], 0
+    for i, text in enumerate(texts):
+        words += text.split()
+        words.append(b" %d" % i)  # no word holds a space, so nothing repeats across texts
+        ends.append(len(words))
+        if len(words) >= TOGETHER or i == len(texts) - 1:
+            seen, octave, longest = glances(numbers(words)), 0, max(np.diff(ends, prepend=0))
+            while max(PERIODS << octave, SHORTEST) < longest:
+                out[first + np.searchsorted(ends, candidates(seen, octave)[0], side="right")] = True
+                octave += 1
+            words, ends, first = [], [], i + 1
+    return out
+
+
 def tiles(words: np.ndarray) -> Iterator[tuple[int, int, int, np.ndarray]]:
     """(octave, start, lead, words) of all tiles in which a run may lie; ``lead`` words stand before the first boundary."""
     seen, octave = glances(words), 0
@@ -124,9 +141,14 @@ def fragments(words: np.ndarray, octave: int, lead: int) -> list[tuple[int, int,
     return out
 
 
+@F.arrow_udf(BooleanType())
+def may_repeat(texts: pa.Array) -> pa.Array:
+    return pa.array(suspicious(utf8(texts)))
+
+
 @F.arrow_udf(ArrayType(StructType().add("octave", "integer").add("start", "long").add("lead", "long").add("words", "binary")))
 def text_tiles(texts: pa.Array) -> pa.Array:
-    out = [[{"octave": o, "start": s, "lead": n, "words": w.tobytes()} for o, s, n, w in tiles(numbers(t))] for t in utf8(texts)]
+    out = [[{"octave": o, "start": s, "lead": n, "words": w.tobytes()} for o, s, n, w in tiles(numbers(t.split()))] for t in utf8(texts)]
     return pa.array(out, pa.list_(pa.struct([("octave", pa.int32()), ("start", pa.int64()), ("lead", pa.int64()), ("words", pa.binary())])))
 
 
@@ -151,10 +173,9 @@ def with_runs(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Rows of ``docs`` with ``runs`` added, an array of (start, length, period) in words, by start, then period. It replaces a column of that name."""
     spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "periodic")
     own = [F.col(f"`{c}`") for c in docs.columns if c.lower() != "runs"]
-    cut = text_tiles(text_col)
     # Stored with a number for each row, so that fragments find their row again. Few texts get so far.
-    suspects = docs.select(F.struct(*own).alias("doc"), cut.alias("tiles"))
-    suspects.where(F.size("tiles") > 0).withColumn("row", F.monotonically_increasing_id()).write.parquet(folder)
+    suspects = docs.where(may_repeat(text_col)).select(F.struct(*own).alias("doc"), text_tiles(text_col).alias("tiles"))
+    suspects.withColumn("row", F.monotonically_increasing_id()).write.parquet(folder)
     suspects = spark.read.parquet(folder)
     # Dealt out, so that the tiles of a very long text are solved by many tasks.
     dealt = suspects.select("row", F.explode("tiles").alias("t")).select("row", "t.*").repartition("row", "octave", "start")
@@ -163,23 +184,22 @@ def with_runs(docs: DataFrame, text_col: str = "text") -> DataFrame:
     none = F.array().cast(RUN)
     by_start = F.array_sort("runs", lambda a, b: F.when(F.struct(a["start"], a["period"]) < F.struct(b["start"], b["period"]), -1).otherwise(1))
     with_some = suspects.drop("tiles").join(runs, "row", "left").select("doc.*", F.coalesce(by_start, none).alias("runs"))
-    return docs.where(F.size(cut) == 0).select(*own, none.alias("runs")).unionByName(with_some)
+    return docs.where(~may_repeat(text_col)).select(*own, none.alias("runs")).unionByName(with_some)
 
 
 def collapsed(text: Column, runs: Column) -> Column:
-    """The text with one period left of each run, its words joined by single spaces."""
+    """The text with one period left of each run, its words joined by single spaces. A null text is empty."""
 
     @F.arrow_udf("string")
     def collapse(texts: pa.Array, found: pa.Array) -> pa.Array:
         out = []
         for t, own in zip(utf8(texts), found.to_pylist(), strict=True):
             words = t.split()
-            if own:
-                keep = np.ones(len(words), bool)
-                for run in own:
-                    keep[run["start"] + run["period"] : run["start"] + run["length"]] = False
-                words = [words[i] for i in np.flatnonzero(keep)]
-            out.append(b" ".join(words).decode())
+            keep = np.ones(len(words), bool)
+            for run in own:
+                keep[run["start"] + run["period"] : run["start"] + run["length"]] = False
+            out.append(b" ".join(words[i] for i in np.flatnonzero(keep)).decode())
         return pa.array(out, pa.string())
 
-    return collapse(text, runs)
+    joined = F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return F.when(F.size(runs) == 0, joined).otherwise(collapse(text, runs))

@@ -33,7 +33,7 @@ def made_up_words(rng):
 
 def from_tiles(words):
     found = {}
-    for octave, start, lead, tile in periodic.tiles(periodic.numbers(" ".join(words).encode())):
+    for octave, start, lead, tile in periodic.tiles(periodic.numbers(words)):
         for p, a, b in periodic.fragments(tile, octave, lead):
             found.setdefault(p, []).append((start + a, start + b))
     runs = []
@@ -56,6 +56,15 @@ def test_tiles_find_every_run(tile, monkeypatch):
         assert from_tiles(words) == brute(words), seed
 
 
+@pytest.mark.parametrize("together", [1, 200, 1 << 16])
+def test_no_text_with_a_run_is_passed_over(together, monkeypatch):
+    monkeypatch.setattr(periodic, "TOGETHER", together)
+    texts = [made_up_words(random.Random(seed)) for seed in range(300)] + [[], ["a"] * 6, ["a"] * 5]
+    found = periodic.suspicious([" ".join(t).encode() for t in texts])
+    assert all(f or not brute(t) for f, t in zip(found, texts))
+    assert not found[300] and found[301]
+
+
 def test_smallest_period():
     for part, times in ([1], 12), ([1, 2], 9), ([1, 1, 2], 4), ([1, 2, 1], 1), ([1, 2, 1, 2, 1], 6):
         assert periodic.smallest_period(np.array(part * times)) == len(part)
