@@ -10,17 +10,15 @@ On the transform, intervals of suffixes with a common prefix are extended backwa
 so that common prefixes come up by increasing length; the expansion stops at ``length``. What it has
 not told apart by then shares at least ``length`` bytes, and is repeated if it occurs at least twice.
 
-A gram with very many distinct pieces, as of a common line with other text around it each time, would
-make a shard too large for one task. Its strings are counted by hash instead: first what the strings
-of a few neighbouring starts have in common, then only the strings where that occurs again.
+Where a gram has one distinct piece, all its strings are repeated, and nothing is sorted. A gram with very many
+distinct pieces, as of a common line with other text around it each time, would make a shard too large for one task. Its
+pieces are taken apart once more as texts of their own, by longer grams, which soon hold some of the other text.
 
 A null text is empty; texts shorter than ``length`` lose nothing. Equal texts are told by a 128-bit hash.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -31,41 +29,39 @@ from statloom.llm.texts import utf8
 from statloom.session import run_dir
 
 LENGTH = 200
-GRAM = 48  # a multiple of 8; long enough that common phrases seldom make a piece look repeated
+#: Bytes in a gram: long enough that common phrases seldom make a piece look repeated, and longer where one has many pieces.
+GRAMS = (48, 104, 160)
 BLOCK = 1 << 17
-#: Shared grams per transform. Each has a few distinct pieces of about 300 bytes, so that sorting stays in the processor's cache.
-SHARD_GRAMS = 750
-#: And at most so many places on average, where grams have more pieces than that.
-SHARD_PLACES = 20_000
-#: Grams with more distinct pieces are counted by hash.
+#: Distinct pieces per transform, of about 300 bytes each, so that sorting stays in the processor's cache.
+SHARD_PIECES = 1500
+#: A gram with more distinct pieces is taken apart by longer grams.
 CROWDED = 4000
-#: Neighbouring starts that are first counted together.
-STEP = 16
 
 
-def pieces_of(text: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def pieces_of(text: bytes, length: int = LENGTH, gram: int = GRAMS[0]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(gram hash, first start, number of starts) of every piece of a text."""
-    found = [_block(text[at : at + BLOCK + length - 1], at, length) for at in range(0, len(text) - length + 1, BLOCK)]
+    found = [_block(text[at : at + BLOCK + length - 1], at, length, gram) for at in range(0, len(text) - length + 1, BLOCK)]
     return tuple(np.concatenate(x) if found else np.zeros(0, np.int64) for x in (zip(*found, strict=True) if found else ((), (), ())))
 
 
-def gram_hashes(text: bytes) -> np.ndarray:
+def gram_hashes(text: bytes, size: int) -> np.ndarray:
+    """A hash of the ``size`` bytes (8 at least) from each place on."""
     x = np.frombuffer(text, np.uint8).astype(np.uint64)
     for step in (1, 2, 4):
         x = x[:-step] | x[step:] << np.uint64(8 * step)
-    grams = len(text) - GRAM + 1
+    grams = len(text) - size + 1
     mixed = x[:grams].copy()
-    for step in range(8, GRAM, 8):
+    for step in sorted({*range(8, size - 7, 8), size - 8} - {0}):
         mixed *= np.uint64(0x9E3779B97F4A7C15)
         mixed += x[step : grams + step]
     mixed *= np.uint64(0xC2B2AE3D27D4EB4F)
     return (mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
 
 
-def _block(text: bytes, at: int, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    mixed, grams = gram_hashes(text), len(text) - GRAM + 1
+def _block(text: bytes, at: int, length: int, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    mixed, grams = gram_hashes(text, size), len(text) - size + 1
     # The place in the low bits makes the first of equal grams the smallest.
-    low, places = mixed & ~np.uint64((1 << 18) - 1) | np.arange(grams, dtype=np.uint64), length - GRAM + 1
+    low, places = mixed & ~np.uint64((1 << 18) - 1) | np.arange(grams, dtype=np.uint64), length - size + 1
     span = 1
     while 2 * span <= places:
         low, span = np.minimum(low[:-span], low[span:]), 2 * span
@@ -76,19 +72,6 @@ def _block(text: bytes, at: int, length: int) -> tuple[np.ndarray, np.ndarray, n
     return mixed[gram[first]].view(np.int64), first + at, np.diff(first, append=len(gram))
 
 
-def cores(piece: bytes, gram: int, length: int = LENGTH) -> list[tuple[int, int, bytes]]:
-    """(from, to, hash of what the strings of these starts have in common) for all starts of a piece.
-
-    Starts are taken together by their distance from the gram, so equal strings have equal hashes.
-    """
-    last, place = len(piece) - length, int(np.argmax(gram_hashes(piece).view(np.int64) == gram))
-    out = []
-    for k in range((place - last) // STEP, place // STEP + 1):
-        near, far = place - k * STEP, place - (k + 1) * STEP + 1
-        out.append((max(far, 0), min(near, last) + 1, xxhash.xxh3_128_digest(piece[near : far + length])))
-    return out
-
-
 def heads(text: np.ndarray) -> np.ndarray:
     """The first eight bytes of each rotation of ``text``, as a number in their order."""
     head = text.astype(np.uint64)
@@ -173,34 +156,35 @@ def repeated_starts(pieces: list[bytes], copies: np.ndarray, length: int = LENGT
     return out
 
 
-def repeated_ranges(docs: DataFrame, text_col: str = "text", length: int = LENGTH) -> DataFrame:
+def repeated_ranges(texts: DataFrame, folder: str, length: int = LENGTH, grams: tuple[int, ...] = GRAMS) -> DataFrame:
     """Per text (``text_hash``) with repeated strings: ``starts``, the (from, to) ranges where they start.
 
-    Pieces travel as hashes; the bytes of each distinct one are cut from a single text.
+    ``texts`` has text_hash, text and copies, how often the text counts. Pieces travel as hashes; the bytes of each
+    distinct one are cut from a single text. Intermediate tables are written below ``folder``.
     """
-    folder = run_dir(docs.sparkSession, "repeats")
+    gram = min(grams[0] if grams else length, length)
 
     def stored(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
-        return docs.sparkSession.read.parquet(f"{folder}/{name}")
+        df.write.parquet(f"{folder}/{gram}/{name}")
+        return texts.sparkSession.read.parquet(f"{folder}/{gram}/{name}")
 
     @F.arrow_udf("array<struct<gram:long,piece:long,at:long,n:int>>")
-    def places_of(texts: pa.Array) -> pa.Array:
-        ends, found = [0], []
-        for text in utf8(texts):
-            gram, at, n = pieces_of(text, length)
+    def places_of(found: pa.Array) -> pa.Array:
+        ends, parts = [0], []
+        for text in utf8(found):
+            own, at, n = pieces_of(text, length, gram)
             hashes = (xxhash.xxh3_64_intdigest(text[a:b]) for a, b in zip(at.tolist(), (at + n + length - 1).tolist(), strict=True))
-            found.append((gram, np.fromiter(hashes, np.uint64, len(at)).view(np.int64), at, n.astype(np.int32)))
+            parts.append((own, np.fromiter(hashes, np.uint64, len(at)).view(np.int64), at, n.astype(np.int32)))
             ends.append(ends[-1] + len(at))
         types = {"gram": np.int64, "piece": np.int64, "at": np.int64, "n": np.int32}
-        columns = [pa.array(np.concatenate([np.zeros(0, t), *(f[i] for f in found)])) for i, t in enumerate(types.values())]
+        columns = [pa.array(np.concatenate([np.zeros(0, t), *(f[i] for f in parts)])) for i, t in enumerate(types.values())]
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(columns, list(types)))
 
-    @F.arrow_udf("array<struct<gram:long,piece:long,copies:long,bytes:binary>>")
-    def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
-        keys = ("gram", "piece", "copies")
-        out = [[{k: p[k] for k in keys} | {"bytes": t[p["at"] : p["at"] + p["n"] + length - 1]} for p in own] for t, own in zip(utf8(texts), found.to_pylist(), strict=True)]
-        return pa.array(out, pa.list_(pa.struct([*((k, pa.int64()) for k in keys), ("bytes", pa.binary())])))
+    @F.arrow_udf("array<struct<gram:long,piece:long,copies:long,crowded:boolean,bytes:binary>>")
+    def cut(found: pa.Array, wanted: pa.Array) -> pa.Array:
+        kinds = {"gram": pa.int64(), "piece": pa.int64(), "copies": pa.int64(), "crowded": pa.bool_()}
+        out = [[{k: p[k] for k in kinds} | {"bytes": t[p["at"] : p["at"] + p["n"] + length - 1]} for p in own] for t, own in zip(utf8(found), wanted.to_pylist(), strict=True)]
+        return pa.array(out, pa.list_(pa.struct([*kinds.items(), ("bytes", pa.binary())])))
 
     def transform(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("bytes")
@@ -208,56 +192,32 @@ def repeated_ranges(docs: DataFrame, text_col: str = "text", length: int = LENGT
         spans = pa.array([[{"from": a, "to": b} for a, b in own] for own in found], pa.list_(pa.struct([("from", pa.int64()), ("to", pa.int64())])))
         return pa.table({"gram": shard["gram"], "piece": shard["piece"], "ranges": spans})
 
-    hashed = docs.select(text_hash(F.col(text_col)).alias("text_hash"), F.col(text_col).alias("text"))
     # Stored, so that texts are taken apart once and the joins can be split at frequent grams and pieces.
-    places = stored(hashed.select("text_hash", F.explode(places_of("text")).alias("p")).select("text_hash", "p.*"), "all_places")
-    shared = stored(places.groupBy("gram").count().where("count > 1"), "grams")
-    wanted = stored(places.join(shared.select("gram"), "gram"), "shared_places")
-    distinct = wanted.groupBy("gram", "piece").agg(F.count("*").alias("copies"), F.min(F.struct("text_hash", "at", "n")).alias("p")).select("gram", "piece", "copies", "p.*")
-    sources = distinct.groupBy("text_hash").agg(F.collect_list(F.struct("gram", "piece", "copies", "at", "n")).alias("found"))
-    pieces = hashed.dropDuplicates(["text_hash"]).join(sources.hint("shuffle_hash"), "text_hash").select(F.explode(cut("text", "found")).alias("p")).select("p.*")
-    # Only frequent grams can be crowded; copies of one piece do not count.
-    frequent = wanted.join(shared.where(F.col("count") > CROWDED), "gram").select("gram", "piece").distinct()
-    crowded = stored(frequent.groupBy("gram").count().where(F.col("count") > CROWDED).select("gram"), "crowded")
-    by_hash = None
-    if not crowded.isEmpty():
-        pieces = stored(pieces, "pieces")
-        by_hash = counted_ranges(pieces.join(crowded, "gram"), stored, length)
-        pieces = pieces.join(crowded, "gram", "left_anti")
-    shards = max(1, shared.count() // SHARD_GRAMS, wanted.count() // SHARD_PLACES)
-    sharded = pieces.withColumn("shard", F.pmod(F.xxhash64("gram"), F.lit(shards)))
-    transformed = sharded.groupBy("shard").applyInArrow(transform, "gram long, piece long, ranges array<struct<from:long,to:long>>")
-    found = transformed.where(F.size("ranges") > 0)
-    repeated = stored(found.unionByName(by_hash) if by_hash else found, "ranges")
+    places = stored(texts.select("text_hash", "copies", F.explode(places_of("text")).alias("p")).select("text_hash", "copies", "p.*"), "all_places")
+    shared = stored(places.groupBy("gram").agg(F.sum("copies").alias("n")).where("n > 1").select("gram"), "grams")
+    wanted = stored(places.join(shared, "gram"), "shared_places")
+    distinct = stored(wanted.groupBy("gram", "piece").agg(F.sum("copies").alias("copies"), F.min(F.struct("text_hash", "at", "n")).alias("p")).select("gram", "piece", "copies", "p.*"), "distinct")
+    several = stored(distinct.groupBy("gram").agg(F.count("*").alias("pieces")).where("pieces > 1"), "several")
+    total = several.agg(F.coalesce(F.sum("pieces"), F.lit(0)).alias("pieces"), F.count_if(F.col("pieces") > CROWDED).alias("crowded")).first()
+
+    # The only piece of a shared gram occurs again, and so do all its strings.
+    whole = F.array(F.struct(F.lit(0).cast("long").alias("from"), F.col("n").cast("long").alias("to")))
+    ranges = distinct.join(several, "gram", "left_anti").select("gram", "piece", whole.alias("ranges"))
+    if total["pieces"]:
+        parted = distinct.join(several, "gram").withColumn("crowded", F.col("pieces") > CROWDED)
+        sources = parted.groupBy("text_hash").agg(F.collect_list(F.struct("gram", "piece", "copies", "crowded", "at", "n")).alias("found"))
+        pieces = texts.select("text_hash", "text").dropDuplicates(["text_hash"]).join(sources.hint("shuffle_hash"), "text_hash").select(F.explode(cut("text", "found")).alias("p")).select("p.*")
+        if total["crowded"]:
+            pieces = stored(pieces, "pieces")
+            again = pieces.where("crowded").select(F.struct("gram", "piece").alias("text_hash"), F.col("bytes").alias("text"), "copies")
+            ranges = ranges.unionByName(repeated_ranges(again, folder, length, grams[1:]).select("text_hash.*", F.col("starts").alias("ranges")))
+            pieces = pieces.where("not crowded")
+        sharded = pieces.withColumn("shard", F.pmod(F.xxhash64("gram"), F.lit(1 + total["pieces"] // SHARD_PIECES)))
+        transformed = sharded.drop("crowded").groupBy("shard").applyInArrow(transform, "gram long, piece long, ranges array<struct<from:long,to:long>>")
+        ranges = ranges.unionByName(transformed.where(F.size("ranges") > 0))
     moved = F.transform("ranges", lambda r: F.struct((r["from"] + F.col("at")).alias("from"), (r["to"] + F.col("at")).alias("to")))
     # A set, since equal texts bring the same ranges.
-    return wanted.join(repeated, ["gram", "piece"]).groupBy("text_hash").agg(F.flatten(F.collect_set(moved)).alias("starts"))
-
-
-def counted_ranges(pieces: DataFrame, stored: Callable[[DataFrame, str], DataFrame], length: int = LENGTH) -> DataFrame:
-    """Per distinct piece with repeated strings: their ``ranges`` of starts, found by counting 128-bit hashes."""
-
-    @F.arrow_udf("array<struct<from:int,to:int,hash:binary>>")
-    def common(found: pa.Array, grams: pa.Array) -> pa.Array:
-        out = [[dict(zip(("from", "to", "hash"), c, strict=True)) for c in cores(p, g, length)] for p, g in zip(found.to_pylist(), grams.to_pylist(), strict=True)]
-        return pa.array(out, pa.list_(pa.struct([("from", pa.int32()), ("to", pa.int32()), ("hash", pa.binary())])))
-
-    @F.arrow_udf("array<struct<at:int,hash:binary>>")
-    def strings(found: pa.Array, ranges: pa.Array) -> pa.Array:
-        out = [[{"at": i, "hash": xxhash.xxh3_128_digest(p[i : i + length])} for r in own for i in range(r["from"], r["to"])] for p, own in zip(found.to_pylist(), ranges.to_pylist(), strict=True)]
-        return pa.array(out, pa.list_(pa.struct([("at", pa.int32()), ("hash", pa.binary())])))
-
-    def again(rows: DataFrame, name: str) -> DataFrame:
-        # Stored, so that the join can be split at frequent hashes.
-        rows = stored(rows, name)
-        return rows.join(stored(rows.groupBy("hash").agg(F.sum("copies").alias("n")).where("n > 1").select("hash"), f"{name}_again"), "hash")
-
-    key = ["gram", "piece"]
-    near = again(pieces.select(*key, "copies", F.explode(common("bytes", "gram")).alias("c")).select(*key, "copies", "c.*"), "cores")
-    left = pieces.join(near.groupBy(key).agg(F.collect_list(F.struct("from", "to")).alias("near")), key)
-    starts = again(left.select(*key, "copies", F.explode(strings("bytes", "near")).alias("s")).select(*key, "copies", "s.*"), "strings")
-    one = F.struct(F.col("at").cast("long").alias("from"), (F.col("at") + 1).cast("long").alias("to"))
-    return starts.groupBy(key).agg(F.sort_array(F.collect_list(one)).alias("ranges"))
+    return wanted.join(stored(ranges, "ranges"), ["gram", "piece"]).groupBy("text_hash").agg(F.flatten(F.collect_set(moved)).alias("starts"))
 
 
 def text_hash(text: Column) -> Column:
@@ -291,6 +251,7 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", length: int = LENGTH
             out.append({"n_bytes": len(text), "n_removed": len(text) - len(kept), "n_spans": len(spans), "kept": kept})
         return pa.array(out, pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())]))
 
-    found = repeated_ranges(docs, text_col, length).select(F.col("text_hash").alias("__hash"), F.col("starts").alias("__starts")).checkpoint()
+    texts = docs.select(text_hash(F.col(text_col)).alias("text_hash"), F.col(text_col).alias("text"), F.lit(1).alias("copies"))
+    found = repeated_ranges(texts, run_dir(docs.sparkSession, "repeats"), length).select(F.col("text_hash").alias("__hash"), F.col("starts").alias("__starts")).checkpoint()
     joined = docs.withColumn("__own", text_hash(F.col(text_col))).join(found.hint("shuffle_hash"), F.col("__own") == F.col("__hash"), "left")
     return joined.withColumn("repeats", remove(F.col(text_col), F.col("__starts"))).drop("__own", "__hash", "__starts")
