@@ -32,8 +32,8 @@ LENGTH = 200
 #: Bytes in a gram: long enough that common phrases seldom make a piece look repeated, and longer where one has many pieces.
 GRAMS = (48, 104, 160)
 BLOCK = 1 << 17
-#: Distinct pieces per transform, of about 300 bytes each, so that sorting stays in the processor's cache.
-SHARD_PIECES = 1500
+#: Distinct pieces per transform, of about 300 bytes each. Small ones sort faster.
+SHARD_PIECES = 150
 #: A gram with more distinct pieces is taken apart by longer grams.
 CROWDED = 4000
 
@@ -83,19 +83,24 @@ def heads(text: np.ndarray) -> np.ndarray:
 def suffix_order(text: np.ndarray, length: int) -> np.ndarray:
     """Rotations of ``text`` in order of at least their first ``length`` bytes."""
     n, known, key = len(text), 8, heads(text)
-    while True:
-        order = np.argsort(key)
-        if known >= length:
-            return order
-        ranked = key[order]
-        rank = np.empty(n, np.uint64)
+    bits, places, rank = np.uint64(n.bit_length()), np.arange(n, dtype=np.uint64), np.empty(n, np.uint64)
+    order = np.argsort(key)
+    ranked = key[order]
+    while known < length:
         rank[order] = np.cumsum(np.concatenate([[False], ranked[1:] != ranked[:-1]]), dtype=np.uint64)
-        # As many ranks side by side as fit into 64 bits.
-        joined = 3 if n < 1 << 21 else 2
+        # As many ranks side by side as fit into 64 bits with the place, which sorts faster than an index.
+        joined = max(2, 64 // int(bits) - 1)
         key = rank
         for k in range(1, joined):
-            key = key * np.uint64(n) + np.roll(rank, -k * known)
+            key = key << bits | np.roll(rank, -k * known)
         known *= joined
+        if (joined + 1) * bits <= 64:
+            key = np.sort(key << bits | places)
+            order, ranked = (key & (np.uint64(1) << bits) - np.uint64(1)).astype(np.int64), key >> bits
+        else:
+            order = np.argsort(key)
+            ranked = key[order]
+    return order
 
 
 def told_apart(transform: np.ndarray, head: np.ndarray, length: int) -> np.ndarray:
