@@ -15,13 +15,14 @@ Both orders are fixed by the key's MD5, so samples nest as the fraction grows.
 from __future__ import annotations
 
 import math
-from decimal import Decimal
 from collections.abc import Sequence
+from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from statloom.functions.hashing import bucket_threshold, h60, key_bucket
+from statloom.functions.hashing import BUCKETS, bucket_threshold, h60, key_bucket
 from statloom.operators.moments import merge_moments, moments
 from statloom.sources.sinks import pick_per_key
 
@@ -54,43 +55,49 @@ def sample_size(n_keys: int, fraction: float) -> int:
     return math.floor(Decimal(str(_validate(fraction))) * n_keys)
 
 
-def exact_boundary(df: DataFrame, key: str, fraction: float) -> tuple[int, tuple | None]:
-    """``(k, (h60, key))`` of the k-th smallest key, or ``(0, None)`` for an empty sample.
+@dataclass
+class KeySample:
+    """What the samplers need to know about a table's keys at one rate."""
+
+    fraction: float
+    size: int  # keys of the exact sample
+    last: tuple | None  # (h60, key) of its last key; None if it is empty
+    hashed: int  # keys of the hashed sample
+
+
+def key_samples(df: DataFrame, key: str, fractions: Sequence[float]) -> list[KeySample]:
+    """Both samples of the keys at each rate, from a single pass over the distinct keys. A NULL is no key.
 
     Keys are counted per 20-bit hash prefix; a cumulative sum over the (bounded) prefix
-    histogram locates the prefix holding the k-th key, and only that prefix's keys are
+    histogram locates the prefix that holds the k-th key, and only the keys of such prefixes are
     ranked. MD5 spreads keys evenly over prefixes, so that last step touches about
-    ``keys / 2^20`` keys.
+    ``keys / 2^20`` keys for each rate.
     """
-    keys = df.select(key).distinct().select(F.col(key), h60(key).alias("h60"))
+    keys = df.select(key).where(F.col(key).isNotNull()).distinct().select(F.col(key), h60(key).alias("h60"))
     keys = keys.withColumn("_prefix", F.shiftright(F.col("h60"), 60 - PREFIX_BITS)).persist()
-    hist = None
+    below = [F.count_if(F.col("h60") % F.lit(BUCKETS) < F.lit(bucket_threshold(f))).alias(f"_h{i}") for i, f in enumerate(fractions)]
+    cum = F.sum("_c").over(Window.orderBy("_prefix").rowsBetween(Window.unboundedPreceding, 0))
+    hist = keys.groupBy("_prefix").agg(F.count(F.lit(1)).alias("_c"), *below).withColumn("_cum", cum).persist()
     try:
-        hist = keys.groupBy("_prefix").agg(F.count(F.lit(1)).alias("_c"))
-        cum = F.sum("_c").over(Window.orderBy("_prefix").rowsBetween(Window.unboundedPreceding, 0))
-        hist = hist.withColumn("_cum", cum).persist()
-        total = hist.agg(F.sum("_c")).first()[0] or 0
-        k = sample_size(total, fraction)
-        if k == 0:
-            return 0, None
-        row = hist.where(F.col("_cum") >= k).orderBy("_prefix").select("_prefix", "_c", "_cum").first()
-        rank_in_prefix = k - (row["_cum"] - row["_c"])
-        order = Window.partitionBy("_prefix").orderBy("h60", key)
-        last = (
-            keys.where(F.col("_prefix") == row["_prefix"])
-            .withColumn("_r", F.row_number().over(order))
-            .where(F.col("_r") == rank_in_prefix)
-            .select("h60", key)
-            .first()
+        total = hist.agg(F.sum("_c").alias("_c"), *(F.sum(f"_h{i}").alias(f"_h{i}") for i in range(len(fractions)))).first()
+        sizes = [sample_size(total["_c"] or 0, f) for f in fractions]
+        holding = [F.min(F.when(F.col("_cum") >= k, F.struct("_prefix", "_c", "_cum"))).alias(f"k{i}") for i, k in enumerate(sizes)]
+        held = hist.agg(*holding).first()
+        places = [(h["_prefix"], k - h["_cum"] + h["_c"]) if k else None for k, h in zip(sizes, held, strict=True)]
+        ranked = keys.where(F.col("_prefix").isin([p[0] for p in places if p])).withColumn(
+            "_r", F.row_number().over(Window.partitionBy("_prefix").orderBy("h60", key))
         )
-        return k, (last["h60"], last[key])
+        wanted = F.struct("_prefix", "_r").isin([F.struct(F.lit(p).cast("long"), F.lit(r).cast("int")) for p, r in filter(None, places)])
+        last = {(r["_prefix"], r["_r"]): (r["h60"], r[key]) for r in ranked.where(wanted).collect()} if any(places) else {}
+        return [KeySample(f, k, last.get(p), total[f"_h{i}"] or 0) for i, (f, k, p) in enumerate(zip(fractions, sizes, places, strict=True))]
     finally:
         keys.unpersist()
-        if hist is not None:
-            hist.unpersist()
+        hist.unpersist()
 
 
-def _at_or_below(key: str, boundary: tuple) -> Column:
+def _at_or_below(key: str, boundary: tuple | None) -> Column:
+    if boundary is None:
+        return F.lit(False)
     b_hash, b_key = boundary
     hk = h60(key)
     return (hk < F.lit(b_hash)) | ((hk == F.lit(b_hash)) & (F.col(key) <= F.lit(b_key)))
@@ -98,19 +105,14 @@ def _at_or_below(key: str, boundary: tuple) -> Column:
 
 def sample_keys(df: DataFrame, key: str = "user_id", fraction: float = 0.01) -> DataFrame:
     """``key, h60`` of the exact sample: floor(fraction * keys) keys by smallest (h60, key)."""
-    k, boundary = exact_boundary(df, key, fraction)
-    keys = df.select(key).distinct()
-    if k == 0:
-        return keys.where(F.lit(False)).select(F.col(key), h60(key).alias("h60"))
-    return keys.where(_at_or_below(key, boundary)).select(F.col(key), h60(key).alias("h60"))
+    (sample,) = key_samples(df, key, [fraction])
+    return df.where(_at_or_below(key, sample.last)).select(key).distinct().select(F.col(key), h60(key).alias("h60"))
 
 
 def exact_sample(df: DataFrame, key: str = "user_id", fraction: float = 0.01) -> tuple[int, DataFrame]:
     """``(k, rows)``: the number of sampled keys and every row of them."""
-    k, boundary = exact_boundary(df, key, fraction)
-    if k == 0:
-        return 0, df.where(F.lit(False))
-    return k, df.where(_at_or_below(key, boundary))
+    (sample,) = key_samples(df, key, [fraction])
+    return sample.size, df.where(_at_or_below(key, sample.last))
 
 
 def rows_for_keys(df: DataFrame, keys: DataFrame, key: str = "user_id") -> DataFrame:
@@ -212,27 +214,16 @@ def sampler_stats(
     key: str = "user_id",
     value: str = "amount",
 ) -> DataFrame:
-    """``sampler, fraction, keys, n, mean, std``: both samplers at each fraction."""
-    parts = []
-    for fraction in fractions:
-        for name, stats in (
-            ("exact", exact_sample_stats(df, key, value, fraction)),
-            ("hash", hash_sample_stats(df, key, value, fraction)),
-        ):
-            parts.append(
-                stats.select(
-                    F.lit(name).alias("sampler"),
-                    F.lit(float(fraction)).alias("fraction"),
-                    F.col("keys").cast("bigint").alias("keys"),
-                    "n",
-                    "mean",
-                    "std",
-                )
-            )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """``sampler, fraction, keys, n, mean, std``: both samplers at each fraction, from one pass over the keys and one over the rows."""
+    v, sums, rows = F.col(value), [], []
+    for sample in key_samples(df, key, fractions):
+        hashed = key_bucket(key) < F.lit(bucket_threshold(sample.fraction))
+        for name, keys, chosen in (("exact", sample.size, _at_or_below(key, sample.last)), ("hash", sample.hashed, hashed)):
+            own, i = F.when(chosen, v), len(rows)
+            sums += [F.count(own).alias(f"n{i}"), F.avg(own).alias(f"mean{i}"), F.stddev_pop(own).alias(f"std{i}")]
+            head = F.lit(name).alias("sampler"), F.lit(float(sample.fraction)).alias("fraction"), F.lit(keys).cast("bigint").alias("keys")
+            rows.append(F.struct(*head, F.col(f"n{i}").alias("n"), F.col(f"mean{i}").alias("mean"), F.col(f"std{i}").alias("std")))
+    return df.agg(*sums).select(F.inline(F.array(*rows)))
 
 
 def sampler_error(
@@ -326,3 +317,75 @@ def sampler_spread(
         F.lit(pop["mean"]).cast("double").alias("pop_mean"),
         F.lit(pop["std"]).cast("double").alias("pop_std"),
     )
+
+
+RESAMPLES = 1000
+
+
+def poisson_weight(uniform: Column) -> Column:
+    """The Poisson(1) weight at a place in [0, 1): the smallest k whose cumulative probability exceeds it."""
+    edges, total = [], 0.0
+    for k in range(19):
+        total += math.exp(-1) / math.factorial(k)
+        edges.append(total)
+    weight = F.lit(len(edges))
+    for k in reversed(range(len(edges))):
+        weight = F.when(uniform < F.lit(edges[k]), k).otherwise(weight)
+    return weight
+
+
+def sample_intervals(
+    df: DataFrame,
+    fractions: Sequence[float] = (0.02, 0.005),
+    key: str = "user_id",
+    value: str = "amount",
+    resamples: int = RESAMPLES,
+    level: float = 0.95,
+) -> DataFrame:
+    """``fraction, keys, n, resamples, mean, mean_low, mean_high, std, std_low, std_high`` of the hashed sample.
+
+    The intervals come from resampling whole keys: in resample b every row of a key has the weight
+    that the hash of ``"<b>:<key>"`` draws from the Poisson distribution with mean 1, so they do not depend on
+    how rows are partitioned. Rows are summed up per key first; each key then adds its weighted sums to every
+    resample, and these are added up within each task before they are shuffled. Ends are order statistics of the
+    resamples that have any weight. An empty sample has n = 0 and NULL statistics.
+    """
+    v = F.col(value).cast("double")
+    widest = max(fractions)
+    # One partial aggregate; values are taken from a common centre, so that squares stay small.
+    centre = F.lit(hash_sample(df, key, widest).agg(F.avg(v)).first()[0] or 0.0)
+    per_key = hash_sample(df, key, widest).groupBy(key).agg(
+        F.count(v).alias("c"), F.coalesce(F.sum(v - centre), F.lit(0.0)).alias("s"), F.coalesce(F.sum((v - centre) * (v - centre)), F.lit(0.0)).alias("q")
+    )
+    rates = F.array(*(F.when(key_bucket(key) < F.lit(bucket_threshold(f)), F.lit(float(f))) for f in fractions))
+    # Resample 0 is the sample itself.
+    place = h60(F.concat(F.col("b").cast("string"), F.lit(":"), F.col(key).cast("string"))) / F.lit(float(1 << 60))
+    weight = F.when(F.col("b") == 0, 1).otherwise(poisson_weight(place))
+    drawn = per_key.withColumn("b", F.explode(F.sequence(F.lit(0), F.lit(resamples)))).withColumn("w", weight).where("w > 0")
+    drawn = drawn.select(F.explode(F.array_compact(rates)).alias("fraction"), "b", "w", "c", "s", "q")
+    sums = drawn.groupBy("fraction", "b").agg(F.count("*").alias("keys"), *(F.sum(F.col("w") * F.col(c)).alias(c) for c in ("c", "s", "q")))
+    shift = F.try_divide(F.col("s"), F.col("c"))
+    spread = F.sqrt(F.greatest(F.try_divide(F.col("q"), F.col("c")) - shift * shift, F.lit(0.0)))
+    each = sums.select("fraction", "b", "keys", F.col("c").cast("long").alias("n"), (shift + centre).alias("mean"), spread.alias("std"))
+    again = (F.col("b") > 0) & (F.col("n") > 0)
+    own = lambda c: F.max(F.when(F.col("b") == 0, F.col(c)))
+    draws = lambda c: F.sort_array(F.collect_list(F.when(again, F.col(c))))
+    grouped = each.groupBy("fraction").agg(
+        own("keys").alias("keys"), own("n").alias("n"), F.count_if(again).alias("resamples"),
+        own("mean").alias("mean"), draws("mean").alias("means"), own("std").alias("std"), draws("std").alias("stds"),
+    )
+    tail = Decimal(str(level))
+
+    def end(c: str, share: Decimal) -> Column:
+        # The ceil(share * resamples)-th smallest, in whole numbers.
+        top, bottom = share.as_integer_ratio()
+        at = F.floor((F.col("resamples") * top + (bottom - 1)) / bottom).cast("int")
+        return F.when(F.col("resamples") > 0, F.get(c, at - 1))
+
+    low, high = (1 - tail) / 2, (1 + tail) / 2
+    none = df.sparkSession.createDataFrame([(float(f),) for f in fractions], "fraction double")
+    return none.join(grouped, "fraction", "left").select(
+        "fraction", *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("keys", "n", "resamples")),
+        "mean", end("means", low).alias("mean_low"), end("means", high).alias("mean_high"),
+        "std", end("stds", low).alias("std_low"), end("stds", high).alias("std_high"),
+    )

@@ -94,6 +94,11 @@ def sampler_error(spark: SparkSession, tables: str) -> DataFrame:
     return smp.sampler_error(_txn(spark, tables), SWEEP_FRACTIONS, "user_id", "amount")
 
 
+def sample_stats_intervals(spark: SparkSession, tables: str) -> DataFrame:
+    """The hashed sampler at rates 0.02 and 0.005 with 95 % confidence intervals of its mean and std."""
+    return smp.sample_intervals(_txn(spark, tables), SWEEP_FRACTIONS, "user_id", "amount")
+
+
 def hash_sampler_spread(spark: SparkSession, tables: str) -> DataFrame:
     """The hashed sampler at rates 0.02 and 0.005 under 32 hash seeds: how far its mean and
     std move with the seed, beside the whole-table mean and std."""
