@@ -175,7 +175,7 @@ def rating_vectors(ratings: DataFrame, user: str = "reviewer_id", item: str = "a
 
 def surviving_targets(ratings: DataFrame, targets: DataFrame, item: str = "asin") -> DataFrame:
     """Target items that still have ratings after the support filters."""
-    wanted = F.broadcast(targets.select(item).distinct())
+    wanted = targets.select(item).distinct()
     return ratings.select(item).join(wanted, item, "left_semi").distinct()
 
 
@@ -183,36 +183,75 @@ def surviving_targets(ratings: DataFrame, targets: DataFrame, item: str = "asin"
 PAIR_SLICE_ROWS = 10_000
 
 
-def _pairs(centred: DataFrame, targets: DataFrame | None, user: str, item: str) -> DataFrame:
-    """Co-rating pairs (target, neighbor) with their exact dot product, per reviewer slice.
+def _meet(left: DataFrame, right: DataFrame, user: str, left_item: str, right_item: str) -> DataFrame:
+    """Every row of ``left`` beside every row of ``right`` of the same user.
 
-    The self-join on the reviewer is salted: a reviewer with ``d`` ratings has its
-    neighbour-side rows split into ``ceil(d / PAIR_SLICE_ROWS)`` slices by a hash of the
-    item, and its target-side rows repeated once per slice. A reviewer holding a large
-    share of all ratings is thus spread over many join tasks instead of one; ordinary
-    reviewers have a single slice and join as usual.
+    Both sides of a user are cut into slices of about PAIR_SLICE_ROWS rows by a hash of the item, and each pair of
+    slices meets in a group of its own. A user with a large share of all ratings is thus spread over
+    many join tasks, none of which holds more than two slices at a time; ordinary users have one slice.
     """
-    degree = centred.groupBy(user).agg(
-        F.ceil(F.count(F.lit(1)) / F.lit(PAIR_SLICE_ROWS)).cast("int").alias("_slices")
-    ).checkpoint()
+
+    def slices(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy(user).agg(F.ceil(F.count(F.lit(1)) / F.lit(PAIR_SLICE_ROWS)).cast("int").alias(name))
+
+    cut = slices(left, "_ls").join(slices(right, "_rs"), user).checkpoint()
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    own = lambda item, n: F.pmod(F.xxhash64(F.col(item)), F.col(n)).cast("int")
+    a = left.join(cut, user).withColumn("_l", own(left_item, "_ls")).withColumn("_r", every("_rs")).drop("_ls", "_rs")
+    b = right.join(cut, user).withColumn("_r", own(right_item, "_rs")).withColumn("_l", every("_ls")).drop("_ls", "_rs")
+    return a.join(b, [user, "_l", "_r"]).drop("_l", "_r")
+
+
+def _pairs(centred: DataFrame, targets: DataFrame | None, user: str, item: str) -> DataFrame:
+    """Co-rating pairs (target, neighbor) with their exact dot product."""
     t = centred if targets is None else centred.join(targets, item, "left_semi")
-    t = t.join(degree, user).select(
-        F.col(user), F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)).alias("_slice"),
-        F.col(item).alias("target"), F.col("e").alias("e_t"),
-        F.col("n").alias("n_t"), F.col("q").alias("q_t"), F.col("scale"),
+    t = t.select(
+        F.col(user), F.col(item).alias("target"), F.col("e").alias("e_t"), F.col("n").alias("n_t"), F.col("q").alias("q_t"), F.col("scale"),
     )
-    j = centred.join(degree, user).select(
-        F.col(user), F.pmod(F.xxhash64(F.col(item)), F.col("_slices")).cast("int").alias("_slice"),
-        F.col(item).alias("neighbor"), F.col("e").alias("e_j"),
-        F.col("n").alias("n_j"), F.col("q").alias("q_j"),
-    )
-    joined = t.join(j, [user, "_slice"]).where(F.col("target") != F.col("neighbor"))
+    j = centred.select(F.col(user), F.col(item).alias("neighbor"), F.col("e").alias("e_j"), F.col("n").alias("n_j"), F.col("q").alias("q_j"))
+    joined = _meet(t, j, user, "target", "neighbor").where(F.col("target") != F.col("neighbor"))
     return joined.groupBy("target", "neighbor", "n_t", "n_j", "q_t", "q_j", "scale").agg(
         F.count(F.lit(1)).alias("n_common"),
         F.sum(F.col("e_t").cast(DEC) * F.col("e_j").cast(DEC)).cast(DEC).alias("dot_e"),
     )
 
 
+def similar_items(
+    centred: DataFrame, user: str = "reviewer_id", item: str = "asin", min_similarity: float = 0.1, min_common: int = 2, stage=None
+) -> tuple[DataFrame, int]:
+    """``item_a, item_b, n_common, similarity`` of all pairs at least so similar, and how many pairs were looked at.
+
+    Pairs that cannot be similar enough are never formed. Each item's unit vector is split: the users with
+    the most ratings go into its tail for as long as the tail's length stays below ``min_similarity``. Users are ordered
+    by number of ratings everywhere, so if the first common user of two items lies in one tail, all of them do, and the
+    tail's length bounds the similarity. Similar items hence share a user outside both tails, and only such pairs
+    are joined. The users with very many ratings, whose pairs are most of the work, are mostly in tails. What the
+    tails add is then looked up for the pairs that were found. ``stage(df, name)`` stores a table and returns it.
+    """
+    stage = stage or (lambda df, name: df.checkpoint())
+    degree = stage(centred.groupBy(user).agg(F.floor(F.log2(F.count(F.lit(1)))).cast("int").alias("_d")), "degrees")
+    unit = centred.where(F.col("q") > 0).select(item, user, (F.col("e") / F.sqrt(F.col("q").cast("double"))).alias("w")).join(degree, user)
+    # Users of one order of magnitude stay together, so an item has few lines here whatever its number of raters.
+    busiest = Window.partitionBy(item).orderBy(F.desc("_d"))
+    length = unit.groupBy(item, "_d").agg(F.sum(F.col("w") * F.col("w")).alias("_s")).withColumn("_s", F.sum("_s").over(busiest))
+    cut = stage(length.where(F.col("_s") >= (min_similarity * (1 - 1e-9)) ** 2).groupBy(item).agg(F.max("_d").alias("_cut")), "cuts")
+    rows = stage(unit.join(cut, item).select(item, user, "w", (F.col("_d") > F.col("_cut")).alias("tail")), "vectors")
+
+    def side(df: DataFrame, name: str) -> DataFrame:
+        return df.select(F.col(item).alias(f"item_{name}"), user, F.col("w").alias(f"w_{name}"))
+
+    heads, tails = rows.where(~F.col("tail")), rows.where("tail")
+    add = F.sum(F.col("w_a") * F.col("w_b")).alias("similarity"), F.count(F.lit(1)).alias("n_common")
+    met = _meet(side(heads, "a"), side(heads, "b"), user, "item_a", "item_b").where(F.col("item_a") < F.col("item_b"))
+    found = stage(met.groupBy("item_a", "item_b").agg(*add), "candidates")
+    pairs = found.select("item_a", "item_b")
+    of_a = pairs.join(side(tails, "a"), "item_a").join(side(rows, "b"), ["item_b", user])
+    of_b = pairs.join(side(tails, "b"), "item_b").join(side(heads, "a"), ["item_a", user])
+    rest = [more.groupBy("item_a", "item_b").agg(*add) for more in (of_a, of_b)]
+    total = found.unionByName(rest[0]).unionByName(rest[1]).groupBy("item_a", "item_b").agg(F.sum("n_common").alias("n_common"), F.sum("similarity").alias("similarity"))
+    return total.where((F.col("n_common") >= min_common) & (F.col("similarity") >= min_similarity)), found.count()
+
+
 def co_rated_pairs(
     centred: DataFrame, targets: DataFrame | None, user: str = "reviewer_id", item: str = "asin"
 ) -> DataFrame:

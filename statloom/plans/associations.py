@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.operators import inference as inf
+from statloom.operators import ridge
 from statloom.operators import text as tx
 from statloom.plans._io import log, output, store, table
 from statloom.sources.reviews import parse_review_lines
 
 VOCABULARY_SIZE = 1000
 EXTREMES = 20
+TEXT_FOLDS = 5
+TEXT_STRENGTH = 12_000  # reviews
 REPORTED_TESTS = 1000  # the fixed multiplier of p in the legacy, uncapped report form
 
 FIT_COLUMNS = ["word", "n", "beta", "t", "dof", "p", "p_bonferroni"]
@@ -104,6 +107,30 @@ def word_associations_by_year(spark: SparkSession, tables: str) -> DataFrame:
     return store(fits.select("year", "model", *FIT_COLUMNS), folder, "result")
 
 
+def _vocabulary(tokenized: DataFrame) -> list[str]:
+    """The commonest tokens over all reviews with text, at most VOCABULARY_SIZE."""
+    counts = tokenized.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("n"))
+    return [r["token"] for r in tx.top_tokens(counts, VOCABULARY_SIZE).orderBy("rank").collect()]
+
+
+def joint_word_effects(spark: SparkSession, tables: str) -> DataFrame:
+    """Each common word's effect on the rating with all other common words and verified purchase held fixed."""
+    tokenized = inf.tokenized_reviews(_reviews(spark, tables), "review_id", "review_text", "overall", "verified")
+    effects = ridge.joint_effects(spark, inf.valid_reviews(tokenized), _vocabulary(tokenized))
+    return store(effects, output(spark, "joint_word_effects"), "result")
+
+
+def rating_from_text(spark: SparkSession, tables: str) -> DataFrame:
+    """Each review's rating as estimated from its words, by a model that has not seen the review's own rating.
+
+    Reviews are dealt into folds by their id. Fills in missing ratings, and shows reviews whose text and stars disagree.
+    """
+    tokenized = inf.tokenized_reviews(_reviews(spark, tables), "review_id", "review_text", "overall", "verified")
+    reviews = tokenized.where(F.size("tokens") > 0).withColumn("fold", F.pmod(F.xxhash64("id"), F.lit(TEXT_FOLDS)))
+    predicted = ridge.predictions(reviews, _vocabulary(tokenized), TEXT_FOLDS, TEXT_STRENGTH)
+    return reviews.select(F.col("id").alias("review_id"), F.col("y").alias("overall"), predicted.alias("predicted"))
+
+
 def verified_rating_gap(spark: SparkSession, tables: str) -> DataFrame:
     """Products that reviewers without a verified purchase rate differently from verified buyers.
 

@@ -20,6 +20,7 @@ from statloom.sources.reviews import parse_review_lines
 USER, ITEM = "reviewer_id", "asin"
 HOLDOUT_FRACTION = 0.2
 TOP_PRODUCTS = 5
+MIN_SIMILARITY = 0.1
 
 
 def _latest(spark: SparkSession, tables: str) -> DataFrame:
@@ -199,3 +200,12 @@ def upsert_latest(spark: SparkSession, batches: Sequence[DataFrame], folder: str
     if current is None:
         raise ValueError("no batches to merge")
     return current
+
+
+def similar_products(spark: SparkSession, tables: str) -> DataFrame:
+    """Every two products of the catalogue that the same reviewers rate alike, with a similarity of at least 0.1."""
+    folder = output(spark, "similar_products")
+    centred = store(rec.centre(_filtered(spark, tables), USER, ITEM, _scale(spark, tables)), folder, "centred")
+    pairs, looked_at = rec.similar_items(centred, USER, ITEM, MIN_SIMILARITY, stage=_stager(folder))
+    log.info("similar_products: %d pairs of products looked at", looked_at)
+    return pairs.withColumnsRenamed({"item_a": "asin_a", "item_b": "asin_b"})
