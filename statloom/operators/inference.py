@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from statloom.functions.stats import student_t_two_sided_p
+from statloom.functions.stats import normal_upper_p, student_t_two_sided_p
 from statloom.functions.text import review_tokens, value_counts
 from statloom.operators.text import top_tokens
 
@@ -185,6 +185,8 @@ def association_sums(
     return AssociationSums(_materialize(words.select("word", "rank", *zero)), int(g["n"]), g["vy"], g["vz"], g["cyz"])
 
 
+#: Correlations so close to 1 are 1.
+EQUAL = 1e-12
 SHARE_SUMS = {"nx": "long", "lo": "double", "hi": "double", "sx": "double", "sxx": "double", "sxy": "double", "sxz": "double"}
 
 
@@ -213,6 +215,7 @@ def grouped_association_sums(
     control: str = "verified",
     k: int = 1000,
     stage=None,
+    every_word: bool = False,
 ) -> DataFrame:
     """Centred sums for ``fit_table``, per value of ``group`` and vocabulary word.
 
@@ -220,7 +223,7 @@ def grouped_association_sums(
     group tests the same words. Rows with a NULL group are left out. One row
     ``group, word, rank, Sxx, Sxy, Sxz, n, Syy, Szz, Syz`` per group and vocabulary word
     that occurs in at least one of the group's valid reviews: a word absent from a group
-    has a constant share of 0 there and no fit. Per-group counts and outcome moments are a
+    has a constant share of 0 there and no fit; ``every_word`` gives it a row all the same. Per-group counts and outcome moments are a
     small aggregate joined after the per-word sums, so the review rows are never joined.
 
     ``stage`` stores the result (a written table or a checkpoint; reliable
@@ -249,7 +252,13 @@ def grouped_association_sums(
     ranks = vocab.select(F.col("token").alias("word"), "rank")
     n = F.col("n").cast("double")
     sx = F.col("sx")
-    base = sums.join(moments, group).join(ranks, "word").select(
+    if every_word:
+        all_words = F.explode(F.array(*(F.lit(r["token"]) for r in vocab_rows)) if vocab_rows else F.array().cast("array<string>"))
+        zero = {c: F.coalesce(F.col(c), F.lit(0)).cast(kind) for c, kind in SHARE_SUMS.items()}
+        described = moments.withColumn("word", all_words).join(sums, [group, "word"], "left").withColumns(zero)
+    else:
+        described = sums.join(moments, group)
+    base = described.join(ranks, "word").select(
         group,
         "word",
         "rank",
@@ -328,7 +337,7 @@ def fit_table(
             raise ValueError("model must be 'simple' or 'controlled'")
         r_xy, r_xz, r_zy = F.col("rxy"), F.col("rxz"), F.col("rzy")
         d = F.lit(1.0) - r_xz * r_xz
-        beta = F.when(controlled, F.when(d > 0, (r_xy - r_xz * r_zy) / d)).otherwise(r_xy)
+        beta = F.when(controlled, F.when(d > EQUAL, (r_xy - r_xz * r_zy) / d)).otherwise(r_xy)
         r2 = F.when(
             controlled, (r_xy * r_xy + r_zy * r_zy - 2 * r_xy * r_zy * r_xz) / d
         ).otherwise(r_xy * r_xy)
@@ -338,7 +347,7 @@ def fit_table(
         if variance == "ols":
             resid = F.lit(1.0) - r2
             se = F.sqrt(resid * vif / dof_d)
-            t = F.when(resid > 0, beta / se).otherwise(
+            t = F.when(resid > EQUAL, beta / se).otherwise(
                 F.when(beta > 0, F.lit(float("inf"))).when(beta < 0, F.lit(float("-inf"))).otherwise(F.lit(float("nan")))
             )
         elif variance == "all_pairs":
@@ -407,6 +416,63 @@ def bonferroni(
     return df.withColumn(out, F.when(scaled.isNotNull(), F.least(scaled, F.lit(1.0))) if cap else scaled)
 
 
+def word_pairs(tokenized: DataFrame, words: DataFrame) -> DataFrame:
+    """``a, b, n``: how often two tokens follow each other, with NULL for any token outside ``words`` (column ``token``).
+
+    There are at most as many rows as pairs of words, whatever the number of different tokens.
+    """
+    pairs = F.transform(F.sequence(F.lit(0), F.size("tokens") - 2), lambda i: F.struct(F.get("tokens", i).alias("a"), F.get("tokens", i + 1).alias("b")))
+    found = tokenized.where(F.size("tokens") > 1).select(F.inline(pairs))
+    for side in ("a", "b"):
+        known = F.broadcast(words.select(F.col("token").alias(f"_{side}")))
+        found = found.join(known, F.col(side) == F.col(f"_{side}"), "left").drop(side).withColumnRenamed(f"_{side}", side)
+    return found.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
+
+
+def pair_tests(pairs: DataFrame) -> DataFrame:
+    """``a, b, n, expected, g2, p`` for the pairs of words in ``pairs`` (a, b, n; NULL is any other token).
+
+    ``expected`` is the number of such pairs if neighbours were independent, g2 the log-likelihood ratio of the
+    four-fold table, and p the chance of a larger excess. Pairs no more frequent than expected have p = 1.
+    """
+    total = pairs.agg(F.sum("n")).first()[0] or 0
+    first = pairs.groupBy("a").agg(F.sum("n").alias("r"))
+    second = pairs.groupBy("b").agg(F.sum("n").alias("c"))
+    n, r, c, every = F.col("n").cast("double"), F.col("r").cast("double"), F.col("c").cast("double"), F.lit(float(total))
+    cells = ((n, r * c), (r - n, r * (every - c)), (c - n, (every - r) * c), (every - r - c + n, (every - r) * (every - c)))
+    g2 = 2 * sum((F.when(seen > 0, seen * F.ln(seen * every / product)).otherwise(0.0) for seen, product in cells), F.lit(0.0))
+    tested = pairs.where(F.col("a").isNotNull() & F.col("b").isNotNull()).join(first, "a").join(second, "b")
+    tested = tested.select("a", "b", "n", (r * c / every).alias("expected"), F.greatest(g2, F.lit(0.0)).alias("g2"))
+    return tested.withColumn("p", F.when(F.col("n") > F.col("expected"), normal_upper_p(F.sqrt("g2"))).otherwise(1.0))
+
+
+def false_discovery(tests: DataFrame, m: int, p: str = "p", out: str = "q", stage=None) -> DataFrame:
+    """Add ``out``: the smallest share of false discoveries at which a test is still reported (step-up rule).
+
+    q = least m p' / (tests with p <= p') over all p' >= p, where ``m`` counts all tests; those missing from
+    ``tests`` must have p = 1. Equal p share one line. These are sorted into ranges, so that ranks and least
+    values are found within each range and then carried over, and no task sees all tests. ``stage(df, name)`` stores a table.
+    """
+    stage = stage or (lambda df, name: df.checkpoint())
+    levels = tests.where(F.col(p).isNotNull()).groupBy(F.col(p).alias("_p")).agg(F.count(F.lit(1)).alias("_n"))
+    levels = stage(levels.orderBy("_p").withColumn("_range", F.spark_partition_id()), "levels")
+
+    def carried(df: DataFrame, total: Column, over) -> DataFrame:
+        """Per range, ``total`` over all ranges before it (or behind it)."""
+        ranges = df.groupBy("_range").agg(total.alias("_t"))
+        return ranges.select("_range", over(F.col("_t")).alias("_carried"))
+
+    ahead = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    behind = Window.orderBy(F.desc("_range")).rowsBetween(Window.unboundedPreceding, -1)
+    up, down = Window.partitionBy("_range").orderBy("_p"), Window.partitionBy("_range").orderBy(F.desc("_p"))
+    before = carried(levels, F.sum("_n"), lambda t: F.coalesce(F.sum(t).over(ahead), F.lit(0)))
+    rank = F.sum("_n").over(up) + F.col("_carried")
+    ranked = stage(levels.join(before, "_range").select("_p", "_range", (F.lit(float(m)) * F.col("_p") / rank).alias("_q")), "ranked")
+    after = carried(ranked, F.min("_q"), lambda t: F.min(t).over(behind))
+    least = ranked.join(after, "_range").select("_p", F.least(F.min("_q").over(down), F.col("_carried"), F.lit(1.0)).alias(out))
+    return tests.join(stage(least, "q"), F.col(p) == F.col("_p"), "left").drop("_p")
+
+
 def extreme_effects(fits: DataFrame, k: int = 20) -> DataFrame:
     """``model, side, rank, word, beta, p_bonferroni``: the k largest and k smallest betas.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statloom.functions.text import review_tokens
 from statloom.operators import inference as inf
 from statloom.operators import ridge
 from statloom.operators import text as tx
@@ -13,6 +14,8 @@ from statloom.sources.reviews import parse_review_lines
 
 VOCABULARY_SIZE = 1000
 EXTREMES = 20
+PUNCTUATION = '.,!?;"'
+FALSE_DISCOVERIES = 0.05
 TEXT_FOLDS = 5
 TEXT_STRENGTH = 12_000  # reviews
 REPORTED_TESTS = 1000  # the fixed multiplier of p in the legacy, uncapped report form
@@ -107,6 +110,37 @@ def word_associations_by_year(spark: SparkSession, tables: str) -> DataFrame:
     return store(fits.select("year", "model", *FIT_COLUMNS), folder, "result")
 
 
+def word_associations_by_category(spark: SparkSession, tables: str) -> DataFrame:
+    """The association tests run separately in each product category, over the corpus-wide vocabulary.
+
+    Reviews of products without a category, or missing from the catalogue, form one group with a NULL category. Every
+    category has a row for each model and word; words that never occur there have no fit.
+    """
+    folder = output(spark, "word_associations_by_category")
+    # Within a struct, a NULL category is a group like any other.
+    catalogue = table(spark, tables, "products").select("asin", "category")
+    reviews = _reviews(spark, tables).join(catalogue, "asin", "left").withColumn("category", F.struct("category"))
+    base = inf.grouped_association_sums(
+        spark, reviews, "category", "review_id", "review_text", "overall", "verified", VOCABULARY_SIZE,
+        stage=lambda d: store(d, folder, "sums"), every_word=True,
+    )
+    fits = inf.fit_table(base, ["category", "word", "rank"], ("simple", "controlled"))
+    fits = inf.bonferroni(fits, "p", by=["category", "model"])
+    return store(fits.select("category.category", "model", *FIT_COLUMNS), folder, "result")
+
+
+def review_phrases(spark: SparkSession, tables: str) -> DataFrame:
+    """Pairs of common words that follow each other more often than chance, with false discoveries held to 5 %."""
+    folder = output(spark, "review_phrases")
+    texts = _reviews(spark, tables).where(F.col("review_text").isNotNull()).select(review_tokens("review_text").alias("tokens"))
+    counts = texts.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("n"))
+    words = store(tx.top_tokens(counts, VOCABULARY_SIZE).where(~F.col("token").isin(list(PUNCTUATION))), folder, "words")
+    tests = store(inf.pair_tests(store(inf.word_pairs(texts, words), folder, "pairs")), folder, "tests")
+    found = inf.false_discovery(tests, words.count() ** 2, stage=lambda d, name: store(d, folder, name))
+    smallest = F.when(F.col("q") < 1e-300, 0.0).otherwise(F.col("q"))
+    return found.where(F.col("q") <= FALSE_DISCOVERIES).select("a", "b", "n", "expected", "g2", smallest.alias("q"))
+
+
 def _vocabulary(tokenized: DataFrame) -> list[str]:
     """The commonest tokens over all reviews with text, at most VOCABULARY_SIZE."""
     counts = tokenized.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("n"))

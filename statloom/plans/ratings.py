@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statloom.operators import audience
 from statloom.operators import moments as mom
 from statloom.operators import recommend as rec
 from statloom.plans._io import log, output, store, table
@@ -209,3 +210,13 @@ def similar_products(spark: SparkSession, tables: str) -> DataFrame:
     pairs, looked_at = rec.similar_items(centred, USER, ITEM, MIN_SIMILARITY, stage=_stager(folder))
     log.info("similar_products: %d pairs of products looked at", looked_at)
     return pairs.withColumnsRenamed({"item_a": "asin_a", "item_b": "asin_b"})
+
+
+def category_audience_overlap(spark: SparkSession, tables: str) -> DataFrame:
+    """How many reviewers every two product categories share, from a stored summary of each category's reviewers.
+
+    Later reviews are added to the stored ``audiences`` with ``audience.add_summaries``.
+    """
+    known = table(spark, tables, "products").where(F.col("category").isNotNull())
+    reviews = table(spark, tables, "reviews").select(USER, ITEM).join(known, ITEM)
+    return audience.overlaps(store(audience.summaries(reviews, "category", USER), output(spark, "category_audience_overlap"), "audiences"), "category")

@@ -69,6 +69,8 @@ SCHEMAS: dict[str, T.StructType] = {
             T.StructField("std", T.DoubleType()),
         ]
     ),
+    # The product catalogue.
+    "products": T.StructType([T.StructField("asin", T.StringType()), T.StructField("category", T.StringType())]),
     # Products whose ratings are to be completed.
     "targets": T.StructType([T.StructField("asin", T.StringType())]),
 }
