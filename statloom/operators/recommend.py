@@ -413,3 +413,40 @@ def holdout_errors(
         F.sqrt(F.avg(err * err)).alias("rmse"),
         F.avg(F.abs(err)).alias("mae"),
     )
+
+
+def fair_scores(
+    ratings: DataFrame, user: str = "reviewer_id", item: str = "asin", penalty: float = 5.0, accuracy: float = 1e-7
+) -> DataFrame:
+    """``item, n, mean, adjusted``: each item's mean rating, and its mean corrected for how generous its users are.
+
+    Each item has a value a and each user a value b, so that the squared errors of (overall mean + a + b), plus
+    ``penalty`` times the sum of all squared values, are least; adjusted is the overall mean plus a. The users' values follow
+    from the items', so only those are searched for, by conjugate gradients. A step takes two joins and two
+    partial aggregates over the ratings. It ends when the equations' remaining error, over ``penalty``, bounds the error of
+    all values together by ``accuracy``; ratings of more items or users do not need more steps as such.
+    """
+    total = ratings.agg(F.avg("rating")).first()[0]
+    rows = ratings.select(F.col(item).alias("i"), F.col(user).alias("u"), (F.col("rating") - F.lit(total or 0.0)).alias("y"))
+    counts = rows.groupBy("u").agg((F.count(F.lit(1)) + penalty).alias("k"), F.sum("y").alias("t")).checkpoint()
+    rows = rows.join(counts, "u").checkpoint()
+    # Right-hand side: what an item's ratings exceed the mean by, less the share that their users account for.
+    items = rows.groupBy("i").agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("y"), F.sum(F.col("y") - F.col("t") / F.col("k")).alias("r"))
+    weight = F.col("n") + F.lit(penalty)
+    state = items.select("i", "n", "y", F.lit(0.0).alias("a"), "r", (F.col("r") / weight).alias("p")).checkpoint()
+
+    def size(df: DataFrame) -> tuple[float, float]:
+        found = df.agg(F.sum(F.col("r") * F.col("r")), F.sum(F.col("r") * F.col("r") / weight)).first()
+        return found[0] or 0.0, found[1] or 0.0
+
+    error, slope = size(state)
+    while error**0.5 > accuracy * penalty:
+        of_user = rows.join(state.select("i", "p"), "i").groupBy("u").agg((F.sum("p") / F.first("k")).alias("b"))
+        back = rows.join(of_user, "u").groupBy("i").agg(F.sum("b").alias("b"))
+        moved = state.join(back, "i").withColumn("q", weight * F.col("p") - F.col("b")).checkpoint()
+        step = slope / moved.agg(F.sum(F.col("p") * F.col("q"))).first()[0]
+        moved = moved.select("i", "n", "y", (F.col("a") + step * F.col("p")).alias("a"), (F.col("r") - step * F.col("q")).alias("r"), "p")
+        error, following = size(moved)
+        state = moved.withColumn("p", F.col("r") / weight + F.lit(following / slope) * F.col("p")).checkpoint()
+        slope = following
+    return state.select(F.col("i").alias(item), "n", (F.col("y") / F.col("n") + F.lit(total)).alias("mean"), (F.col("a") + F.lit(total)).alias("adjusted"))

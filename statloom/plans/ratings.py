@@ -220,3 +220,9 @@ def category_audience_overlap(spark: SparkSession, tables: str) -> DataFrame:
     known = table(spark, tables, "products").where(F.col("category").isNotNull())
     reviews = table(spark, tables, "reviews").select(USER, ITEM).join(known, ITEM)
     return audience.overlaps(store(audience.summaries(reviews, "category", USER), output(spark, "category_audience_overlap"), "audiences"), "category")
+
+
+def adjusted_product_ratings(spark: SparkSession, tables: str) -> DataFrame:
+    """Each product's mean rating, and that mean corrected for how generous or strict its own reviewers are."""
+    ratings = store(_latest(spark, tables).select(USER, ITEM, "rating"), output(spark, "adjusted_product_ratings"), "ratings")
+    return rec.fair_scores(ratings, USER, ITEM)

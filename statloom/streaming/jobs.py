@@ -23,6 +23,7 @@ from statloom.sources.transactions import parse_transaction_lines
 from statloom.streaming import queries as sq
 
 DEFAULT_FRACTION = 0.01
+WINDOW_DAYS = 7
 
 
 # Files taken per micro-batch: a large backlog is worked off in bounded batches.
@@ -93,10 +94,16 @@ def stream_sample_stats_first(spark: SparkSession, tables: str, fraction: float
     """Running count, mean and population std of each sampled customer's first amount."""
     out = run_dir(spark, "stream_sample_stats_first")
     src = hash_sample(_stream(spark, tables, "transactions"), "user_id", fraction)
-    order = ["txn_time", "txn_id"]
-    _run(sq.first_row_moments_stream(src, "user_id", order, "amount", f"{out}/first", f"{out}/sink", f"{out}/checkpoint"))
-    schema = T.StructType([T.StructField("keys", T.LongType()), *_moments_schema().fields])
-    return _latest_result(spark, f"{out}/sink", schema)
+    _run(sq.first_row_moments_stream(src, "user_id", ["txn_time", "txn_id"], "amount", f"{out}/sink", f"{out}/checkpoint"))
+    return sq.first_row_moments(spark, f"{out}/sink")
+
+
+def stream_sliding_sample_stats(spark: SparkSession, tables: str, fraction: float = DEFAULT_FRACTION) -> DataFrame:
+    """Statistics of the sampled customers' amounts for every 7 days that start at a midnight UTC."""
+    out = run_dir(spark, "stream_sliding_sample_stats")
+    src = hash_sample(_stream(spark, tables, "transactions"), "user_id", fraction)
+    _run(sq.daily_parts_stream(src, "user_id", "txn_time", "amount", out, f"{out}/checkpoint"))
+    return sq.sliding_moments(spark, out, WINDOW_DAYS)
 
 
 def stream_latest_ratings(spark: SparkSession, tables: str) -> DataFrame:

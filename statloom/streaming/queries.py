@@ -10,7 +10,9 @@
   exactly as a batch job would. Every ``compact_every`` batches the log is compacted into a
   snapshot, so resolving it reads one snapshot plus the batches since.
 * ``first_row_moments_stream``: statistics over each key's first row, kept exact when an
-  earlier row arrives late.
+  earlier row arrives late, with one row of state per key.
+* ``daily_parts_stream``: sums by day and key for statistics of sliding windows, with late rows in a table
+  of their own.
 * ``stream_text_lines``, ``stream_transaction_csv``, ``stream_review_json``: raw text, CSV
   and JSON-lines files read as streams and parsed with the batch parsers.
 * ``keyed_aggregate_stream``: a grouped streaming aggregate in update mode, kept as a keyed
@@ -28,10 +30,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from statloom.operators.moments import merge_moments, moments
 from statloom.operators.sampling import hash_sample
 from statloom.sources.reviews import parse_review_lines
 from statloom.sources.transactions import parse_transaction_lines
-from statloom.sources.sinks import append_batch, compact_keyed, pick_per_key, read_keyed
+from statloom.sources.sinks import append_batch, compact_keyed, pick_per_key, read_batches
 from statloom.sources.tables import SCHEMAS
 
 
@@ -140,36 +143,99 @@ def _upserter(schema: T.StructType, keys: list[str], order: list[str], sink: str
     return upsert
 
 
+FIRST_ROW_SUMS = T.StructType([T.StructField("keys", T.LongType()), T.StructField("n", T.LongType()), T.StructField("total", T.DoubleType()), T.StructField("squares", T.DoubleType())])
+
+
 def first_row_moments_stream(
-    stream: DataFrame,
-    key: str,
-    order: Sequence[str],
-    value: str,
-    rows_sink: str,
-    sink: str,
-    checkpoint: str,
-    trigger: dict | None = None,
-    compact_every: int | None = 50,
+    stream: DataFrame, key: str, order: Sequence[str], value: str, sink: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Running ``keys, n, mean, std`` of ``value`` over each key's first row, stored per batch.
+    """Sums over each key's first row, kept in a table of changes; ``first_row_moments`` adds them up.
 
-    The first rows are a keyed change log in ``rows_sink``. A row that arrives late but sorts
-    before its key's earlier choice replaces it, so every batch takes the statistics anew from
-    the chosen rows (one per key).
+    The state holds one row per key, the first so far by ``order`` (times or whole numbers). A row that arrives
+    late but sorts before it replaces it, and emits a correction: what the new row adds, less what the old one
+    did. Each micro-batch stores the sum of its corrections as one row, so no batch reads what earlier ones wrote.
     """
-    keys, order, schema = [key], list(order), stream.schema
-    upsert = _upserter(schema, keys, order, rows_sink, False, compact_every)
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch, batch_id)
-        first = read_keyed(batch.sparkSession, rows_sink, schema, keys, order, largest=False)
-        v = F.col(value)
-        stats = first.agg(
-            F.count(F.lit(1)).alias("keys"), F.count(v).alias("n"), F.avg(v).alias("mean"), F.stddev_pop(v).alias("std")
-        )
-        append_batch(stats, sink, batch_id)
-
-    return _writer(stream, checkpoint, trigger).foreachBatch(update).start()
+    places = [f"_o{i}" for i in range(len(order))]
+    whole = [F.unix_micros(c) if isinstance(stream.schema[c].dataType, T.TimestampType) else F.col(c).cast("long") for c in order]
+    v = F.col(value).cast("double")
+    rows = stream.select(F.col(key).alias("_key"), *(c.alias(p) for c, p in zip(whole, places, strict=True)), v.isNotNull().alias("_has"), F.coalesce(v, F.lit(0.0)).alias("_v"))
+    held = T.StructType([*(T.StructField(p, T.LongType()) for p in places), T.StructField("_has", T.BooleanType()), T.StructField("_v", T.DoubleType())])
+
+    def correct(_, frames, state):
+        import pandas as pd
+
+        old = tuple(state.get) if state.exists else None
+        rows = [next(f.sort_values(places)[held.names].itertuples(index=False, name=None)) for f in frames if len(f)]
+        first = min([*rows, *([old] if old else [])], key=lambda r: r[: len(places)])
+        if old is None or first[: len(places)] != old[: len(places)]:
+            state.update(first)
+            change = lambda r: (1, int(r[-2]), float(r[-1]), float(r[-1]) ** 2) if r else (0, 0, 0.0, 0.0)
+            yield pd.DataFrame([[a - b for a, b in zip(change(first), change(old), strict=True)]], columns=FIRST_ROW_SUMS.names)
+
+    changes = rows.groupBy("_key").applyInPandasWithState(correct, FIRST_ROW_SUMS, held, "update", "NoTimeout")
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        append_batch(batch.agg(*(F.sum(c).alias(c) for c in FIRST_ROW_SUMS.names)), sink, batch_id)
+
+    return _writer(changes, checkpoint, trigger, "update").foreachBatch(store).start()
+
+
+def first_row_moments(spark: SparkSession, sink: str) -> DataFrame:
+    """``keys, n, mean, std`` over each key's first row, from the changes of ``first_row_moments_stream``."""
+    total = read_batches(spark, sink, FIRST_ROW_SUMS).agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in FIRST_ROW_SUMS.names))
+    mean = F.try_divide(F.col("total"), F.col("n"))
+    spread = F.try_divide(F.col("squares"), F.col("n")) - mean * mean
+    return total.select("keys", "n", mean.alias("mean"), F.sqrt(F.greatest(spread, F.when(spread.isNotNull(), 0.0))).alias("std"))
+
+
+DAY_MICROS = 86_400_000_000
+DAY_PARTS = T.StructType(
+    [
+        T.StructField("day", T.LongType()),
+        T.StructField("key", T.StringType()),
+        T.StructField("n", T.LongType()),
+        T.StructField("mean", T.DoubleType()),
+        T.StructField("std", T.DoubleType()),
+    ]
+)
+LATE_ROWS = T.StructType([T.StructField("day", T.LongType()), T.StructField("key", T.StringType()), T.StructField("value", T.DoubleType())])
+CLOCK = T.StructType([T.StructField("latest", T.LongType())])
+
+
+def daily_parts_stream(
+    stream: DataFrame, key: str, time: str, value: str, folder: str, checkpoint: str, delay_days: int = 1, trigger: dict | None = None
+) -> StreamingQuery:
+    """Keeps what ``sliding_moments`` needs for windows of whole UTC days, in tables below ``folder``.
+
+    A day is closed once a row ``delay_days`` days past its end has been seen in an earlier micro-batch. Rows of open days
+    are summed up by day and key in ``days``; rows of closed days are kept as they are in ``late``. Nothing is held in
+    memory between batches, and a replayed batch replaces itself.
+    """
+    day = F.floor(F.unix_micros(time) / F.lit(DAY_MICROS)).cast("long")
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        seen = read_batches(spark, f"{folder}/clock", CLOCK).where(F.col("batch_id") < batch_id).agg(F.max("latest")).first()[0]
+        rows = batch.select(day.alias("day"), F.col(key).alias("key"), F.col(value).cast("double").alias("value")).persist()
+        try:
+            late = F.lit(False) if seen is None else F.col("day") < F.lit(seen - delay_days)
+            append_batch(rows.where(late), f"{folder}/late", batch_id)
+            append_batch(moments(rows.where(~late), "value", by=["day", "key"]), f"{folder}/days", batch_id)
+            append_batch(rows.agg(F.max("day").alias("latest")), f"{folder}/clock", batch_id)
+        finally:
+            rows.unpersist()
+
+    return _writer(stream, checkpoint, trigger).foreachBatch(store).start()
+
+
+def sliding_moments(spark: SparkSession, folder: str, days: int = 7) -> DataFrame:
+    """``window_start, keys, n, mean, std`` for every window of ``days`` UTC days that has a row, late rows included."""
+    late = moments(read_batches(spark, f"{folder}/late", LATE_ROWS), "value", by=["day", "key"])
+    parts = read_batches(spark, f"{folder}/days", DAY_PARTS).select(*DAY_PARTS.names).unionByName(late)
+    parts = parts.withColumn("window", F.explode(F.sequence(F.col("day") - (days - 1), F.col("day"))))
+    keys = parts.groupBy("window").agg(F.count_distinct("key").alias("keys"))
+    joined = keys.join(merge_moments(parts, ["window"]), "window")
+    return joined.select(F.timestamp_micros(F.col("window") * F.lit(DAY_MICROS)).alias("window_start"), "keys", "n", "mean", "std")
 
 
 def keyed_aggregate_stream(

@@ -496,7 +496,7 @@ def fit_word(x, y, z, model, variance="ols"):
         if rxy is None or rxz is None or rzy is None:
             return None, None, dof, None
         d = 1 - rxz * rxz
-        if d <= 0:
+        if d <= 1e-12:
             return None, None, dof, None
         beta = (rxy - rxz * rzy) / d
         r2 = (rxy * rxy + rzy * rzy - 2 * rxy * rzy * rxz) / d
@@ -510,7 +510,7 @@ def fit_word(x, y, z, model, variance="ols"):
         return None, None, dof, None
     if variance == "ols":
         resid = 1 - r2
-        t = beta / math.sqrt(resid * vif / dof) if resid > 0 else math.copysign(math.inf, beta)
+        t = beta / math.sqrt(resid * vif / dof) if resid > 1e-12 else math.copysign(math.inf, beta)
     else:
         t = beta / math.sqrt(n * (1 + r2) / dof)
     return beta, t, dof, t_pvalue(t, dof)
@@ -530,25 +530,35 @@ def word_associations(records, model="simple", match="token", variance="ols", k=
 
 def word_associations_by_year(folder, k=1000):
     """{(year, model, word): [n, beta, t, dof, p, p_bonferroni]} with a corpus-wide vocabulary."""
-    records = review_records(folder, with_year=True)
+    return grouped_associations(review_records(folder, with_year=True), "year", k)
+
+
+def word_associations_by_category(folder, k=1000):
+    """The same by product category, with a row for every word."""
+    category = {r["asin"]: r["category"] for r in rows(folder, "products")}
+    records = [rec | {"category": category.get(r["asin"])} for rec, r in zip(review_records(folder), rows(folder, "reviews"), strict=True)]
+    return grouped_associations(records, "category", k, every_word=True)
+
+
+def grouped_associations(records, by, k, every_word=False):
     vocab, _, _, _, _ = association_rows(records, k)
     out = {}
-    for year in sorted({r["year"] for r in records}):
-        part = [r for r in records if r["year"] == year]
+    for group in {r[by] for r in records}:
+        part = [r for r in records if r[by] == group]
         _, valid, xs, y, z = association_rows(part, k, vocab=vocab)
         if not valid:
             continue
         for model in ("simple", "controlled"):
             fits = {}
             for w in vocab:
-                if not np.any(xs[w] > 0):
+                if not every_word and not np.any(xs[w] > 0):
                     continue
                 beta, t, dof, p = fit_word(xs[w], y, z, model)
                 fits[w] = [len(valid), beta, t, dof, p]
             m = sum(1 for v in fits.values() if v[4] is not None)
             for w, v in fits.items():
                 v.append(None if v[4] is None else min(1.0, v[4] * m))
-                out[(year, model, w)] = v
+                out[(group, model, w)] = v
     return out
 
 

@@ -70,6 +70,14 @@ def test_word_associations_by_year(spark, tables):
     assert_keyed(got, want, "by_year", rel=1e-7, abs_=1e-10)
 
 
+def test_word_associations_by_category(spark, tables):
+    want = {k: tuple(v) for k, v in brute.word_associations_by_category(tables, k=60).items()}
+    got = keyed(associations.word_associations_by_category(spark, tables), 3)
+    assert len({k[0] for k in got}) * 2 * associations.VOCABULARY_SIZE == len(got)
+    fits = {k: got[k][:4] for k in want}
+    assert_keyed(fits, {k: v[:4] for k, v in want.items()}, "by_category", rel=1e-7, abs_=1e-9)
+
+
 def test_reference_variance(spark, tables):
     recs = brute.review_records(tables)
     want = {}

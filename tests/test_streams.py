@@ -2,7 +2,9 @@
 
 import os
 import tempfile
+from datetime import timedelta
 
+import brute
 import pyarrow.parquet as pq
 import pytest
 from compare import DATA, assert_keyed
@@ -91,18 +93,32 @@ def test_first_row_moments_stream(spark, src_tables):
 
     def start(s, w):
         src = smp.hash_sample(s, "user_id", 0.2)
-        order = ["txn_time", "txn_id"]
-        return sq.first_row_moments_stream(
-            src, "user_id", order, "amount", f"{w}/first", f"{w}/sink", f"{w}/ckpt", compact_every=3
-        )
+        return sq.first_row_moments_stream(src, "user_id", ["txn_time", "txn_id"], "amount", f"{w}/sink", f"{w}/ckpt")
 
     work = run_in_two_halves(spark, "transactions", start, src_tables)
-    schema = T.StructType.fromDDL("keys long, n long, mean double, std double")
-    got = read_last_batch(spark, f"{work}/sink", schema).drop("batch_id").collect()
+    got = sq.first_row_moments(spark, f"{work}/sink").collect()
     want = transactions.hash_sample_stats_first(spark, src_tables, 0.2).collect()
     assert_keyed({0: tuple(got[0])}, {0: tuple(want[0])}, "first rows")
 
 
+def test_sliding_windows(spark, src_tables):
+    """Rows that come after their day was closed are kept apart, and count all the same."""
+
+    def start(s, w):
+        return sq.daily_parts_stream(smp.hash_sample(s, "user_id", 0.2), "user_id", "txn_time", "amount", f"{w}/out", f"{w}/ckpt")
+
+    work = run_in_two_halves(spark, "transactions", start, src_tables)
+    assert read_batches(spark, f"{work}/out/late", sq.LATE_ROWS).count() > 0
+    windows = {}
+    for r in brute.txns(src_tables):
+        if brute.bucket(r["user_id"]) < 200_000:
+            day = r["txn_time"].replace(hour=0, minute=0, second=0, microsecond=0, tzinfo=None)
+            for back in range(7):
+                windows.setdefault(day - timedelta(days=back), []).append((r["user_id"], r["amount"]))
+    want = {w: (len({u for u, _ in rows}), *brute.pop_stats([a for _, a in rows if a is not None])) for w, rows in windows.items()}
+    assert_keyed({r[0].replace(tzinfo=None): tuple(r)[1:] for r in sq.sliding_moments(spark, f"{work}/out").collect()}, want, "windows")
+
+
 @pytest.mark.parametrize("compact_every", [None, 1])
 def test_first_seen_stream(spark, compact_every, src_tables):
     fraction = 0.2
