@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statloom.operators import audience
+from statloom.operators import audience, directions
 from statloom.operators import moments as mom
 from statloom.operators import recommend as rec
 from statloom.plans._io import log, output, store, table
@@ -21,6 +21,7 @@ from statloom.sources.reviews import parse_review_lines
 USER, ITEM = "reviewer_id", "asin"
 HOLDOUT_FRACTION = 0.2
 TOP_PRODUCTS = 5
+DIMENSIONS = 5
 MIN_SIMILARITY = 0.1
 
 
@@ -226,3 +227,9 @@ def adjusted_product_ratings(spark: SparkSession, tables: str) -> DataFrame:
     """Each product's mean rating, and that mean corrected for how generous or strict its own reviewers are."""
     ratings = store(_latest(spark, tables).select(USER, ITEM, "rating"), output(spark, "adjusted_product_ratings"), "ratings")
     return rec.fair_scores(ratings, USER, ITEM)
+
+
+def rating_dimensions(spark: SparkSession, tables: str) -> DataFrame:
+    """The five main dimensions of taste: leading directions of the centred product-by-reviewer matrix."""
+    cells = _staged_centred(spark, tables, "rating_dimensions").select(ITEM, USER, F.col("centered").alias("value"))
+    return directions.leading_directions(cells, ITEM, USER, DIMENSIONS)
