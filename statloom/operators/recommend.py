@@ -56,24 +56,6 @@ def latest_ratings(
     )
 
 
-def merge_latest(
-    table: DataFrame,
-    batch: DataFrame,
-    user: str = "reviewer_id",
-    item: str = "asin",
-    rating: str = "overall",
-    order: Sequence[str] = ("review_time", "review_id"),
-) -> DataFrame:
-    """Merge a batch of reviews into a latest-ratings table; merging it again changes nothing."""
-    incoming = batch.where(F.col(rating).isNotNull()).select(
-        F.col(user), F.col(item), F.col(rating).cast("double").alias("rating"), *order
-    )
-    both = table.select(user, item, "rating", *order).unionByName(incoming)
-    return pick_per_key(both, [user, item], list(order), largest=True).select(
-        user, item, "rating", *order
-    )
-
-
 def support_filter(
     ratings: DataFrame,
     user: str = "reviewer_id",

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from statloom.session import run_dir
 from statloom.sources.sinks import write_table
@@ -42,3 +44,14 @@ def store(df: DataFrame, folder: str, name: str, order_by: list[str] | None = No
     """Write ``df`` as table ``name`` in ``folder`` (sorted by ``order_by`` if given) and
     return the stored table."""
     return write_table(df, f"{folder}/{name}", order_by=order_by)
+
+
+def store_parsed(lines: DataFrame, parse: Callable[..., DataFrame], key: str, bad: str, folder: str) -> DataFrame:
+    """The ``lines`` parsed and stored as table ``parsed``; those flagged ``bad`` also, unchanged, as ``quarantine``.
+
+    Bad lines travel with their parsed rows, so the input is read once.
+    """
+    parsed = parse(lines, "line", key, keep=("line",))
+    stored = store(parsed.withColumn("line", F.when(F.col(bad), F.col("line"))), folder, "parsed")
+    store(stored.where(bad).select(key, "line"), folder, "quarantine")
+    return stored.drop("line")

@@ -9,7 +9,7 @@ from statloom.functions.text import review_tokens
 from statloom.operators import inference as inf
 from statloom.operators import ridge
 from statloom.operators import text as tx
-from statloom.plans._io import log, output, store, table
+from statloom.plans._io import log, output, store, store_parsed, table
 from statloom.sources.reviews import parse_review_lines
 
 VOCABULARY_SIZE = 1000
@@ -189,10 +189,8 @@ def ingest_review_json(spark: SparkSession, tables: str) -> DataFrame:
     Returns one row per line, malformed lines flagged with their six fields NULL.
     """
     folder = output(spark, "ingest_review_json")
-    lines = table(spark, tables, "review_lines")
-    parsed = store(parse_review_lines(lines, "line", "line_id"), folder, "parsed")
+    parsed = store_parsed(table(spark, tables, "review_lines"), parse_review_lines, "line_id", "malformed", folder)
     store(parsed.where(~F.col("malformed")).drop("malformed"), folder, "reviews")
-    store(lines.join(parsed.where(F.col("malformed")).select("line_id"), "line_id", "left_semi"), folder, "quarantine")
     return parsed
 
 
@@ -200,12 +198,8 @@ def feed_word_associations(spark: SparkSession, tables: str) -> DataFrame:
     """The association job from raw JSON lines: parse, set aside malformed lines, test
     every common word with and without control, write the result table."""
     folder = output(spark, "feed_word_associations")
-    lines = table(spark, tables, "review_lines")
-    parsed = store(parse_review_lines(lines, "line", "line_id"), folder, "parsed")
-    quarantine = store(
-        lines.join(parsed.where(F.col("malformed")).select("line_id"), "line_id", "left_semi"), folder, "quarantine"
-    )
-    log.info("feed_word_associations: %d malformed lines set aside", quarantine.count())
+    parsed = store_parsed(table(spark, tables, "review_lines"), parse_review_lines, "line_id", "malformed", folder)
+    log.info("feed_word_associations: %d malformed lines set aside", parsed.where("malformed").count())
     good = parsed.where(~F.col("malformed"))
     sums = _sums(spark, good, key="line_id", text="review_text")
     fits = _fits(sums, ("simple", "controlled"))

@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 from statloom.operators import audience, directions
 from statloom.operators import moments as mom
 from statloom.operators import recommend as rec
-from statloom.plans._io import log, output, store, table
+from statloom.plans._io import log, output, store, store_parsed, table
 from statloom.sources.reviews import parse_review_lines
+from statloom.sources.sinks import append_batch, compact_keyed, read_keyed
 
 USER, ITEM = "reviewer_id", "asin"
 HOLDOUT_FRACTION = 0.2
 TOP_PRODUCTS = 5
+COMPACT_EVERY = 50  # batches
 DIMENSIONS = 5
 MIN_SIMILARITY = 0.1
 
@@ -152,12 +154,8 @@ def complete_ratings_reference(spark: SparkSession, tables: str) -> DataFrame:
 def feed_complete_ratings(spark: SparkSession, tables: str) -> DataFrame:
     """Rating completion from raw JSON review lines, malformed lines set aside."""
     folder = output(spark, "feed_complete_ratings")
-    lines = table(spark, tables, "review_lines")
-    parsed = store(parse_review_lines(lines, "line", "line_id"), folder, "parsed")
-    quarantine = store(
-        lines.join(parsed.where(F.col("malformed")).select("line_id"), "line_id", "left_semi"), folder, "quarantine"
-    )
-    log.info("feed_complete_ratings: %d malformed lines set aside", quarantine.count())
+    parsed = store_parsed(table(spark, tables, "review_lines"), parse_review_lines, "line_id", "malformed", folder)
+    log.info("feed_complete_ratings: %d malformed lines set aside", parsed.where("malformed").count())
     usable = parsed.where(~F.col("malformed") & F.col(USER).isNotNull() & F.col(ITEM).isNotNull())
     latest = rec.latest_ratings(usable, USER, ITEM, "overall", ("review_time", "line_id"))
     scale = rec.rating_scale(usable.select(F.col("overall").alias("rating")))
@@ -184,24 +182,23 @@ def rating_holdout_rmse(spark: SparkSession, tables: str) -> DataFrame:
     return store(errors, folder, "errors")
 
 
-def upsert_latest(spark: SparkSession, batches: Sequence[DataFrame], folder: str | None = None) -> DataFrame:
+def upsert_latest(spark: SparkSession, batches: Sequence[DataFrame], folder: str | None = None, first: int = 0) -> DataFrame:
     """Merge batches of reviews, in the given order, into a keyed latest-ratings table.
 
-    Each merge keeps, per (reviewer, product), the rating with the largest (review_time,
-    review_id) and writes a new version ``vNNNN`` of the table in ``folder`` (a new run
-    folder by default), so every merge reads the stored previous version rather than the
-    lineage of all earlier merges. The result equals ``latest_ratings`` over all batches
-    whatever the split or order, and merging a batch again changes nothing.
+    The table in ``folder`` (a new run folder by default) is a log of changes: each batch adds only its own latest rating
+    of every (reviewer, product), under its number, counted from ``first``. Reading it keeps the rating with the largest
+    (review_time, review_id), so the result equals ``latest_ratings`` over all batches whatever the split or
+    order, and a batch that is merged again changes nothing. The log is compacted now and then.
     """
-    folder = folder or output(spark, "upsert_latest")
-    current = None
-    for version, batch in enumerate(batches, start=1):
-        if current is None:
-            current = store(rec.latest_ratings(batch.where(F.lit(False)), USER, ITEM), folder, "v0000")
-        current = store(rec.merge_latest(current, batch, USER, ITEM), folder, f"v{version:04d}")
-    if current is None:
+    if not batches:
         raise ValueError("no batches to merge")
-    return current
+    folder, keys, order = folder or output(spark, "upsert_latest"), [USER, ITEM], ["review_time", "review_id"]
+    for number, batch in enumerate(batches, start=first):
+        latest = rec.latest_ratings(batch, USER, ITEM, "overall", order)
+        append_batch(latest, folder, number)
+        if (number + 1) % COMPACT_EVERY == 0:
+            compact_keyed(spark, folder, latest.schema, keys, order, upto=number)
+    return read_keyed(spark, folder, latest.schema, keys, order)
 
 
 def similar_products(spark: SparkSession, tables: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from statloom.operators import moments as mom
 from statloom.operators import sampling as smp
-from statloom.plans._io import log, output, store, table
+from statloom.plans._io import log, output, store, store_parsed, table
 from statloom.sources.transactions import parse_transaction_lines
 
 DEFAULT_FRACTION = 0.01
@@ -132,11 +132,8 @@ def ingest_transaction_csv(spark: SparkSession, tables: str) -> DataFrame:
     and bad counts.
     """
     folder = output(spark, "ingest_transaction_csv")
-    lines = table(spark, tables, "txn_lines")
-    parsed = parse_transaction_lines(lines, "line", "line_no")
-    stored = store(parsed, folder, "parsed")
+    stored = store_parsed(table(spark, tables, "txn_lines"), parse_transaction_lines, "line_no", "bad", folder)
     store(stored.where(~F.col("bad")).drop("bad"), folder, "transactions")
-    store(lines.join(stored.where(F.col("bad")).select("line_no"), "line_no", "left_semi"), folder, "quarantine")
     counts = stored.groupBy().agg(
         F.count(F.lit(1)).alias("lines"), F.count_if(F.col("bad")).alias("bad")
     ).first()
@@ -150,9 +147,7 @@ def csv_sample_stats(spark: SparkSession, tables: str) -> DataFrame:
     Bad lines are counted and set aside as a quarantine table first.
     """
     folder = output(spark, "csv_sample_stats")
-    lines = table(spark, tables, "txn_lines")
-    parsed = store(parse_transaction_lines(lines, "line", "line_no"), folder, "parsed")
-    store(lines.join(parsed.where(F.col("bad")).select("line_no"), "line_no", "left_semi"), folder, "quarantine")
+    parsed = store_parsed(table(spark, tables, "txn_lines"), parse_transaction_lines, "line_no", "bad", folder)
     log.info("csv_sample_stats: %d bad lines set aside", parsed.where(F.col("bad")).count())
     good = parsed.where(~F.col("bad"))
     return smp.sampler_stats(good, SWEEP_FRACTIONS, "user_id", "amount")

@@ -271,11 +271,10 @@ def review_ingest_stream(
     """Parse JSON review lines per micro-batch into typed reviews and a quarantine table."""
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_review_lines(batch, "line", "line_id").persist()
+        parsed = parse_review_lines(batch, "line", "line_id", keep=("line",)).persist()
         try:
-            append_batch(parsed.where(~F.col("malformed")).drop("malformed"), reviews_sink, batch_id)
-            bad = batch.join(parsed.where(F.col("malformed")).select("line_id"), "line_id", "left_semi")
-            append_batch(bad, quarantine_sink, batch_id)
+            append_batch(parsed.where(~F.col("malformed")).drop("malformed", "line"), reviews_sink, batch_id)
+            append_batch(parsed.where("malformed").select("line_id", "line"), quarantine_sink, batch_id)
         finally:
             parsed.unpersist()
 
