@@ -4,12 +4,8 @@ Every letter has a random vector of +1 and -1. A run of three letters is the pro
 vectors, each shifted by its place; a text is the sum over its runs, and a language the sum over
 its texts. A text gets the language whose vector has the largest cosine with its own.
 
-The inner product of a text and a language is the sum of its runs' products with the language's
-vector, which are computed once per language. The length of a text's vector follows from its run
-counts, since the vectors of different runs are as good as orthogonal; it scales the score and does
-not change which language is closest.
-
-Profiles are learned from a bounded sample of documents; every document is compared as a whole.
+Profiles are learned from a bounded number of documents of each language, however rare it is; every document is
+compared as a whole. Equal texts get equal results. Of rows that share an id, all are learned from.
 A text that is null or has no letter is ``und`` with score 0.
 """
 
@@ -22,12 +18,13 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
 WIDTH = 512
-SAMPLE = 4000
+#: Documents of each language that are learned from.
+SAMPLE = 1000
 BLOCK = 1 << 17
 LETTERS = 64
 _BEYOND = 0x33480  # no letters are defined from here on
@@ -57,6 +54,14 @@ def run_vectors(runs: np.ndarray) -> np.ndarray:
     return first[runs // LETTERS**2] * second[runs // LETTERS % LETTERS] * third[runs % LETTERS]
 
 
+def bundle(runs: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The weighted sum of the runs' vectors, a few thousand at a time."""
+    out = np.zeros(WIDTH)
+    for i in range(0, len(runs), 4096):
+        out += weights[i : i + 4096].astype(np.float32) @ run_vectors(runs[i : i + 4096]).astype(np.float32)
+    return out
+
+
 def runs_in(parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Part and number of every run of three in the parts; a word's edge counts as a letter beside it."""
     points = np.frombuffer("".join(f" {p} " for p in parts).encode("utf-32-le", "surrogatepass"), "<u4")
@@ -89,34 +94,36 @@ def histograms(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.nd
 
 @dataclass
 class Profiles:
-    """Languages, in order, and per run its product with each language's vector of length 1."""
+    """Languages, in order, and each one's vector of length 1 as a column."""
 
     languages: list[str]
-    products: np.ndarray
+    vectors: np.ndarray
 
     def identify(self, text: Column) -> Column:
-        """Struct (lang, score): the closest language and its cosine, from 0 to 1."""
-        languages, products = np.array([*self.languages, UNKNOWN], object), self.products
+        """Struct (lang, score): the closest language and its cosine, from 0 to 1. Of equally close ones the first in order counts."""
+        languages, vectors = [*self.languages, UNKNOWN], self.vectors
 
         @F.arrow_udf("lang string, score double")
         def closest(texts: pa.Array) -> pa.Array:
-            best, score = np.full(len(texts), len(languages) - 1), np.zeros(len(texts))
-            for row, run, n in histograms([t or "" for t in texts.to_pylist()]) if products.size else ():
-                if len(row):
-                    starts = np.flatnonzero(np.diff(row, prepend=-1))
-                    inner = np.add.reduceat(products[run] * n[:, None], starts, axis=0)
-                    length = np.sqrt(WIDTH * np.add.reduceat(n.astype(np.float64) ** 2, starts))
-                    best[row[starts]] = inner.argmax(axis=1)
-                    score[row[starts]] = np.clip(inner.max(axis=1) / length, 0, 1)
-            return pa.StructArray.from_arrays([pa.array(languages[best], pa.string()), pa.array(score)], ["lang", "score"])
+            best, score = [UNKNOWN] * len(texts), np.zeros(len(texts))
+            for row, run, n in histograms([t or "" for t in texts.to_pylist()]) if vectors.size else ():
+                edges = [*np.flatnonzero(np.diff(row, prepend=-1)), len(row)]
+                for a, b in zip(edges, edges[1:]):
+                    own = bundle(run[a:b], n[a:b])
+                    cosine = own @ vectors / max(np.linalg.norm(own), 1e-9)
+                    best[row[a]], score[row[a]] = languages[cosine.argmax()], np.clip(cosine.max(), 0, 1)
+            return pa.StructArray.from_arrays([pa.array(best, pa.string()), pa.array(score)], ["lang", "score"])
 
         return closest(text)
 
 
 def learn(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", sample: int = SAMPLE) -> Profiles:
-    """Profiles from at most ``sample`` documents with a language, chosen by a hash of their id."""
+    """Profiles from at most ``sample`` documents of each language, chosen by a hash of their id."""
     known = docs.where(F.col(lang_col).isNotNull() & F.col(id_col).isNotNull())
-    chosen = known.select(F.col(id_col).alias("__id")).distinct().orderBy(F.xxhash64("__id"), "__id").limit(sample)
+    ids = known.select(F.col(id_col).alias("__id"), F.col(lang_col).alias("__lang")).distinct()
+    # Spark keeps the first few of each language in every task before it shuffles them.
+    order = Window.partitionBy("__lang").orderBy(F.xxhash64("__id"), "__id")
+    chosen = ids.withColumn("__n", F.row_number().over(order)).where(F.col("__n") <= sample).drop("__n")
 
     @F.arrow_udf("array<struct<run:int,share:double>>")
     def runs(texts: pa.Array) -> pa.Array:
@@ -127,15 +134,12 @@ def learn(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
                 out[r].append({"run": x, "share": share})
         return pa.array(out, pa.list_(pa.struct([("run", pa.int32()), ("share", pa.float64())])))
 
-    texts = known.join(F.broadcast(chosen), F.col(id_col) == F.col("__id")).select(F.col(lang_col).alias("lang"), F.explode(runs(F.col(text_col))).alias("r"))
+    texts = known.join(chosen, (F.col(id_col) == F.col("__id")) & (F.col(lang_col) == F.col("__lang"))).select(F.col(lang_col).alias("lang"), F.explode(runs(F.col(text_col))).alias("r"))
     found = texts.groupBy("lang", "r.run").agg(F.sum("r.share").alias("share")).toArrow().sort_by([("lang", "ascending"), ("run", "ascending")])
     languages = sorted(set(found["lang"].to_pylist()))
-    every, products = np.arange(LETTERS**3), np.zeros((LETTERS**3, len(languages)), np.float32)
+    vectors = np.zeros((WIDTH, len(languages)))
     for k, language in enumerate(languages):
         own = found.filter(pc.equal(found["lang"], language))
-        run, share = own["run"].to_numpy(), own["share"].to_numpy()
-        vector = sum(share[i : i + 8192] @ run_vectors(run[i : i + 8192]) for i in range(0, len(run), 8192))
-        vector = (vector / max(np.linalg.norm(vector), 1e-9)).astype(np.float32)
-        for i in range(0, len(every), 8192):
-            products[i : i + 8192, k] = run_vectors(every[i : i + 8192]).astype(np.float32) @ vector
-    return Profiles(languages, products)
+        vector = bundle(own["run"].to_numpy(), own["share"].to_numpy())
+        vectors[:, k] = vector / max(np.linalg.norm(vector), 1e-9)
+    return Profiles(languages, vectors)

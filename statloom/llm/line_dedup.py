@@ -4,7 +4,11 @@ A *reference* says that a document holds a line, compared without case (A-Z) and
 space. Lines that enough documents hold are boilerplate: they stay only in the document with the
 largest id. References are exact rows, so a deleted document takes its own away and a line that
 falls below the limit comes back. Sharded cuckoo filters of the frequent lines stand in front of
-the exact table: a line that no filter knows needs no lookup, a hit is always verified.
+the exact table: a line that no filter knows needs no lookup, a hit is always verified. The filters are broadcast in
+groups of bounded size.
+
+To keep a corpus up to date, store its references. :func:`update_references` applies added and deleted documents to them,
+:func:`dropped_lines` works on the result, and :func:`changed` names the documents whose text has to be written anew.
 
 Null and empty texts are one empty line. Rows with the same id count as separate holders of a line
 but lose the same lines. Rows without an id never hold the kept copy unless no holder has an id.
@@ -12,21 +16,25 @@ but lose the same lines. Rows without an id never hold the kept copy unless no h
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statloom.llm.texts import utf8
+from statloom.session import run_dir
 
 MIN_CHARS = 20
 MIN_DOCS = 3
-#: Frequent lines whose filters are broadcast (about 3 bytes each); beyond it every line is looked up in the exact table.
-MAX_FILTERED = 20_000_000
+#: Frequent lines behind one filter, about 3 bytes each.
 SHARD_LINES = 200_000
+#: Filters that are broadcast at a time.
+GROUP = 100
 SLOTS = 4
 
 
@@ -122,33 +130,48 @@ def _shard_column(line: str, shards: int) -> Column:
     return F.shiftright(head * shards, 16).alias("shard")
 
 
-def references(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", filters: dict[int, bytes] | None = None, shards: int = 0, min_chars: int = MIN_CHARS) -> DataFrame:
-    """One row (doc_id, line) for each distinct line key of each document.
-
-    With ``filters``, only lines that the filters may hold.
-    """
-    known = docs.sparkSession.sparkContext.broadcast(filters) if filters is not None else None
+def references(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = MIN_CHARS) -> DataFrame:
+    """One row (doc_id, line) for each distinct line key of each document."""
 
     @F.arrow_udf("array<binary>")
     def keys(texts: pa.Array) -> pa.Array:
         found = [list({k for line in t.split(b"\n") if (k := line_key(line, min_chars))}) for t in utf8(texts)]
-        if known is not None and any(found):
-            words = as_words([k for ks in found for k in ks])
-            shard, hit = shard_of(words, shards), np.zeros(len(words), bool)
-            for s in np.unique(shard):
-                if s in known.value:
-                    own = shard == s
-                    hit[own] = CuckooFilter.from_bytes(known.value[s]).contains(words[own])
-            held = iter(hit.tolist())
-            found = [[k for k in ks if next(held)] for ks in found]
         return pa.array(found, pa.list_(pa.binary()))
 
     return docs.select(F.col(id_col).alias("doc_id"), F.explode(keys(F.col(text_col))).alias("line"))
 
 
-def live_references(added: DataFrame, deleted: DataFrame) -> DataFrame:
-    """References of ``added`` documents without those of ``deleted`` ones (ids are never reused)."""
-    return added.join(deleted.select("doc_id", "line").distinct(), ["doc_id", "line"], "left_anti")
+def may_hold(filters: Broadcast, shards: int) -> Callable[[str], Column]:
+    """Whether one of the filters (bytes by shard) may hold a line key."""
+    held: dict[int, CuckooFilter] = {}
+
+    @F.arrow_udf("boolean")
+    def known(lines: pa.Array) -> pa.Array:
+        if not held:
+            held.update((s, CuckooFilter.from_bytes(f)) for s, f in filters.value.items())
+        words = as_words(lines.to_pylist())
+        shard, hit = shard_of(words, shards), np.zeros(len(words), bool)
+        for s in np.unique(shard):
+            if s in held:
+                own = shard == s
+                hit[own] = held[s].contains(words[own])
+        return pa.array(hit)
+
+    return known
+
+
+def update_references(refs: DataFrame, added: DataFrame, deleted: DataFrame) -> DataFrame:
+    """Stored references with those of ``added`` documents, and without the documents whose doc_id is in ``deleted``.
+
+    A changed document is deleted and added.
+    """
+    return refs.join(deleted.select("doc_id").distinct(), "doc_id", "left_anti").unionByName(added)
+
+
+def changed(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Ids of documents that lose other lines than before, from both results of :func:`dropped_lines`."""
+    old, new = (df.select("doc_id", F.array_sort("dropped").alias(name)) for df, name in ((before, "old"), (after, "new")))
+    return old.join(new, "doc_id", "full").where(~F.col("old").eqNullSafe(F.col("new"))).select("doc_id")
 
 
 def frequent_lines(refs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
@@ -193,15 +216,24 @@ def update_filters(filters: DataFrame, before: DataFrame, after: DataFrame, shar
     return filters.groupBy("shard").cogroup(changes.groupBy("shard")).applyInArrow(update, "shard long, filter binary")
 
 
-def dropped_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_docs: int = MIN_DOCS, min_chars: int = MIN_CHARS) -> DataFrame:
-    """Per document that loses lines: ``doc_id`` and the keys of those lines (``dropped``)."""
+def dropped_lines(refs: DataFrame, min_docs: int = MIN_DOCS, filters: DataFrame | None = None, shards: int = 0) -> DataFrame:
+    """Per document that loses lines: ``doc_id`` and the keys of those lines (``dropped``). ``refs`` must be stored.
+
+    ``filters``, for ``shards`` shards, are stored ones that :func:`update_filters` has brought up to date; without them new ones are built.
+    """
+    spark, folder = refs.sparkSession, run_dir(refs.sparkSession, "lines")
     # Stored once: the exact table is small beside the texts, and a join with a stored table can be split at hot lines.
-    frequent = frequent_lines(references(docs, id_col, text_col, min_chars=min_chars), min_docs).checkpoint()
-    n = frequent.count()
-    filters, shards = None, max(1, -(-n // SHARD_LINES))
-    if n <= MAX_FILTERED:
-        filters = {r["shard"]: bytes(r["filter"]) for r in build_filters(frequent, shards).toLocalIterator()}
-    hits = references(docs, id_col, text_col, filters, shards, min_chars).join(frequent, "line")
+    frequent_lines(refs, min_docs).write.parquet(f"{folder}/frequent")
+    frequent = spark.read.parquet(f"{folder}/frequent")
+    if filters is None:
+        shards = max(1, -(-frequent.count() // SHARD_LINES))
+        build_filters(frequent, shards).write.parquet(f"{folder}/filters")
+        filters = spark.read.schema("shard long, filter binary").parquet(f"{folder}/filters")
+    for first in range(0, shards, GROUP):
+        group = filters.where(F.col("shard").between(first, first + GROUP - 1)).toLocalIterator()
+        known = may_hold(spark.sparkContext.broadcast({r["shard"]: bytes(r["filter"]) for r in group}), shards)
+        refs.where(known("line")).join(frequent, "line").write.parquet(f"{folder}/hits/{first}")
+    hits = spark.read.parquet(*(f"{folder}/hits/{first}" for first in range(0, shards, GROUP)))
     lost = hits.where(F.col("keeper").isNotNull() & ~F.col("doc_id").eqNullSafe(F.col("keeper")))
     return lost.groupBy("doc_id").agg(F.collect_set("line").alias("dropped"))
 
@@ -228,11 +260,12 @@ def remove_lines(text: Column, dropped: Column, min_chars: int = MIN_CHARS) -> C
     return rewrite(text, dropped)
 
 
-def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_docs: int = MIN_DOCS, min_chars: int = MIN_CHARS) -> DataFrame:
-    """All rows and columns of ``docs`` with a struct ``lines`` (text, n_lines, n_dropped) added.
+def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_docs: int = MIN_DOCS, min_chars: int = MIN_CHARS, out: str = "lines") -> DataFrame:
+    """All rows and columns of ``docs`` with a struct ``out`` (text, n_lines, n_dropped) added.
 
     The struct replaces a column of that name, if there is one.
     """
-    lost = dropped_lines(docs, id_col, text_col, min_docs, min_chars).select(F.col("doc_id").alias("__id"), F.col("dropped").alias("__dropped"))
+    refs = references(docs, id_col, text_col, min_chars).checkpoint()
+    lost = dropped_lines(refs, min_docs).select(F.col("doc_id").alias("__id"), F.col("dropped").alias("__dropped"))
     joined = docs.join(lost.hint("shuffle_hash"), F.col(id_col).eqNullSafe(F.col("__id")), "left")
-    return joined.withColumn("lines", remove_lines(F.col(text_col), F.col("__dropped"), min_chars)).drop("__id", "__dropped")
+    return joined.withColumn(out, remove_lines(F.col(text_col), F.col("__dropped"), min_chars)).drop("__id", "__dropped")

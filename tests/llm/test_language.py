@@ -23,16 +23,23 @@ def test_held_out_accuracy(documents, stored, spark):
     assert len(held_out) > 40 and np.mean(held_out) > 0.98
 
 
+def built(text):
+    """A text's vector, letter by letter."""
+    letters, vectors = language.letter_table(), language.letter_vectors()
+    padded = [0, *(letters[ord(c)] for c in text), 0]
+    return sum((vectors[0][a] * vectors[1][b] * vectors[2][c]).astype(float) for a, b, c in zip(padded, padded[1:], padded[2:]) if b)
+
+
 def test_score_is_the_cosine_of_the_built_vectors(documents):
-    docs = documents(["the cat and the dog sat there", "der hund und die katze", "the dog"])
-    profiles = language.learn(docs)
-    rows, runs, n = next(language.histograms(["the dog ate the cat"]))
-    own = n @ language.run_vectors(runs).astype(float)
-    every = [language.run_vectors(r).astype(float).T @ k for _, r, k in [next(language.histograms([t["text"]])) for t in docs.collect()]]
-    total = sum(v / np.sqrt((language.WIDTH * (k**2).sum())) for v, (_, _, k) in zip(every, [next(language.histograms([t["text"]])) for t in docs.collect()]))
-    cosine = own @ total / np.linalg.norm(own) / np.linalg.norm(total)
-    score = docs.limit(1).select(profiles.identify(F.lit("the dog ate the cat"))["score"]).first()[0]
-    assert abs(score - cosine) < 0.12
+    docs = documents(["the cat and the dog sat there"])
+    score = docs.select(language.learn(docs).identify(F.lit("the dog ate the cat, twice"))["score"]).first()[0]
+    a, b = built("the dog ate the cat, twice"), built("the cat and the dog sat there")
+    assert abs(score - a @ b / np.linalg.norm(a) / np.linalg.norm(b)) < 1e-5
+
+
+def test_a_rare_language_is_learned(documents):
+    docs = documents(["ka lo mi"] * 60 + ["strung unche"]).withColumn("lang", F.when(F.col("doc_id") < 60, "aa").otherwise("bb"))
+    assert language.learn(docs, sample=3).languages == ["aa", "bb"]
 
 
 def test_nothing_to_learn_from(documents):

@@ -42,11 +42,33 @@ def test_lines_equal_brute_force(documents, stored, spark):
     assert {tuple(r) for r in got.collect()} == set(brute(rows))
 
 
-def test_without_filters_the_exact_table_decides_alike(documents, monkeypatch):
+def test_many_groups_of_filters_decide_alike(documents, monkeypatch):
     docs = documents(made_up_rows())
-    filtered = {tuple(r["lines"]) for r in line_dedup.dedup_lines(docs).collect()}
-    monkeypatch.setattr(line_dedup, "MAX_FILTERED", -1)
-    assert {tuple(r["lines"]) for r in line_dedup.dedup_lines(docs).collect()} == filtered
+    whole = {tuple(r["lines"]) for r in line_dedup.dedup_lines(docs).collect()}
+    monkeypatch.setattr(line_dedup, "SHARD_LINES", 1)
+    monkeypatch.setattr(line_dedup, "GROUP", 2)
+    assert {tuple(r["lines"]) for r in line_dedup.dedup_lines(docs).collect()} == whole
+
+
+def test_only_changed_documents_are_written_anew(documents):
+    """Documents come and go; updating stored results equals starting again."""
+    rows = made_up_rows()
+    first, later = [r for r in rows if r[0] % 4], [r for r in rows if r[0] % 4 == 0]
+    gone = [r for r in first if r[0] in (3, 5, 17)]
+    left = [r for r in first if r not in gone] + later
+    dropped = lambda df: {r["doc_id"]: set(r["dropped"]) for r in df.collect()}
+
+    refs = line_dedup.references(documents(first)).checkpoint()
+    before = line_dedup.dropped_lines(refs).checkpoint()
+    filters = line_dedup.build_filters(line_dedup.frequent_lines(refs), 2)
+    new = line_dedup.update_references(refs, line_dedup.references(documents(later)), documents(gone)).checkpoint()
+    filters = line_dedup.update_filters(filters, line_dedup.frequent_lines(refs), line_dedup.frequent_lines(new), 2)
+    after = line_dedup.dropped_lines(new, filters=filters, shards=2).checkpoint()
+
+    again = line_dedup.dropped_lines(line_dedup.references(documents(left)).checkpoint())
+    assert dropped(after) == dropped(again)
+    old, now = dropped(before), dropped(after)
+    assert {r["doc_id"] for r in line_dedup.changed(before, after).collect()} == {i for i in old.keys() | now.keys() if old.get(i) != now.get(i)}
 
 
 def test_cuckoo_filter_holds_what_is_inserted_and_not_deleted():
@@ -63,7 +85,7 @@ def test_deleting_a_document_brings_its_lines_back(documents):
     docs = documents([f"{LONG}\n{i}" for i in range(3)] + [f"another line that is long\n{i}" for i in range(4)])
     refs = line_dedup.references(docs)
     before = line_dedup.frequent_lines(refs)
-    after = line_dedup.frequent_lines(line_dedup.live_references(refs, line_dedup.references(docs.where("doc_id in (1, 6)"))))
+    after = line_dedup.frequent_lines(line_dedup.update_references(refs, refs.where("false"), docs.where("doc_id in (1, 6)")))
     assert sorted((r["n_docs"], r["keeper"]) for r in before.collect()) == [(3, 2), (4, 6)]
     assert [(r["n_docs"], r["keeper"]) for r in after.collect()] == [(3, 5)]
     filters = line_dedup.update_filters(line_dedup.build_filters(before, 2), before, after, 2).collect()
