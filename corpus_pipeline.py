@@ -22,9 +22,10 @@ def good_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents without boilerplate lines; ``n_chars`` follows the shorter text. A null text stays null."""
-    lines = line_dedup.dedup_lines(docs)
-    changed = F.col("lines.n_dropped") > 0
-    return lines.select(*(F.when(changed, {"text": F.col("lines.text"), "n_chars": F.char_length("lines.text").cast("long")}[c]).otherwise(F.col(c)).alias(c) if c in ("text", "n_chars") else F.col(c) for c in docs.columns))
+    lines = line_dedup.dedup_lines(docs, out="__lines")
+    new = {"text": F.col("__lines.text"), "n_chars": F.char_length("__lines.text").cast("long")}
+    changed = F.col("__lines.n_dropped") > 0
+    return lines.select(*(F.when(changed, new[c]).otherwise(F.col(c)).alias(c) if c in new else F.col(c) for c in docs.columns))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
