@@ -121,9 +121,13 @@ def learn(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     """Profiles from at most ``sample`` documents of each language, chosen by a hash of their id."""
     known = docs.where(F.col(lang_col).isNotNull() & F.col(id_col).isNotNull())
     ids = known.select(F.col(id_col).alias("__id"), F.col(lang_col).alias("__lang")).distinct()
-    # Spark keeps the first few of each language in every task before it shuffles them.
-    order = Window.partitionBy("__lang").orderBy(F.xxhash64("__id"), "__id")
-    chosen = ids.withColumn("__n", F.row_number().over(order)).where(F.col("__n") <= sample).drop("__n")
+    # Of a frequent language only the ids with small hashes are ranked, some times as many as are wanted.
+    size = F.broadcast(known.groupBy(F.col(lang_col).alias("__lang")).count())
+    place = F.pmod(F.xxhash64("__id"), F.lit(1 << 40))
+    near = ids.join(size, "__lang").where(place * F.col("count") <= F.lit(float(4 * sample << 40)))
+    order = Window.partitionBy("__lang").orderBy(place, "__id")
+    # At most ``sample`` ids of each language, which fit wherever the languages' profiles do.
+    chosen = F.broadcast(near.withColumn("__n", F.row_number().over(order)).where(F.col("__n") <= sample).select("__id", "__lang"))
 
     @F.arrow_udf("array<struct<run:int,share:double>>")
     def runs(texts: pa.Array) -> pa.Array:
