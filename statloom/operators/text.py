@@ -42,9 +42,14 @@ def token_sequence(df: DataFrame, key: str = "review_id", text: str = "review_te
     return df.select(F.col(key), F.posexplode(review_tokens(text)).alias("pos", "token"))
 
 
-def token_count(df: DataFrame, text: str = "review_text") -> DataFrame:
-    """``token, n``: occurrences (not documents) of every review token over non-null texts."""
+def token_count(df: DataFrame, text: str = "review_text", only: DataFrame | None = None) -> DataFrame:
+    """``token, n``: occurrences (not documents) of every review token over non-null texts.
+
+    ``only`` (column ``token``) restricts the result to its tokens.
+    """
     tokens = df.where(F.col(text).isNotNull()).select(F.explode(review_tokens(text)).alias("token"))
+    if only is not None:
+        tokens = tokens.join(only, "token", "left_semi")
     return tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n"))
 
 

@@ -114,16 +114,18 @@ def _only_missing(error: AnalysisException) -> None:
         raise error
 
 
-def read_last_batch(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
+def read_last_batch(spark: SparkSession, table_dir: str, schema: T.StructType, before: int | None = None) -> DataFrame:
     """The newest recorded micro-batch only, with its ``batch_id``; empty if none yet.
 
     For sinks whose every batch holds the complete running result (complete-mode
     aggregates): the commit records name the batch, and only its folder is read.
+    ``before`` leaves out that batch and later ones, for a batch that builds on its predecessor.
     """
     table_dir = table_dir.rstrip("/")
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
     try:
-        last = _committed(spark, table_dir).orderBy(F.col(BATCH_COLUMN).desc()).first()
+        done = _committed(spark, table_dir)
+        last = (done if before is None else done.where(F.col(BATCH_COLUMN) < before)).orderBy(F.col(BATCH_COLUMN).desc()).first()
     except AnalysisException as e:
         _only_missing(e)
         last = None

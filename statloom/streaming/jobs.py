@@ -18,9 +18,10 @@ from statloom.operators.sampling import hash_sample
 from statloom.plans._io import log
 from statloom.session import run_dir
 from statloom.sources.sinks import read_batches, read_keyed, read_last_batch
-from statloom.sources.tables import SCHEMAS
+from statloom.sources.tables import SCHEMAS, read_table
 from statloom.sources.transactions import parse_transaction_lines
 from statloom.streaming import queries as sq
+from statloom.streaming import vocabulary as sv
 
 DEFAULT_FRACTION = 0.01
 WINDOW_DAYS = 7
@@ -195,3 +196,15 @@ def stream_word_count(spark: SparkSession, tables: str) -> DataFrame:
     _run(sq.keyed_aggregate_stream(counts, ["word"], f"{out}/sink", f"{out}/checkpoint"))
     schema = T.StructType(list(counts.schema.fields) + [T.StructField("_batch", T.LongType())])
     return read_keyed(spark, f"{out}/sink", schema, ["word"], ["_batch"], largest=True).drop("_batch")
+
+
+def stream_vocabulary(spark: SparkSession, tables: str, k: int = 1000) -> DataFrame:
+    """The k most frequent review tokens with their rank, kept up to date as reviews stream in.
+
+    The stream holds a fixed number of tokens, however many distinct ones come by.
+    """
+    out = run_dir(spark, "stream_vocabulary")
+    columns = ["review_text", F.col("_metadata.file_path").alias("file")]
+    src = _stream(spark, tables, "reviews").select(*columns)
+    _run(sv.vocabulary_stream(src, "review_text", "file", out, f"{out}/checkpoint"))
+    return sv.stream_vocabulary_table(spark, out, read_table(spark, tables, "reviews").select(*columns), "review_text", "file", k)
