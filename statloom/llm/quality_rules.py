@@ -5,8 +5,9 @@ commonest words. A text's own shares are compared with every reference by the Je
 distance (0: alike, 1: nothing in common), the mean of both distances counts, and the closest
 reference decides. Texts too short for stable shares are not judged by distance.
 
-All of it is DataFrame functions. References are counted over all documents; the commonest words
-come from a bounded frequency sketch, whose counts are exact for words this common. A null or
+All of it is DataFrame functions. References are counted over all documents: a bounded frequency
+sketch names the words that may be the commonest, and a second pass counts those exactly, so that
+references do not depend on how the rows are split. A null or
 empty text has no words and fails the base rule. Documents without a language are judged, but add
 nothing to the references.
 """
@@ -29,6 +30,8 @@ REFERENCE_WORDS = 10_000
 #: More references than this are gone through as data, since a plan with an expression for each would be too large.
 UNROLLED = 16
 COMMON_WORDS = 20
+#: Words that the sketch names per language. Its error is below 0.1 % of the words, so the commonest are among them.
+LIKELY_WORDS = 60
 MAX_DISTANCE = 0.265
 
 # Character classes besides white space; everything else counts as lower-case letters.
@@ -102,9 +105,21 @@ def references(docs: DataFrame, text_col: str = "text", lang_col: str = "lang")
     size = F.char_length("text")
     sums = known.groupBy("lang").agg(F.sum(without(F.col("text"), SPACES)).alias("chars"), *(F.sum(size - without(F.col("text"), p)).alias(c) for c, p in CLASSES.items()))
     tokens = known.select("lang", F.explode(F.split("text", SPACES)).alias("word")).where("word != ''")
-    top = tokens.groupBy("lang").agg(F.count("*").alias("n"), F.expr(f"approx_top_k(word, {COMMON_WORDS}, 10000)").alias("top"))
+    top = tokens.groupBy("lang").agg(F.count("*").alias("n"), F.expr(f"approx_top_k(word, {LIKELY_WORDS}, 10000)").alias("top"))
     rows = sums.join(top.where(F.col("n") >= REFERENCE_WORDS), "lang").orderBy("lang").collect()
-    return [Reference(r["lang"], shares({c: r[c] for c in CLASSES}, r["chars"]), {t["item"]: t["count"] / r["n"] for t in r["top"]}) for r in rows]
+    common = commonest(tokens, sorted({t["item"] for r in rows for t in r["top"]}))
+    return [Reference(r["lang"], shares({c: r[c] for c in CLASSES}, r["chars"]), shares(common[r["lang"]], r["n"])) for r in rows]
+
+
+def commonest(tokens: DataFrame, likely: list[str], k: int = COMMON_WORDS) -> dict[str, dict[str, int]]:
+    """Per language, the ``k`` commonest of the ``likely`` words with their exact number, ties by word."""
+    counted = tokens.where(F.col("word").isin(likely)).groupBy("lang", "word").count()
+    out: dict[str, dict[str, int]] = {}
+    for r in sorted(counted.collect(), key=lambda r: (-r["count"], r["word"])):
+        held = out.setdefault(r["lang"], {})
+        if len(held) < k:
+            held[r["word"]] = r["count"]
+    return out
 
 
 def shares(counts: dict[str, int], total: int) -> dict[str, float]:

@@ -1,3 +1,4 @@
+import math
 import random
 import re
 from collections import Counter
@@ -48,3 +49,30 @@ def test_no_references_and_empty_table(documents):
     docs = documents(["one two three four five six seven eight nine ten"])
     assert quality_rules.judge(docs, []).first()["kept"]
     assert quality_rules.references(documents([])) == []
+
+
+def jensen_shannon(p, q):
+    """Distance of two lists of shares, each completed by one outcome for all the rest."""
+    p, q = ([*x, max(1 - sum(x), 0.0)] for x in (p, q))
+    half = lambda x: sum(a * math.log2(2 * a / (a + b)) for a, b in zip(x, q if x is p else p) if a > 0)
+    return math.sqrt(max((half(p) + half(q)) / 2, 0.0))
+
+
+def test_references_and_distances_equal_brute_force(spark):
+    """References are exact however rows are split; a document's distance is the mean of two to the closest one."""
+    rng = random.Random(4)
+    # Made-up texts of two languages with words of Zipf-like frequency, many of them nearly tied.
+    rows = [(" ".join(f"{lang}{int(rng.paretovariate(0.7)) % 5000}{rng.choice(['', '', '!', '$'])}" for _ in range(90)), lang) for lang in ("En", "it") for _ in range(150)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    found = quality_rules.references(docs.repartition(3))
+    assert found == quality_rules.references(docs.repartition(17))
+    for r in found:
+        words = Counter(w for text, lang in rows if lang == r.language for w in text.split())
+        top = sorted(words.items(), key=lambda x: (-x[1], x[0]))[: quality_rules.COMMON_WORDS]
+        assert r.words == {w: n / words.total() for w, n in top}
+    classes = {"upper": r"[A-Z]", "symbol": r"[#*$%&|<>]", "mark": r"[0-9!]"}
+    for r in quality_rules.judge(docs, found).collect():
+        words, chars = Counter(r["text"].split()), len("".join(r["text"].split()))
+        own = [len(re.findall(p, r["text"])) / chars for p in classes.values()]
+        want = min((jensen_shannon(own, [f.classes[c] for c in classes]) + jensen_shannon([words[w] / words.total() for w in f.words], list(f.words.values()))) / 2 for f in found)
+        assert abs(r["distance"] - want) < 1e-9
