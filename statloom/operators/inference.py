@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from statloom.functions.stats import normal_upper_p, student_t_two_sided_p
-from statloom.functions.text import review_tokens, value_counts
+from statloom.functions.text import TOKEN, review_tokens, value_counts
 from statloom.operators.text import top_tokens
 
 
@@ -61,6 +61,29 @@ def valid_reviews(tokenized: DataFrame) -> DataFrame:
     )
 
 
+def valid_outcomes(df: DataFrame, text: str, outcome: str, control: str, carry: tuple[str, ...] = ()) -> DataFrame:
+    """``y, z`` of the rows that ``valid_reviews`` keeps, found without cutting whole texts into tokens."""
+    y, z = F.col(outcome).cast("double").alias("y"), F.col(control).cast("int").alias("z")
+    return df.where(F.lower(text).rlike(TOKEN)).select(y, z, *carry).where("y IS NOT NULL AND z IS NOT NULL")
+
+
+def _outcome_moments() -> list[Column]:
+    return [
+        F.count(F.lit(1)).alias("n"),
+        F.avg("y").alias("my"),
+        F.avg("z").alias("mz"),
+        F.var_pop("y").alias("vy"),
+        F.var_pop("z").alias("vz"),
+        F.covar_pop("y", "z").alias("cyz"),
+    ]
+
+
+def _counted_tokens(tokenized: DataFrame, carry: tuple[str, ...] = ()) -> tuple[DataFrame, Column]:
+    """A row per text and distinct token, and the token's share of the text, NULL unless the text is valid."""
+    counted = tokenized.select("y", "z", *carry, F.size("tokens").alias("n_tokens"), F.inline(value_counts("tokens", "token")))
+    return counted, F.when(F.col("y").isNotNull() & F.col("z").isNotNull(), F.col("count") / F.col("n_tokens"))
+
+
 def token_frequencies(
     valid: DataFrame, vocab: DataFrame, carry: tuple[str, ...] = ()
 ) -> DataFrame:
@@ -156,21 +179,12 @@ def association_sums(
     if match not in ("token", "substring"):
         raise ValueError("match must be 'token' or 'substring'")
     tokenized = tokenized_reviews(df, key, text, outcome, control, keep_text=match == "substring")
-    valid = valid_reviews(tokenized)
-    g = valid.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg("y").alias("my"),
-        F.avg("z").alias("mz"),
-        F.var_pop("y").alias("vy"),
-        F.var_pop("z").alias("vz"),
-        F.covar_pop("y", "z").alias("cyz"),
-    ).first()
+    g = valid_outcomes(df, text, outcome, control).agg(*_outcome_moments()).first()
     y, z = F.col("y") - F.lit(g["my"] or 0.0), F.col("z") - F.lit(g["mz"] or 0.0)
     if match == "token":
         # One scan gives every token its count, over all texts, and its sums, over the valid
         # reviews; the k commonest are picked from the result.
-        counted = tokenized.select("y", "z", F.size("tokens").alias("n_tokens"), F.inline(value_counts("tokens", "token")))
-        x = F.when(F.col("y").isNotNull() & F.col("z").isNotNull(), F.col("count") / F.col("n_tokens"))
+        counted, x = _counted_tokens(tokenized)
         every = counted.groupBy("token").agg(F.sum("count").alias("occurrences"), *_share_sums(x, y, z))
         words = every.orderBy(F.desc("occurrences"), "token").limit(k).withColumnRenamed("token", "word")
         rank = F.row_number().over(Window.orderBy(F.desc("occurrences"), "word")).cast("int")
@@ -179,7 +193,7 @@ def association_sums(
         counts = tokenized.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("n"))
         rows = top_tokens(counts, k).collect()
         vocab = spark.createDataFrame([(r["rank"], r["token"]) for r in rows], "rank int, word string")
-        freqs = substring_frequencies(spark, valid, [r["token"] for r in rows])
+        freqs = substring_frequencies(spark, valid_reviews(tokenized), [r["token"] for r in rows])
         words = vocab.join(freqs.groupBy("word").agg(*_share_sums(F.col("x"), y, z)), "word", "left")
     zero = [F.coalesce(F.col(c), F.lit(0)).cast(kind).alias(c) for c, kind in SHARE_SUMS.items()]
     return AssociationSums(_materialize(words.select("word", "rank", *zero)), int(g["n"]), g["vy"], g["vz"], g["cyz"])
@@ -223,32 +237,24 @@ def grouped_association_sums(
     group tests the same words. Rows with a NULL group are left out. One row
     ``group, word, rank, Sxx, Sxy, Sxz, n, Syy, Szz, Syz`` per group and vocabulary word
     that occurs in at least one of the group's valid reviews: a word absent from a group
-    has a constant share of 0 there and no fit; ``every_word`` gives it a row all the same. Per-group counts and outcome moments are a
-    small aggregate joined after the per-word sums, so the review rows are never joined.
+    has a constant share of 0 there and no fit; ``every_word`` gives it a row all the same. Texts are cut
+    into tokens once: the sums of every group and token are stored, and the vocabulary is picked from them.
+    Per-group counts and outcome moments are a small aggregate joined after the per-word sums, so the
+    review rows are never joined.
 
     ``stage`` stores the result (a written table or a checkpoint; reliable
     ``DataFrame.checkpoint`` by default).
     """
     tokenized = tokenized_reviews(df, key, text, outcome, control, carry=(group,))
-    counts = tokenized.select(F.explode("tokens").alias("token")).groupBy("token").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    vocab_rows = top_tokens(counts, k).collect()
+    counted, x = _counted_tokens(tokenized, carry=(group,))
+    every = counted.groupBy(group, "token").agg(F.sum("count").alias("occurrences"), *_share_sums(x, F.col("y"), F.col("z"))).checkpoint()
+    vocab_rows = top_tokens(every.groupBy("token").agg(F.sum("occurrences").alias("n")), k).collect()
     vocab = spark.createDataFrame(
         [(r["rank"], r["token"]) for r in vocab_rows], "rank int, token string"
     )
-    valid = valid_reviews(tokenized).where(F.col(group).isNotNull())
-    moments = valid.groupBy(group).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg("y").alias("my"),
-        F.avg("z").alias("mz"),
-        F.var_pop("y").alias("vy"),
-        F.var_pop("z").alias("vz"),
-        F.covar_pop("y", "z").alias("cyz"),
-    )
-    sums = token_frequencies(valid, vocab, carry=(group,)).groupBy(group, "word").agg(
-        *_share_sums(F.col("x"), F.col("y"), F.col("z"))
-    )
+    moments = valid_outcomes(df, text, outcome, control, carry=(group,)).where(F.col(group).isNotNull()).groupBy(group).agg(*_outcome_moments())
+    tested = every.where(F.col(group).isNotNull() & (F.col("nx") > 0))
+    sums = tested.withColumnRenamed("token", "word").drop("occurrences")
     ranks = vocab.select(F.col("token").alias("word"), "rank")
     n = F.col("n").cast("double")
     sx = F.col("sx")
