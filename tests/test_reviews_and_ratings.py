@@ -1,10 +1,12 @@
 """Review ingest, association and rating jobs against plain-Python versions."""
 
 import math
+import random
 import statistics
 
 import brute
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 from compare import assert_keyed
 
@@ -223,6 +225,42 @@ def test_sliced_pair_join_equals_plain(spark, tables, monkeypatch):
     assert_keyed(sliced, plain, "sliced pairs")
 
 
+@pytest.mark.parametrize("terms", [1, 1_000_000])
+def test_predictions_by_blocks_equal_the_sums_and_shuffle_no_terms(spark, monkeypatch, terms):
+    """Every group of targets meets every group of users; only similarities and ratings are dealt out."""
+    from statloom.operators import recommend as rec
+
+    rng = random.Random(5)
+    items = [f"i{k}" for k in range(40)]
+    rated = {(f"u{u}", i): float(rng.randint(1, 5)) for u in range(60) for i in rng.sample(items, rng.randint(0, 12))}
+    sims = {(t, j): rng.random() + 0.01 for t in items[:25] for j in rng.sample(items, rng.randint(0, 20)) if t != j}
+    want = {}
+    for t in items:
+        for u in {u for u, _ in rated}:
+            near = [(sims[t, j], r) for (v, j), r in rated.items() if v == u and (t, j) in sims]
+            if len(near) >= 2 and (u, t) not in rated:
+                want[t, u] = (len(near), sum(s * r for s, r in near) / sum(s for s, _ in near))
+    monkeypatch.setattr(rec, "BLOCK_ROWS", 100)
+    monkeypatch.setattr(rec, "TERMS", terms)
+    ratings_ = spark.createDataFrame([(u, i, r) for (u, i), r in rated.items()], "reviewer_id string, asin string, rating double")
+    sims_ = spark.createDataFrame([(t, j, s) for (t, j), s in sims.items()], "target string, neighbor string, similarity double")
+    got = rec.predict_ratings(ratings_, sims_)
+    assert_keyed(keyed(got, 2), want, "predictions")
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "HashAggregate" not in plan
+
+
+def test_large_ratings_are_summed_exactly(spark):
+    """Where sums could leave 64 bits, they are taken as decimals, with the same result."""
+    from statloom.operators import recommend as rec
+
+    rows = [(f"u{u}", i, float(1 + (u * k) % 5)) for u in range(30) for k, i in enumerate("abc", 1)]
+    df = spark.createDataFrame(rows, "reviewer_id string, asin string, rating double")
+    small, large = ({(r[0], r[1]): tuple(r[2:]) for r in rec.co_rated_pairs(rec.centre(df, scale=s), None).collect()} for s in (1, 10**8))
+    assert len(small) == 6
+    assert_keyed(large, small, "dot products")
+
+
 def raw_reviews(spark, tables):
     return spark.read.parquet(f"{tables}/reviews.parquet")
 
