@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -161,6 +162,21 @@ def repeated_starts(pieces: list[bytes], copies: np.ndarray, length: int = LENGT
     return out
 
 
+def cut_pieces(texts: pa.Array, wanted: pa.Array, length: int = LENGTH) -> pa.Array:
+    """Per text its ``wanted`` pieces, with their ``bytes`` in place of where they lie.
+
+    Only one text's pieces are Python objects at a time; those of a whole batch would take many times its size.
+    """
+    own, sizes = wanted.flatten(), pc.list_value_length(wanted).to_numpy()
+    ends = np.concatenate([[0], np.cumsum(sizes)])
+    start = own.field("at").to_numpy()
+    stop = start + own.field("n").to_numpy() + length - 1
+    parts = [pa.array([t[i:j] for i, j in zip(start[a:b].tolist(), stop[a:b].tolist(), strict=True)], pa.binary()) for t, a, b in zip(utf8(texts), ends[:-1], ends[1:], strict=True)]
+    kept = ["gram", "piece", "copies", "crowded"]
+    columns = [*(own.field(k) for k in kept), pa.concat_arrays([pa.array([], pa.binary()), *parts])]
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(columns, [*kept, "bytes"]))
+
+
 def repeated_ranges(texts: DataFrame, folder: str, length: int = LENGTH, grams: tuple[int, ...] = GRAMS) -> DataFrame:
     """Per text (``text_hash``) with repeated strings: ``starts``, the (from, to) ranges where they start.
 
@@ -187,9 +203,7 @@ def repeated_ranges(texts: DataFrame, folder: str, length: int = LENGTH, grams:
 
     @F.arrow_udf("array<struct<gram:long,piece:long,copies:long,crowded:boolean,bytes:binary>>")
     def cut(found: pa.Array, wanted: pa.Array) -> pa.Array:
-        kinds = {"gram": pa.int64(), "piece": pa.int64(), "copies": pa.int64(), "crowded": pa.bool_()}
-        out = [[{k: p[k] for k in kinds} | {"bytes": t[p["at"] : p["at"] + p["n"] + length - 1]} for p in own] for t, own in zip(utf8(found), wanted.to_pylist(), strict=True)]
-        return pa.array(out, pa.list_(pa.struct([*kinds.items(), ("bytes", pa.binary())])))
+        return cut_pieces(found, wanted, length)
 
     def transform(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("bytes")
@@ -227,12 +241,7 @@ def repeated_ranges(texts: DataFrame, folder: str, length: int = LENGTH, grams:
 
 def text_hash(text: Column) -> Column:
     """128 bits that stand for a text; a null text is empty."""
-
-    @F.arrow_udf("binary")
-    def digest(texts: pa.Array) -> pa.Array:
-        return pa.array([xxhash.xxh3_128_digest(t) for t in utf8(texts)], pa.binary())
-
-    return digest(text)
+    return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
 
 
 def remove_repeats(docs: DataFrame, text_col: str = "text", length: int = LENGTH) -> DataFrame:
