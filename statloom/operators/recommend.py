@@ -225,7 +225,7 @@ def similar_items(
     by number of ratings everywhere, so if the first common user of two items lies in one tail, all of them do, and the
     tail's length bounds the similarity. Similar items hence share a user outside both tails, and only such pairs
     are joined. The users with very many ratings, whose pairs are most of the work, are mostly in tails. What the
-    tails add is then looked up for the pairs that were found. ``stage(df, name)`` stores a table and returns it.
+    tails add is then looked up for the pairs that it could make similar enough. ``stage(df, name)`` stores a table and returns it.
     """
     stage = stage or (lambda df, name: df.checkpoint())
     degree = stage(centred.groupBy(user).agg(F.floor(F.log2(F.count(F.lit(1)))).cast("int").alias("_d")), "degrees")
@@ -233,7 +233,9 @@ def similar_items(
     # Users of one order of magnitude stay together, so an item has few lines here whatever its number of raters.
     busiest = Window.partitionBy(item).orderBy(F.desc("_d"))
     length = unit.groupBy(item, "_d").agg(F.sum(F.col("w") * F.col("w")).alias("_s")).withColumn("_s", F.sum("_s").over(busiest))
-    cut = stage(length.where(F.col("_s") >= (min_similarity * (1 - 1e-9)) ** 2).groupBy(item).agg(F.max("_d").alias("_cut")), "cuts")
+    in_tail = F.col("_s") < (min_similarity * (1 - 1e-9)) ** 2
+    cut = length.groupBy(item).agg(F.max(F.when(~in_tail, F.col("_d"))).alias("_cut"), F.sqrt(F.coalesce(F.max(F.when(in_tail, F.col("_s"))), F.lit(0.0))).alias("_tail"))
+    cut = stage(cut.where(F.col("_cut").isNotNull()), "cuts")
     rows = stage(unit.join(cut, item).select(item, user, "w", (F.col("_d") > F.col("_cut")).alias("tail")), "vectors")
 
     def side(df: DataFrame, name: str) -> DataFrame:
@@ -243,11 +245,15 @@ def similar_items(
     add = F.sum(F.col("w_a") * F.col("w_b")).alias("similarity"), F.count(F.lit(1)).alias("n_common")
     met = _meet(side(heads, "a"), side(heads, "b"), user, "item_a", "item_b").where(F.col("item_a") < F.col("item_b"))
     found = stage(met.groupBy("item_a", "item_b").agg(*add), "candidates")
-    pairs = found.select("item_a", "item_b")
+    # The tails add at most the longer one's length, which leaves few pairs to look up.
+    tail = lambda name: cut.select(F.col(item).alias(f"item_{name}"), F.col("_tail").alias(f"tail_{name}"))
+    within = F.col("similarity") + F.greatest("tail_a", "tail_b") >= min_similarity - 1e-9
+    near = stage(found.join(tail("a"), "item_a").join(tail("b"), "item_b").where(within).select(*found.columns), "near")
+    pairs = near.select("item_a", "item_b")
     of_a = pairs.join(side(tails, "a"), "item_a").join(side(rows, "b"), ["item_b", user])
     of_b = pairs.join(side(tails, "b"), "item_b").join(side(heads, "a"), ["item_a", user])
     rest = [more.groupBy("item_a", "item_b").agg(*add) for more in (of_a, of_b)]
-    total = found.unionByName(rest[0]).unionByName(rest[1]).groupBy("item_a", "item_b").agg(F.sum("n_common").alias("n_common"), F.sum("similarity").alias("similarity"))
+    total = near.unionByName(rest[0]).unionByName(rest[1]).groupBy("item_a", "item_b").agg(F.sum("n_common").alias("n_common"), F.sum("similarity").alias("similarity"))
     return total.where((F.col("n_common") >= min_common) & (F.col("similarity") >= min_similarity)), found.count()
 
 

@@ -46,6 +46,24 @@ def test_equals_all_pairs(spark, limit, monkeypatch):
         assert looked_at < 56 * 55 / 2
 
 
+def test_tails_are_looked_up_only_for_pairs_they_could_make_similar(spark):
+    """A pair far below the limit is counted as looked at and then left alone."""
+    rng = random.Random(5)
+    rows = [(f"i{i:02}", f"u{k}", float(rng.randint(1, 5))) for i in range(40) for k in rng.sample(range(200), 60) + ["busy"]]
+    df = spark.createDataFrame(rows, "asin string, reviewer_id string, rating double")
+    stored = {}
+
+    def stage(table, name):
+        stored[name] = table.checkpoint()
+        return stored[name]
+
+    pairs, looked_at = rec.similar_items(rec.centre(df), min_similarity=0.3, stage=stage)
+    got = {(r["item_a"], r["item_b"]): (r["n_common"], r["similarity"]) for r in pairs.collect()}
+    assert_keyed(got, brute(rows, 0.3), "similar items")
+    assert stored["candidates"].count() == looked_at
+    assert len(got) <= stored["near"].count() < looked_at / 2
+
+
 def test_similar_products(spark, tables):
     kept = [tuple(r) for r in ratings.support_filter(spark, tables).collect()]
     got = {(r["asin_a"], r["asin_b"]): (r["n_common"], r["similarity"]) for r in ratings.similar_products(spark, tables).collect()}
