similar_products: pick the latest ratings once

Symptom: After pairs were pruned, similar_products still shuffled 80 MB for 54 MB of reviews, 26 MB of it before any product was compared.
Fix: Store the latest ratings before the support filters and the filtered ratings before they are centred, so that each later step reads a small table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 562 -> 438 s, shuffle 1.69 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.27 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 342 -> 406 MB; at 6 GB of input CPU 3130 -> 1388 s, shuffle 21.00 -> 5.08 GB, spill 1.56 -> 1.56 GB, read 1.76 -> 1.51 GB, longest task 50 -> 34 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 442 -> 342 s, shuffle 0.92 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.25 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 910 -> 910 MB.

@@ -31,8 +31,10 @@ def _latest(spark: SparkSession, tables: str) -> DataFrame:
     return rec.latest_ratings(table(spark, tables, "reviews"), USER, ITEM, "overall", ("review_time", "review_id"))
 
 
-def _filtered(spark: SparkSession, tables: str) -> DataFrame:
-    return rec.support_filter(_latest(spark, tables).select(USER, ITEM, "rating"), USER, ITEM)
+def _filtered(spark: SparkSession, tables: str, stage=None) -> DataFrame:
+    """Latest ratings after the support filters. ``stage(df, name)``, when given, stores the latest ratings, which are read three times."""
+    latest = _latest(spark, tables).select(USER, ITEM, "rating")
+    return rec.support_filter(stage(latest, "latest") if stage else latest, USER, ITEM)
 
 
 def _targets(spark: SparkSession, tables: str, filtered: DataFrame) -> DataFrame:
@@ -203,9 +205,11 @@ def upsert_latest(spark: SparkSession, batches: Sequence[DataFrame], folder: str
 
 def similar_products(spark: SparkSession, tables: str) -> DataFrame:
     """Every two products of the catalogue that the same reviewers rate alike, with a similarity of at least 0.1."""
-    folder = output(spark, "similar_products")
-    centred = store(rec.centre(_filtered(spark, tables), USER, ITEM, _scale(spark, tables)), folder, "centred")
-    pairs, looked_at = rec.similar_items(centred, USER, ITEM, MIN_SIMILARITY, stage=_stager(folder))
+    stage = _stager(output(spark, "similar_products"))
+    # Stored before they are centred, since a product's statistics and its ratings are two reads.
+    filtered = stage(_filtered(spark, tables, stage), "filtered")
+    centred = stage(rec.centre(filtered, USER, ITEM, _scale(spark, tables)), "centred")
+    pairs, looked_at = rec.similar_items(centred, USER, ITEM, MIN_SIMILARITY, stage=stage)
     log.info("similar_products: %d pairs of products looked at", looked_at)
     return pairs.withColumnsRenamed({"item_a": "asin_a", "item_b": "asin_b"})
 

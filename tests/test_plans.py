@@ -54,6 +54,18 @@ def test_rating_jobs_never_read_review_text(spark, small_tables):
             assert "review_text" not in cols, job.__name__
 
 
+def test_similar_products_pick_latest_ratings_once(spark, small_tables, monkeypatch):
+    """Support filters and centring each read their input more than once, so it is stored."""
+    plans = {}
+    for name in ("support_filter", "centre"):
+        job = getattr(ratings.rec, name)
+        monkeypatch.setattr(ratings.rec, name, lambda df, *a, n=name, f=job, **k: plans.update({n: plan(df)}) or f(df, *a, **k))
+    ratings.similar_products(spark, small_tables)
+    assert set(plans) == {"support_filter", "centre"}
+    for name, text_ in plans.items():
+        assert "max_by" not in text_ and "Exchange" not in text_, name
+
+
 def test_scans_read_only_needed_columns(spark, small_tables):
     (cols,) = {frozenset(c) for c in read_columns(plan(transactions.moments(spark, small_tables)))}
     assert cols == {"amount"}
