op4_simhash_near_dedup: compare fingerprints through fewer anchors

Symptom: op4_simhash_near_dedup shuffled 598 MB for 0.51 GB of documents, 565 MB of it to let each fingerprint visit 211 anchors. The comparisons at these anchors grow with the square of the number of fingerprints.
Evidence: Both halves of a fingerprint were searched for two different bits. If the first half differs in three or more, at most one is left for the second. Also, each of two linked fingerprints visited the other, and one of the two visits was thrown away.
Fix: Search the second half for one different bit only, and let only the fingerprint with the higher home anchor visit the other. Fingerprints with the same home are compared there. Links are the same.
Effect: at 0.6 GB of input CPU 403 -> 368 s, shuffle 1.10 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 472 -> 204 MB; at 6 GB of input CPU 2168 -> 1670 s, shuffle 11.02 -> 3.73 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 35 -> 34 s, peak JVM execution memory of a task 338 -> 308 MB; with hot keys, at 0.6 GB of input CPU 398 -> 310 s, shuffle 0.89 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 480 -> 208 MB.

@@ -5,11 +5,12 @@ it. Two texts are linked if their fingerprints differ in at most four bits, and
 components.
 
 Links are found without comparing all pairs. Fingerprints that differ in at most four bits differ
-in at most two in one of their 32-bit halves. The anchors of a half are a covering code: the perfect
-binary Golay code on 23 bits, with every value of the other nine bits. Each half lies within three
-bits (the covering radius) of exactly one anchor that agrees on the nine bits, its home. A half at
-most two bits away lies within 3 + 2 bits of that home, so each fingerprint visits all anchors at
-that distance, and is compared only with the fingerprints whose home it visits.
+in at most two in their first 32-bit half or in at most one in their second. The anchors of a half are a
+covering code: the perfect binary Golay code on 23 bits, with every value of the other nine bits. Each half
+lies within three bits (the covering radius) of exactly one anchor that agrees on the nine bits, its home. A
+half at most two bits away lies within 3 + 2 bits of that home. Of two linked fingerprints, the one with the higher
+home visits the other's: each fingerprint visits the anchors below its home at that distance, and is compared
+only with the fingerprints whose home it visits or shares.
 
 Equal fingerprints are compared once, whatever their number. A null or empty text has fingerprint
 zero and is linked like any other. Rows with the same id are separate members of a component.
@@ -34,7 +35,7 @@ MAX_BITS = 4
 SEED = 42
 GOLAY = 0b110001110101  # generator polynomial of the binary Golay code of length 23
 RADIUS = 3
-HALF_BITS = 2
+HALF_BITS = 2  # at most, by which linked fingerprints differ in one of their halves
 
 
 def bit_majority(text: bytes, shingle: int = SHINGLE) -> int:
@@ -78,62 +79,71 @@ def _light(length: int, most: int) -> np.ndarray:
 
 
 @cache
-def steps() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The way from a half to its anchors, by syndrome: (first step of each syndrome, steps, home).
+def steps(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The way from a half to the homes of halves at most ``bits`` bits away, by syndrome: (first step of each syndrome, steps).
 
-    A step is the XOR of a half and an anchor, of at most RADIUS + HALF_BITS bits. Since the home of
-    a near half agrees on its nine outer bits, at most HALF_BITS of those change.
+    A step is the XOR of a half and an anchor, of at most RADIUS + bits bits. Since the home of
+    a near half agrees on its nine outer bits, at most ``bits`` of those change.
     """
-    inner, outer = _light(23, RADIUS + HALF_BITS), _light(9, HALF_BITS)
+    inner, outer = _light(23, RADIUS + bits), _light(9, bits)
     every = (inner[:, None] | outer[None, :] << 23).ravel()
-    every = every[np.bitwise_count(every) <= RADIUS + HALF_BITS]
+    every = every[np.bitwise_count(every) <= RADIUS + bits]
     syndrome = syndromes(every & (1 << 23) - 1)
-    every = every[np.argsort(syndrome, kind="stable")]
-    near = _light(23, RADIUS)
-    home = np.zeros(1 << 11, np.int64)
-    home[syndromes(near)] = near
-    return np.concatenate([[0], np.cumsum(np.bincount(syndrome, minlength=1 << 11))]), every, home
+    return np.concatenate([[0], np.cumsum(np.bincount(syndrome, minlength=1 << 11))]), every[np.argsort(syndrome, kind="stable")]
 
 
 def _halves(prints: pa.Array) -> np.ndarray:
     values = prints.to_numpy(zero_copy_only=False).view(np.uint64)
-    return np.stack([values & np.uint64(0xFFFFFFFF), values >> np.uint64(32)], axis=1).astype(np.int64).ravel()
+    return np.stack([values & np.uint64(0xFFFFFFFF), values >> np.uint64(32)], axis=1).astype(np.int64)
+
+
+def _home(half: np.ndarray) -> np.ndarray:
+    return half ^ steps(0)[1][syndromes(half & (1 << 23) - 1)]
 
 
 @F.arrow_udf(ArrayType(LongType()))
 def homes(prints: pa.Array) -> pa.Array:
     """The anchor of each half; the second half's anchors are numbered behind the first's."""
-    half = _halves(prints)
-    anchors = half ^ steps()[2][syndromes(half & (1 << 23) - 1)] | (np.arange(len(half)) % 2) << 32
-    return pa.ListArray.from_arrays(pa.array(np.arange(0, len(half) + 1, 2, dtype=np.int32)), pa.array(anchors))
+    anchors = _home(_halves(prints)) | np.arange(2) << 32
+    return pa.ListArray.from_arrays(pa.array(np.arange(0, anchors.size + 1, 2, dtype=np.int32)), pa.array(anchors.ravel()))
 
 
-@F.arrow_udf(ArrayType(LongType()))
-def visits(prints: pa.Array) -> pa.Array:
-    """All anchors near enough to be the home of a linked fingerprint."""
-    first, every, _ = steps()
-    half = _halves(prints)
-    syndrome = syndromes(half & (1 << 23) - 1)
-    n = first[syndrome + 1] - first[syndrome]
-    end = np.cumsum(n)
-    at = np.arange(end[-1] if len(end) else 0) + np.repeat(first[syndrome] - (end - n), n)
-    anchors = np.repeat(half | (np.arange(len(half)) % 2) << 32, n) ^ every[at]
-    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], end[1::2]]).astype(np.int32)), pa.array(anchors))
+def visits(prints: Column, which: int, bits: int) -> Column:
+    """The anchors below the home of a fingerprint's half (0 or 1) that halves at most ``bits`` bits away can have as home."""
+
+    @F.arrow_udf(ArrayType(LongType()))
+    def lower(prints: pa.Array) -> pa.Array:
+        first, every = steps(bits)
+        half = _halves(prints)[:, which]
+        syndrome = syndromes(half & (1 << 23) - 1)
+        n = first[syndrome + 1] - first[syndrome]
+        end = np.cumsum(n)
+        at = np.arange(n.sum()) + np.repeat(first[syndrome] - (end - n), n)
+        anchors = np.repeat(half, n) ^ every[at]
+        below = anchors < np.repeat(_home(half), n)
+        ends = np.concatenate([[0], np.cumsum(below)])[np.concatenate([[0], end])]
+        return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(anchors[below] | which << 32))
+
+    return lower(prints)
 
 
 def links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Pairs (a, b), a < b, of distinct fingerprints in column ``fingerprint`` that differ in at most ``max_bits`` bits.
 
-    The anchors cover up to four bits. A fingerprint has at most as many links as there are
+    A fingerprint has at most as many links as there are
     fingerprints so near, so copies of a text never multiply.
     """
     if not 0 <= max_bits <= 2 * HALF_BITS + 1:
         raise ValueError(f"max_bits must be from 0 to {2 * HALF_BITS + 1}")
     a = prints.select(F.explode(homes("fingerprint")).alias("anchor"), F.col("fingerprint").alias("a"))
-    b = prints.select(F.explode(visits("fingerprint")).alias("anchor"), F.col("fingerprint").alias("b"))
-    # Either of two linked fingerprints visits the other's home, so one order is enough.
-    near = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
-    return a.join(b, "anchor").where(near).select("a", "b").distinct()
+    # Were more bits different in both halves, it would be more than max_bits in all.
+    most = max_bits // 2, max((max_bits - 1) // 2, 0)
+    visited = F.concat(*(visits(F.col("fingerprint"), which, bits) for which, bits in enumerate(most)))
+    b = prints.select(F.explode(visited).alias("anchor"), F.col("fingerprint").alias("b"))
+    near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
+    apart = a.join(b, "anchor").where(near)
+    together = a.join(a.withColumnRenamed("a", "b"), "anchor").where((F.col("a") < F.col("b")) & near)
+    return apart.unionByName(together).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def components(pairs: DataFrame) -> DataFrame:

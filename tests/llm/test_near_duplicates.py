@@ -2,7 +2,9 @@ import random
 import re
 
 import numpy as np
+import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from statloom.llm import queries, simhash
 
@@ -53,7 +55,8 @@ def test_components_equal_brute_force(documents, stored, spark):
     assert {tuple(r) for r in got.collect()} == brute_components(rows)
 
 
-def test_every_pair_within_four_bits_is_found(spark):
+@pytest.mark.parametrize("most", range(6))
+def test_every_pair_within_so_many_bits_is_found(spark, most):
     rng = np.random.default_rng(5)
     base = rng.integers(0, 1 << 63, 60)
     prints = set(base.tolist())
@@ -63,11 +66,21 @@ def test_every_pair_within_four_bits_is_found(spark):
             for b in rng.choice(63, bits, replace=False).tolist():
                 y ^= 1 << b
             prints.add(y)
-    expected = {(a, b) for a in prints for b in prints if a < b and (a ^ b).bit_count() <= 4}
-    got = simhash.links(spark.createDataFrame([(p,) for p in prints], "fingerprint long"))
+    expected = {(a, b) for a in prints for b in prints if a < b and (a ^ b).bit_count() <= most}
+    got = simhash.links(spark.createDataFrame([(p,) for p in prints], "fingerprint long"), most)
     assert {tuple(r) for r in got.collect()} == expected
 
 
+def test_only_one_of_two_fingerprints_visits_the_other(spark):
+    rng = np.random.default_rng(6)
+    prints = spark.createDataFrame([(p,) for p in rng.integers(-(1 << 63), 1 << 63, 2000).tolist()], "fingerprint long")
+    p = F.col("fingerprint")
+    got = prints.select(simhash.homes(p).alias("homes"), *(simhash.visits(p, k, 2 - k).alias(f"v{k}") for k in (0, 1))).collect()
+    assert all(a < r["homes"][k] for r in got for k in (0, 1) for a in r[f"v{k}"])
+    # 105.7 anchors are near enough to a first half and 14.3 to a second one. Half of the others lie below the home.
+    assert 50 < sum(len(r["v0"]) + len(r["v1"]) for r in got) / len(got) < 70
+
+
 def test_long_chains_become_one_component(spark):
     chain = [(i, i + 1) for i in range(200)] + [(500, 400), (500, 450)]
     got = {r["node"]: r["root"] for r in simhash.components(spark.createDataFrame(chain, "a long, b long")).collect()}
