sample_stats_intervals: hash each resampling weight once

Symptom: In sample_stats_intervals one task that draws the weights took 3.4 s, while the tasks of the other large stages took 0.3 s.
Evidence: The plan computed the MD5 of resample and customer in a filter and again in each branch of a nested condition, 20 places in all, and two more MD5s of the customer for every draw to find its rates.
Fix: Write the weight as a sum of comparisons without conditions, which Spark computes from one hash, leave out the filter on weights of zero, and find a customer's rates before the draws.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 196 -> 201 s, shuffle 0.00 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 30 -> 6 s, peak JVM execution memory of a task 68 -> 34 MB; at 6 GB of input CPU 583 -> 515 s, shuffle 0.01 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.84 GB, longest task 28 -> 9 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 1 GB of input CPU 197 -> 201 s, shuffle 0.00 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 29 -> 5 s, peak JVM execution memory of a task 68 -> 34 MB.

@@ -324,13 +324,11 @@ RESAMPLES = 1000
 
 def poisson_weight(uniform: Column) -> Column:
     """The Poisson(1) weight at a place in [0, 1): the smallest k whose cumulative probability exceeds it."""
-    edges, total = [], 0.0
+    weight, total = F.lit(0), 0.0
     for k in range(19):
         total += math.exp(-1) / math.factorial(k)
-        edges.append(total)
-    weight = F.lit(len(edges))
-    for k in reversed(range(len(edges))):
-        weight = F.when(uniform < F.lit(edges[k]), k).otherwise(weight)
+        # A sum without conditions, since Spark then computes the place only once.
+        weight += (uniform >= F.lit(total)).cast("int")
     return weight
 
 
@@ -358,11 +356,11 @@ def sample_intervals(
         F.count(v).alias("c"), F.coalesce(F.sum(v - centre), F.lit(0.0)).alias("s"), F.coalesce(F.sum((v - centre) * (v - centre)), F.lit(0.0)).alias("q")
     )
     rates = F.array(*(F.when(key_bucket(key) < F.lit(bucket_threshold(f)), F.lit(float(f))) for f in fractions))
-    # Resample 0 is the sample itself.
     place = h60(F.concat(F.col("b").cast("string"), F.lit(":"), F.col(key).cast("string"))) / F.lit(float(1 << 60))
-    weight = F.when(F.col("b") == 0, 1).otherwise(poisson_weight(place))
-    drawn = per_key.withColumn("b", F.explode(F.sequence(F.lit(0), F.lit(resamples)))).withColumn("w", weight).where("w > 0")
-    drawn = drawn.select(F.explode(F.array_compact(rates)).alias("fraction"), "b", "w", "c", "s", "q")
+    # Resample 0 is the sample itself.
+    weight = F.when(F.col("b") == 0, 1).otherwise(F.col("w")).alias("w")
+    drawn = per_key.withColumn("rates", F.array_compact(rates)).withColumn("b", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
+    drawn = drawn.withColumn("w", poisson_weight(place)).select(F.explode("rates").alias("fraction"), "b", weight, "c", "s", "q")
     sums = drawn.groupBy("fraction", "b").agg(F.count("*").alias("keys"), *(F.sum(F.col("w") * F.col(c)).alias(c) for c in ("c", "s", "q")))
     shift = F.try_divide(F.col("s"), F.col("c"))
     spread = F.sqrt(F.greatest(F.try_divide(F.col("q"), F.col("c")) - shift * shift, F.lit(0.0)))

@@ -89,3 +89,10 @@ def test_association_sums_have_one_shuffle_per_word(spark, small_tables):
     text_ = plan(sums)
     assert "hashpartitioning(id" not in text_
     assert "hashpartitioning(word" in text_
+
+
+def test_resampling_weights_are_hashed_once(spark, small_tables):
+    """Spark repeats a hash that a filter or the branches of a condition use again."""
+    text_ = plan(transactions.sample_stats_intervals(spark, small_tables))
+    (line,) = [x for x in text_.splitlines() if "md5(cast(concat(cast(b" in x]
+    assert "CASE WHEN" not in line
