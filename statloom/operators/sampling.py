sample_stats_intervals: deal customers out by the work they stand for

Symptom: In sample_stats_intervals a single task drew all resampling weights, whatever the number of executors. It took 1.4 s, while the tasks of the scans took 0.3 s.
Evidence: The 728 sampled customers are a few kilobytes, so adaptive execution put them into one partition. Each of them stands for 1,000 hashes.
Fix: Estimate the number of sampled customers in the pass that finds the mean, and deal them out so that a task draws about 100,000 weights. The number of tasks follows the number of customers.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 196 -> 201 s, shuffle 0.00 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 30 -> 6 s, peak JVM execution memory of a task 68 -> 34 MB; at 6 GB of input CPU 583 -> 515 s, shuffle 0.01 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.84 GB, longest task 28 -> 9 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 1 GB of input CPU 197 -> 201 s, shuffle 0.00 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 29 -> 5 s, peak JVM execution memory of a task 68 -> 34 MB.

@@ -320,6 +320,8 @@ def sampler_spread(
 
 
 RESAMPLES = 1000
+# About so many weights are drawn in one task.
+TASK_DRAWS = 100_000
 
 
 def poisson_weight(uniform: Column) -> Column:
@@ -345,16 +347,19 @@ def sample_intervals(
     The intervals come from resampling whole keys: in resample b every row of a key has the weight
     that the hash of ``"<b>:<key>"`` draws from the Poisson distribution with mean 1, so they do not depend on
     how rows are partitioned. Rows are summed up per key first; each key then adds its weighted sums to every
-    resample, and these are added up within each task before they are shuffled. Ends are order statistics of the
+    resample, and these are added up within each task before they are shuffled. Keys are dealt out for that by their number,
+    since all of their few bytes would go to one task. Ends are order statistics of the
     resamples that have any weight. An empty sample has n = 0 and NULL statistics.
     """
     v = F.col(value).cast("double")
     widest = max(fractions)
     # One partial aggregate; values are taken from a common centre, so that squares stay small.
-    centre = F.lit(hash_sample(df, key, widest).agg(F.avg(v)).first()[0] or 0.0)
+    mean, n_keys = hash_sample(df, key, widest).agg(F.avg(v), F.approx_count_distinct(key)).first()
+    centre = F.lit(mean or 0.0)
     per_key = hash_sample(df, key, widest).groupBy(key).agg(
         F.count(v).alias("c"), F.coalesce(F.sum(v - centre), F.lit(0.0)).alias("s"), F.coalesce(F.sum((v - centre) * (v - centre)), F.lit(0.0)).alias("q")
     )
+    per_key = per_key.repartition(1 + n_keys * resamples // TASK_DRAWS, key)
     rates = F.array(*(F.when(key_bucket(key) < F.lit(bucket_threshold(f)), F.lit(float(f))) for f in fractions))
     place = h60(F.concat(F.col("b").cast("string"), F.lit(":"), F.col(key).cast("string"))) / F.lit(float(1 << 60))
     # Resample 0 is the sample itself.
