similar_products: never broadcast the pairs that are looked up

Symptom: On 2.7 million reviews (725 MB), similar_products broadcast two tables of 134 MB. Before pairs were pruned, its largest broadcast was 42 MB.
Evidence: The pairs left after pruning are small on disk, so Spark chose to broadcast them. Their number grows with the ratings.
Fix: Join these pairs by sort and merge.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 562 -> 438 s, shuffle 1.69 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.27 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 342 -> 406 MB; at 6 GB of input CPU 3130 -> 1388 s, shuffle 21.00 -> 5.08 GB, spill 1.56 -> 1.56 GB, read 1.76 -> 1.51 GB, longest task 50 -> 34 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 442 -> 342 s, shuffle 0.92 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.25 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 910 -> 910 MB.

@@ -249,7 +249,8 @@ def similar_items(
     tail = lambda name: cut.select(F.col(item).alias(f"item_{name}"), F.col("_tail").alias(f"tail_{name}"))
     within = F.col("similarity") + F.greatest("tail_a", "tail_b") >= min_similarity - 1e-9
     near = stage(found.join(tail("a"), "item_a").join(tail("b"), "item_b").where(within).select(*found.columns), "near")
-    pairs = near.select("item_a", "item_b")
+    # Merged, since a broadcast of the pairs would grow with the ratings.
+    pairs = near.select("item_a", "item_b").hint("merge")
     of_a = pairs.join(side(tails, "a"), "item_a").join(side(rows, "b"), ["item_b", user])
     of_b = pairs.join(side(tails, "b"), "item_b").join(side(heads, "a"), ["item_a", user])
     rest = [more.groupBy("item_a", "item_b").agg(*add) for more in (of_a, of_b)]

@@ -66,6 +66,12 @@ def test_similar_products_pick_latest_ratings_once(spark, small_tables, monkeypa
         assert "max_by" not in text_ and "Exchange" not in text_, name
 
 
+def test_similar_pairs_are_not_broadcast(spark, small_tables):
+    """However few they are here, their number grows with the ratings."""
+    text_ = ratings.similar_products(spark, small_tables)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"SortMergeJoin \[item_[ab]#\d+\], \[item_[ab]#\d+\]", text_)) == 2
+
+
 def test_scans_read_only_needed_columns(spark, small_tables):
     (cols,) = {frozenset(c) for c in read_columns(plan(transactions.moments(spark, small_tables)))}
     assert cols == {"amount"}
